@@ -1,0 +1,46 @@
+"""Quoting, row comparison and window clauses for generated expressions."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+
+
+def quoted(name: str, owner: str = "") -> str:
+    """A column name as an identifier, optionally inside the struct or table alias ``owner``."""
+    identifier = "`" + name.replace("`", "``") + "`"
+    return f"{owner}.{identifier}" if owner else identifier
+
+
+def text_literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def listed(names: Iterable[str], owner: str = "") -> str:
+    return ", ".join(quoted(name, owner) for name in names)
+
+
+def row_of(names: Iterable[str], owner: str = "") -> str:
+    """The columns as one struct. Structs compare field by field, with null lowest."""
+    fields = ", ".join(f"{text_literal(name)}, {quoted(name, owner)}" for name in names)
+    return f"named_struct({fields})"
+
+
+def over(keys: Iterable[str], order: Sequence[str] = (), frame: str = "") -> str:
+    """A window clause that sorts ascending, nulls first."""
+    ordering = f"ORDER BY {listed(order)}" if order else ""
+    return f"OVER (PARTITION BY {listed(keys)} {ordering} {frame})"
+
+
+def same_values(names: Iterable[str], left: str, right: str) -> str:
+    """Whether two rows agree in all the columns; null equals only null."""
+    tests = [f"{quoted(name, left)} <=> {quoted(name, right)}" for name in names]
+    return f"({' AND '.join(tests) or 'true'})"
+
+
+def differing_names(names: Iterable[str], left: str, right: str) -> str:
+    """The comma-separated names of the columns in which two rows differ; null if in none."""
+    marks = [
+        f"IF({quoted(name, left)} <=> {quoted(name, right)}, NULL, {text_literal(name)})"
+        for name in names
+    ]
+    return f"nullif(concat_ws(',', {', '.join(marks) or 'NULL'}), '')"

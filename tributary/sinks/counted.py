@@ -1,0 +1,24 @@
+"""Row counts that ride along with a write instead of costing a pass of their own."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from tributary.folders import Folder
+
+
+def observed(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Callable[[], dict]]:
+    """The rows, and a function that gives the named aggregates once an action has read them."""
+    observation = Observation()
+    metrics = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
+    return rows.observe(observation, *metrics), lambda: observation.get
+
+
+def write_counted(rows: DataFrame, folder: Folder) -> int:
+    """Write rows to a new folder and return how many there were."""
+    watched, metrics = observed(rows, row_count="count(*)")
+    watched.write.parquet(folder.path)
+    return metrics()["row_count"]
