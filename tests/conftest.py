@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward import awkward_tables, write_tables
 from tributary.folders import Folder
 from tributary.session import build_session
 
@@ -56,3 +57,14 @@ def configure(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> Path:
+    return write_tables(Folder(spark, str(tmp_path_factory.mktemp("awkward"))), awkward_tables(1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> Path:
+    tables = {name: [] for name in awkward_tables(1)}
+    return write_tables(Folder(spark, str(tmp_path_factory.mktemp("empty"))), tables)

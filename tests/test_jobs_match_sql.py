@@ -3,8 +3,27 @@
 import pytest
 
 from tests.compare import EXPECTED_SQL, assert_job_matches_sql
+from tributary.operators.timeline import MIN_SEGMENT_ROWS
+from tributary.plans.catalog import JOBS
 
 
 @pytest.mark.parametrize("name", EXPECTED_SQL)
 def test_on_sample_tables(spark, data_root, name):
     assert_job_matches_sql(spark, name, data_root / "sf0.01")
+
+
+@pytest.mark.parametrize("name", EXPECTED_SQL)
+def test_on_awkward_rows_with_the_plans_of_large_tables(spark, awkward_dir, configure, name):
+    configure(MIN_SEGMENT_ROWS, 1)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.session.timeZone", "Asia/Kathmandu")
+    assert_job_matches_sql(spark, name, awkward_dir)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_on_empty_tables(spark, empty_dir, name):
+    if name in EXPECTED_SQL:
+        assert_job_matches_sql(spark, name, empty_dir)
+    else:
+        rows = JOBS[name](spark, str(empty_dir)).collect()
+        assert all(row.asDict().get("is_skipped") for row in rows)
