@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import EXPECTED_SQL, assert_job_matches_sql
-from tributary.operators.timeline import MIN_SEGMENT_ROWS
+from tributary.operators.timeline import SMALL_TABLE_ROWS
 from tributary.plans.catalog import JOBS
 
 
@@ -14,7 +14,7 @@ def test_on_sample_tables(spark, data_root, name):
 
 @pytest.mark.parametrize("name", EXPECTED_SQL)
 def test_on_awkward_rows_with_the_plans_of_large_tables(spark, awkward_dir, configure, name):
-    configure(MIN_SEGMENT_ROWS, 1)
+    configure(SMALL_TABLE_ROWS, 1)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.session.timeZone", "Asia/Kathmandu")
     assert_job_matches_sql(spark, name, awkward_dir)

@@ -1,4 +1,4 @@
-"""Run the stages, until stopped or until drained, or run one of the bundled jobs."""
+"""Run the stages until stopped or until drained, look at their tables, or run a bundled job."""
 
 from __future__ import annotations
 
@@ -7,18 +7,20 @@ import inspect
 import json
 import logging
 import signal
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import replace
 from pathlib import Path
+from typing import get_args
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tributary import hr
-from tributary.folders import Folder
+from tributary.folders import Folder, no_rows
+from tributary.operators.decode import ImageRule
 from tributary.plans.catalog import JOBS
 from tributary.session import build_session
-from tributary.sources.topic import KafkaSettings, stream_archive
+from tributary.sources.topic import RECORD_SCHEMA, KafkaSettings, stream_archive
 from tributary.spec import SummarySpec, TableSpec
 from tributary.streaming.medallion import Medallion, await_any, standing
 from tributary.streaming.stage import Stage
@@ -27,8 +29,18 @@ from tributary.warehouse.sql import SqlWarehouse
 
 _STAGES = ("bronze", "silver", "gold")
 
+_TABLES: dict[str, Callable[[Medallion], DataFrame]] = {
+    "bronze": lambda layers: layers.bronze.events.read(),
+    "quarantine": lambda layers: layers.bronze.quarantine.read(),
+    "history": lambda layers: layers.silver.history.read(),
+    "silver": lambda layers: layers.silver.current.read(),
+    "gold": lambda layers: layers.gold.read(),
+    "progress": Medallion.progress,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Carry out the command in ``arguments``, by default those of the process."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tributary").setLevel(logging.INFO)
@@ -36,44 +48,49 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tributary", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    stages = argparse.ArgumentParser(add_help=False)
-    stages.add_argument("stages", nargs="*", choices=_STAGES, help="default: all of them")
-    stages.add_argument("--root", required=True, help="shared folder for layers and checkpoints")
-    stages.add_argument("--archive", help="read records from this Parquet folder, not from Kafka")
-    stages.add_argument("--table", type=Path, help="JSON description; default: the employee table")
-    stages.add_argument("--server", help="topic prefix, if it is not the description's")
-    stages.add_argument(
+    layers = argparse.ArgumentParser(add_help=False)
+    layers.add_argument("--root", required=True, help="shared folder for layers and checkpoints")
+    layers.add_argument("--table", type=Path, help="JSON description; default: the employee table")
+    layers.add_argument("--server", help="topic prefix, if it is not the description's")
+    layers.add_argument(
         "--image",
-        choices=("coalesce", "op"),
+        choices=get_args(ImageRule),
         default="coalesce",
         help="fill nulls of the after image from before (default), or take one whole image",
     )
-    stages.add_argument(
+    layers.add_argument(
         "--last-batch-wins", action="store_true", help="let a late event overwrite newer state"
     )
-    stages.add_argument("--max-batch-bytes", type=int, help="bound on the files of a micro-batch")
+    layers.add_argument("--max-batch-bytes", type=int, help="bound on the files of a micro-batch")
 
+    stages = argparse.ArgumentParser(add_help=False, parents=[layers])
+    stages.add_argument("stages", nargs="*", choices=_STAGES, help="default: all of them")
+    stages.add_argument("--archive", help="read records from this Parquet folder, not from Kafka")
+
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--result", help="new folder for all rows; default: print the first ones")
+
+    parser = argparse.ArgumentParser(prog="tributary", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
     serve = commands.add_parser("serve", parents=[stages], help="run stages until stopped")
     serve.add_argument("--interval", type=float, help="seconds; default: 10, 15 and 20 by stage")
     serve.set_defaults(run=_serve)
     drain = commands.add_parser("drain", parents=[stages], help="process what has arrived and stop")
     drain.set_defaults(run=_drain)
-
-    job = commands.add_parser("job", help="run a bundled job")
+    show = commands.add_parser("show", parents=[layers, output], help="read a stored table")
+    show.add_argument("name", choices=_TABLES)
+    show.set_defaults(run=_show)
+    job = commands.add_parser("job", parents=[output], help="run a bundled job")
     job.add_argument("name", choices=JOBS, metavar="name")
     job.add_argument("data_dir", help="folder that holds the tables")
     job.add_argument("settings", nargs="*", metavar="parameter=value", help="such as out_dir=...")
-    job.add_argument("--result", help="new folder for the result; default: show its first rows")
     job.set_defaults(run=_run_job)
     commands.add_parser("jobs", help="list the bundled jobs").set_defaults(run=_list_jobs)
     return parser
 
 
 def _serve(options: argparse.Namespace) -> None:
-    stages = _chosen_stages(build_session("tributary"), options)
+    stages = _chosen_stages(options)
     for stop_request in (signal.SIGINT, signal.SIGTERM):
         signal.signal(stop_request, signal.default_int_handler)
     with suppress(KeyboardInterrupt), standing(stages, options.interval) as services:
@@ -81,10 +98,17 @@ def _serve(options: argparse.Namespace) -> None:
 
 
 def _drain(options: argparse.Namespace) -> None:
-    for stage in _chosen_stages(build_session("tributary"), options):
+    for stage in _chosen_stages(options):
         stage.drain()
 
 
+def _show(options: argparse.Namespace) -> None:
+    layers = _layers(options, lambda spark, _: no_rows(spark, RECORD_SCHEMA))
+    if options.name == "gold" and layers.gold is None:
+        raise SystemExit("the table's description has no summary")
+    _deliver(_TABLES[options.name](layers), options.result)
+
+
 def _run_job(options: argparse.Namespace) -> None:
     job = JOBS[options.name]
     defaults = job.__kwdefaults__ or {}
@@ -93,11 +117,8 @@ def _run_job(options: argparse.Namespace) -> None:
         if name not in defaults:
             raise SystemExit(f"{options.name} takes {', '.join(defaults) or 'no parameters'}")
         settings[name] = int(value) if isinstance(defaults[name], int) else value
-    result = job(build_session(f"tributary {options.name}"), options.data_dir, **settings)
-    if options.result:
-        result.write.parquet(options.result)
-    else:
-        result.show(truncate=40)
+    spark = build_session(f"tributary {options.name}")
+    _deliver(job(spark, options.data_dir, **settings), options.result)
 
 
 def _list_jobs(options: argparse.Namespace) -> None:
@@ -105,21 +126,39 @@ def _list_jobs(options: argparse.Namespace) -> None:
         print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
 
 
-def _chosen_stages(spark: SparkSession, options: argparse.Namespace) -> list[Stage]:
-    spec, summary, widths = _description(options.table)
-    spec = replace(spec, server=options.server or spec.server)
-    if options.archive:
-        records = stream_archive(Folder(spark, options.archive), options.max_batch_bytes)
-    elif broker := KafkaSettings.from_env():
-        records = broker.stream(spark, spec.topic)
+def _deliver(rows: DataFrame, path: str | None) -> None:
+    if path:
+        rows.write.parquet(path)
     else:
+        rows.show(truncate=40)
+
+
+def _chosen_stages(options: argparse.Namespace) -> list[Stage]:
+    broker = KafkaSettings.from_env()
+    if not options.archive and broker is None:
         raise SystemExit("give --archive, or name a broker in TRIBUTARY_KAFKA_SERVERS")
+
+    def open_topic(spark: SparkSession, topic: str) -> DataFrame:
+        if options.archive:
+            return stream_archive(Folder(spark, options.archive), options.max_batch_bytes)
+        return broker.stream(spark, topic)
+
+    chosen = options.stages or _STAGES
+    return [stage for stage in _layers(options, open_topic).stages if stage.name in chosen]
+
+
+def _layers(
+    options: argparse.Namespace, open_topic: Callable[[SparkSession, str], DataFrame]
+) -> Medallion:
+    spec, summary, widths = _description(options.table)
+    spec = replace(spec, server=options.server or spec.server)
+    spark = build_session(f"tributary {spec.topic}")
     root = Folder(spark, options.root)
     warehouse = None
     if database := JdbcSettings.from_env():
         warehouse = SqlWarehouse(Database(spark, database), root / "warehouse", widths)
-    layers = Medallion(
-        records,
+    return Medallion(
+        open_topic(spark, spec.topic),
         root,
         spec,
         summary,
@@ -128,7 +167,6 @@ def _chosen_stages(spark: SparkSession, options: argparse.Namespace) -> list[Sta
         guard=not options.last_batch_wins,
         max_batch_bytes=options.max_batch_bytes,
     )
-    return [stage for stage in layers.stages if stage.name in (options.stages or _STAGES)]
 
 
 def _description(path: Path | None) -> tuple[TableSpec, SummarySpec | None, Mapping[str, int]]:

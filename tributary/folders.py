@@ -8,8 +8,10 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tributary.metrics import observed
 from tributary.session import is_single_process
 
 
@@ -35,6 +37,7 @@ class Folder:
         return self._file_system.exists(self._location)
 
     def create(self) -> Folder:
+        """Make the folder and its parents, unless they exist."""
         if not self.exists():
             self._file_system.mkdirs(self._location)
         return self
@@ -64,6 +67,7 @@ class Folder:
         pending.move_to(self / name)
 
     def get_text(self, name: str) -> str:
+        """The content of a small file in this folder."""
         stream = self._file_system.open((self / name)._location)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -74,6 +78,12 @@ class Folder:
         """All Parquet files below this folder; the names of subfolders add no columns."""
         return self.spark.read.schema(schema).parquet(self.path, recursiveFileLookup=True)
 
+    def write(self, rows: DataFrame) -> int:
+        """Write rows to this folder, which must be new, and return how many there were."""
+        watched, written = observed(rows, row_count=F.count("*"))
+        watched.write.parquet(self.path)
+        return written.get["row_count"]
+
     def store(self, rows: DataFrame) -> DataFrame:
         """Write rows to this folder, which must be new, and return them as read from it."""
         rows.write.parquet(self.path)
@@ -89,15 +99,29 @@ class Folder:
 
 
 class OwnFolder(Folder):
-    """A folder under a name generated in this run: the only kind that the library removes."""
+    """A folder under a name generated in this run: the only kind that the library removes.
+
+    As a context manager it is removed at the end of the block.
+    """
 
     def __init__(self, parent: Folder, label: str):
         super().__init__(parent.spark, parent.fresh(label).path)
 
+    def __enter__(self) -> OwnFolder:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.remove()
+
     def remove(self) -> None:
         self._file_system.delete(self._location, True)
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table: a scan of no files, which needs neither a task nor a Python worker."""
+    return spark.read.schema(schema).parquet()
+
+
 def run_folder(spark: SparkSession, label: str) -> Folder:
     """A new folder for one run, inside the shared folder named by ``spark.checkpoint.dir``."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -1,6 +1 @@
-"""Scalar expressions, built as Spark SQL text.
-
-The expressions are generated per column of a table description. As text, a whole projection
-reaches the JVM in one call instead of several calls per node, which matters for plans that are
-rebuilt for every micro-batch. None of them depends on the session's time zone or ANSI mode.
-"""
+"""Column expressions made of built-in functions. None depends on the session's time zone."""

@@ -1,22 +1,28 @@
-"""UTC calendar buckets of epoch milliseconds, by integer arithmetic alone."""
+"""UTC calendar buckets of epoch milliseconds."""
 
-HOUR_MS = 3_600_000
-DAY_MS = 24 * HOUR_MS
+from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def _floor_div(millis: str, unit: int) -> str:
-    return f"(({millis}) div {unit} - IF(({millis}) % {unit} < 0, 1, 0))"
+HOUR_MS = 3_600_000
+DAY_MS = 24 * HOUR_MS
 
 
-def utc_hour(millis: str) -> str:
+def utc_hour(millis: Column) -> Column:
     """The start of the clock hour, as a timestamp."""
-    return f"timestamp_millis({_floor_div(millis, HOUR_MS)} * {HOUR_MS})"
+    return F.timestamp_millis(_round_down(millis, HOUR_MS))
 
 
-def utc_day(millis: str) -> str:
-    return f"date_from_unix_date(CAST({_floor_div(millis, DAY_MS)} AS INT))"
+def utc_day(millis: Column) -> Column:
+    """The calendar day, as a date."""
+    return F.date_from_unix_date((_round_down(millis, DAY_MS) / DAY_MS).cast("int"))
 
 
-def utc_week(millis: str) -> str:
+def utc_week(millis: Column) -> Column:
     """The Monday on or before the day."""
-    return f"trunc({utc_day(millis)}, 'week')"
+    return F.trunc(utc_day(millis), "week")
+
+
+def _round_down(millis: Column, unit: int) -> Column:
+    return millis - F.pmod(millis, unit)

@@ -6,19 +6,31 @@ unscaled value, written as a big-endian two's complement integer of any length.
 
 from __future__ import annotations
 
+import math
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
+from decimal import Decimal
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 _PLAIN_TYPES = frozenset({"string", "boolean", "smallint", "int", "bigint", "float", "double"})
 _DECIMAL_TYPE = re.compile(r"decimal\((\d+), ?(\d+)\)")
+MAX_PRECISION = 38
 
 # Spark converts between bases in 64 bits, so wider decimals are handled as two such words.
-_WORD = 2**64
-_WORD_HEX_DIGITS = 16
+_WORD = Decimal(2**64)
+_WORD_DIGITS = 16
 _ONE_WORD_PRECISION = 18
 
-# The first half of the base64 alphabet: a value that starts with one of these has sign bit 0.
-_NON_NEGATIVE_LEADS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdef"
+# Leading hex digits, or whole bytes, that only repeat the sign bit of what follows.
+_SIGN_DIGITS = r"\A(?:0+(?=[0-7])|F+(?=[89A-F]))"
+_SIGN_BYTES = r"\A(?:(00)+(?=[0-7])|(FF)+(?=[89A-F]))"
+
+
+def _unchanged(value: Column) -> Column:
+    return value
 
 
 @dataclass(frozen=True)
@@ -26,14 +38,8 @@ class Codec:
     """A type that a pair of built-in functions converts, or that JSON carries as it is."""
 
     wire_type: str
-    decoder: str = ""
-    encoder: str = ""
-
-    def decode(self, wire: str) -> str:
-        return f"{self.decoder}({wire})"
-
-    def encode(self, value: str) -> str:
-        return f"{self.encoder}({value})"
+    decode: Callable[[Column], Column] = _unchanged
+    encode: Callable[[Column], Column] = _unchanged
 
 
 @dataclass(frozen=True)
@@ -44,42 +50,45 @@ class DecimalCodec:
     scale: int
     wire_type: str = "string"
 
-    def decode(self, wire: str) -> str:
+    @property
+    def sql_type(self) -> str:
+        return f"decimal({self.precision},{self.scale})"
+
+    def decode(self, wire: Column) -> Column:
         """The amount; null if the text is malformed or does not fit. Empty text is zero."""
-        sign_digit = f"IF(contains('{_NON_NEGATIVE_LEADS}', left({wire}, 1)), '0', 'F')"
-        digits = f"trim(LEADING {sign_digit} FROM hex(unbase64({wire})))"
+        text = F.when(wire == "", "AA==").when(is_base64(wire), wire)
+        digits = F.regexp_replace(F.hex(F.unbase64(text)), _SIGN_DIGITS, "")
         if self.precision <= _ONE_WORD_PRECISION:
-            fits = f"length({digits}) < {_WORD_HEX_DIGITS}"
-            unscaled = f"conv(lpad({digits}, {_WORD_HEX_DIGITS}, {sign_digit}), 16, -10)"
+            amount = _from_one_word(digits) * Decimal(1).scaleb(-self.scale)
         else:
-            fits = f"length({digits}) <= {2 * _WORD_HEX_DIGITS}"
-            unscaled = _from_two_words(digits, f"{sign_digit} = 'F'")
-        amount = f"concat({unscaled}, 'E-{self.scale}')"
-        return (
-            f"CASE WHEN {is_base64(wire)} THEN CASE WHEN {fits} THEN "
-            f"try_cast({amount} AS DECIMAL({self.precision}, {self.scale})) END END"
-        )
+            amount = F.concat(_from_two_words(digits), F.lit(f"E-{self.scale}"))
+        return amount.try_cast(self.sql_type)
+
+    def is_undecodable(self, wire: Column) -> Column:
+        """Whether there is text but no amount. Text too short to overflow is not even decoded."""
+        safe_bytes = (10**self.precision - 1).bit_length() // 8
+        is_safe = is_base64(wire, max_digits=math.ceil(8 * safe_bytes / 6))
+        return wire.isNotNull() & ~is_safe & self.decode(wire).isNull()
 
-    def state(self, wire: str) -> str:
+    def state(self, wire: Column) -> Column:
         """Why a text does not decode: 'missing', 'malformed' or 'overflow'; otherwise 'ok'."""
         return (
-            f"CASE WHEN {wire} IS NULL THEN 'missing' "
-            f"WHEN {self.decode(wire)} IS NOT NULL THEN 'ok' "
-            f"WHEN {is_base64(wire)} THEN 'overflow' ELSE 'malformed' END"
+            F.when(wire.isNull(), "missing")
+            .when(~self.is_undecodable(wire), "ok")
+            .when(is_base64(wire), "overflow")
+            .otherwise("malformed")
         )
 
-    def encode(self, value: str) -> str:
+    def encode(self, value: Column) -> Column:
         """The shortest encoding of an amount, one byte at least."""
-        exact = f"CAST({value} AS DECIMAL({self.precision}, {self.scale}))"
+        amount = value.cast(self.sql_type)
         if self.precision <= _ONE_WORD_PRECISION:
-            unscaled = f"CAST({exact} * {10**self.scale}BD AS BIGINT)"
-            length = f"length(bin(IF({value} < 0, ~{unscaled}, {unscaled}))) div 8 + 1"
-            digits = f"right(lpad(hex({unscaled}), 16, '0'), CAST(2 * ({length}) AS INT))"
+            digits = _word(F.hex((amount * Decimal(10**self.scale)).cast("bigint")))
         else:
-            pattern = "0" * (self.precision - self.scale) + "." + "0" * self.scale
-            size = f"CAST(translate(to_char({exact}, '{pattern}'), '. ', '') AS DECIMAL(38, 0))"
-            digits = _to_two_words(size, f"{value} < 0")
-        return f"base64(unhex({digits}))"
+            layout = "0" * (self.precision - self.scale) + "." + "0" * self.scale
+            size = F.translate(F.to_char(amount, F.lit(layout)), ". ", "")
+            digits = _to_two_words(size.cast(f"decimal({MAX_PRECISION},0)"), amount < 0)
+        return F.base64(F.unhex(F.regexp_replace(digits, _SIGN_BYTES, "")))
 
 
 def codec_for(sql_type: str) -> Codec | DecimalCodec:
@@ -87,38 +96,55 @@ def codec_for(sql_type: str) -> Codec | DecimalCodec:
     if sql_type in _PLAIN_TYPES:
         return Codec(sql_type)
     if sql_type == "date":
-        return Codec("int", "date_from_unix_date", "unix_date")
+        return Codec("int", F.date_from_unix_date, F.unix_date)
     if sql_type == "timestamp":
-        return Codec("bigint", "timestamp_micros", "unix_micros")
-    decimal = _DECIMAL_TYPE.fullmatch(sql_type)
-    if decimal and max(int(decimal[2]), 1) <= int(decimal[1]) <= 38:
-        return DecimalCodec(int(decimal[1]), int(decimal[2]))
+        return Codec("bigint", F.timestamp_micros, F.unix_micros)
+    if decimal := _DECIMAL_TYPE.fullmatch(sql_type):
+        precision, scale = map(int, decimal.groups())
+        if max(scale, 1) <= precision <= MAX_PRECISION:
+            return DecimalCodec(precision, scale)
     raise ValueError(f"the type {sql_type!r} has no wire encoding")
 
 
-def is_base64(text: str) -> str:
+def is_base64(text: Column, max_digits: int | None = None) -> Column:
     """Whether the text is padded standard base64. Spark's own decoder skips stray characters."""
-    return rf"(length({text}) % 4 = 0 AND {text} RLIKE r'\A[A-Za-z0-9+/]*+={{0,2}}\z')"
+    repeats = "*+" if max_digits is None else f"{{0,{max_digits}}}+"
+    return (F.octet_length(text) % 4 == 0) & text.rlike(rf"\A[A-Za-z0-9+/]{repeats}={{0,2}}\z")
+
+
+def _word(digits: Column) -> Column:
+    return F.lpad(digits, _WORD_DIGITS, "0")
+
+
+def _from_one_word(digits: Column) -> Column:
+    """Read the digits at the top of a word, then shift them down, which extends their sign."""
+    at_top = F.conv(F.rpad(digits, _WORD_DIGITS, "0"), 16, -10).cast("bigint")
+    spare_bits = 4 * (_WORD_DIGITS - F.octet_length(digits))
+    number = F.call_function("shiftright", at_top, F.when(spare_bits >= 0, spare_bits))
+    return number.cast("decimal(19,0)")
 
 
-def _inverted_if(is_negative: str, digits: str) -> str:
+def _inverted_if(is_negative: Column, digits: Column) -> Column:
     """Flipping all bits turns the two's complement of ``-n`` into ``n - 1``, and back."""
-    flipped = f"translate({digits}, '0123456789ABCDEF', 'FEDCBA9876543210')"
-    return f"IF({is_negative}, {flipped}, {digits})"
+    flipped = F.translate(digits, "0123456789ABCDEF", "FEDCBA9876543210")
+    return F.when(is_negative, flipped).otherwise(digits)
 
 
-def _from_two_words(digits: str, is_negative: str) -> str:
-    padded = f"lpad({_inverted_if(is_negative, digits)}, {2 * _WORD_HEX_DIGITS}, '0')"
+def _from_two_words(digits: Column) -> Column:
+    """The integer as decimal text; null if it has more than 38 digits."""
+    is_negative = digits >= "8"
+    bits = F.lpad(_inverted_if(is_negative, digits), 2 * _WORD_DIGITS, "0")
     high, low = (
-        f"CAST(conv({half}({padded}, {_WORD_HEX_DIGITS}), 16, 10) AS DECIMAL(20, 0))"
-        for half in ("left", "right")
+        F.conv(F.substring(bits, start, _WORD_DIGITS), 16, 10).cast("decimal(20,0)")
+        for start in (1, 1 + _WORD_DIGITS)
     )
-    size = f"try_add(try_multiply({high}, {_WORD}BD), {low} + IF({is_negative}, 1, 0))"
-    return f"concat(IF({is_negative}, '-', ''), CAST({size} AS STRING))"
+    size = F.try_add(F.try_multiply(high, F.lit(_WORD)), low + is_negative.cast("int"))
+    signed = F.concat(F.when(is_negative, "-").otherwise(""), size.cast("string"))
+    return F.when(F.octet_length(digits) <= 2 * _WORD_DIGITS, signed)
 
 
-def _to_two_words(size: str, is_negative: str) -> str:
-    bits = f"({size} - IF({is_negative}, 1, 0))"
-    low = f"lpad(conv(CAST({bits} % {_WORD}BD AS STRING), 10, 16), {_WORD_HEX_DIGITS}, '0')"
-    padded = f"concat(lpad(hex({bits} div {_WORD}BD), {_WORD_HEX_DIGITS}, '0'), {low})"
-    return _inverted_if(is_negative, f"regexp_replace({padded}, '^(00)+(?=[0-7])', '')")
+def _to_two_words(size: Column, is_negative: Column) -> Column:
+    bits = size - is_negative.cast("int")
+    high = F.hex(F.call_function("div", bits, F.lit(_WORD)))
+    low = F.conv((bits % _WORD).cast("string"), 10, 16)
+    return _inverted_if(is_negative, F.concat(_word(high), _word(low)))

@@ -1,94 +1,96 @@
 """Produce change records without access to the source's log: from exports, or from history.
 
-A table of *changes* has ``key``, ``before`` and ``after`` structs, ``cdc_op``, ``cdc_ts_ms`` and
-``cdc_lsn``: the same shape that ``decode_images`` gives back.
+A table of *changes* has the structs ``key``, ``before`` and ``after``, and the columns ``cdc_op``,
+``cdc_ts_ms`` and ``cdc_lsn``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tributary.functions.sql import quoted, row_of, text_literal
-from tributary.functions.wire import codec_for
 from tributary.operators.keys import side_by_side
 from tributary.spec import TableSpec
 
-_KEEP_NULLS = "map('ignoreNullFields', 'false')"
+_KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
 def snapshot_reads(export: DataFrame, spec: TableSpec, taken_at_ms: int) -> DataFrame:
     """Every row of an export as a snapshot read."""
-    events = export.selectExpr("*", "'r' AS cdc_op", *_without_log(taken_at_ms))
-    return changes_of_events(events, spec)
+    return changes_of_events(_captured(export, F.lit("r"), taken_at_ms), spec)
 
 
 def changes_between(old: DataFrame, new: DataFrame, spec: TableSpec, at_ms: int) -> DataFrame:
     """The inserts, updates and deletes that turn one export into the next."""
     both = side_by_side(spec.keys, before=(old, spec.columns), after=(new, spec.columns))
-    return both.where("NOT before <=> after").selectExpr(
-        "*",
-        "CASE WHEN before IS NULL THEN 'c' WHEN after IS NULL THEN 'd' ELSE 'u' END AS cdc_op",
-        *_without_log(at_ms),
-    )
+    op = F.when(F.isnull("before"), "c").when(F.isnull("after"), "d").otherwise("u")
+    return _captured(both.where("NOT before <=> after"), op, at_ms)
 
 
 def changes_of_events(events: DataFrame, spec: TableSpec) -> DataFrame:
     """Typed events as changes: the row is the before image of a delete, else the after image."""
-    row = row_of(spec.columns)
-    return events.selectExpr(
-        *(quoted(name) for name in events.columns if name not in spec.columns),
-        f"{row_of(spec.keys)} AS key",
-        f"IF(cdc_op = 'd', {row}, NULL) AS before",
-        f"IF(cdc_op = 'd', NULL, {row}) AS after",
+    row, is_delete = F.struct(*spec.columns), F.col("cdc_op").eqNullSafe("d")
+    return events.select(
+        *(name for name in events.columns if name not in spec.columns),
+        F.struct(*spec.keys).alias("key"),
+        F.when(is_delete, row).alias("before"),
+        F.when(~is_delete, row).alias("after"),
     )
 
 
+def records_per_change() -> Column:
+    """How many records a change becomes: a delete is followed by its tombstone."""
+    return F.when(F.col("cdc_op") == "d", 2).otherwise(1)
+
+
 def encode_changes(changes: DataFrame, spec: TableSpec) -> DataFrame:
     """Add ``topic``, ``msg_key`` and ``msg_value`` as text, and put both images in wire form.
 
-    Each change has ``record_no`` 0. A delete is followed by its tombstone, with ``record_no`` 1
-    and neither value, operation nor images.
+    Each change has ``record_no`` 0. A tombstone has ``record_no`` 1, and neither value, operation
+    nor images.
     """
-    records = changes.selectExpr(
-        "*", "explode(IF(cdc_op = 'd', array(0, 1), array(0))) AS record_no"
-    ).selectExpr(
-        "* EXCEPT (cdc_op, before, after)",
-        "IF(record_no = 0, cdc_op, NULL) AS cdc_op",
-        *(
-            f"IF(record_no = 0 AND {image} IS NOT NULL, "
-            f"{_encoded_struct(spec, spec.columns, image)}, NULL) AS {image}"
-            for image in ("before", "after")
-        ),
-    )
-    source = f"""named_struct(
-        'name', {text_literal(spec.server)},
-        'ts_ms', cdc_ts_ms,
-        'snapshot', CAST(cdc_op = 'r' AS STRING),
-        'schema', {text_literal(spec.schema)},
-        'table', {text_literal(spec.table)},
-        'lsn', cdc_lsn)"""
-    envelope = f"""named_struct(
-        'schema', named_struct('type', 'struct', 'name', {text_literal(f"{spec.topic}.Envelope")}),
-        'payload', named_struct(
-            'before', before, 'after', after, 'source', {source}, 'op', cdc_op, 'ts_ms', cdc_ts_ms
-        ))"""
-    return records.selectExpr(
-        "*",
-        f"{text_literal(spec.topic)} AS topic",
-        f"to_json({_encoded_struct(spec, spec.keys, 'key')}, {_KEEP_NULLS}) AS msg_key",
-        f"IF(record_no = 0, to_json({envelope}, {_KEEP_NULLS}), NULL) AS msg_value",
+    is_event = F.col("record_no") == 0
+    images = {
+        image: F.when(is_event & F.isnotnull(image), _encoded(spec, image, spec.columns))
+        for image in ("before", "after")
+    }
+    message = {
+        "topic": F.lit(spec.topic),
+        "msg_key": F.to_json(_encoded(spec, "key", spec.keys), _KEEP_NULLS),
+        "msg_value": F.when(is_event, F.to_json(_envelope(spec), _KEEP_NULLS)),
+    }
+    return (
+        changes.withColumn("record_no", F.explode(F.sequence(F.lit(0), records_per_change() - 1)))
+        .withColumns({"cdc_op": F.when(is_event, F.col("cdc_op")), **images})
+        .withColumns(message)
     )
 
 
-def _without_log(at_ms: int) -> tuple[str, str]:
-    return f"{int(at_ms)}L AS cdc_ts_ms", "CAST(NULL AS BIGINT) AS cdc_lsn"
+def _captured(rows: DataFrame, op: Column, at_ms: int) -> DataFrame:
+    time, no_position = F.lit(at_ms).cast("bigint"), F.lit(None).cast("bigint")
+    return rows.withColumns({"cdc_op": op, "cdc_ts_ms": time, "cdc_lsn": no_position})
 
 
-def _encoded_struct(spec: TableSpec, names: Iterable[str], owner: str) -> str:
-    fields = (
-        f"{text_literal(name)}, {codec_for(spec.columns[name]).encode(quoted(name, owner))}"
-        for name in names
+def _encoded(spec: TableSpec, owner: str, names: Iterable[str]) -> Column:
+    return _object(**{name: spec.codec(name).encode(F.col(f"{owner}.{name}")) for name in names})
+
+
+def _envelope(spec: TableSpec) -> Column:
+    before, after, op, time = map(F.col, ("before", "after", "cdc_op", "cdc_ts_ms"))
+    source = _object(
+        name=F.lit(spec.server),
+        ts_ms=time,
+        snapshot=(op == "r").cast("string"),
+        schema=F.lit(spec.schema),
+        table=F.lit(spec.table),
+        lsn=F.col("cdc_lsn"),
     )
-    return f"named_struct({', '.join(fields)})"
+    payload = _object(before=before, after=after, source=source, op=op, ts_ms=time)
+    schema = _object(type=F.lit("struct"), name=F.lit(f"{spec.topic}.Envelope"))
+    return _object(schema=schema, payload=payload)
+
+
+def _object(**members: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in members.items()))

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from typing import Literal
+from typing import Literal, get_args
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tributary.functions.sql import quoted, row_of, text_literal
-from tributary.functions.wire import codec_for
 from tributary.operators.envelope import (
     drop_tombstones,
     either_image,
@@ -21,22 +20,8 @@ from tributary.spec import TableSpec
 ImageRule = Literal["coalesce", "op"]
 
 POSITION = ("msg_partition", "msg_offset")
-EVENT_COLUMNS = {
-    "msg_partition": "int",
-    "msg_offset": "bigint",
-    "cdc_op": "string",
-    "cdc_ts_ms": "bigint",
-    "cdc_lsn": "bigint",
-}
-QUARANTINE_COLUMNS = {
-    "topic": "string",
-    "msg_partition": "int",
-    "msg_offset": "bigint",
-    "msg_key": "binary",
-    "msg_value": "binary",
-    "msg_ts": "timestamp",
-    "reason": "string",
-}
+EVENT_COLUMNS = (*POSITION, "cdc_op", "cdc_ts_ms", "cdc_lsn")
+QUARANTINE_COLUMNS = ("topic", *POSITION, "msg_key", "msg_value", "msg_ts", "reason")
 
 
 def decode_changes(
@@ -53,69 +38,77 @@ def decode_changes(
     opened = open_events(drop_tombstones(on_topic(records, spec)), spec)
     if validate:
         opened = opened.where("reason IS NULL")
-    return opened.selectExpr(*EVENT_COLUMNS, *_table_row(spec, image))
+    return opened.select(*EVENT_COLUMNS, *_table_row(spec, image))
 
 
 def triage(
-    records: DataFrame, spec: TableSpec, image: ImageRule = "coalesce", extra: Iterable[str] = ()
+    records: DataFrame, spec: TableSpec, image: ImageRule = "coalesce", extra: Iterable[Column] = ()
 ) -> DataFrame:
     """Decode in one pass for both ``accepted`` and ``rejected``; only rejects keep their bytes.
 
-    ``extra`` are further expressions over the record that the accepted events should carry.
+    Args:
+        extra: Further expressions over the record that the accepted events should carry.
     """
-    return open_events(drop_tombstones(on_topic(records, spec)), spec).selectExpr(
-        *EVENT_COLUMNS,
-        *_table_row(spec, image),
-        *extra,
-        f"IF(reason IS NULL, NULL, {row_of(QUARANTINE_COLUMNS)}) AS _rejection",
+    rejection = F.when(F.isnotnull("reason"), F.struct(*QUARANTINE_COLUMNS))
+    return open_events(drop_tombstones(on_topic(records, spec)), spec).select(
+        *EVENT_COLUMNS, *_table_row(spec, image), *extra, rejection.alias("_rejection")
     )
 
 
+def is_accepted() -> Column:
+    """Whether a row of ``triage`` is a sound event."""
+    return F.isnull("_rejection")
+
+
 def accepted(triaged: DataFrame) -> DataFrame:
-    return triaged.where("_rejection IS NULL").drop("_rejection")
+    """The sound events."""
+    return triaged.where(is_accepted()).drop("_rejection")
 
 
 def rejected(triaged: DataFrame) -> DataFrame:
     """The unsound records with their position, raw bytes and reason."""
-    return triaged.where("_rejection IS NOT NULL").selectExpr("_rejection.*")
+    return triaged.where(~is_accepted()).select("_rejection.*")
 
 
 def decode_images(records: DataFrame, spec: TableSpec, source: Iterable[str] = ()) -> DataFrame:
-    """Sound events with the key in ``key``, and ``before`` and ``after`` each decoded by itself."""
-    key = {name: either_image(name) for name in spec.keys}
-    images = [
-        f"IF({image} IS NULL, NULL, "
-        f"{_decoded_struct(spec, {name: quoted(name, image) for name in spec.columns})}) AS {image}"
-        for image in ("before", "after")
-    ]
-    return sound_events(records, spec, source).selectExpr(
-        *EVENT_COLUMNS, "source", f"{_decoded_struct(spec, key)} AS key", *images
+    """Sound events with their key, and ``before`` and ``after`` each decoded by itself.
+
+    An image that the event lacks is null in all fields; ``has_before`` and ``has_after`` tell it
+    from one that is present but empty.
+    """
+
+    def decoded(image: str) -> Column:
+        fields = (_decoded(spec, name, F.col(f"{image}.{name}")) for name in spec.columns)
+        return F.struct(*fields).alias(image)
+
+    return sound_events(records, spec, source).select(
+        *EVENT_COLUMNS,
+        "source",
+        *(_decoded(spec, name, either_image(name)) for name in spec.keys),
+        F.isnotnull("before").alias("has_before"),
+        F.isnotnull("after").alias("has_after"),
+        decoded("before"),
+        decoded("after"),
     )
 
 
-def event_id() -> str:
+def event_id() -> Column:
     """A surrogate id that depends on the record's position alone, so retries reproduce it."""
-    return "concat_ws(':', topic, CAST(msg_partition AS STRING), CAST(msg_offset AS STRING))"
+    return F.concat_ws(":", "topic", *(F.col(name).cast("string") for name in POSITION))
 
 
-def _decoded_struct(spec: TableSpec, wires: dict[str, str]) -> str:
-    fields = (
-        f"{text_literal(name)}, {codec_for(spec.columns[name]).decode(wire)}"
-        for name, wire in wires.items()
-    )
-    return f"named_struct({', '.join(fields)})"
+def _decoded(spec: TableSpec, name: str, wire: Column) -> Column:
+    return spec.codec(name).decode(wire).alias(name)
 
 
-def _table_row(spec: TableSpec, image: ImageRule) -> list[str]:
-    if image not in ("coalesce", "op"):
+def _table_row(spec: TableSpec, image: ImageRule) -> list[Column]:
+    if image not in get_args(ImageRule):
         raise ValueError(f"image must be 'coalesce' or 'op', not {image!r}")
+    is_delete = F.col("cdc_op") == "d"
 
-    def wire(name: str) -> str:
+    def wire(name: str) -> Column:
         if image == "coalesce" or name in spec.keys:
             return either_image(name)
-        return f"IF(cdc_op = 'd', {quoted(name, 'before')}, {quoted(name, 'after')})"
+        return F.when(is_delete, F.col(f"before.{name}")).otherwise(F.col(f"after.{name}"))
 
-    return [
-        f"{codec_for(sql_type).decode(wire(name))} AS {quoted(name)}"
-        for name, sql_type in spec.columns.items()
-    ]
+    return [_decoded(spec, name, wire(name)) for name in spec.columns]

@@ -8,11 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tributary.functions.sql import quoted, text_literal
-from tributary.functions.wire import codec_for
-from tributary.spec import TableSpec
+from tributary.spec import TableSpec, schema_ddl
 
 # Operation codes of an envelope, and what a count of each is called.
 OPERATIONS = {"r": "snapshot_reads", "c": "inserts", "u": "updates", "d": "deletes"}
@@ -32,88 +31,86 @@ SOURCE_MEMBERS = {
     "xmin": "bigint",
 }
 
-_STRICT_JSON = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
-    "'columnNameOfCorruptRecord', 'flawed')"
-)
-
-
-def struct_type(members: Mapping[str, str]) -> str:
-    return f"struct<{', '.join(f'{quoted(name)}: {kind}' for name, kind in members.items())}>"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "flawed_text",
+}
 
 
 def source_type(members: Iterable[str]) -> str:
-    return struct_type({name: SOURCE_MEMBERS[name] for name in members})
+    """The type of a provenance block, cut down to the given members."""
+    return _struct_type({name: SOURCE_MEMBERS[name] for name in members})
 
 
 def image_type(spec: TableSpec) -> str:
-    return struct_type({name: codec_for(kind).wire_type for name, kind in spec.columns.items()})
+    """The type of a row image whose values are still in wire form."""
+    return _struct_type({name: spec.codec(name).wire_type for name in spec.columns})
 
 
-def operation_counts(op: str, codes: Iterable[str] = OPERATIONS) -> list[str]:
-    """One named aggregate per operation code."""
-    return [f"count_if({op} = '{code}') AS {OPERATIONS[code]}" for code in codes]
+def operation_counts(codes: Iterable[str] = OPERATIONS) -> list[Column]:
+    """One named count of ``cdc_op`` per operation code."""
+    return [F.count_if(F.col("cdc_op") == code).alias(OPERATIONS[code]) for code in codes]
 
 
 def on_topic(records: DataFrame, spec: TableSpec) -> DataFrame:
-    return records.where(f"topic = {text_literal(spec.topic)}")
+    """The records of the table's own topic."""
+    return records.where(F.col("topic") == spec.topic)
 
 
 def drop_tombstones(records: DataFrame) -> DataFrame:
+    """The records that have a value."""
     return records.where("msg_value IS NOT NULL")
 
 
 def parse_envelopes(records: DataFrame, payload: Mapping[str, str]) -> DataFrame:
-    """Add a column for each of the ``payload`` members, given by name and type.
-
-    Also adds ``is_object``, true if the value is exactly one UTF-8 JSON object, and
-    ``has_payload``. For any other value all the new columns are null. A member of the wrong type
-    is null and leaves its neighbours intact; members not asked for are skipped.
+    """Add ``envelope``, and a column for each of the ``payload`` members given by name and type.
 
-    ``from_json`` ignores whatever follows the first value, so the text is parsed inside a frame
-    that only closes properly around a single complete value. It also carries on after errors, so
-    the few texts with any error get a second, syntax-only reading to tell a mistyped member from
-    broken JSON.
+    All the new columns are null unless the value is exactly one UTF-8 JSON object. A member of the
+    wrong type is null and leaves its neighbours intact; members not asked for are skipped.
     """
-    text = "try_validate_utf8(CAST(msg_value AS STRING))"
-    framed = f"""concat('{{"values":[', {text}, '],"closed":true}}')"""
-    frame_type = (
-        f"values array<struct<payload: {struct_type(payload)}>>, closed boolean, flawed string"
-    )
-    value = "get(_frame.values, 0)"
-    is_object = (
-        f"_frame.closed AND size(_frame.values) = 1 AND {value} IS NOT NULL AND "
-        f"(_frame.flawed IS NULL OR from_json({framed}, 'closed boolean', {_STRICT_JSON}).closed)"
-    )
-    members = ", ".join(f"{value}.payload.{quoted(name)} AS {quoted(name)}" for name in payload)
-    parts = f"struct(true AS is_object, {value}.payload IS NOT NULL AS has_payload, {members})"
+    # from_json ignores whatever follows the first value, so the text is parsed inside a frame that
+    # only closes properly around complete values.
+    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
+    framed = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    value_type = _struct_type({"payload": _struct_type(payload)})
+    frame_type = f"values array<{value_type}>, closed boolean, flawed_text string"
+    frame = F.col("_frame")
+
+    # It also carries on after errors, so the few texts with any error get a second, syntax-only
+    # reading that tells a mistyped member from broken JSON.
+    reread = F.from_json(frame["flawed_text"], "closed boolean", _STRICT_JSON)
+    is_json = frame["closed"] & (frame["flawed_text"].isNull() | reread["closed"])
+    single_value = F.when(is_json & (F.size(frame["values"]) == 1), frame["values"])
+
     # Filters cannot be pushed below a generator. Without it each of them would parse again.
-    return records.selectExpr(
-        "*", f"from_json({framed}, {text_literal(frame_type)}, {_STRICT_JSON}) AS _frame"
-    ).selectExpr("* EXCEPT (_frame)", f"inline_outer(IF({is_object}, array({parts}), NULL))")
+    return (
+        records.withColumn("_frame", F.from_json(framed, frame_type, _STRICT_JSON))
+        .withColumn("envelope", F.explode_outer(single_value))
+        .select("*", "envelope.payload.*")
+        .drop("_frame")
+    )
 
 
 def open_events(records: DataFrame, spec: TableSpec, source: Iterable[str] = ()) -> DataFrame:
     """Add the parts of the change event to every record; nothing is filtered.
 
-    The new columns are ``cdc_op``, ``cdc_ts_ms``, ``cdc_lsn``, the ``source`` members asked for,
-    the ``before`` and ``after`` images in wire form, and ``reason``: the first rule that the value
-    breaks, null for a sound event.
+    The new columns are ``cdc_op``, ``cdc_ts_ms``, ``cdc_lsn``, ``source`` with the members asked
+    for, the ``before`` and ``after`` images in wire form, and ``reason``: the first rule that the
+    value breaks, null for a sound event.
     """
-    image = image_type(spec)
     payload = {
-        "before": image,
-        "after": image,
+        "before": image_type(spec),
+        "after": image_type(spec),
         "source": source_type(["lsn", *source]),
         "op": "string",
         "ts_ms": "bigint",
     }
-    return parse_envelopes(records, payload).selectExpr(
-        "* EXCEPT (is_object, has_payload, op, ts_ms)",
-        "op AS cdc_op",
-        "ts_ms AS cdc_ts_ms",
-        "source.lsn AS cdc_lsn",
-        f"{_broken_rule(spec)} AS reason",
+    return (
+        parse_envelopes(records, payload)
+        .withColumnsRenamed({"op": "cdc_op", "ts_ms": "cdc_ts_ms"})
+        .withColumns({"cdc_lsn": F.col("source.lsn"), "reason": _broken_rule(spec)})
+        .drop("envelope")
     )
 
 
@@ -123,24 +120,29 @@ def sound_events(records: DataFrame, spec: TableSpec, source: Iterable[str] = ()
     return open_events(values, spec, source).where("reason IS NULL")
 
 
-def either_image(name: str) -> str:
+def either_image(name: str) -> Column:
     """A column's wire value from the after image, or from before where that is null."""
-    return f"coalesce({quoted(name, 'after')}, {quoted(name, 'before')})"
-
-
-def _broken_rule(spec: TableSpec) -> str:
-    codes = ", ".join(map(text_literal, OPERATIONS))
-    rules = [
-        ("bad_json", "is_object IS NULL"),
-        ("no_payload", "NOT has_payload"),
-        ("bad_op", f"op IS NULL OR op NOT IN ({codes})"),
-        ("no_time", "ts_ms IS NULL"),
-        ("no_key", " OR ".join(f"{either_image(key)} IS NULL" for key in spec.keys)),
-    ]
+    return F.coalesce(f"after.{name}", f"before.{name}")
+
+
+def _struct_type(members: Mapping[str, str]) -> str:
+    return f"struct<{schema_ddl(members)}>"
+
+
+def _broken_rule(spec: TableSpec) -> Column:
+    reason = (
+        F.when(F.isnull("envelope"), "bad_json")
+        .when(F.isnull("envelope.payload"), "no_payload")
+        .when(F.isnull("cdc_op") | ~F.col("cdc_op").isin(*OPERATIONS), "bad_op")
+        .when(F.isnull("cdc_ts_ms"), "no_time")
+    )
+    for name in spec.keys:
+        reason = reason.when(either_image(name).isNull(), "no_key")
     for name in spec.amounts:
-        decode = codec_for(spec.columns[name]).decode
-        both = [quoted(name, "before"), quoted(name, "after")]
-        for wire in both if spec.check_both_images else [either_image(name)]:
-            rules.append((f"bad_{name}", f"{wire} IS NOT NULL AND {decode(wire)} IS NULL"))
-    branches = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in rules)
-    return f"CASE {branches} END"
+        if spec.check_both_images:
+            checked = [F.col(f"before.{name}"), F.col(f"after.{name}")]
+        else:
+            checked = [either_image(name)]
+        for wire in checked:
+            reason = reason.when(spec.codec(name).is_undecodable(wire), f"bad_{name}")
+    return reason

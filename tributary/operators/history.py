@@ -1,6 +1,7 @@
 """Views of a key's whole event history: versions, spells, net effect and changes of an amount.
 
-Events need ``cdc_op`` and ``cdc_ts_ms``; ``order`` must tell all events of a key apart.
+Events need ``cdc_op`` and ``cdc_ts_ms``; ``order`` must start with ``cdc_ts_ms`` and tell all
+events of a key apart.
 """
 
 from __future__ import annotations
@@ -8,54 +9,53 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tributary.functions.sql import quoted, row_of
-from tributary.operators.keys import aggregate, columns_of
-from tributary.operators.state import as_state, live_rows
+from tributary.operators.state import as_state
 from tributary.operators.timeline import Timeline
 
-_VALIDITY = ("cdc_ts_ms AS valid_from_ms", "following.cdc_ts_ms AS valid_to_ms")
+
+def turning_points(
+    states: DataFrame, keys: Sequence[str], order: Sequence[str], tracked: Sequence[str]
+) -> Timeline:
+    """Each key's first state, and those that change a tracked column or the delete flag."""
+    compared = [*tracked, "is_deleted"]
+    timeline = Timeline.of(states, keys, order).with_previous(compared)
+    return timeline.where(~F.col("previous").eqNullSafe(F.struct(*compared)))
 
 
 def versions(
     events: DataFrame, keys: Sequence[str], order: Sequence[str], tracked: Sequence[str]
 ) -> DataFrame:
     """A type 2 dimension: a version opens when a tracked column or the delete flag changes."""
-    openers = _turning_points(events, keys, order, tracked)
-    return openers.numbered("version_no", following=["cdc_ts_ms"]).rows.selectExpr(
-        *map(quoted, [*keys, "version_no", *tracked, "is_deleted"]), *_VALIDITY
-    )
-
-
-def assignments(
-    events: DataFrame, keys: Sequence[str], order: Sequence[str], column: str
-) -> DataFrame:
-    """The intervals in which a live key kept one value of ``column``, and what ended each."""
-    numbered = _turning_points(events, keys, order, [column]).numbered(
-        "assignment_no", "IF(is_deleted, 0, 1)", following=["cdc_ts_ms", "is_deleted"]
-    )
-    return live_rows(numbered.rows).selectExpr(
-        *map(quoted, [*keys, "assignment_no", column]),
-        *_VALIDITY,
-        "CASE following.is_deleted WHEN true THEN 'delete' WHEN false THEN 'transfer' END "
-        "AS ended_by",
+    openers = turning_points(as_state(events), keys, order, tracked)
+    return openers.numbered("version_no", following=["cdc_ts_ms"]).rows.select(
+        *keys,
+        "version_no",
+        *tracked,
+        "is_deleted",
+        F.col("cdc_ts_ms").alias("valid_from_ms"),
+        F.col("following.cdc_ts_ms").alias("valid_to_ms"),
     )
 
 
 def spells(events: DataFrame, keys: Sequence[str], order: Sequence[str], column: str) -> DataFrame:
     """The stretches in which a key existed, each with its last value of ``column``."""
-    opens_spell = "IF(NOT is_deleted AND coalesce(previous.is_deleted, true), 1, 0)"
+    is_live, position = ~F.col("is_deleted"), F.struct(*order)
+    opens_spell = is_live & F.coalesce("previous.is_deleted", F.lit(True))
     timeline = Timeline.of(as_state(events), keys, order).with_previous(["is_deleted"])
     # The deletes that follow a spell share its number; the first of them ends it.
-    return aggregate(
-        timeline.numbered("spell_no", opens_spell).rows.where("spell_no > 0"),
-        map(quoted, [*keys, "spell_no"]),
-        "min(cdc_ts_ms) AS start_ms",
-        f"min_by(last_cdc_op, {row_of(order)}) AS start_op",
-        "min(cdc_ts_ms) FILTER (WHERE is_deleted) AS end_ms",
-        "count_if(NOT is_deleted) AS events",
-        f"max_by({quoted(column)}, {row_of(order)}) FILTER (WHERE NOT is_deleted) "
-        f"AS {quoted(f'last_{column}')}",
+    return (
+        timeline.numbered("spell_no", opens_spell.cast("int"))
+        .rows.where("spell_no > 0")
+        .groupBy(*keys, "spell_no")
+        .agg(
+            F.min("cdc_ts_ms").alias("start_ms"),
+            F.min_by("last_cdc_op", position).alias("start_op"),
+            F.min(F.when(~is_live, F.col("cdc_ts_ms"))).alias("end_ms"),
+            F.count_if(is_live).alias("events"),
+            F.max_by(column, F.when(is_live, position)).alias(f"last_{column}"),
+        )
     )
 
 
@@ -63,22 +63,20 @@ def net_effect(
     events: DataFrame, keys: Sequence[str], order: Sequence[str], attributes: Sequence[str]
 ) -> DataFrame:
     """At most one insert, update or delete per key that has the effect of all its events."""
-    ends = aggregate(
-        events,
-        map(quoted, keys),
-        f"min_by(cdc_op, {row_of(order)}) != 'c' AS _existed",
-        f"max_by({row_of(['cdc_op', *attributes])}, {row_of(order)}) AS _last",
-        "count(*) AS events",
-        "min(cdc_ts_ms) AS first_ts_ms",
-        "max(cdc_ts_ms) AS last_ts_ms",
+    position = F.struct(*order)
+    ends = events.groupBy(*keys).agg(
+        F.min_by("cdc_op", position).alias("_first_op"),
+        F.max_by(F.struct("cdc_op", *attributes), position).alias("_last"),
+        F.count("*").alias("events"),
+        F.min("cdc_ts_ms").alias("first_ts_ms"),
+        F.max("cdc_ts_ms").alias("last_ts_ms"),
     )
-    return ends.where("_existed OR _last.cdc_op != 'd'").selectExpr(
-        *map(quoted, keys),
-        "CASE WHEN NOT _existed THEN 'c' WHEN _last.cdc_op = 'd' THEN 'd' ELSE 'u' END AS net_op",
-        *(quoted(name, "_last") for name in attributes),
-        "events",
-        "first_ts_ms",
-        "last_ts_ms",
+    existed, exists = F.col("_first_op") != "c", F.col("_last.cdc_op") != "d"
+    net_op = F.when(existed & exists, "u").when(exists, "c").otherwise("d")
+    return (
+        ends.where(existed | exists)
+        .select(*keys, net_op.alias("net_op"), "_last.*", "events", "first_ts_ms", "last_ts_ms")
+        .drop("cdc_op")
     )
 
 
@@ -86,16 +84,9 @@ def amount_changes(
     events: DataFrame, keys: Sequence[str], order: Sequence[str], column: str
 ) -> DataFrame:
     """The updates that moved a live key's known amount, with the move in ``delta``."""
-    delta = f"{quoted(column)} - {quoted(column, 'previous')}"
-    rows = Timeline.of(events, keys, order).with_previous(["cdc_op", column]).rows
-    changes = rows.where(f"cdc_op = 'u' AND previous.cdc_op != 'd' AND {delta} != 0")
-    return changes.selectExpr("* EXCEPT (previous, is_last)", f"{delta} AS delta")
-
-
-def _turning_points(
-    events: DataFrame, keys: Sequence[str], order: Sequence[str], tracked: Sequence[str]
-) -> Timeline:
-    compared = [*tracked, "is_deleted"]
-    states = columns_of(as_state(events), [*keys, *compared, "cdc_ts_ms", *order])
-    timeline = Timeline.of(states, keys, order).with_previous(compared)
-    return timeline.where(f"NOT previous <=> {row_of(compared)}")
+    paired = Timeline.of(events, keys, order).with_previous(["cdc_op", column]).rows
+    return (
+        paired.withColumn("delta", F.col(column) - F.col("previous")[column])
+        .where("cdc_op = 'u' AND previous.cdc_op != 'd' AND delta != 0")
+        .drop("previous", "is_last")
+    )

@@ -8,128 +8,133 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tributary.functions.clock import utc_day
-from tributary.functions.sql import differing_names, quoted, text_literal
+from tributary.functions.rows import differing_names
 from tributary.operators.decode import POSITION
 from tributary.operators.envelope import operation_counts
-from tributary.operators.keys import aggregate
 from tributary.operators.state import earliest_per_key
 from tributary.operators.timeline import Timeline
+from tributary.spec import TableSpec
 
-_IS_FULL_UPDATE = "cdc_op = 'u' AND before IS NOT NULL AND after IS NOT NULL"
+_IS_FULL_UPDATE = "cdc_op = 'u' AND has_before AND has_after"
 
 
-def column_changes(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
+def column_changes(changes: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per update and column that it changed, with the old and new value as text."""
-    values = ", ".join(
-        f"{text_literal(name)}, CAST({quoted(name, 'before')} AS STRING), "
-        f"CAST({quoted(name, 'after')} AS STRING)"
-        for name in columns
-    )
-    per_column = changes.where(_IS_FULL_UPDATE).selectExpr(
-        *POSITION,
-        "key.*",
-        "cdc_ts_ms",
-        f"stack({len(columns)}, {values}) AS (column_name, old_value, new_value)",
+
+    def change_of(name: str) -> Column:
+        old, new = F.col(f"before.{name}"), F.col(f"after.{name}")
+        entry = F.struct(
+            F.lit(name).alias("column_name"),
+            old.cast("string").alias("old_value"),
+            new.cast("string").alias("new_value"),
+        )
+        return F.when(~old.eqNullSafe(new), entry)
+
+    return (
+        changes.where(_IS_FULL_UPDATE)
+        .select(*POSITION, *keys, "cdc_ts_ms", F.inline(F.array(*map(change_of, columns))))
+        .where("column_name IS NOT NULL")
+        .distinct()
     )
-    return per_column.where("NOT old_value <=> new_value").distinct()
 
 
-def cleared_columns(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
+def cleared_columns(changes: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per key and column, how often and when an update took a value to null."""
-    tests = ", ".join(
-        f"{text_literal(name)}, "
-        f"{quoted(name, 'before')} IS NOT NULL AND {quoted(name, 'after')} IS NULL"
-        for name in columns
-    )
-    per_column = changes.where(_IS_FULL_UPDATE).selectExpr(
-        *POSITION, "key", "cdc_ts_ms", f"stack({len(columns)}, {tests}) AS (column_name, _cleared)"
+    return (
+        column_changes(changes, keys, columns)
+        .where("new_value IS NULL")
+        .groupBy(*keys, "column_name")
+        .agg(
+            F.count("*").alias("records"),
+            F.min("cdc_ts_ms").alias("first_ts_ms"),
+            F.max("cdc_ts_ms").alias("last_ts_ms"),
+        )
     )
-    return aggregate(
-        per_column.where("_cleared").distinct(),
-        ["key", "column_name"],
-        "count(*) AS records",
-        "min(cdc_ts_ms) AS first_ts_ms",
-        "max(cdc_ts_ms) AS last_ts_ms",
-    ).selectExpr("key.*", "* EXCEPT (key)")
 
 
 def row_time_movement(changes: DataFrame, column: str) -> DataFrame:
     """Per day, how the updates moved a timestamp column that each of them should advance."""
-    old, new = quoted(column, "before"), quoted(column, "after")
-    updates = changes.where("cdc_op = 'u'").selectExpr(
-        *POSITION,
-        f"{utc_day('cdc_ts_ms')} AS event_day",
-        f"{new} > {old} AS _is_later",
-        f"{new} < {old} AS _is_earlier",
+    old, new = F.col(f"before.{column}"), F.col(f"after.{column}")
+    movement = (
+        F.when(new > old, "advanced")
+        .when(new == old, "frozen")
+        .when(new < old, "backdated")
+        .otherwise("undecided")
     )
-    return aggregate(
-        updates.distinct(),
-        ["event_day"],
-        "count(*) AS updates",
-        "count_if(_is_later) AS advanced",
-        "count_if(NOT _is_later AND NOT _is_earlier) AS frozen",
-        "count_if(_is_earlier) AS backdated",
-        "count_if(_is_later IS NULL) AS undecided",
+    counts = (
+        F.count_if(F.col("movement") == name).alias(name)
+        for name in ("advanced", "frozen", "backdated", "undecided")
+    )
+    event_day = utc_day(F.col("cdc_ts_ms"))
+    return (
+        changes.where("cdc_op = 'u'")
+        .select(*POSITION, event_day.alias("event_day"), movement.alias("movement"))
+        .distinct()
+        .groupBy("event_day")
+        .agg(F.count("*").alias("updates"), *counts)
     )
 
 
-def continuity_breaks(changes: DataFrame, columns: Sequence[str], records: DataFrame) -> DataFrame:
+def continuity_breaks(changes: DataFrame, spec: TableSpec, records: DataFrame) -> DataFrame:
     """The events whose before image differs from the after image of the key's previous event.
 
     Args:
         records: The stored records that ``changes`` was decoded from.
     """
     logged = changes.where("cdc_lsn IS NOT NULL").drop("source", "cdc_ts_ms")
-    firsts = earliest_per_key(logged, ["cdc_lsn", "key"], POSITION).drop(*POSITION)
-    timeline = Timeline.of(firsts, ["key"], ["cdc_lsn"], derived_from=records)
-    checked = timeline.with_previous(["cdc_lsn", "after"]).rows.where(
-        "cdc_op IN ('u', 'd') AND before IS NOT NULL AND previous.after IS NOT NULL"
+    firsts = earliest_per_key(logged, ["cdc_lsn", *spec.keys], POSITION).drop(*POSITION)
+    timeline = Timeline.of(firsts, spec.keys, ["cdc_lsn"], derived_from=records)
+    paired = timeline.with_previous(["cdc_lsn", "has_after", "after"]).rows
+    differing = differing_names(F.col("before"), F.col("previous.after"), spec.attributes)
+    return (
+        paired.where("cdc_op IN ('u', 'd') AND has_before AND previous.has_after")
+        .select(
+            *spec.keys,
+            "cdc_lsn",
+            "cdc_op",
+            F.col("previous.cdc_lsn").alias("previous_lsn"),
+            differing.alias("differing_columns"),
+        )
+        .where("differing_columns IS NOT NULL")
     )
-    return checked.selectExpr(
-        "key.*",
-        "cdc_lsn",
-        "cdc_op",
-        "previous.cdc_lsn AS previous_lsn",
-        f"{differing_names(columns, 'before', 'previous.after')} AS differing_columns",
-    ).where("differing_columns IS NOT NULL")
 
 
-def group_moves(changes: DataFrame, group: str) -> DataFrame:
+def group_moves(changes: DataFrame, keys: Sequence[str], group: str) -> DataFrame:
     """The distinct joins, leaves and transfers between the values of a grouping column."""
-    old, new = quoted(group, "before"), quoted(group, "after")
-    moves = changes.selectExpr(
-        f"""CASE
-            WHEN cdc_op = 'c' THEN 'join'
-            WHEN cdc_op = 'd' THEN 'leave'
-            WHEN {_IS_FULL_UPDATE} AND NOT {old} <=> {new} THEN 'transfer'
-        END AS flow""",
-        f"IF(cdc_op = 'c', NULL, {old}) AS from_group",
-        f"IF(cdc_op = 'd', NULL, {new}) AS to_group",
-        "key",
+    op, old, new = F.col("cdc_op"), F.col(f"before.{group}"), F.col(f"after.{group}")
+    flow = (
+        F.when(op == "c", "join")
+        .when(op == "d", "leave")
+        .when(F.expr(_IS_FULL_UPDATE) & ~old.eqNullSafe(new), "transfer")
+    )
+    moves = changes.select(
+        flow.alias("flow"),
+        F.when(op != "c", old).alias("from_group"),
+        F.when(op != "d", new).alias("to_group"),
+        *keys,
         "cdc_lsn",
     )
     return moves.where("flow IS NOT NULL").distinct()
 
 
-def transactions(changes: DataFrame) -> DataFrame:
+def transactions(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per source transaction its distinct changes by operation, its keys and its log range.
 
     The changes must have been decoded with the source members ``txId`` and ``ts_ms``.
     """
-    distinct_changes = aggregate(
-        changes.where("cdc_op != 'r' AND source.txId IS NOT NULL"),
-        ["source.txId AS tx_id", "key", "cdc_op", "cdc_lsn"],
-        "max(source.ts_ms) AS commit_ts_ms",
+    distinct_changes = (
+        changes.where("cdc_op != 'r' AND source.txId IS NOT NULL")
+        .groupBy(F.col("source.txId").alias("tx_id"), *keys, "cdc_op", "cdc_lsn")
+        .agg(F.max("source.ts_ms").alias("commit_ts_ms"))
     )
-    return aggregate(
-        distinct_changes,
-        ["tx_id"],
-        *operation_counts("cdc_op", "cud"),
-        "count(DISTINCT key) AS keys",
-        "min(cdc_lsn) AS first_lsn",
-        "max(cdc_lsn) AS last_lsn",
-        "max(commit_ts_ms) AS commit_ts_ms",
+    return distinct_changes.groupBy("tx_id").agg(
+        *operation_counts("cud"),
+        F.count_distinct(*keys).alias("keys"),
+        F.min("cdc_lsn").alias("first_lsn"),
+        F.max("cdc_lsn").alias("last_lsn"),
+        F.max("commit_ts_ms").alias("commit_ts_ms"),
     )

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tributary.functions.sql import text_literal
 from tributary.operators.decode import POSITION
 from tributary.operators.envelope import (
     SOURCE_MEMBERS,
@@ -14,29 +14,26 @@ from tributary.operators.envelope import (
     parse_envelopes,
     source_type,
 )
-from tributary.operators.keys import aggregate
 from tributary.spec import TableSpec
 
-_JSON_TYPE = """CASE left(coalesce(schema_of_variant(value), 'VOID'), 4)
-    WHEN 'VOID' THEN 'null' WHEN 'STRI' THEN 'string' WHEN 'BOOL' THEN 'boolean'
-    WHEN 'OBJE' THEN 'object' WHEN 'ARRA' THEN 'array' ELSE 'number'
-END"""
-
 
 def provenance(records: DataFrame) -> DataFrame:
     """Position, ``op``, ``ts_ms`` and whole ``source`` block of each record that has one."""
     payload = {"op": "string", "ts_ms": "bigint", "source": source_type(SOURCE_MEMBERS)}
     parsed = parse_envelopes(drop_tombstones(records), payload).where("source IS NOT NULL")
-    return parsed.selectExpr("topic", *POSITION, *payload).distinct()
+    return parsed.select("topic", *POSITION, *payload).distinct()
 
 
 def wire_images(records: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per record and row ``image`` that it has, with the members still in ``wire`` form."""
     payload = dict.fromkeys(("before", "after"), image_type(spec))
-    parsed = parse_envelopes(drop_tombstones(on_topic(records, spec)), payload)
-    images = "stack(2, 'before', before, 'after', after) AS (image, wire)"
-    distinct = parsed.selectExpr(*POSITION, *payload).distinct()
-    return distinct.selectExpr(*POSITION, images).where("wire IS NOT NULL")
+    return (
+        parse_envelopes(drop_tombstones(on_topic(records, spec)), payload)
+        .select(*POSITION, *payload)
+        .distinct()
+        .unpivot(list(POSITION), list(payload), "image", "wire")
+        .where("wire IS NOT NULL")
+    )
 
 
 def member_types(records: DataFrame, spec: TableSpec) -> DataFrame:
@@ -45,31 +42,45 @@ def member_types(records: DataFrame, spec: TableSpec) -> DataFrame:
     Nearly all records share a few shapes, so records are counted per shape before the shapes are
     taken apart into members.
     """
-    parsed = parse_envelopes(
-        drop_tombstones(on_topic(records, spec)), {"after": "map<string, variant>"}
-    )
-    shaped = parsed.where("after IS NOT NULL").selectExpr(
-        *POSITION,
-        "msg_ts",
-        "map_keys(after) AS field_name",
-        f"transform(map_values(after), value -> {_JSON_TYPE}) AS json_type",
-    )
-    shapes = aggregate(
-        shaped.distinct(),
-        ["field_name", "json_type"],
-        "count(*) AS records",
-        "min(msg_ts) AS first_seen",
-        "max(msg_ts) AS last_seen",
+    shapes = (
+        parse_envelopes(drop_tombstones(on_topic(records, spec)), {"after": "map<string, variant>"})
+        .where("after IS NOT NULL")
+        .select(
+            *POSITION,
+            "msg_ts",
+            F.map_keys("after").alias("field_name"),
+            F.transform(F.map_values("after"), _json_type).alias("json_type"),
+        )
+        .distinct()
+        .groupBy("field_name", "json_type")
+        .agg(
+            F.count("*").alias("records"),
+            F.min("msg_ts").alias("first_seen"),
+            F.max("msg_ts").alias("last_seen"),
+        )
     )
-    members = shapes.selectExpr(
-        "* EXCEPT (field_name, json_type)",
-        "inline(array_distinct(arrays_zip(field_name, json_type)))",
-    )
-    declared = ", ".join(map(text_literal, spec.columns))
-    return aggregate(
-        members,
-        ["field_name", "json_type", f"field_name IN ({declared}) AS is_declared"],
-        "sum(records) AS records",
-        "min(first_seen) AS first_seen",
-        "max(last_seen) AS last_seen",
+    members = F.inline(F.array_distinct(F.arrays_zip("field_name", "json_type")))
+    is_declared = F.col("field_name").isin(*spec.columns)
+    return (
+        shapes.select(members, "records", "first_seen", "last_seen")
+        .groupBy("field_name", "json_type", is_declared.alias("is_declared"))
+        .agg(
+            F.sum("records").alias("records"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
     )
+
+
+def _json_type(value: Column) -> Column:
+    """A variant's type under its name in JSON, which has one type for all numbers."""
+    names = {
+        "VOID": "null",
+        "STRING": "string",
+        "BOOLEAN": "boolean",
+        "OBJECT": "object",
+        "ARRAY": "array",
+    }
+    by_sql_name = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
+    sql_name = F.substring_index(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), "<", 1)
+    return F.coalesce(F.try_element_at(by_sql_name, sql_name), F.lit("number"))

@@ -2,46 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tributary.functions.sql import listed, over, quoted, row_of, same_values
 from tributary.session import shuffle_partitions
 
-
-def aggregate(rows: DataFrame, by: Iterable[str], *aggregates: str) -> DataFrame:
-    """``groupBy(...).agg(...)`` with the groups and aggregates given as SQL expressions."""
-    return rows.groupBy(*map(F.expr, by)).agg(*map(F.expr, aggregates))
-
-
-def columns_of(rows: DataFrame, names: Iterable[str]) -> DataFrame:
-    """The named columns, each once."""
-    return rows.selectExpr(*map(quoted, dict.fromkeys(names)))
-
-
-def padded(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Exactly the schema's columns, null in those that the rows lack."""
-    return rows.selectExpr(
-        *(
-            quoted(column.name)
-            if column.name in rows.columns
-            else f"CAST(NULL AS {column.dataType.simpleString()}) AS {quoted(column.name)}"
-            for column in schema
-        )
-    )
+_SLICES_PER_PARTITION = 4
 
 
 def with_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``."""
-    return _filter_by_keys(rows, other, keys, "left_semi")
+    return join_null_safe(rows, other.select(*keys), keys, "left_semi")
 
 
 def without_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``other``."""
-    return _filter_by_keys(rows, other, keys, "left_anti")
+    return join_null_safe(rows, other.select(*keys), keys, "left_anti")
+
+
+def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """An inner or left join in which null matches null. The keys appear once in the result."""
+    renamed = {name: f"_other_{name}" for name in keys}
+    matches = [F.col(name).eqNullSafe(F.col(new_name)) for name, new_name in renamed.items()]
+    return rows.join(other.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def unseen(rows: DataFrame, seen: DataFrame | None, keys: Sequence[str], along: str) -> DataFrame:
@@ -52,14 +37,12 @@ def unseen(rows: DataFrame, seen: DataFrame | None, keys: Sequence[str], along:
     """
     if seen is None:
         return rows.distinct()
-    position = quoted(along)
-    low, high, has_null = rows.selectExpr(
-        f"min({position})", f"max({position})", f"bool_or({position} IS NULL)"
-    ).first()
-    nearby = "false" if low is None else f"{position} >= {low}L AND {position} <= {high}L"
+    position = F.col(along)
+    low, high, has_null = rows.agg(F.min(along), F.max(along), F.bool_or(position.isNull())).first()
+    is_nearby = position.between(low, high)
     if has_null:
-        nearby += f" OR {position} IS NULL"
-    return without_keys(rows.distinct(), seen.where(nearby), keys)
+        is_nearby |= position.isNull()
+    return without_keys(rows.distinct(), seen.where(is_nearby), keys)
 
 
 def side_by_side(keys: Sequence[str], **sides: tuple[DataFrame, Iterable[str]]) -> DataFrame:
@@ -68,25 +51,25 @@ def side_by_side(keys: Sequence[str], **sides: tuple[DataFrame, Iterable[str]])
     The result has a ``key`` struct and one struct per side, null where that side lacks the key.
     """
     left, right = (
-        rows.selectExpr(*map(quoted, keys), f"{row_of(columns)} AS _{name}")
+        rows.select(*keys, F.struct(*columns).alias(f"_{name}"))
         for name, (rows, columns) in sides.items()
     )
-    return left.join(right, list(keys), "full").selectExpr(
-        f"{row_of(keys)} AS key", *(f"_{name} AS {name}" for name in sides)
+    return left.join(right, list(keys), "full").select(
+        F.struct(*keys).alias("key"), *(F.col(f"_{name}").alias(name) for name in sides)
     )
 
 
 def salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """Add ``_salt``, which spreads one key's rows over the cluster and is stable across retries."""
-    slices = 4 * shuffle_partitions(rows.sparkSession)
-    return rows.selectExpr("*", f"pmod(xxhash64({listed(spread_by)}), {slices}) AS _salt")
+    slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), slices))
 
 
 def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],
     spread_by: Sequence[str],
-    totals: Mapping[str, tuple[str, str]],
+    totals: Mapping[str, tuple[Callable[..., Column], Column | str]],
 ) -> DataFrame:
     """Attach aggregates of each row's group, without bringing any group into one task.
 
@@ -94,24 +77,15 @@ def with_group_totals(
     combines them, and the totals are joined back slice by slice.
 
     Args:
-        keys: The grouping columns, which must not be null.
         spread_by: Columns that vary within a group.
-        totals: For each new column, 'sum', 'min' or 'max' and the expression it applies to.
+        totals: For each new column, ``F.sum``, ``F.min`` or ``F.max`` and the value it applies to.
     """
     sliced = salted(rows, spread_by)
     slice_keys = [*keys, "_salt"]
-    per_slice = aggregate(
-        sliced,
-        map(quoted, slice_keys),
-        *(f"{function}({value}) AS {name}" for name, (function, value) in totals.items()),
-    )
-    per_group = per_slice.selectExpr(
-        *map(quoted, slice_keys),
-        *(f"{function}({name}) {over(keys)} AS {name}" for name, (function, _) in totals.items()),
+    group = Window.partitionBy(*keys)
+    per_slice = (
+        sliced.groupBy(*slice_keys)
+        .agg(*(total(value).alias(name) for name, (total, value) in totals.items()))
+        .withColumns({name: total(name).over(group) for name, (total, _) in totals.items()})
     )
-    return sliced.join(per_group, slice_keys).drop("_salt")
-
-
-def _filter_by_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    matches = F.expr(same_values(keys, "_rows", "_other"))
-    return rows.alias("_rows").join(columns_of(other, keys).alias("_other"), matches, how)
+    return join_null_safe(sliced, per_slice, slice_keys, "inner").drop("_salt")

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tributary.folders import materialize
-from tributary.functions.sql import quoted, row_of
-from tributary.operators.keys import aggregate, with_group_totals
+from tributary.operators.keys import with_group_totals
+from tributary.operators.state import latest_per_key
 
 _EDGE_SCHEMA = "high bigint, low bigint"
 
 # Edges that a task holds in memory at once while it contracts its partition.
 _CONTRACTED_AT_ONCE = 2_000_000
 
+_Batches = Iterator[pa.RecordBatch]
+
 
 def key_lineages(events: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Per integer key that was changed: its lineage's least key, size and current key.
@@ -24,24 +27,22 @@ def key_lineages(events: DataFrame, key: str, order: Sequence[str]) -> DataFrame
     Capture shows a change of key as a delete and an insert at one log position. The current key
     is that of the lineage's latest event other than a delete.
     """
-    events = events.selectExpr("*", f"CAST({quoted(key)} AS BIGINT) AS node")
+    events = events.withColumn("node", F.col(key).cast("bigint"))
     members = connected_components(_key_change_edges(events))
-    last_alive = aggregate(
-        events.where("cdc_op != 'd'").join(members, "node", "left_semi"),
-        ["node"],
-        f"max({row_of([*order, 'node'])}) AS _event",
+    last_alive = latest_per_key(events.where("cdc_op != 'd'"), ["node"], order).select(
+        "node", F.struct(*order, "node").alias("_event")
     )
     lineages = with_group_totals(
-        members.join(last_alive, "node", "left"),
+        materialize(members.join(last_alive, "node", "left")),
         ["component"],
         spread_by=["node"],
-        totals={"lineage_size": ("sum", "1"), "_latest": ("max", "_event")},
+        totals={"lineage_size": (F.sum, F.lit(1)), "_latest": (F.max, "_event")},
     )
-    return lineages.selectExpr(
-        f"node AS {quoted(key)}",
-        "component AS lineage_id",
+    return lineages.select(
+        F.col("node").alias(key),
+        F.col("component").alias("lineage_id"),
         "lineage_size",
-        f"_latest.node AS {quoted(f'current_{key}')}",
+        F.col("_latest.node").alias(f"current_{key}"),
     )
 
 
@@ -56,8 +57,8 @@ def connected_components(edges: DataFrame, at_once: int = _CONTRACTED_AT_ONCE) -
         contracted = edges.hint("rebalance", "low").mapInArrow(_contractor(at_once), _EDGE_SCHEMA)
         edges = materialize(contracted.distinct())
         if _is_star_forest(edges):
-            centres = edges.selectExpr("low AS node", "low AS component").distinct()
-            return centres.union(edges)
+            centres = edges.select(F.col("low").alias("high"), "low").distinct()
+            return edges.unionByName(centres).toDF("node", "component")
         edges = _small_star(materialize(_large_star(edges)))
 
 
@@ -65,41 +66,47 @@ def _key_change_edges(events: DataFrame) -> DataFrame:
     """Join the keys of each log position that has both a delete and an insert to its least key."""
     ends = events.where("cdc_lsn IS NOT NULL AND cdc_op IN ('c', 'd')")
     grouped = with_group_totals(
-        ends.selectExpr("cdc_lsn", "node", "cdc_op").distinct(),
+        ends.select("cdc_lsn", "node", "cdc_op").distinct(),
         ["cdc_lsn"],
         spread_by=["node"],
         totals={
-            "low": ("min", "node"),
-            "_has_insert": ("max", "cdc_op = 'c'"),
-            "_has_delete": ("max", "cdc_op = 'd'"),
+            "low": (F.min, "node"),
+            "has_insert": (F.max, F.col("cdc_op") == "c"),
+            "has_delete": (F.max, F.col("cdc_op") == "d"),
         },
     )
-    linked = grouped.where("_has_insert AND _has_delete AND node != low")
-    return linked.selectExpr("node AS high", "low")
+    linked = grouped.where("has_insert AND has_delete AND node != low")
+    return linked.select(F.col("node").alias("high"), "low")
+
+
+def _arcs(edges: DataFrame) -> DataFrame:
+    """Each edge in both directions."""
+    return edges.select("high", "low").union(edges.select("low", "high")).toDF("node", "neighbour")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Connect each node's larger neighbours to the least node of its neighbourhood."""
-    arcs = edges.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
-    arcs = with_group_totals(
-        arcs, ["node"], ["neighbour"], {"low": ("min", "least(node, neighbour)")}
-    )
-    return arcs.where("neighbour > node").selectExpr("neighbour AS high", "low").distinct()
+    least = {"low": (F.min, F.least("node", "neighbour"))}
+    arcs = with_group_totals(_arcs(edges), ["node"], ["neighbour"], least)
+    return arcs.where("neighbour > node").select(F.col("neighbour").alias("high"), "low").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect each node and its smaller neighbours to the least of those."""
-    edges = with_group_totals(edges, ["high"], ["low"], {"_least": ("min", "low")})
-    return edges.selectExpr("IF(low = _least, high, low) AS high", "_least AS low")
+    edges = with_group_totals(edges, ["high"], ["low"], {"least": (F.min, "low")})
+    low, least = F.col("low"), F.col("least")
+    moved = F.when(low == least, F.col("high")).otherwise(low)
+    return edges.select(moved.alias("high"), least.alias("low"))
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_leaf)")
-    nodes = aggregate(ends, ["node"], "count(*) AS degree", "bool_or(is_leaf) AS is_leaf")
-    return nodes.where("is_leaf AND degree > 1").isEmpty()
+    """Whether no node that has a smaller neighbour has any other."""
+    nodes = _arcs(edges).groupBy("node")
+    degrees = nodes.agg(F.count("*").alias("degree"), F.min("neighbour").alias("least"))
+    return degrees.where("least < node AND degree > 1").isEmpty()
 
 
-def _contractor(at_once: int):
+def _contractor(at_once: int) -> Callable[[_Batches], _Batches]:
     """A ``mapInArrow`` function that replaces edges by stars with the same components.
 
     The functions are nested so that they travel by value: executors need not have this package.
@@ -118,7 +125,7 @@ def _contractor(at_once: int):
         is_leaf = root != np.arange(len(nodes))
         return pa.record_batch({"high": nodes[is_leaf], "low": nodes[root[is_leaf]]})
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def contract(batches: _Batches) -> _Batches:
         held, size = [], 0
         for batch in batches:
             held.append(batch)

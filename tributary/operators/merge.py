@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tributary.functions.sql import over, quoted, row_of, same_values
-from tributary.operators.keys import aggregate, side_by_side
-from tributary.operators.state import candidates, latest_per_key
+from tributary.functions.rows import same_values
+from tributary.operators.keys import side_by_side
+from tributary.operators.state import CHANGE_ORDER, STATE_FLAGS, candidates, latest_per_key
 from tributary.spec import TableSpec
 
+_EFFECTS = ("inserted", "updated", "unchanged")
+
 
 def upsert_steps(
     stored: DataFrame, events: DataFrame, spec: TableSpec, order: Sequence[str]
@@ -22,25 +25,31 @@ def upsert_steps(
     pass, whose window sees at most one row per key and batch.
     """
     steps = candidates(stored, latest_per_key(events, [*spec.keys, "batch_no"], order))
-    written = row_of([*spec.attributes, "is_deleted", "last_cdc_op"])
-    return steps.selectExpr(
-        "*", f"lag({written}) {over(spec.keys, ['batch_no'])} AS _replaced"
-    ).selectExpr(
-        "* EXCEPT (_replaced)",
-        "CASE WHEN batch_no IS NULL THEN NULL WHEN _replaced IS NULL THEN 'inserted' "
-        f"WHEN _replaced <=> {written} THEN 'unchanged' ELSE 'updated' END AS effect",
+    written = F.struct(*spec.attributes, *STATE_FLAGS)
+    replaced = F.col("_replaced")
+    effect = (
+        F.when(F.isnull("batch_no"), None)
+        .when(replaced.isNull(), "inserted")
+        .when(replaced.eqNullSafe(written), "unchanged")
+        .otherwise("updated")
+    )
+    by_batch = Window.partitionBy(*spec.keys).orderBy("batch_no")
+    return (
+        steps.withColumn("_replaced", F.lag(written).over(by_batch))
+        .withColumn("effect", effect)
+        .drop("_replaced")
     )
 
 
 def row_effects(steps: DataFrame) -> DataFrame:
     """Per batch, the effects of ``upsert_steps``. MySQL reports an update as two row effects."""
-    counts = aggregate(
-        steps.where("effect IS NOT NULL"),
-        ["batch_no"],
-        "count(*) AS staged",
-        *(f"count_if(effect = '{e}') AS {e}" for e in ("inserted", "updated", "unchanged")),
+    counts = (F.count_if(F.col("effect") == effect).alias(effect) for effect in _EFFECTS)
+    return (
+        steps.where("batch_no IS NOT NULL")
+        .groupBy("batch_no")
+        .agg(F.count("*").alias("staged"), *counts)
+        .withColumn("row_effects", F.col("inserted") + 2 * F.col("updated"))
     )
-    return counts.selectExpr("*", "inserted + 2 * updated AS row_effects")
 
 
 def with_sync_times(steps: DataFrame, events: DataFrame, spec: TableSpec) -> DataFrame:
@@ -48,45 +57,42 @@ def with_sync_times(steps: DataFrame, events: DataFrame, spec: TableSpec) -> Dat
 
     A batch's time is the latest ``ingested_at`` of its events.
     """
-    is_change = "effect IN ('inserted', 'updated')"
-    whole_key = over(
-        spec.keys, ["batch_no"], "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    )
-    batch_times = aggregate(events, ["batch_no AS _changed_in"], "max(ingested_at) AS _batch_time")
-    final = steps.selectExpr(
-        "*",
-        f"count_if({is_change}) {whole_key} AS changing_batches",
-        f"max(IF({is_change}, batch_no, NULL)) {whole_key} AS _changed_in",
-        f"max(batch_no) {whole_key} AS _last_batch",
-        f"max(last_synced_at) {whole_key} AS _stored_time",
+    changing_batch = F.when(F.col("effect").isin("inserted", "updated"), F.col("batch_no"))
+    whole_key = Window.partitionBy(*spec.keys)
+    final = steps.withColumns(
+        {
+            "changing_batches": F.count(changing_batch).over(whole_key),
+            "_changed_in": F.max(changing_batch).over(whole_key),
+            "_last_batch": F.max("batch_no").over(whole_key),
+            "_stored_time": F.max("last_synced_at").over(whole_key),
+        }
     ).where("batch_no <=> _last_batch")
-    return final.join(batch_times, "_changed_in", "left").selectExpr(
-        *map(quoted, [*spec.columns, "is_deleted", "last_cdc_op", "cdc_ts_ms", "cdc_lsn"]),
+    batch_times = events.groupBy(F.col("batch_no").alias("_changed_in")).agg(
+        F.max("ingested_at").alias("_batch_time")
+    )
+    return final.join(batch_times, "_changed_in", "left").select(
+        *spec.columns,
+        *STATE_FLAGS,
+        *CHANGE_ORDER,
         "changing_batches",
-        "coalesce(_batch_time, _stored_time) AS last_synced_at",
+        F.coalesce("_batch_time", "_stored_time").alias("last_synced_at"),
     )
 
 
 def resync(stored: DataFrame, export: DataFrame, spec: TableSpec) -> DataFrame:
     """The stored table brought in line with a full export, with the ``repair`` each row needed."""
     both = side_by_side(
-        spec.keys,
-        stored=(stored, [*spec.attributes, "is_deleted"]),
-        export=(export, spec.attributes),
+        spec.keys, old=(stored, [*spec.attributes, "is_deleted"]), new=(export, spec.attributes)
+    )
+    old, new = F.col("old"), F.col("new")
+    repair = (
+        F.when(new.isNull() & old["is_deleted"], "none")
+        .when(new.isNull(), "delete")
+        .when(old.isNull(), "insert")
+        .when(~old["is_deleted"].eqNullSafe(False), "revive")
+        .when(same_values(old, new, spec.attributes), "none")
+        .otherwise("update")
     )
-    return both.selectExpr(
-        "key.*",
-        *(
-            f"IF(export IS NULL, {quoted(name, 'stored')}, {quoted(name, 'export')}) "
-            f"AS {quoted(name)}"
-            for name in spec.attributes
-        ),
-        "export IS NULL AS is_deleted",
-        f"""CASE
-            WHEN export IS NULL THEN IF(stored.is_deleted, 'none', 'delete')
-            WHEN stored IS NULL THEN 'insert'
-            WHEN stored.is_deleted IS NOT FALSE THEN 'revive'
-            WHEN {same_values(spec.attributes, "stored", "export")} THEN 'none'
-            ELSE 'update'
-        END AS repair""",
+    return both.withColumn("kept", F.coalesce(new, old.dropFields("is_deleted"))).select(
+        "key.*", "kept.*", new.isNull().alias("is_deleted"), repair.alias("repair")
     )

@@ -7,15 +7,14 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.folders import materialize
-from tributary.functions.sql import over, quoted, same_values
-from tributary.operators.keys import aggregate
+from tributary.operators.keys import join_null_safe
 
 # Logarithms are added as decimals, so the fit does not depend on the order of the rows.
-_EXACT = "DECIMAL(24, 9)"
+_EXACT = "decimal(24,9)"
 _BACKFITTING_SWEEPS = 2
 
 # A level's effect is shrunk as if it had this many further rows that show no effect.
@@ -27,7 +26,7 @@ _MAX_ITERATIONS = 25
 
 
 def with_usual_amount(
-    rows: DataFrame, amount: str, factors: Sequence[str], is_training: str, name: str
+    rows: DataFrame, amount: str, factors: Sequence[str], is_training: Column, name: str
 ) -> DataFrame:
     """Add ``name``: the amount expected from the row's factors, each of which scales it.
 
@@ -38,25 +37,25 @@ def with_usual_amount(
     Args:
         is_training: Condition for the rows to learn from; their amounts must be positive.
     """
-    levels = [quoted(factor) for factor in factors]
-    log_amount = f"IF({is_training}, CAST(ln({quoted(amount)}) AS {_EXACT}), NULL)"
+    log_amount = F.when(is_training, F.ln(amount).cast(_EXACT))
     totals = materialize(
-        aggregate(rows, levels, f"count({log_amount}) AS n", f"sum({log_amount}) AS total")
+        rows.groupBy(*factors).agg(F.count(log_amount).alias("_n"), F.sum(log_amount).alias("_sum"))
     )
-    overall = totals.selectExpr("coalesce(try_divide(sum(total), sum(n)), 0)").scalar()
-    cells = totals.withColumn("fit", overall.cast("double"))
+    overall = totals.agg(F.try_divide(F.sum("_sum"), F.sum("_n")).cast("double")).scalar()
+    cells = totals.withColumn("_fit", F.coalesce(overall, F.lit(0.0)))
+    fit = F.col("_fit")
+    residual = (F.col("_sum") - F.col("_n") * fit).cast(_EXACT)
     for factor in [*factors] * _BACKFITTING_SWEEPS:
-        residual = f"sum(CAST(total - n * fit AS {_EXACT})) {over([factor])}"
-        effect = f"CAST({residual} AS DOUBLE) / (sum(n) {over([factor])} + {_PRIOR_ROWS})"
-        cells = cells.selectExpr(*levels, "n", "total", f"fit + coalesce({effect}, 0) AS fit")
-    fitted = materialize(cells.selectExpr(*levels, "exp(fit) AS usual"))
-    matches = F.expr(same_values(factors, "_rows", "_fitted"))
-    joined = rows.alias("_rows").join(fitted.alias("_fitted"), matches)
-    return joined.selectExpr("_rows.*", f"_fitted.usual AS {quoted(name)}")
+        level = Window.partitionBy(factor)
+        weight = F.sum("_n").over(level) + _PRIOR_ROWS
+        effect = F.sum(residual).over(level).cast("double") / weight
+        cells = cells.withColumn("_fit", fit + F.coalesce(effect, F.lit(0.0)))
+    fitted = materialize(cells.select(*factors, F.exp(fit).alias(name)))
+    return join_null_safe(rows, fitted, factors, "inner")
 
 
 def with_probability(
-    rows: DataFrame, outcome: str, traits: str, is_training: str, name: str
+    rows: DataFrame, outcome: str, traits: str, is_training: Column, name: str
 ) -> DataFrame:
     """Add ``name``: the probability of ``outcome`` by logistic regression on hashed traits.
 
@@ -68,10 +67,10 @@ def with_probability(
     """
     hasher = HashingTF(inputCol=traits, outputCol="_features", numFeatures=_HASHED_FEATURES)
     described = hasher.setBinary(True).transform(rows)
-    training = described.where(is_training).selectExpr(
-        "_features AS features", f"CAST({quoted(outcome)} AS DOUBLE) AS label"
+    training = described.where(is_training).select(
+        F.col("_features").alias("features"), F.col(outcome).cast("double").alias("label")
     )
-    examples, rate = training.selectExpr("count(*)", "coalesce(avg(label), 0)").first()
+    examples, rate = training.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.0))).first()
     if rate in (0, 1):
         return rows.withColumn(name, F.lit(rate))
     model = LogisticRegression(
@@ -80,7 +79,10 @@ def with_probability(
 
     # A fitted model drags its session into the tasks that score with it, which fails once that
     # session has observed any metrics. Its weights alone make an ordinary expression.
-    weights = f"from_json('{json.dumps(model.coefficients.toArray().tolist())}', 'array<double>')"
-    margin = f"aggregate(_features, {model.intercept!r}D, (sum, index) -> sum + {weights}[index])"
-    indexed = described.withColumn("_features", F.unwrap_udt("_features")["indices"])
-    return indexed.selectExpr("* EXCEPT (_features)", f"1 / (1 + exp(-{margin})) AS {quoted(name)}")
+    weights = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
+    margin = F.aggregate(
+        F.unwrap_udt("_features")["indices"],
+        F.lit(model.intercept),
+        lambda total, index: total + F.get(weights, index),
+    )
+    return described.withColumn(name, 1 / (1 + F.exp(-margin))).drop("_features")

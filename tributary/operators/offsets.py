@@ -3,22 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tributary.operators.envelope import on_topic, open_events
-from tributary.operators.keys import aggregate, columns_of
 from tributary.operators.timeline import Timeline
 from tributary.spec import TableSpec
 
 PARTITION = ("topic", "msg_partition")
 
-_IS_PENDING = "(committed_offset IS NULL OR msg_offset >= committed_offset)"
+_IS_PENDING = "committed_offset IS NULL OR msg_offset >= committed_offset"
 
 
 def committed_offsets(offset_log: DataFrame) -> DataFrame:
     """Per partition of a reader's log, the first offset after its committed batches, if any."""
-    return aggregate(
-        offset_log, PARTITION, "max(next_offset) FILTER (WHERE is_committed) AS committed_offset"
-    )
+    committed = F.when(F.col("is_committed"), F.col("next_offset"))
+    return offset_log.groupBy(*PARTITION).agg(F.max(committed).alias("committed_offset"))
 
 
 def pending_records(records: DataFrame, offset_log: DataFrame) -> DataFrame:
@@ -30,64 +29,71 @@ def pending_records(records: DataFrame, offset_log: DataFrame) -> DataFrame:
 def reader_lag(records: DataFrame, offset_log: DataFrame) -> DataFrame:
     """Per partition of the log's topics, the unread records that remain and that have expired."""
     committed = committed_offsets(offset_log)
-    followed = records.join(columns_of(committed, ["topic"]).distinct(), "topic", "left_semi")
-    held = aggregate(
-        followed.join(committed, list(PARTITION), "left"),
-        PARTITION,
-        "min(msg_offset) AS _first_offset",
-        "max(msg_offset) + 1 AS end_offset",
-        f"count(DISTINCT IF({_IS_PENDING}, msg_offset, NULL)) AS _pending",
-        f"min(IF({_IS_PENDING}, msg_ts, NULL)) AS oldest_pending_ts",
+    is_pending = F.expr(_IS_PENDING)
+    held = (
+        records.join(offset_log.select("topic").distinct(), "topic", "left_semi")
+        .join(committed, list(PARTITION), "left")
+        .groupBy(*PARTITION)
+        .agg(
+            F.min("msg_offset").alias("first_offset"),
+            (F.max("msg_offset") + 1).alias("end_offset"),
+            F.count_distinct(F.when(is_pending, F.col("msg_offset"))).alias("pending_records"),
+            F.min(F.when(is_pending, F.col("msg_ts"))).alias("oldest_pending_ts"),
+        )
     )
-    return committed.join(held, list(PARTITION), "full").selectExpr(
+    expired = F.greatest(F.col("first_offset") - F.col("committed_offset"), F.lit(0))
+    return committed.join(held, list(PARTITION), "full").select(
         *PARTITION,
         "committed_offset",
         "end_offset",
-        "coalesce(_pending, 0) AS pending_records",
+        F.coalesce("pending_records", F.lit(0)).alias("pending_records"),
         "oldest_pending_ts",
-        "greatest(_first_offset - committed_offset, 0) AS expired_records",
+        expired.alias("expired_records"),
     )
 
 
 def missing_offsets(records: DataFrame) -> DataFrame:
     """The ranges of offsets that lie between two records of a partition but hold none."""
-    present = columns_of(records, [*PARTITION, "msg_offset", "msg_ts"]).distinct()
+    present = records.select(*PARTITION, "msg_offset", "msg_ts").distinct()
     timeline = Timeline.of(present, PARTITION, ["msg_offset"], derived_from=records)
     neighbours = timeline.with_previous(["msg_offset", "msg_ts"]).rows
-    return neighbours.where("msg_offset - 1 > previous.msg_offset").selectExpr(
+    first, last = F.col("previous.msg_offset") + 1, F.col("msg_offset") - 1
+    return neighbours.where(first <= last).select(
         *PARTITION,
-        "previous.msg_offset + 1 AS first_missing",
-        "msg_offset - 1 AS last_missing",
-        "msg_offset - 1 - previous.msg_offset AS missing_records",
-        "previous.msg_ts AS before_ts",
-        "msg_ts AS after_ts",
+        first.alias("first_missing"),
+        last.alias("last_missing"),
+        (last - first + 1).alias("missing_records"),
+        F.col("previous.msg_ts").alias("before_ts"),
+        F.col("msg_ts").alias("after_ts"),
     )
 
 
 def unpaired_tombstones(records: DataFrame, spec: TableSpec) -> DataFrame:
     """Deletes that no tombstone follows, and tombstones that follow no delete."""
     keyed = on_topic(records, spec).where("msg_key IS NOT NULL")
-    kinds = open_events(keyed, spec.narrowed()).selectExpr(
+    kinds = open_events(keyed, spec.narrowed()).select(
         "msg_key",
         "msg_partition",
         "msg_offset",
         "msg_ts",
-        "msg_value IS NULL AS is_tombstone",
-        "cdc_op <=> 'd' AND reason IS NULL AS is_delete",
+        F.isnull("msg_value").alias("is_tombstone"),
+        (F.col("cdc_op").eqNullSafe("d") & F.isnull("reason")).alias("is_delete"),
     )
     timeline = Timeline.of(
         kinds.distinct(), ["msg_key", "msg_partition"], ["msg_offset"], derived_from=records
     )
     neighbours = timeline.with_previous(["msg_offset", "msg_ts", "is_tombstone", "is_delete"]).rows
-    own_issue = """CASE
-        WHEN is_delete AND is_last THEN 'missing_tombstone'
-        WHEN is_tombstone AND previous.is_tombstone THEN 'repeated_tombstone'
-        WHEN is_tombstone AND previous.is_delete IS NOT TRUE THEN 'orphan_tombstone'
-    END"""
-    previous_issue = "IF(previous.is_delete AND NOT is_tombstone, 'missing_tombstone', NULL)"
-    return neighbours.selectExpr(
-        "msg_partition",
-        f"""stack(2, msg_offset, {own_issue}, msg_ts,
-            previous.msg_offset, {previous_issue}, previous.msg_ts
-        ) AS (msg_offset, issue, msg_ts)""",
-    ).where("issue IS NOT NULL")
+
+    # A record shows what is wrong with itself, and whether the one before it lacks its tombstone.
+    previous, is_tombstone = F.col("previous"), F.col("is_tombstone")
+    own_issue = (
+        F.when(F.col("is_delete") & F.col("is_last"), "missing_tombstone")
+        .when(is_tombstone & previous["is_tombstone"], "repeated_tombstone")
+        .when(is_tombstone & ~previous["is_delete"].eqNullSafe(True), "orphan_tombstone")
+    )
+    previous_issue = F.when(previous["is_delete"] & ~is_tombstone, "missing_tombstone")
+    findings = F.array(
+        F.struct("msg_offset", own_issue.alias("issue"), "msg_ts"),
+        F.struct("previous.msg_offset", previous_issue.alias("issue"), "previous.msg_ts"),
+    )
+    return neighbours.select("msg_partition", F.inline(findings)).where("issue IS NOT NULL")

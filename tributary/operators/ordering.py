@@ -7,16 +7,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tributary.functions.sql import over, quoted, row_of, same_values
-from tributary.operators.keys import aggregate, columns_of, salted
+from tributary.functions.rows import same_values
+from tributary.operators.keys import salted
 from tributary.operators.state import BRONZE_ORDER, as_state, earliest_per_key
 from tributary.operators.timeline import Timeline
 
-_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_EARLIER_VALUES = "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
 
 def late_arrivals(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The events that are older than ``seen_ts_ms``, their key's newest time in earlier batches.
@@ -26,11 +24,17 @@ def late_arrivals(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     sliced = salted(events, ["bronze_id"])
     slice_keys = [*keys, "batch_no", "_salt"]
-    slices = aggregate(
-        sliced, map(quoted, slice_keys), "min(cdc_ts_ms) AS _oldest", "max(cdc_ts_ms) AS _newest"
-    ).selectExpr("*", f"max(_newest) {over(keys, ['batch_no'], _EARLIER_VALUES)} AS seen_ts_ms")
-    affected = columns_of(slices.where("_oldest < seen_ts_ms"), [*slice_keys, "seen_ts_ms"])
-    return sliced.join(affected, slice_keys).where("cdc_ts_ms < seen_ts_ms").drop("_salt")
+    earlier_batches = (
+        Window.partitionBy(*keys).orderBy("batch_no").rangeBetween(Window.unboundedPreceding, -1)
+    )
+    late_slices = (
+        sliced.groupBy(*slice_keys)
+        .agg(F.min("cdc_ts_ms").alias("_oldest"), F.max("cdc_ts_ms").alias("_newest"))
+        .withColumn("seen_ts_ms", F.max("_newest").over(earlier_batches))
+        .where("_oldest < seen_ts_ms")
+        .drop("_oldest", "_newest")
+    )
+    return sliced.join(late_slices, slice_keys).where("cdc_ts_ms < seen_ts_ms").drop("_salt")
 
 
 def overwritten_by_older(
@@ -38,42 +42,46 @@ def overwritten_by_older(
 ) -> DataFrame:
     """The keys for which an upsert without order guard ends on other data than the newest."""
     compared = ["is_deleted", *attributes]
-    event = row_of(["bronze_id", "cdc_ts_ms", *compared])
-    both = aggregate(
-        as_state(events),
-        map(quoted, keys),
-        f"max_by({event}, {row_of(['batch_no', *BRONZE_ORDER])}) AS _applied",
-        f"max_by({event}, {row_of(BRONZE_ORDER)}) AS _newest",
+    event = F.struct("bronze_id", "cdc_ts_ms", *compared)
+    both = (
+        as_state(events)
+        .groupBy(*keys)
+        .agg(
+            F.max_by(event, F.struct("batch_no", *BRONZE_ORDER)).alias("_applied"),
+            F.max_by(event, F.struct(*BRONZE_ORDER)).alias("_newest"),
+        )
     )
-    return both.where(f"NOT {same_values(compared, '_applied', '_newest')}").selectExpr(
-        *map(quoted, keys),
-        "_applied.bronze_id AS applied_bronze_id",
-        "_newest.bronze_id AS newest_bronze_id",
-        "_newest.cdc_ts_ms - _applied.cdc_ts_ms AS behind_ms",
-        """CASE
-            WHEN _newest.is_deleted = _applied.is_deleted THEN 'stale_values'
-            WHEN _newest.is_deleted THEN 'resurrected'
-            ELSE 'wrongly_deleted'
-        END AS harm""",
+    applied, newest = F.col("_applied"), F.col("_newest")
+    harm = (
+        F.when(newest["is_deleted"] == applied["is_deleted"], "stale_values")
+        .when(newest["is_deleted"], "resurrected")
+        .otherwise("wrongly_deleted")
+    )
+    return both.where(~same_values(applied, newest, compared)).select(
+        *keys,
+        applied["bronze_id"].alias("applied_bronze_id"),
+        newest["bronze_id"].alias("newest_bronze_id"),
+        (newest["cdc_ts_ms"] - applied["cdc_ts_ms"]).alias("behind_ms"),
+        harm.alias("harm"),
     )
 
 
 def impossible_sequences(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The events whose operation cannot follow the key's previous one, replays aside."""
-    narrow = events.selectExpr(
-        *map(quoted, [*keys, "cdc_op", *BRONZE_ORDER]),
-        "IF(cdc_lsn IS NULL, bronze_id, NULL) AS _unlogged",
-    )
+    # An event without a log position cannot be recognized as a replay, so it stands alone.
+    unlogged = F.when(F.isnull("cdc_lsn"), F.col("bronze_id")).alias("_unlogged")
+    narrow = events.select(*keys, "cdc_op", *BRONZE_ORDER, unlogged)
     firsts = earliest_per_key(narrow, ["cdc_lsn", *keys, "cdc_op", "_unlogged"], BRONZE_ORDER)
     timeline = Timeline.of(firsts.drop("_unlogged"), keys, BRONZE_ORDER, derived_from=events)
-    judged = timeline.with_previous(["cdc_op"]).rows.selectExpr(
-        *map(quoted, ["bronze_id", *keys, "cdc_ts_ms", "cdc_op"]),
-        "previous.cdc_op AS previous_op",
-        """CASE
-            WHEN cdc_op = 'c' AND previous.cdc_op != 'd' THEN 'insert_of_existing'
-            WHEN cdc_op = 'u' AND previous.cdc_op = 'd' THEN 'update_after_delete'
-            WHEN cdc_op = 'd' AND previous.cdc_op = 'd' THEN 'double_delete'
-        END AS issue""",
+
+    op, previous_op = F.col("cdc_op"), F.col("previous.cdc_op")
+    issue = (
+        F.when((op == "c") & (previous_op != "d"), "insert_of_existing")
+        .when((op == "u") & (previous_op == "d"), "update_after_delete")
+        .when((op == "d") & (previous_op == "d"), "double_delete")
+    )
+    judged = timeline.with_previous(["cdc_op"]).rows.select(
+        "bronze_id", *keys, "cdc_ts_ms", op, previous_op.alias("previous_op"), issue.alias("issue")
     )
     return judged.where("issue IS NOT NULL")
 
@@ -83,31 +91,25 @@ def disputed_winners(events: DataFrame, keys: Sequence[str], row_time: str) -> D
 
     Three nested aggregates, from event to millisecond to key, count the ties without a window.
     """
-    groups = [quoted(name) for name in keys]
-    per_event = aggregate(
-        events.where("cdc_lsn IS NOT NULL"),
-        [*groups, "cdc_ts_ms", "cdc_lsn"],
-        f"max({quoted(row_time)}) AS _row_time",
-    )
-    per_moment = aggregate(
-        per_event,
-        ["cdc_ts_ms", *groups],
-        "max(cdc_lsn) AS _lsn",
-        "count(*) AS _ties",
-        "max(struct(_row_time, cdc_lsn)) AS _by_row_time",
+    per_event = (
+        events.where("cdc_lsn IS NOT NULL")
+        .groupBy(*keys, "cdc_ts_ms", "cdc_lsn")
+        .agg(F.max(row_time).alias(row_time))
     )
-    by_row_time = quoted(f"lsn_by_{row_time}")
-    per_key = aggregate(
-        per_moment,
-        groups,
-        "max(_lsn) AS lsn_by_log",
-        "max_by(_lsn, cdc_ts_ms) AS lsn_by_clock",
-        f"max(_by_row_time).cdc_lsn AS {by_row_time}",
-        "max_by(_ties, cdc_ts_ms) AS clock_ties",
+    per_moment = per_event.groupBy("cdc_ts_ms", *keys).agg(
+        F.max("cdc_lsn").alias("_lsn"),
+        F.count("*").alias("_ties"),
+        F.max(F.struct(row_time, "cdc_lsn")).alias("_by_row_time"),
     )
-    return per_key.where(
-        f"lsn_by_log != lsn_by_clock OR lsn_by_log != {by_row_time} OR clock_ties > 1"
+    per_key = per_moment.groupBy(*keys).agg(
+        F.max("_lsn").alias("lsn_by_log"),
+        F.max_by("_lsn", "cdc_ts_ms").alias("lsn_by_clock"),
+        F.max("_by_row_time")["cdc_lsn"].alias(f"lsn_by_{row_time}"),
+        F.max_by("_ties", "cdc_ts_ms").alias("clock_ties"),
     )
+    by_log = F.col("lsn_by_log")
+    disagree = (by_log != F.col("lsn_by_clock")) | (by_log != F.col(f"lsn_by_{row_time}"))
+    return per_key.where(disagree | (F.col("clock_ties") > 1))
 
 
 def layer_counts(events: DataFrame, keys: Sequence[str], group: str) -> DataFrame:
@@ -117,32 +119,37 @@ def layer_counts(events: DataFrame, keys: Sequence[str], group: str) -> DataFram
     its new group, and running sums of these moves give all the counts. Every window here sees at
     most one row per batch.
     """
-    states = events.selectExpr("*", "IF(cdc_op = 'd', 0, 1) AS _live", f"{quoted(group)} AS _group")
-    per_key = aggregate(
-        states,
-        map(quoted, [*keys, "batch_no"]),
-        "count(*) AS _events",
-        f"max({row_of([*BRONZE_ORDER, '_live', '_group'])}) AS _latest",
-    ).selectExpr(
-        "*",
-        f"max(_latest) {over(keys, ['batch_no'])} AS _new",
-        f"max(_latest) {over(keys, ['batch_no'], _EARLIER_ROWS)} AS _old",
+    state = F.struct(*BRONZE_ORDER, (F.col("cdc_op") != "d").cast("int").alias("live"), group)
+    key_so_far = Window.partitionBy(*keys).orderBy("batch_no")
+    key_before = key_so_far.rowsBetween(Window.unboundedPreceding, -1)
+    old, new = F.max("_latest").over(key_before), F.max("_latest").over(key_so_far)
+    moves = (
+        events.groupBy(*keys, "batch_no")
+        .agg(F.count("*").alias("events"), F.max(state).alias("_latest"))
+        .withColumn("_states", F.create_map(F.lit(-1), old, F.lit(1), new))
+        .select("batch_no", "events", F.explode("_states").alias("sign", "state"))
     )
-    moves = per_key.selectExpr(
-        "batch_no",
-        """stack(2, _new._group, _new._live, _events, 1,
-            _old._group, -coalesce(_old._live, 0), 0L, 0) AS (_group, _move, _events, _keys)""",
+
+    is_new = F.col("sign") > 0
+    per_group = moves.groupBy(F.col("state")[group].alias("_group"), "batch_no").agg(
+        F.sum(F.when(is_new, F.col("events"))).alias("events"),
+        F.count_if(is_new).alias("keys"),
+        F.sum(F.col("sign") * F.coalesce("state.live", F.lit(0))).alias("gained_keys"),
     )
-    sums = [f"sum({name}) AS {name}" for name in ("_move", "_events", "_keys")]
-    per_group = aggregate(moves, ["_group", "batch_no"], *sums).selectExpr(
-        "*", f"sum(_move) {over(['_group'], ['batch_no'])} AS _members"
+    members = F.sum("gained_keys").over(Window.partitionBy("_group").orderBy("batch_no"))
+    has_members, had_members = members > 0, members - F.col("gained_keys") > 0
+    per_batch = (
+        per_group.withColumn("gained_groups", has_members.cast("int") - had_members.cast("int"))
+        .groupBy("batch_no")
+        .agg(*(F.sum(n).alias(n) for n in ("events", "keys", "gained_keys", "gained_groups")))
     )
-    opened = "sum(IF(_members > 0, 1, 0) - IF(_members > _move, 1, 0)) AS _opened"
-    return aggregate(per_group, ["batch_no"], *sums, opened).selectExpr(
+
+    batches_so_far = Window.orderBy("batch_no")
+    return per_batch.select(
         "batch_no",
-        "_events AS raw_events",
-        "_keys AS reduced_rows",
-        "sum(_keys) OVER (ORDER BY batch_no) AS history_rows",
-        "sum(_move) OVER (ORDER BY batch_no) AS live_keys",
-        "sum(_opened) OVER (ORDER BY batch_no) AS live_groups",
+        F.col("events").alias("raw_events"),
+        F.col("keys").alias("reduced_rows"),
+        F.sum("keys").over(batches_so_far).alias("history_rows"),
+        F.sum("gained_keys").over(batches_so_far).alias("live_keys"),
+        F.sum("gained_groups").over(batches_so_far).alias("live_groups"),
     )

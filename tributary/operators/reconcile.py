@@ -2,94 +2,94 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tributary.folders import materialize
-from tributary.functions.sql import differing_names, quoted, row_of
-from tributary.operators.decode import decode_changes
+from tributary.functions.rows import differing_names
+from tributary.operators.decode import ImageRule, decode_changes
 from tributary.operators.envelope import either_image, on_topic, open_events
-from tributary.operators.keys import aggregate, side_by_side, without_keys
+from tributary.operators.keys import side_by_side, without_keys
 from tributary.operators.state import TOPIC_ORDER, as_state, latest_per_key
 from tributary.spec import SummarySpec, TableSpec
 
 
-def replica(records: DataFrame, spec: TableSpec) -> DataFrame:
+def replica(records: DataFrame, spec: TableSpec, image: ImageRule = "coalesce") -> DataFrame:
     """The current state that the records' sound events lead to, deleted rows flagged."""
-    return as_state(latest_per_key(decode_changes(records, spec), spec.keys, TOPIC_ORDER))
+    return as_state(latest_per_key(decode_changes(records, spec, image), spec.keys, TOPIC_ORDER))
 
 
 def record_account(records: DataFrame, export: DataFrame, spec: TableSpec) -> DataFrame:
     """One row that says what became of every record, beside the export's row count.
 
-    The topic is parsed once: sound events are grouped by key, and all others by their outcome.
+    The topic is parsed once: sound events are grouped by key, and all others by their kind.
     """
-    key = f"struct({', '.join(map(either_image, spec.keys))})"
-    outcomes = open_events(on_topic(records, spec), spec.narrowed()).selectExpr(
-        "CASE WHEN msg_value IS NULL THEN 'tombstone' WHEN reason IS NULL THEN 'sound' "
-        "ELSE 'unsound' END AS _outcome",
-        f"IF(reason IS NULL, {key}, NULL) AS _key",
-        f"{row_of([*TOPIC_ORDER, 'cdc_op'])} AS _event",
+    is_sound = F.isnull("reason")
+    groups = (
+        open_events(on_topic(records, spec), spec.narrowed())
+        .groupBy(
+            *(F.when(is_sound, either_image(name)) for name in spec.keys),
+            is_sound.alias("is_sound"),
+            F.isnull("msg_value").alias("is_tombstone"),
+        )
+        .agg(
+            F.count("*").alias("records"),
+            F.max_by(F.col("cdc_op") == "d", F.struct(*TOPIC_ORDER)).alias("is_deleted"),
+        )
     )
-    groups = aggregate(
-        outcomes, ["_key", "_outcome"], "count(*) AS _rows", "max(_event).cdc_op AS _last_op"
+    sound, tombstone, deleted = F.col("is_sound"), F.col("is_tombstone"), F.col("is_deleted")
+    totals = groups.agg(
+        _sum_where(F.lit(True), "records").alias("topic_records"),
+        _sum_where(tombstone, "records").alias("tombstones"),
+        _sum_where(~sound & ~tombstone, "records").alias("quarantined"),
+        _sum_where(sound, "records").alias("bronze_rows"),
+        F.count_if(sound).alias("silver_rows"),
+        F.count_if(sound & deleted).alias("deleted_rows"),
+        F.count_if(sound & ~deleted).alias("live_rows"),
     )
-    exported = export.selectExpr("'exported' AS _outcome", "count(*) AS _rows")
-
-    def rows(condition: str) -> str:
-        return f"coalesce(sum(_rows) FILTER (WHERE {condition}), 0)"
-
-    totals = groups.unionByName(exported, allowMissingColumns=True).selectExpr(
-        rows("_outcome != 'exported'") + " AS topic_records",
-        rows("_outcome = 'tombstone'") + " AS tombstones",
-        rows("_outcome = 'unsound'") + " AS quarantined",
-        rows("_outcome = 'sound'") + " AS bronze_rows",
-        "count_if(_outcome = 'sound') AS silver_rows",
-        "count_if(_outcome = 'sound' AND _last_op = 'd') AS deleted_rows",
-        "count_if(_outcome = 'sound' AND _last_op != 'd') AS live_rows",
-        rows("_outcome = 'exported'") + " AS source_rows",
+    return totals.withColumn("source_rows", export.agg(F.count("*")).scalar()).withColumn(
+        "difference", F.col("live_rows") - F.col("source_rows")
     )
-    return totals.selectExpr("*", "live_rows - source_rows AS difference")
 
 
 def row_differences(state: DataFrame, export: DataFrame, spec: TableSpec) -> DataFrame:
     """The keys on which current state and an export disagree, and in what way."""
     both = side_by_side(
         spec.keys,
-        state=(state, [*spec.attributes, "is_deleted"]),
-        export=(export, spec.attributes),
+        copy=(state, [*spec.attributes, "is_deleted"]),
+        original=(export, spec.attributes),
     )
-    differing = differing_names(spec.attributes, "state", "export")
-    issues = both.selectExpr(
-        "key.*",
-        f"""CASE
-            WHEN state IS NULL THEN 'missing'
-            WHEN export IS NULL THEN IF(state.is_deleted, NULL, 'extra')
-            WHEN state.is_deleted THEN 'wrongly_deleted'
-            WHEN {differing} IS NOT NULL THEN 'differs'
-        END AS issue""",
-        f"IF(export IS NOT NULL AND NOT state.is_deleted, {differing}, NULL) AS differing_columns",
+    copy, original = F.col("copy"), F.col("original")
+    is_live = ~copy["is_deleted"]
+    differing = differing_names(copy, original, spec.attributes)
+    issue = (
+        F.when(copy.isNull(), "missing")
+        .when(original.isNull(), F.when(is_live, "extra"))
+        .when(~is_live, "wrongly_deleted")
+        .when(differing.isNotNull(), "differs")
     )
-    return issues.where("issue IS NOT NULL")
+    return both.select(
+        "key.*",
+        issue.alias("issue"),
+        F.when(is_live & original.isNotNull(), differing).alias("differing_columns"),
+    ).where("issue IS NOT NULL")
 
 
 def control_totals(live: DataFrame, export: DataFrame, summary: SummarySpec) -> DataFrame:
     """Per group, the rows and summed measure of an export and of the replica's live rows."""
-    groups = [quoted(name) for name in summary.by]
-    measure = quoted(summary.measure)
-    both = export.selectExpr(*groups, measure, "true AS _is_source").unionByName(
-        live.selectExpr(*groups, measure, "false AS _is_source")
+    columns = [*summary.by, summary.measure]
+    both = export.select(*columns, F.lit(True).alias("_is_source")).unionByName(
+        live.select(*columns, F.lit(False).alias("_is_source"))
     )
-    totals = aggregate(
-        both,
-        groups,
-        "count_if(_is_source) AS source_rows",
-        "count_if(NOT _is_source) AS replica_rows",
-        f"coalesce(sum({measure}) FILTER (WHERE _is_source), 0) AS source_total",
-        f"coalesce(sum({measure}) FILTER (WHERE NOT _is_source), 0) AS replica_total",
-    )
-    return totals.selectExpr(
-        "*", "source_rows = replica_rows AND source_total = replica_total AS is_match"
+    is_source = F.col("_is_source")
+    totals = both.groupBy(*summary.by).agg(
+        F.count_if(is_source).alias("source_rows"),
+        F.count_if(~is_source).alias("replica_rows"),
+        _sum_where(is_source, summary.measure).alias("source_total"),
+        _sum_where(~is_source, summary.measure).alias("replica_total"),
     )
+    is_match = F.expr("source_rows = replica_rows AND source_total = replica_total")
+    return totals.withColumn("is_match", is_match)
 
 
 def unseen_since_snapshot(live: DataFrame, records: DataFrame, spec: TableSpec) -> DataFrame:
@@ -98,11 +98,13 @@ def unseen_since_snapshot(live: DataFrame, records: DataFrame, spec: TableSpec)
     Without any snapshot read the topic proves nothing about absent keys, and the result is empty.
     """
     sightings = materialize(
-        aggregate(
-            decode_changes(records, spec.narrowed()),
-            map(quoted, spec.keys),
-            "bool_or(cdc_op = 'r') AS _in_snapshot",
-        )
+        decode_changes(records, spec.narrowed())
+        .groupBy(*spec.keys)
+        .agg(F.bool_or(F.col("cdc_op") == "r").alias("_in_snapshot"))
     )
     has_snapshot = not sightings.where("_in_snapshot").isEmpty()
-    return without_keys(live, sightings, spec.keys).where(str(has_snapshot))
+    return without_keys(live, sightings, spec.keys).where(F.lit(has_snapshot))
+
+
+def _sum_where(condition: Column, column: str) -> Column:
+    return F.coalesce(F.sum(F.when(condition, F.col(column))), F.lit(0))

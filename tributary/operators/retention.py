@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tributary.functions.sql import quoted, row_of
 from tributary.operators.envelope import drop_tombstones
-from tributary.operators.keys import aggregate, columns_of, without_keys
-from tributary.operators.state import latest_per_key, latest_with_ties
+from tributary.operators.keys import with_group_totals, without_keys
+from tributary.operators.state import known_at, latest_per_key
 from tributary.spec import TableSpec
 
 RECORD_KEY = ("msg_key", "topic", "msg_partition")
@@ -22,24 +22,25 @@ def drop_replays(events: DataFrame, spec: TableSpec) -> DataFrame:
     a log position, only rows that also share their time are known to be copies.
     """
     identity = ["cdc_lsn", "cdc_op", *spec.columns]
-    rest = dict.fromkeys(n for n in ["cdc_ts_ms", "bronze_id", *events.columns] if n not in identity)
-    firsts = aggregate(
-        events,
-        [*map(quoted, identity), "IF(cdc_lsn IS NULL, cdc_ts_ms, NULL) AS _time"],
-        f"min({row_of(rest)}) AS _first",
-        "count(*) AS copies",
-    )
-    return firsts.selectExpr(
-        *(quoted(name, "_first" if name in rest else "") for name in events.columns), "copies"
+    ranking = ["cdc_ts_ms", "bronze_id"]
+    others = [name for name in events.columns if name not in identity + ranking]
+    return (
+        events.groupBy(*identity, F.when(F.isnull("cdc_lsn"), F.col("cdc_ts_ms")))
+        .agg(F.min(F.struct(*ranking, *others)).alias("_first"), F.count("*").alias("copies"))
+        .select(*identity, "_first.*", "copies")
+        .select(*events.columns, "copies")
     )
 
 
 def compact_history(history: DataFrame, keys: Sequence[str], horizon_ms: int) -> DataFrame:
-    """The distinct rows from the horizon on, and of older ones only each key's newest."""
-    is_recent = f"cdc_ts_ms >= {int(horizon_ms)}"
-    older = history.where(f"cdc_ts_ms IS NULL OR NOT {is_recent}").distinct()
-    recent = history.where(is_recent).distinct()
-    return recent.unionByName(latest_with_ties(older, keys, ["cdc_ts_ms"]))
+    """The distinct rows from the horizon on, and of older ones only each key's newest.
+
+    Any number of rows may tie for newest, so they are found by a salted join rather than a rank.
+    """
+    recent = history.where(F.col("cdc_ts_ms") >= horizon_ms).distinct()
+    older = known_at(history, horizon_ms - 1).distinct()
+    dated = with_group_totals(older, keys, older.columns, {"_newest": (F.max, "cdc_ts_ms")})
+    return recent.unionByName(dated.where("cdc_ts_ms <=> _newest").drop("_newest"))
 
 
 def compact_topic(records: DataFrame) -> DataFrame:
@@ -52,8 +53,7 @@ def long_deleted(
     state: DataFrame, unmerged: DataFrame, keys: Sequence[str], cutoff_ms: int
 ) -> DataFrame:
     """The keys flagged deleted before the cutoff that no unmerged event could bring back."""
-    deleted = state.where(f"is_deleted AND last_synced_at < timestamp_millis({int(cutoff_ms)})")
-    revivable = columns_of(unmerged.where("cdc_op != 'd'"), keys).distinct()
-    return without_keys(deleted, revivable, keys).selectExpr(
-        *map(quoted, keys), "last_synced_at AS deleted_at"
-    )
+    deleted_at = F.col("last_synced_at")
+    deleted = state.where(F.col("is_deleted") & (deleted_at < F.timestamp_millis(F.lit(cutoff_ms))))
+    revivable = unmerged.where("cdc_op != 'd'").select(*keys).distinct()
+    return without_keys(deleted, revivable, keys).select(*keys, deleted_at.alias("deleted_at"))

@@ -5,10 +5,8 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
-
-from tributary.functions.sql import quoted
-from tributary.operators.keys import aggregate
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # 2^15 registers give distinct counts a standard error of about 0.6%.
 _HLL_PRECISION = 15
@@ -18,45 +16,34 @@ _HLL_PRECISION = 15
 _TRACKED_PER_HOT_KEY = 80
 
 
-def quantiles(
-    rows: DataFrame,
-    by: Sequence[str],
-    value: str,
-    levels: Mapping[str, float],
-    rank_error: float,
-    exact: Sequence[str] = (),
-) -> DataFrame:
-    """Per group, one column for each named quantile of ``value``, beside ``exact`` aggregates.
+def quantiles(value: str, levels: Mapping[str, float], rank_error: float) -> list[Column]:
+    """One aggregate for each named quantile; Spark computes all of them from one sketch.
 
     Each estimate is a value of the group whose rank is off by at most ``rank_error`` of its size.
     """
-    wanted = ", ".join(f"{level}D" for level in levels.values())
-    estimate = f"percentile_approx({value}, array({wanted}), {math.ceil(1 / rank_error)})"
-    return aggregate(rows, by, *exact, f"{estimate} AS _estimates").selectExpr(
-        "* EXCEPT (_estimates)",
-        *(f"_estimates[{index}] AS {quoted(name)}" for index, name in enumerate(levels)),
-    )
+    estimates = F.percentile_approx(value, list(levels.values()), math.ceil(1 / rank_error))
+    return [estimates[index].alias(name) for index, name in enumerate(levels)]
 
 
-def distinct_per_day(rows: DataFrame, day: str, key: str, trailing_days: int) -> DataFrame:
+def distinct_per_day(rows: DataFrame, day: Column, key: str, trailing_days: int) -> DataFrame:
     """Per day with rows: their count, and distinct keys of that day and of the trailing period.
 
     The period's estimate merges the daily sketches, so the rows are read once.
     """
-    daily = aggregate(
-        rows,
-        [f"{day} AS _day"],
-        "count(*) AS _rows",
-        f"hll_sketch_agg({quoted(key)}, {_HLL_PRECISION}) AS _sketch",
+    daily = rows.groupBy(day.alias("day")).agg(
+        F.count("*").alias("row_count"), F.hll_sketch_agg(key, _HLL_PRECISION).alias("sketch")
+    )
+    is_own_day = F.col("age") == 0
+    return (
+        daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(trailing_days - 1))))
+        .groupBy(F.date_add("day", "age").alias("day"))
+        .agg(
+            F.max(F.when(is_own_day, F.col("row_count"))).alias("row_count"),
+            F.max(F.when(is_own_day, F.hll_sketch_estimate("sketch"))).alias("keys_of_day"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("keys_of_period"),
+        )
+        .where("row_count IS NOT NULL")
     )
-    spread = daily.selectExpr("*", f"explode(sequence(0, {trailing_days - 1})) AS _age")
-    return aggregate(
-        spread,
-        ["date_add(_day, _age) AS day"],
-        "sum(_rows) FILTER (WHERE _age = 0) AS row_count",
-        "hll_sketch_estimate(hll_union_agg(_sketch) FILTER (WHERE _age = 0)) AS keys_of_day",
-        "hll_sketch_estimate(hll_union_agg(_sketch)) AS keys_of_period",
-    ).where("row_count IS NOT NULL")
 
 
 def hot_keys(rows: DataFrame, by: Sequence[str], key: str, share: float) -> DataFrame:
@@ -67,11 +54,10 @@ def hot_keys(rows: DataFrame, by: Sequence[str], key: str, share: float) -> Data
     reported_share = 0.75 * share
     most_hot_keys = math.ceil(1 / reported_share) + 1
     tracked = math.ceil(_TRACKED_PER_HOT_KEY / share)
-    groups = [quoted(name) for name in by]
-    frequent = aggregate(
-        rows,
-        groups,
-        "count(*) AS group_rows",
-        f"approx_top_k({quoted(key)}, {most_hot_keys}, {tracked}) AS _top",
-    ).selectExpr(*groups, f"inline(_top) AS ({quoted(key)}, estimated_rows)", "group_rows")
-    return frequent.where(f"estimated_rows >= {reported_share}D * group_rows")
+    frequent = F.call_function("approx_top_k", F.col(key), F.lit(most_hot_keys), F.lit(tracked))
+    return (
+        rows.groupBy(*by)
+        .agg(F.count("*").alias("group_rows"), frequent.alias("_frequent"))
+        .select(*by, F.inline("_frequent").alias(key, "estimated_rows"), "group_rows")
+        .where(F.col("estimated_rows") >= reported_share * F.col("group_rows"))
+    )

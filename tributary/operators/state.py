@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame
-
-from tributary.functions.sql import listed, quoted
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # The connector's clock decides which event is newer, then the source's log position. Where the
 # event landed breaks the remaining ties, so that every run picks the same winner.
@@ -15,6 +14,9 @@ CHANGE_ORDER = ("cdc_ts_ms", "cdc_lsn")
 TOPIC_ORDER = (*CHANGE_ORDER, "msg_partition", "msg_offset")
 BRONZE_ORDER = (*CHANGE_ORDER, "bronze_id")
 
+# What a state row has in place of its event's operation.
+STATE_FLAGS = ("is_deleted", "last_cdc_op")
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row that is greatest in ``order``, null lowest.
@@ -22,39 +24,38 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     Spark plans this rank filter as a group limit on both sides of the shuffle, so every task
     sends one row per key however hot the key is.
     """
-    return _ranked_first(rows, keys, order, "row_number", "DESC NULLS LAST")
-
-
-def latest_with_ties(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    return _ranked_first(rows, keys, order, "rank", "DESC NULLS LAST")
+    return _first_per_key(rows, keys, [F.desc_nulls_last(name) for name in order])
 
 
 def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    return _ranked_first(rows, keys, order, "row_number", "ASC NULLS FIRST")
+    """Each key's row that is least in ``order``, null lowest."""
+    return _first_per_key(rows, keys, [F.asc_nulls_first(name) for name in order])
 
 
 def as_state(events: DataFrame) -> DataFrame:
     """Events as state rows: ``cdc_op`` becomes ``is_deleted`` and ``last_cdc_op``."""
-    return events.selectExpr(
-        "* EXCEPT (cdc_op)", "cdc_op <=> 'd' AS is_deleted", "cdc_op AS last_cdc_op"
-    )
+    op = F.col("cdc_op")
+    return events.withColumns({"is_deleted": op.eqNullSafe("d"), "last_cdc_op": op}).drop("cdc_op")
 
 
-def candidates(stored: DataFrame, *events: DataFrame) -> DataFrame:
+def candidates(stored: DataFrame, events: DataFrame) -> DataFrame:
     """Stored state rows and events in one table, null in the columns that a side lacks.
 
     A stored row has no landing position, so an event from the same moment outranks it.
     """
-    return reduce(
-        lambda rows, more: rows.unionByName(as_state(more), allowMissingColumns=True),
-        events,
-        stored,
-    )
+    return stored.unionByName(as_state(events), allowMissingColumns=True)
+
+
+def padded(stored: DataFrame, schema: StructType) -> DataFrame:
+    """Stored rows with exactly the schema's columns, null in those that they lack."""
+    missing = {f.name: F.lit(None).cast(f.dataType) for f in schema if f.name not in stored.columns}
+    return stored.withColumns(missing).select(*schema.names)
 
 
 def known_at(rows: DataFrame, moment_ms: int) -> DataFrame:
     """The rows that had happened by a moment. A row without a time counts as earlier."""
-    return rows.where(f"cdc_ts_ms IS NULL OR cdc_ts_ms <= {int(moment_ms)}")
+    time = F.col("cdc_ts_ms")
+    return rows.where(time.isNull() | (time <= moment_ms))
 
 
 def live_rows(state: DataFrame) -> DataFrame:
@@ -65,9 +66,6 @@ def live_rows(state: DataFrame) -> DataFrame:
     return state.where("NOT is_deleted")
 
 
-def _ranked_first(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], function: str, direction: str
-) -> DataFrame:
-    ordering = ", ".join(f"{quoted(name)} {direction}" for name in order)
-    rank = f"{function}() OVER (PARTITION BY {listed(keys)} ORDER BY {ordering})"
-    return rows.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").drop("_rank")
+def _first_per_key(rows: DataFrame, keys: Sequence[str], ordering: Sequence[Column]) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*ordering))
+    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")

@@ -1,78 +1,120 @@
-"""Grouped summaries of current state: whole, refreshed in part, rolled up, and day by day."""
+"""Grouped summaries of current state: whole, adjusted by changes, rolled up, and day by day.
+
+A summary is computed from *totals*: per group the counts, exact sum and extremes of its rows.
+Unlike means, totals can be combined, so no row has to be aggregated twice.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tributary.functions.clock import utc_day
-from tributary.functions.sql import over, quoted
-from tributary.operators.keys import aggregate, with_keys, without_keys
+from tributary.functions.rows import same_values
+from tributary.functions.wire import MAX_PRECISION
 from tributary.operators.state import latest_per_key, live_rows
 from tributary.spec import SummarySpec
 
-_MAX_PRECISION = 38
-
 # Spark SQL gives the mean of a decimal column this many more decimals than the column.
 _MEAN_EXTRA_SCALE = 4
 
 
 def summarize(rows: DataFrame, summary: SummarySpec) -> DataFrame:
     """One row per group with its count, and the mean and extremes of its non-null measures."""
-    groups = [quoted(name) for name in summary.by]
-    return _figures(aggregate(rows, groups, *_totals(summary)), groups, summary)
+    return with_mean(group_totals(rows, summary), summary).select(*summary.columns)
+
+
+def group_totals(rows: DataFrame, summary: SummarySpec, also_by: Sequence[str] = ()) -> DataFrame:
+    """The totals of each group that has rows."""
+    return rows.groupBy(*summary.by, *also_by).agg(
+        F.count(summary.counted).alias(summary.count_name),
+        F.min(summary.measure).alias(summary.name_of("min")),
+        F.max(summary.measure).alias(summary.name_of("max")),
+        F.sum(summary.measure).alias(summary.name_of("sum")),
+        F.count(summary.measure).alias(summary.name_of("count")),
+        F.count("*").alias("row_count"),
+    )
 
 
-def refresh_groups(
-    previous: DataFrame, rows: DataFrame, touched: DataFrame, summary: SummarySpec
-) -> DataFrame:
-    """Recompute the groups named in ``touched`` from ``rows`` and carry the others over.
+def with_mean(totals: DataFrame, summary: SummarySpec) -> DataFrame:
+    """Add the mean, rounded as ``round(avg(x), scale)`` defines it but from the exact sum.
 
-    A minimum cannot be undone by subtraction, so a touched group is aggregated afresh. One that
-    has no rows left disappears.
+    Spark's own ``avg`` adds narrow decimals as doubles, which loses cents in very large groups.
     """
-    fresh = summarize(with_keys(rows, touched, summary.by), summary)
-    return without_keys(previous, touched, summary.by).unionByName(fresh)
+    measure = totals.schema[summary.name_of("min")].dataType
+    quotient = F.try_divide(summary.name_of("sum"), summary.name_of("count"))
+    mean = F.round(quotient, measure.scale + _MEAN_EXTRA_SCALE)
+    mean_type = DecimalType(min(measure.precision + 1, MAX_PRECISION), measure.scale)
+    return totals.withColumn(summary.name_of("avg"), mean.cast(mean_type))
 
 
-def changed_groups(versions: DataFrame, summary: SummarySpec, last: int) -> DataFrame:
-    """For each summary ``version`` from 1 to ``last``, the groups that differ from the one before.
+def adjust_totals(totals: DataFrame, changes: DataFrame, summary: SummarySpec) -> DataFrame:
+    """The totals after changes of state, computed without the rows that did not change.
 
-    A group that a version lacks has a count of 0 and null for its other figures.
+    Each change takes its ``before`` state out of one group and puts its ``after`` state into
+    another, and a group without rows disappears. An extreme cannot be undone by subtraction, so a
+    group that may have lost one is marked ``is_stale`` and has to be totalled afresh.
     """
-    count, *others = map(quoted, summary.figures)
-    groups = [quoted(name) for name in summary.by]
-    paired = versions.selectExpr(
-        *groups,
-        f"struct({count}, {', '.join(others)}) AS _figures",
-        "stack(2, version, true, version + 1, false) AS (version, _is_new)",
+    before, after = F.col("before"), F.col("after")
+    relevant = changes.where(~same_values(before, after, [*summary.inputs, "is_deleted"]))
+    signed = F.explode(F.create_map(F.lit(-1), before, F.lit(1), after)).alias("_sign", "_state")
+    states = live_rows(relevant.select(signed).select("_sign", "_state.*"))
+
+    sign, measure = F.col("_sign"), F.col(summary.measure)
+    low, high, total = map(summary.name_of, ("min", "max", "sum"))
+    moves = states.select(
+        *summary.by,
+        (sign * F.isnotnull(summary.counted).cast("int")).alias(summary.count_name),
+        F.when(sign > 0, measure).alias(low),
+        F.when(sign > 0, measure).alias(high),
+        F.when(sign > 0, measure).otherwise(-measure).alias(total),
+        (sign * measure.isNotNull().cast("int")).alias(summary.name_of("count")),
+        sign.alias("row_count"),
+        F.when(sign < 0, measure).alias("_removed"),
     )
-    compared = aggregate(
-        paired.where(f"version BETWEEN 1 AND {last}"),
-        ["version", *groups],
-        "max(_figures) FILTER (WHERE _is_new) AS _new",
-        "max(_figures) FILTER (WHERE NOT _is_new) AS _old",
-    )
-    return compared.where("NOT _new <=> _old").selectExpr(
-        "version",
-        *groups,
-        f"coalesce(_new.{count}, 0) AS {count}",
-        *(f"_new.{name} AS {name}" for name in others),
+    lost_extreme = (F.min("_removed") <= F.min(low)) | (F.max("_removed") >= F.max(high))
+    return (
+        totals.unionByName(moves, allowMissingColumns=True)
+        .groupBy(*summary.by)
+        .agg(*_combined(summary), F.coalesce(lost_extreme, F.lit(False)).alias("is_stale"))
+        .where("row_count > 0")
+        .withColumn(total, F.col(total).cast(totals.schema[total].dataType))
     )
 
 
-def roll_up(rows: DataFrame, summary: SummarySpec) -> DataFrame:
-    """The summary at every prefix of its grouping columns; ``depth`` is the prefix's length.
+def changed_groups(published: DataFrame, summary: SummarySpec, batches: int) -> DataFrame:
+    """For each ``batch_id`` below ``batches``, the groups that differ from the summary before.
 
-    Subtotals combine the exact totals of the finest groups, so each row is aggregated only once.
+    A group that a summary lacks has a count of 0 and null for its other figures.
     """
-    groups = [quoted(name) for name in summary.by]
-    finest = aggregate(rows, groups, *_totals(summary))
-    depth = f"CAST({len(groups)} - bit_count(grouping_id()) AS INT) AS depth"
-    levels = finest.rollup(*groups).agg(*map(F.expr, [depth, *_COMBINED_TOTALS]))
-    return _figures(levels, ["depth", *groups], summary)
+    count, *amounts = summary.figures
+    figures, age = F.struct(*summary.figures), F.col("_age")
+    compared = (
+        published.withColumn("_age", F.explode(F.array(F.lit(0), F.lit(1))))
+        .groupBy((F.col("batch_id") + age).alias("batch_id"), *summary.by)
+        .agg(
+            F.max(F.when(age == 0, figures)).alias("_new"),
+            F.max(F.when(age == 1, figures)).alias("_old"),
+        )
+    )
+    new = F.col("_new")
+    is_change = F.col("batch_id").between(0, batches - 1) & ~new.eqNullSafe(F.col("_old"))
+    return compared.where(is_change).select(
+        "batch_id",
+        *summary.by,
+        F.coalesce(new[count], F.lit(0)).alias(count),
+        *(new[name].alias(name) for name in amounts),
+    )
+
+
+def roll_up(rows: DataFrame, summary: SummarySpec) -> DataFrame:
+    """The summary at every prefix of its grouping columns; ``depth`` is the prefix's length."""
+    depth = (len(summary.by) - F.bit_count(F.grouping_id())).alias("depth")
+    levels = group_totals(rows, summary).rollup(*summary.by).agg(depth, *_combined(summary))
+    return with_mean(levels, summary).select("depth", *summary.columns)
 
 
 def summarize_daily(
@@ -84,53 +126,48 @@ def summarize_daily(
 ) -> DataFrame:
     """The summary of live state at the end of each ``report_day`` in ``days``.
 
-    Each key's last state of a day holds until its next day with a change. States are totalled per
-    group and span of days first, so only those totals are repeated for every report day.
+    Each key's last state of a day holds until its next day with a change. The states of a group
+    that began on the same day form a cohort, which only shrinks. Only the totals of cohorts are
+    repeated for every report day, never the states themselves.
     """
-    dated = rows.selectExpr("*", f"{utc_day('cdc_ts_ms')} AS _from_day")
-    spans = latest_per_key(dated, [*keys, "_from_day"], order).selectExpr(
-        "*", f"lead(_from_day) {over(keys, ['_from_day'])} AS _to_day"
+    dated = rows.withColumn("_began", utc_day(F.col("cdc_ts_ms")))
+    spans = latest_per_key(dated, [*keys, "_began"], order).withColumn(
+        "_ended", F.lead("_began").over(Window.partitionBy(*keys).orderBy("_began"))
     )
-    groups = [quoted(name) for name in summary.by]
-    per_span = aggregate(live_rows(spans), [*groups, "_from_day", "_to_day"], *_totals(summary))
-    calendar = days.distinct().selectExpr("collect_list(report_day)").scalar()
-    covered = "day -> coalesce(day >= _from_day, true) AND coalesce(day < _to_day, true)"
-    per_day = per_span.withColumn("_calendar", calendar).selectExpr(
-        "*", f"explode(filter(_calendar, {covered})) AS report_day"
+    # Adding up a cohort from its longest spans down gives what is left of it between two endings.
+    cohort = Window.partitionBy(*summary.by, "_began").orderBy(F.desc_nulls_first("_ended"))
+    remaining = group_totals(live_rows(spans), summary, ["_began", "_ended"]).select(
+        *summary.by,
+        *(total.over(cohort).alias(name) for name, total in _combiners(summary).items()),
+        F.coalesce(F.lead("_ended").over(cohort), "_began").alias("_from"),
+        F.col("_ended").alias("_until"),
     )
-    groups = ["report_day", *groups]
-    return _figures(aggregate(per_day, groups, *_COMBINED_TOTALS), groups, summary)
-
 
-def _totals(summary: SummarySpec) -> list[str]:
-    measure = quoted(summary.measure)
-    return [
-        f"count({quoted(summary.counted)}) AS _count",
-        f"count({measure}) AS _measured",
-        f"sum({measure}) AS _sum",
-        f"min({measure}) AS _min",
-        f"max({measure}) AS _max",
-    ]
+    def is_covered(day: Column) -> Column:
+        has_begun = F.isnull("_from") | (day >= F.col("_from"))
+        return has_begun & (F.isnull("_until") | (day < F.col("_until")))
 
+    calendar = days.distinct().agg(F.collect_list("report_day")).scalar()
+    daily = (
+        remaining.withColumn("_calendar", calendar)
+        .withColumn("report_day", F.explode(F.filter("_calendar", is_covered)))
+        .groupBy("report_day", *summary.by)
+        .agg(*_combined(summary))
+    )
+    return with_mean(daily, summary).select("report_day", *summary.columns)
 
-_COMBINED_TOTALS = (
-    "sum(_count) AS _count",
-    "sum(_measured) AS _measured",
-    "sum(_sum) AS _sum",
-    "min(_min) AS _min",
-    "max(_max) AS _max",
-)
 
+def _combiners(summary: SummarySpec) -> dict[str, Column]:
+    """For each column of the totals, the aggregate that combines several of them."""
+    low, high = summary.name_of("min"), summary.name_of("max")
+    added = (summary.name_of("sum"), summary.name_of("count"), "row_count")
+    return {
+        summary.count_name: F.sum(summary.count_name),
+        low: F.min(low),
+        high: F.max(high),
+        **{name: F.sum(name) for name in added},
+    }
 
-def _figures(totals: DataFrame, groups: Sequence[str], summary: SummarySpec) -> DataFrame:
-    """The mean is rounded as ``round(avg(x), scale)`` defines it, but comes from the exact sum.
 
-    Spark's own ``avg`` adds narrow decimals as doubles, which loses cents in very large groups.
-    """
-    measure = totals.schema["_min"].dataType
-    mean = f"round(try_divide(_sum, _measured), {measure.scale + _MEAN_EXTRA_SCALE})"
-    mean_type = f"DECIMAL({min(measure.precision + 1, _MAX_PRECISION)}, {measure.scale})"
-    values = ("_count", f"CAST({mean} AS {mean_type})", "_min", "_max")
-    return totals.selectExpr(
-        *groups, *(f"{value} AS {quoted(name)}" for value, name in zip(values, summary.figures))
-    )
+def _combined(summary: SummarySpec) -> list[Column]:
+    return [total.alias(name) for name, total in _combiners(summary).items()]

@@ -12,36 +12,41 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tributary.folders import materialize, run_folder
-from tributary.functions.sql import over, quoted, row_of, same_values
-from tributary.operators.keys import aggregate
+from tributary.folders import materialize
+from tributary.metrics import observed
+from tributary.operators.keys import join_null_safe
 from tributary.session import shuffle_partitions
-from tributary.sinks.counted import write_counted
 
-# Session setting: a key is not cut into segments smaller than about this many rows.
-MIN_SEGMENT_ROWS = "spark.tributary.minSegmentRows"
-_DEFAULT_MIN_SEGMENT_ROWS = 100_000
+# Session setting: a table of up to this many rows is not searched for hot keys.
+SMALL_TABLE_ROWS = "spark.tributary.smallTableRows"
+_DEFAULT_SMALL_TABLE_ROWS = 100_000
 
-_SEGMENTS_PER_PARTITION = 4
+# The number of segments follows the size of the cluster, not that of the data, and has an upper
+# limit. That bounds the sample, and the tables of boundaries and handovers that are broadcast.
+_SEGMENTS_PER_PARTITION = 8
+_MAX_SEGMENTS = 100_000
+_SEGMENTS_OF_SMALL_TABLE = 20
 _SAMPLES_PER_SEGMENT = 20
 
-_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows, their key and their order; build it with ``Timeline.of``.
+    """Rows with their key and their order; build it with ``Timeline.of``.
 
     Call ``with_previous`` before any ``where``: it relies on the boundary rows being present.
+
+    Attributes:
+        marked: The rows. If ``is_cut``, those of hot keys carry their ``_segment`` number and
+            whether they are its last row.
     """
 
     marked: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    is_cut: bool
+    is_cut: bool = False
 
     @classmethod
     def of(
@@ -58,127 +63,130 @@ class Timeline:
             derived_from: For rows that are costly to compute, a stored table with at least as
                 many. It is counted instead, and the rows are stored before they are read twice.
         """
-        keys, order = tuple(keys), tuple(order)
+        spark, keys, order = rows.sparkSession, tuple(keys), tuple(order)
+        small_table = int(spark.conf.get(SMALL_TABLE_ROWS, str(_DEFAULT_SMALL_TABLE_ROWS)))
         total = (rows if derived_from is None else derived_from).count()
-        segment_rows = _segment_rows(rows.sparkSession, total)
-        if total <= segment_rows:
-            return cls(rows, keys, order, is_cut=False)
+        if total <= small_table:
+            return cls(rows, keys, order)
         if derived_from is not None:
             rows = materialize(rows)
-        cuts = _boundaries(rows, keys, order, segment_rows)
-        if cuts is None:
-            return cls(rows, keys, order, is_cut=False)
-        position = row_of(order)
-        # Binary search for the number of boundaries below the row.
-        steps = "sequence(CAST(log2(size(_cuts)) + 0.5 AS INT), 0)"
-        probe = "below + shiftleft(1, step)"
-        segment = (
-            f"aggregate({steps}, 0, (below, step) -> "
-            f"IF(get(_cuts, {probe} - 1) < {position}, {probe}, below))"
-        )
-        marked = (
-            _attach_bounded(rows, cuts, keys, ["_cuts"])
-            .selectExpr("*", f"IF(_cuts IS NULL, NULL, {segment}) AS _segment")
-            .selectExpr("* EXCEPT (_cuts)", f"get(_cuts, _segment) <=> {position} AS _ends_segment")
+
+        segments = min(_SEGMENTS_PER_PARTITION * shuffle_partitions(spark), _MAX_SEGMENTS)
+        segment_rows = math.ceil(max(total / segments, small_table / _SEGMENTS_OF_SMALL_TABLE))
+        sampled, found = observed(
+            _boundaries(rows, keys, order, segment_rows), most=F.max(F.size("_cuts"))
         )
-        return cls(marked, keys, order, is_cut=True)
+        # Stored, so that every task and every retry cuts in the same places.
+        cuts = materialize(sampled)
+        if not found.get["most"]:
+            return cls(rows, keys, order)
+        with_cuts = join_null_safe(rows, F.broadcast(cuts), keys, "left")
+        return cls(_locate(with_cuts, order, found.get["most"]), keys, order, is_cut=True)
 
     @property
     def rows(self) -> DataFrame:
-        return self.marked.drop("_segment", "_ends_segment") if self.is_cut else self.marked
+        """The rows with the columns added so far."""
+        return self.marked.drop("_segment", "_ends_segment")
 
-    def where(self, condition: str) -> Timeline:
+    def where(self, condition: Column | str) -> Timeline:
+        """Keep some rows, so that ``numbered`` sees only those."""
         return replace(self, marked=self.marked.where(condition))
 
     def with_previous(self, columns: Sequence[str]) -> Timeline:
-        """Add ``previous``, the columns of the key's preceding row or null, and ``is_last``.
-
-        The row that ends a segment is lent to the next one, where it only serves as predecessor.
-        """
-        previous = f"lag({row_of(columns)}) {self._window()} AS previous"
-        is_last = f"lead(true) {self._window()} IS NULL"
+        """Add ``previous``, the columns of the key's preceding row or null, and ``is_last``."""
+        previous = F.lag(F.struct(*columns)).over(self._window)
+        is_last = F.lead(F.lit(True)).over(self._window).isNull()
         if not self.is_cut:
-            marked = self.marked.selectExpr("*", previous, f"{is_last} AS is_last")
+            marked = self.marked.withColumns({"previous": previous, "is_last": is_last})
             return replace(self, marked=marked)
-        lent = self.marked.selectExpr(
-            "*", "explode(IF(_ends_segment, array(0, 1), array(0))) AS _lent"
-        ).selectExpr("* EXCEPT (_segment)", "_segment + _lent AS _segment")
-        marked = lent.selectExpr("*", previous, f"{is_last} AND NOT _ends_segment AS is_last")
+
+        # The row that ends a segment is lent to the next one, where it only serves as predecessor.
+        ends_segment = F.col("_ends_segment")
+        copies = F.sequence(F.lit(0), ends_segment.cast("int"))
+        marked = (
+            self.marked.withColumn("_lent", F.explode(copies))
+            .withColumn("_segment", F.col("_segment") + F.col("_lent"))
+            .withColumns({"previous": previous, "is_last": is_last & ~ends_segment})
+        )
         return replace(self, marked=marked.where("_lent = 0").drop("_lent"))
 
-    def numbered(self, name: str, step: str = "1", following: Sequence[str] = ()) -> Timeline:
-        """Add ``name``, the running total of ``step`` over the key's rows.
+    def numbered(
+        self, name: str, step: Column | None = None, following: Sequence[str] = ()
+    ) -> Timeline:
+        """Add ``name``, the running total of ``step`` over the key's rows; by default their number.
 
         If columns are given in ``following``, a struct of that name holds them from the key's next
         row, or null for its last.
         """
-        count = f"sum({step})"
-        added = [f"{count} {self._window(_SO_FAR)} AS {name}"]
+        total = F.sum(F.lit(1) if step is None else step)
+        so_far = self._window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        added = {name: total.over(so_far)}
         if following:
-            added.append(f"lead({row_of(following)}) {self._window()} AS following")
-        marked = self.marked.selectExpr("*", *added)
+            added["following"] = F.lead(F.struct(*following)).over(self._window)
+        within_segments = self.marked.withColumns(added)
         if not self.is_cut:
-            return replace(self, marked=marked)
+            return replace(self, marked=within_segments)
 
-        segment_keys = [*self.keys, "_segment"]
-        per_segment = aggregate(
-            self.marked.where("_segment IS NOT NULL"),
-            map(quoted, segment_keys),
-            f"{count} AS _count",
-            f"min_by({row_of(following or self.order)}, {row_of(self.order)}) AS _first",
-        )
-        handover = per_segment.selectExpr(
-            *map(quoted, segment_keys),
-            f"sum(_count) {over(self.keys, ['_segment'], _SO_FAR)} - _count AS _earlier",
-            f"lead(_first) {over(self.keys, ['_segment'])} AS _next",
-        )
-        corrected = {name: F.expr(f"{name} + coalesce(_earlier, 0)")}
+        corrected = {name: F.col(name) + F.coalesce("_earlier", F.lit(0))}
         if following:
-            corrected["following"] = F.expr("coalesce(following, _next)")
-        joined = _attach_bounded(marked, handover, segment_keys, ["_earlier", "_next"])
+            corrected["following"] = F.coalesce("following", "_next")
+        handover = F.broadcast(self._handover(total, following or self.order))
+        joined = join_null_safe(within_segments, handover, [*self.keys, "_segment"], "left")
         return replace(self, marked=joined.withColumns(corrected).drop("_earlier", "_next"))
 
-    def _window(self, frame: str = "") -> str:
-        return over([*self.keys, "_segment"] if self.is_cut else self.keys, self.order, frame)
-
-
-def _segment_rows(spark: SparkSession, total: int) -> int:
-    least = int(spark.conf.get(MIN_SEGMENT_ROWS, str(_DEFAULT_MIN_SEGMENT_ROWS)))
-    return max(least, math.ceil(total / (_SEGMENTS_PER_PARTITION * shuffle_partitions(spark))))
+    @property
+    def _window(self) -> WindowSpec:
+        partition = [*self.keys, "_segment"] if self.is_cut else self.keys
+        return Window.partitionBy(*partition).orderBy(*self.order)
+
+    def _handover(self, total: Column, columns: Sequence[str]) -> DataFrame:
+        """Per segment, the total of the key's ``_earlier`` segments and the ``_next`` row."""
+        first_row = F.min_by(F.struct(*columns), F.struct(*self.order))
+        segments = Window.partitionBy(*self.keys).orderBy("_segment")
+        return (
+            self.marked.where("_segment IS NOT NULL")
+            .groupBy(*self.keys, "_segment")
+            .agg(total.alias("_total"), first_row.alias("_first"))
+            .select(
+                *self.keys,
+                "_segment",
+                (F.sum("_total").over(segments) - F.col("_total")).alias("_earlier"),
+                F.lead("_first").over(segments).alias("_next"),
+            )
+        )
 
 
 def _boundaries(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], segment_rows: int
-) -> DataFrame | None:
-    """For each hot key the sorted positions that end its segments; None if no key is hot.
+) -> DataFrame:
+    """For each hot key its ``_cuts``: the sorted positions that end its segments.
 
-    The sample and the number of boundaries grow with the cluster's partitions, not with the data.
-    A key's last sampled row never becomes a boundary, so a row follows each of them. They are
-    stored, so that every task and every retry cuts in the same places.
+    A key's last sampled row never becomes a boundary, so a row follows each of them.
     """
     stride = min(_SAMPLES_PER_SEGMENT, segment_rows)
-    sample = (
-        rows.selectExpr(*map(quoted, keys), f"{row_of(order)} AS _position")
+    in_order = Window.partitionBy(*keys).orderBy("_position")
+    is_cut = (F.row_number().over(in_order) % stride == 0) & F.lead(F.lit(True)).over(in_order)
+    return (
+        rows.select(*keys, F.struct(*order).alias("_position"))
         .sample(fraction=stride / segment_rows, seed=0)
         .distinct()
+        .withColumn("_is_cut", is_cut)
+        .where("_is_cut")
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
     )
-    window = over(keys, ["_position"])
-    ranked = sample.selectExpr(
-        "*", f"row_number() {window} AS _rank", f"lead(true) {window} AS _is_followed"
-    )
-    cuts = aggregate(
-        ranked.where(f"_rank % {stride} = 0 AND _is_followed"),
-        map(quoted, keys),
-        "sort_array(collect_list(_position)) AS _cuts",
-    )
-    folder = run_folder(rows.sparkSession, "boundaries")
-    return folder.read(cuts.schema) if write_counted(cuts, folder) else None
 
 
-def _attach_bounded(
-    rows: DataFrame, small: DataFrame, keys: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
-    """Left join by broadcast: ``small`` has at most one entry per segment of a hot key."""
-    matches = F.expr(same_values(keys, "_rows", "_small"))
-    joined = rows.alias("_rows").join(F.broadcast(small.alias("_small")), matches, "left")
-    return joined.selectExpr("_rows.*", *(f"_small.{name}" for name in columns))
+def _locate(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
+    """Replace ``_cuts`` by ``_segment``, the number of them below the row, by binary search.
+
+    The search is one projection per step rather than a higher-order function. That keeps it in the
+    generated code of the join, where rows share their key's array instead of each copying it.
+    """
+    position, segment = F.struct(*order), F.col("_segment")
+    rows = rows.withColumn("_segment", F.when(F.isnotnull("_cuts"), 0))
+    for bit in reversed(range(most_cuts.bit_length())):
+        is_beyond = F.get("_cuts", segment + (2**bit - 1)) < position
+        rows = rows.withColumn("_segment", segment + F.when(is_beyond, 2**bit).otherwise(0))
+    ends_segment = F.get("_cuts", segment).eqNullSafe(position)
+    return rows.withColumn("_ends_segment", ends_segment).drop("_cuts")

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tributary.hr import EMPLOYEES
 from tributary.operators.decode import POSITION, decode_changes, rejected, triage
 from tributary.operators.envelope import operation_counts
-from tributary.operators.keys import aggregate
 from tributary.plans.common import job_folder, job_warehouse, publish
 from tributary.sources.tables import read_table, stream_table
 from tributary.streaming.bronze import BronzeStage, DistinctBronzeStage, ResumedBronzeStage
-from tributary.streaming.drills import crashing
+from tributary.streaming.drills import crash_drill
 from tributary.streaming.routing import Router
 
 
@@ -50,19 +50,21 @@ def bronze_retry_between_sinks(
     folder = job_folder(spark, out_dir, "bronze-drill")
     records = stream_table(spark, data_dir, "emp_topic")
     stage = BronzeStage(records, folder, EMPLOYEES, job_warehouse(folder))
-    with crashing(stage.table, "append"):
+    with crash_drill(stage):
         stage.drain()
     stage.drain()
-    in_folder = stage.events.read().selectExpr("'folder' AS sink", *POSITION, "salary")
-    in_table = stage.table.read().selectExpr("'table' AS sink", *POSITION, "salary")
-    return aggregate(
-        in_folder.unionByName(in_table),
-        ["sink", "msg_partition"],
-        "count(*) AS events",
-        "count(DISTINCT msg_offset) AS offsets",
-        "min(msg_offset) AS first_offset",
-        "max(msg_offset) AS last_offset",
-        "sum(salary) AS salary_sum",
+    in_folder = stage.events.read().select(F.lit("folder").alias("sink"), *POSITION, "salary")
+    in_table = stage.table.read().select(F.lit("table").alias("sink"), *POSITION, "salary")
+    return (
+        in_folder.unionByName(in_table)
+        .groupBy("sink", "msg_partition")
+        .agg(
+            F.count("*").alias("events"),
+            F.count_distinct("msg_offset").alias("offsets"),
+            F.min("msg_offset").alias("first_offset"),
+            F.max("msg_offset").alias("last_offset"),
+            F.sum("salary").alias("salary_sum"),
+        )
     )
 
 
@@ -73,7 +75,7 @@ def bronze_dedup_stream(
     records = stream_table(spark, data_dir, "emp_topic")
     stage = DistinctBronzeStage(records, job_folder(spark, out_dir, "bronze-distinct"), EMPLOYEES)
     stage.drain()
-    return stage.events.read().selectExpr(
+    return stage.events.read().select(
         *POSITION, "event_id", "cdc_op", "cdc_ts_ms", "cdc_lsn", "emp_id"
     )
 
@@ -95,10 +97,10 @@ def bronze_quarantine(
     """Set aside the records that cannot be loaded, and list each with its reason."""
     records = read_table(spark, data_dir, "emp_topic")
     unsound = rejected(triage(records, EMPLOYEES.narrowed()))
-    return aggregate(
-        publish(unsound, job_folder(spark, out_dir, "quarantine")),
-        [*POSITION, "reason", "length(msg_value) AS value_bytes"],
-        "count(*) AS copies",
+    return (
+        publish(unsound, job_folder(spark, out_dir, "quarantine"))
+        .groupBy(*POSITION, "reason", F.length("msg_value").alias("value_bytes"))
+        .agg(F.count("*").alias("copies"))
     )
 
 
@@ -109,9 +111,5 @@ def route_by_source_table(
     records = stream_table(spark, data_dir, "emp_topic")
     router = Router(records, job_folder(spark, out_dir, "landing"))
     router.drain()
-    return aggregate(
-        router.read(),
-        ["schema_name", "table_name"],
-        "count(*) AS records",
-        *operation_counts("cdc_op"),
-    )
+    routes = router.read().groupBy("schema_name", "table_name")
+    return routes.agg(F.count("*").alias("records"), *operation_counts())

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tributary.folders import materialize
-from tributary.functions.sql import differing_names
+from tributary.functions.rows import differing_names
 from tributary.hr import EMPLOYEES
 from tributary.operators.capture import (
     changes_between,
@@ -28,8 +29,8 @@ def initial_snapshot_publish(
     """Start replication by publishing every source row as a snapshot read."""
     reads = snapshot_reads(read_table(spark, data_dir, "emp_source"), EMPLOYEES, at_ms)
     TopicFolder(job_folder(spark, out_dir, "topic"), EMPLOYEES).publish(reads, batch_id=at_ms)
-    return encode_changes(reads, EMPLOYEES).selectExpr(
-        "key.emp_id", "topic", "msg_key", "msg_value", *_wire_values("after")
+    return encode_changes(reads, EMPLOYEES).select(
+        "key.emp_id", "topic", "msg_key", "msg_value", *_wire_values(F.col("after"))
     )
 
 
@@ -39,14 +40,14 @@ def change_capture_publish(
     """Publish the differences between two exports as envelopes with full images and tombstones."""
     changes = materialize(_export_changes(spark, data_dir, at_ms))
     TopicFolder(job_folder(spark, out_dir, "topic"), EMPLOYEES).publish(changes, batch_id=at_ms)
-    return encode_changes(changes, EMPLOYEES).selectExpr(
+    return encode_changes(changes, EMPLOYEES).select(
         "key.emp_id",
         "record_no",
-        "cdc_op AS op",
+        F.col("cdc_op").alias("op"),
         "msg_key",
         "msg_value",
-        "before.salary AS before_salary_wire",
-        "after.salary AS after_salary_wire",
+        F.col("before.salary").alias("before_salary_wire"),
+        F.col("after.salary").alias("after_salary_wire"),
     )
 
 
@@ -57,19 +58,21 @@ def bronze_republish(
     changes = changes_of_events(read_table(spark, data_dir, "emp_bronze"), EMPLOYEES)
     topic = TopicFolder(job_folder(spark, out_dir, "topic"), EMPLOYEES)
     topic.publish(changes, batch_id=0, order=["bronze_id"])
-    return encode_changes(changes, EMPLOYEES).selectExpr(
-        "bronze_id", "record_no", "msg_key", "msg_value", *_wire_values("coalesce(after, before)")
+    image = F.coalesce("after", "before")
+    return encode_changes(changes, EMPLOYEES).select(
+        "bronze_id", "record_no", "msg_key", "msg_value", *_wire_values(image)
     )
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that differ between two exports of the source, and the columns that changed."""
-    changed = differing_names(EMPLOYEES.attributes, "before", "after")
-    return _export_changes(spark, data_dir, NEXT_EXPORT_MS).selectExpr(
+    changed = differing_names(F.col("before"), F.col("after"), EMPLOYEES.attributes)
+    image = F.coalesce("after", "before")
+    return _export_changes(spark, data_dir, NEXT_EXPORT_MS).select(
         "key.emp_id",
-        "cdc_op AS op",
-        f"IF(cdc_op = 'u', {changed}, NULL) AS changed_columns",
-        *(f"coalesce(after, before).{name} AS {name}" for name in EMPLOYEES.attributes),
+        F.col("cdc_op").alias("op"),
+        F.when(F.col("cdc_op") == "u", changed).alias("changed_columns"),
+        *(image[name].alias(name) for name in EMPLOYEES.attributes),
     )
 
 
@@ -78,9 +81,9 @@ def _export_changes(spark: SparkSession, data_dir: str, at_ms: int) -> DataFrame
     return changes_between(old, read_table(spark, data_dir, "emp_source_next"), EMPLOYEES, at_ms)
 
 
-def _wire_values(image: str) -> list[str]:
+def _wire_values(image: Column) -> list[Column]:
     return [
-        f"{image}.salary AS salary_wire",
-        f"{image}.hire_date AS hire_days",
-        f"{image}.updated_at AS updated_us",
+        image["salary"].alias("salary_wire"),
+        image["hire_date"].alias("hire_days"),
+        image["updated_at"].alias("updated_us"),
     ]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tributary.folders import Folder, run_folder
 from tributary.hr import EMPLOYEES
-from tributary.operators.state import CHANGE_ORDER, candidates
+from tributary.operators.state import CHANGE_ORDER, STATE_FLAGS, candidates
 from tributary.sinks.versions import VersionedFolder
 from tributary.sources.tables import read_table
 from tributary.warehouse.database import Database, JdbcSettings
@@ -16,7 +16,7 @@ from tributary.warehouse.parquet import ParquetWarehouse
 from tributary.warehouse.sql import SqlWarehouse
 from tributary.warehouse.tables import Warehouse
 
-STATE_COLUMNS = (*EMPLOYEES.columns, "is_deleted", "last_cdc_op")
+STATE_COLUMNS = (*EMPLOYEES.columns, *STATE_FLAGS)
 TIMED_STATE_COLUMNS = (*STATE_COLUMNS, *CHANGE_ORDER)
 
 # emp_history has no log position. Its ties go to the later batch, then to the values that gold
@@ -25,6 +25,7 @@ HISTORY_ORDER = ("cdc_ts_ms", "batch_no", "is_deleted", "salary", "dept_name")
 
 
 def job_folder(spark: SparkSession, out_dir: str | None, label: str) -> Folder:
+    """The folder that the caller named, or else a new one in the shared checkpoint folder."""
     return Folder(spark, str(out_dir)) if out_dir else run_folder(spark, label)
 
 

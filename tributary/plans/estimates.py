@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tributary.folders import materialize
 from tributary.functions.clock import utc_day
@@ -10,84 +11,103 @@ from tributary.hr import EMPLOYEES, POSITIONS
 from tributary.operators.envelope import sound_events
 from tributary.operators.models import with_probability, with_usual_amount
 from tributary.operators.sketches import distinct_per_day, hot_keys, quantiles
-from tributary.operators.state import BRONZE_ORDER, latest_per_key, live_rows
+from tributary.operators.state import BRONZE_ORDER, as_state, latest_per_key, live_rows
 from tributary.sources.tables import read_table
 
-# The models score every row, but do not learn from these, so that they can be evaluated on them.
-_HOLDOUT = "pmod(emp_id, 5) = 0 AS is_holdout"
-
-_PLAUSIBLE_SALARY = "salary BETWEEN 1000 AND 1000000"
-
-# Pay is put in bands of two widths, so that neighbouring narrow bands share a trait.
-_EMPLOYEE_TRAITS = """array_compact(concat(
-    array(
-        'status=' || status,
-        'department=' || dept_name,
-        'city=' || city_location,
-        'pay=' || floor(log2(salary)),
-        'pay_band=' || floor(3 * log2(salary)),
-        'hired=' || year(hire_date)
-    ),
-    transform(split(coalesce(designation, ''), ' '), word -> 'title=' || word)
-))"""
+# Amounts outside this range are taken for mistakes, which the salary model must not learn.
+_PLAUSIBLE_SALARIES = (1_000, 1_000_000)
 
 
 def approx_changed_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct employees changed per day and per trailing week, to size merges and state."""
     changes = read_table(spark, data_dir, "emp_bronze").where("cdc_op != 'r'")
-    return distinct_per_day(changes, utc_day("cdc_ts_ms"), "emp_id", trailing_days=7).selectExpr(
-        "day AS event_day",
-        "row_count AS events",
-        "keys_of_day AS employees_day",
-        "keys_of_period AS employees_week",
+    daily = distinct_per_day(changes, utc_day(F.col("cdc_ts_ms")), "emp_id", trailing_days=7)
+    return daily.withColumnsRenamed(
+        {
+            "day": "event_day",
+            "row_count": "events",
+            "keys_of_day": "employees_day",
+            "keys_of_period": "employees_week",
+        }
     )
 
 
 def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salary quartiles per department, which extreme salaries do not distort as they do a mean."""
-    paid = live_rows(read_table(spark, data_dir, "emp_silver")).where("salary IS NOT NULL")
     levels = {"p25_salary": 0.25, "p50_salary": 0.5, "p75_salary": 0.75}
-    return quantiles(
-        paid, ["dept_name"], "salary", levels, rank_error=0.001, exact=["count(*) AS salaries"]
+    return (
+        live_rows(read_table(spark, data_dir, "emp_silver"))
+        .where("salary IS NOT NULL")
+        .groupBy("dept_name")
+        .agg(F.count("*").alias("salaries"), *quantiles("salary", levels, rank_error=0.001))
     )
 
 
 def approx_capture_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily percentiles of the delay between a commit in the source and its capture."""
     records = read_table(spark, data_dir, "emp_topic")
-    events = sound_events(records, EMPLOYEES.narrowed(), source=["ts_ms"])
-    lags = events.where("cdc_op != 'r' AND source.ts_ms IS NOT NULL").selectExpr(
-        f"{utc_day('source.ts_ms')} AS commit_day", "cdc_ts_ms - source.ts_ms AS lag_ms"
-    )
     levels = {"p50_lag_ms": 0.5, "p95_lag_ms": 0.95, "p99_lag_ms": 0.99}
-    exact = ["count(*) AS events", "max(lag_ms) AS max_lag_ms"]
-    daily = quantiles(lags, ["commit_day"], "lag_ms", levels, rank_error=0.0002, exact=exact)
-    return daily.selectExpr("commit_day", "events", *levels, "max_lag_ms")
+    commit_ms = F.col("source.ts_ms")
+    return (
+        sound_events(records, EMPLOYEES.narrowed(), source=["ts_ms"])
+        .where("cdc_op != 'r' AND source.ts_ms IS NOT NULL")
+        .withColumn("lag_ms", F.col("cdc_ts_ms") - commit_ms)
+        .groupBy(utc_day(commit_ms).alias("commit_day"))
+        .agg(
+            F.count("*").alias("events"),
+            *quantiles("lag_ms", levels, rank_error=0.0002),
+            F.max("lag_ms").alias("max_lag_ms"),
+        )
+    )
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employees whose rows are rewritten so often that they make up 1% of a batch."""
     events = read_table(spark, data_dir, "emp_bronze")
-    return hot_keys(events, ["batch_no"], "emp_id", share=0.01).selectExpr(
-        "batch_no", "emp_id", "estimated_rows AS est_events", "group_rows AS batch_events"
+    return hot_keys(events, ["batch_no"], "emp_id", share=0.01).withColumnsRenamed(
+        {"estimated_rows": "est_events", "group_rows": "batch_events"}
     )
 
 
 def salary_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual salary for each employee's position, to expose mis-keyed amounts."""
-    employees = read_table(spark, data_dir, "emp_source").selectExpr("*", _HOLDOUT)
-    is_training = f"NOT is_holdout AND {_PLAUSIBLE_SALARY}"
+    employees = read_table(spark, data_dir, "emp_source").withColumn("is_holdout", _is_holdout())
+    is_training = ~F.col("is_holdout") & F.col("salary").between(*_PLAUSIBLE_SALARIES)
     scored = with_usual_amount(employees, "salary", POSITIONS.by, is_training, "expected_salary")
-    return scored.selectExpr("emp_id", "salary", "is_holdout", "expected_salary")
+    return scored.select("emp_id", "salary", "is_holdout", "expected_salary")
 
 
 def leaver_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each stored employee is to be deleted, learnt from the following month."""
-    events = read_table(spark, data_dir, "emp_bronze")
-    outcomes = latest_per_key(events, EMPLOYEES.keys, BRONZE_ORDER).selectExpr("emp_id", "cdc_op")
-    staff = live_rows(read_table(spark, data_dir, "emp_silver"))
-    labelled = staff.join(outcomes, "emp_id", "left").selectExpr(
-        "emp_id", "cdc_op <=> 'd' AS has_left", _HOLDOUT, f"{_EMPLOYEE_TRAITS} AS traits"
+    events = as_state(read_table(spark, data_dir, "emp_bronze"))
+    leavers = latest_per_key(events, EMPLOYEES.keys, BRONZE_ORDER).where("is_deleted")
+    labelled = materialize(
+        live_rows(read_table(spark, data_dir, "emp_silver"))
+        .join(leavers.select("emp_id", F.lit(True).alias("has_left")), "emp_id", "left")
+        .fillna({"has_left": False})
+        .select("emp_id", "has_left", _is_holdout().alias("is_holdout"), _traits().alias("traits"))
     )
-    scored = with_probability(materialize(labelled), "has_left", "traits", "NOT is_holdout", "risk")
+    scored = with_probability(labelled, "has_left", "traits", ~F.col("is_holdout"), "risk")
     return scored.drop("traits")
+
+
+def _is_holdout() -> Column:
+    """The models score every row, but do not learn from these, so they can be evaluated on them."""
+    return F.pmod("emp_id", 5) == 0
+
+
+def _traits() -> Column:
+    """What is known of an employee, as words such as ``status=ACTIVE``."""
+    # Pay is put in bands of two widths, so that neighbouring narrow bands share a trait.
+    values = {
+        "status": F.col("status"),
+        "department": F.col("dept_name"),
+        "city": F.col("city_location"),
+        "pay": F.floor(F.log2("salary")),
+        "pay_band": F.floor(3 * F.log2("salary")),
+        "hired": F.year("hire_date"),
+    }
+    traits = (F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in values.items())
+    title_words = F.split(F.coalesce("designation", F.lit("")), " ")
+    title = F.transform(title_words, lambda word: F.concat(F.lit("title="), word))
+    return F.array_compact(F.concat(F.array(*traits), title))

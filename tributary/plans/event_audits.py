@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tributary.hr import EMPLOYEES
 from tributary.operators.ordering import (
@@ -24,14 +25,9 @@ def op_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that arrive when a newer event of the employee has already been processed."""
-    return late_arrivals(read_table(spark, data_dir, "emp_bronze"), EMPLOYEES.keys).selectExpr(
-        "bronze_id",
-        "emp_id",
-        "batch_no",
-        "cdc_op",
-        "cdc_ts_ms",
-        "seen_ts_ms",
-        "seen_ts_ms - cdc_ts_ms AS behind_ms",
+    behind = (F.col("seen_ts_ms") - F.col("cdc_ts_ms")).alias("behind_ms")
+    return late_arrivals(read_table(spark, data_dir, "emp_bronze"), EMPLOYEES.keys).select(
+        "bronze_id", "emp_id", "batch_no", "cdc_op", "cdc_ts_ms", "seen_ts_ms", behind
     )
 
 

@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tributary.functions.clock import utc_day, utc_week
 from tributary.hr import DEPARTMENTS, EMPLOYEES, POSITIONS
 from tributary.operators.decode import decode_images
 from tributary.operators.history import amount_changes
 from tributary.operators.images import group_moves
-from tributary.operators.keys import aggregate
 from tributary.operators.state import BRONZE_ORDER, as_state, live_rows
 from tributary.operators.summary import changed_groups, roll_up, summarize_daily
 from tributary.plans.common import HISTORY_ORDER, job_folder, job_warehouse, stored_and_unmerged
 from tributary.sources.replay import BatchReplay
 from tributary.sources.tables import read_table, stream_table
-from tributary.streaming.drills import crashing
+from tributary.streaming.drills import crash_drill
 from tributary.streaming.gold import GoldStage, RescanGoldStage
 from tributary.streaming.views import RunningDeltaStage
 
@@ -27,10 +25,16 @@ def gold_summary_stream(
 ) -> DataFrame:
     """Replace the department summary, in a folder and the warehouse, as silver history grows."""
     folder = job_folder(spark, out_dir, "gold")
-    history = stream_table(spark, data_dir, "emp_history")
-    stage = GoldStage(history, folder, EMPLOYEES, DEPARTMENTS, HISTORY_ORDER, job_warehouse(folder))
+    stage = GoldStage(
+        stream_table(spark, data_dir, "emp_history"),
+        folder,
+        EMPLOYEES,
+        DEPARTMENTS,
+        order=HISTORY_ORDER,
+        warehouse=job_warehouse(folder),
+    )
     stage.drain()
-    return stage.summary.read()
+    return stage.read()
 
 
 def gold_rescan_stream(
@@ -42,11 +46,11 @@ def gold_rescan_stream(
         job_folder(spark, out_dir, "gold-rescan"),
         EMPLOYEES,
         DEPARTMENTS,
-        HISTORY_ORDER,
         read_history=lambda: read_table(spark, data_dir, "emp_history"),
+        order=HISTORY_ORDER,
     )
     stage.drain()
-    return stage.summary.read()
+    return stage.read()
 
 
 def gold_publish_restart(
@@ -55,11 +59,12 @@ def gold_publish_restart(
     """Publish a summary per history batch across a crash in mid-publish; returns all versions."""
     folder = job_folder(spark, out_dir, "gold-drill")
     history = BatchReplay(read_table(spark, data_dir, "emp_history"), folder / "history")
-    stage = GoldStage(history.stream(), folder, EMPLOYEES, DEPARTMENTS, HISTORY_ORDER, keep=None)
-    with crashing(stage.summary, "commit", after_calls=len(history.numbers) // 2):
+    states = history.stream()
+    stage = GoldStage(states, folder, EMPLOYEES, DEPARTMENTS, order=HISTORY_ORDER, keep=None)
+    with crash_drill(stage, from_batch=len(history.numbers) // 2):
         stage.replay(history)
     stage.replay(history)
-    return _by_batch(stage.summary.read_all(), history.numbers, first_version=0)
+    return _by_recorded_batch(stage.versions.read_all(), history)
 
 
 def gold_incremental_refresh(
@@ -68,12 +73,12 @@ def gold_incremental_refresh(
     """Carry silver's summary forward through the bronze batches; returns what each one changed."""
     folder = job_folder(spark, out_dir, "gold-incremental")
     bronze = BatchReplay(read_table(spark, data_dir, "emp_bronze"), folder / "bronze")
-    changes = as_state(bronze.stream())
-    stage = GoldStage(changes, folder, EMPLOYEES, DEPARTMENTS, BRONZE_ORDER, keep=None)
+    states = as_state(bronze.stream())
+    stage = GoldStage(states, folder, EMPLOYEES, DEPARTMENTS, order=BRONZE_ORDER, keep=None)
     stage.seed(read_table(spark, data_dir, "emp_silver"))
     stage.replay(bronze)
-    changed = changed_groups(stage.summary.read_all(), DEPARTMENTS, last=len(bronze.numbers))
-    return _by_batch(changed, bronze.numbers, first_version=1)
+    changed = changed_groups(stage.versions.read_all(), DEPARTMENTS, batches=len(bronze.numbers))
+    return _by_recorded_batch(changed, bronze)
 
 
 def gold_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,9 +88,8 @@ def gold_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The department summary at the end of every day on which bronze events landed."""
-    days = read_table(spark, data_dir, "emp_bronze").selectExpr(
-        f"{utc_day('unix_millis(ingested_at)')} AS report_day"
-    )
+    landing_day = utc_day(F.unix_millis("ingested_at"))
+    days = read_table(spark, data_dir, "emp_bronze").select(landing_day.alias("report_day"))
     rows = stored_and_unmerged(spark, data_dir)
     return summarize_daily(rows, days, EMPLOYEES.keys, BRONZE_ORDER, DEPARTMENTS)
 
@@ -98,10 +102,10 @@ def payroll_delta_stream(
     folder = job_folder(spark, out_dir, "payroll-delta")
     stage = RunningDeltaStage(records, folder, EMPLOYEES, DEPARTMENTS)
     stage.drain()
-    return stage.totals.read().selectExpr(
+    return stage.totals.read().select(
         "dept_name",
-        "count_delta AS headcount_delta",
-        "CAST(measure_delta AS DECIMAL(21, 2)) AS payroll_delta",
+        F.col("count_delta").alias("headcount_delta"),
+        F.col("measure_delta").cast("decimal(21,2)").alias("payroll_delta"),
     )
 
 
@@ -109,31 +113,31 @@ def dept_headcount_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain headcount changes as joiners, leavers and transfers between departments."""
     records = read_table(spark, data_dir, "emp_topic")
     changes = decode_images(records, EMPLOYEES.narrowed(["dept_name"]))
-    return aggregate(
-        group_moves(changes, "dept_name"),
-        ["flow", "from_group AS from_dept", "to_group AS to_dept"],
-        "count(*) AS moves",
-        "count(DISTINCT key) AS employees",
+    return (
+        group_moves(changes, EMPLOYEES.keys, "dept_name")
+        .groupBy("flow", F.col("from_group").alias("from_dept"), F.col("to_group").alias("to_dept"))
+        .agg(F.count("*").alias("moves"), F.count_distinct("emp_id").alias("employees"))
     )
 
 
 def salary_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raises and cuts per week and department, from consecutive events of each employee."""
     events = read_table(spark, data_dir, "emp_bronze")
-    return aggregate(
-        amount_changes(events, EMPLOYEES.keys, BRONZE_ORDER, "salary"),
-        [f"{utc_week('cdc_ts_ms')} AS week_start", "dept_name"],
-        "count_if(delta > 0) AS raises",
-        "count_if(delta < 0) AS cuts",
-        "count(DISTINCT emp_id) AS employees",
-        "sum(delta) AS net_delta",
-        "min(delta) AS min_delta",
-        "max(delta) AS max_delta",
+    delta = F.col("delta")
+    return (
+        amount_changes(events, EMPLOYEES.keys, BRONZE_ORDER, "salary")
+        .groupBy(utc_week(F.col("cdc_ts_ms")).alias("week_start"), "dept_name")
+        .agg(
+            F.count_if(delta > 0).alias("raises"),
+            F.count_if(delta < 0).alias("cuts"),
+            F.count_distinct("emp_id").alias("employees"),
+            F.sum(delta).alias("net_delta"),
+            F.min(delta).alias("min_delta"),
+            F.max(delta).alias("max_delta"),
+        )
     )
 
 
-def _by_batch(versions: DataFrame, numbers: Sequence[int], first_version: int) -> DataFrame:
-    """Name each version after the recorded batch that produced it."""
-    recorded = f"CAST(array({', '.join(map(str, numbers))}) AS ARRAY<INT>)"
-    batch_no = f"get({recorded}, version - {first_version})"
-    return versions.selectExpr(f"{batch_no} AS batch_no", "* EXCEPT (version)")
+def _by_recorded_batch(summaries: DataFrame, replay: BatchReplay) -> DataFrame:
+    batch_no = replay.recorded_number(F.col("batch_id"))
+    return summaries.select(batch_no.alias("batch_no"), *DEPARTMENTS.columns)

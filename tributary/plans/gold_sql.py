@@ -53,7 +53,8 @@ WHERE o.headcount IS DISTINCT FROM n.headcount OR o.avg_salary IS DISTINCT FROM
 """
 
 GOLD_ROLLUP = f"""
-SELECT (3 - grouping(dept_name) - grouping(city_location) - grouping(designation))::INTEGER AS depth,
+SELECT
+    (3 - grouping(dept_name) - grouping(city_location) - grouping(designation))::INTEGER AS depth,
     dept_name, city_location, designation, {FIGURES}
 FROM emp_silver WHERE NOT is_deleted
 GROUP BY ROLLUP (dept_name, city_location, designation) HAVING count(*) > 0

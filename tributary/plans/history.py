@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tributary.hr import BUSINESS_ATTRIBUTES, EMPLOYEES
+from tributary.operators.assignments import Assignments
 from tributary.operators.decode import POSITION, decode_images
 from tributary.operators.history import net_effect, spells, versions
 from tributary.operators.images import column_changes, transactions
@@ -36,9 +37,9 @@ def dept_assignments_stream(
     """Keep who was in which department from when to when, correcting it for late events."""
     events = stream_table(spark, data_dir, "emp_bronze")
     folder = job_folder(spark, out_dir, "assignments")
-    stage = AssignmentStage(events, folder, EMPLOYEES.keys, BRONZE_ORDER, "dept_name")
+    stage = AssignmentStage(events, folder, Assignments(EMPLOYEES.keys, BRONZE_ORDER, "dept_name"))
     stage.drain()
-    return stage.intervals()
+    return stage.read()
 
 
 def net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,7 @@ def net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """An audit trail: the old and new value of every column that an update changed."""
     changes = decode_images(read_table(spark, data_dir, "emp_topic"), EMPLOYEES)
-    return column_changes(changes, BUSINESS_ATTRIBUTES).selectExpr(
+    return column_changes(changes, EMPLOYEES.keys, BUSINESS_ATTRIBUTES).select(
         *POSITION, "column_name", "emp_id", "cdc_ts_ms", "old_value", "new_value"
     )
 
@@ -59,7 +60,7 @@ def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regroup events into their source transactions, to trace bulk updates and mass deletes."""
     records = read_table(spark, data_dir, "emp_topic")
     changes = decode_images(records, EMPLOYEES.narrowed(), source=["txId", "ts_ms"])
-    return transactions(changes).withColumnRenamed("keys", "employees")
+    return transactions(changes, EMPLOYEES.keys).withColumnRenamed("keys", "employees")
 
 
 def key_change_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tributary.folders import materialize
 from tributary.hr import DEPARTMENTS, EMPLOYEES
 from tributary.operators.capture import changes_between, snapshot_reads
-from tributary.operators.decode import accepted, rejected, triage
 from tributary.operators.reconcile import replica
 from tributary.operators.state import TOPIC_ORDER, candidates, latest_per_key, live_rows
 from tributary.operators.summary import summarize
@@ -24,6 +21,7 @@ from tributary.plans.common import (
 from tributary.sinks.topic import TopicFolder
 from tributary.sources.tables import read_table, stream_table
 from tributary.sources.topic import KafkaSettings
+from tributary.streaming.bronze import BronzeStage
 from tributary.streaming.medallion import Medallion, await_any, standing
 
 
@@ -45,20 +43,19 @@ def medallion_end_to_end(
     folder = job_folder(spark, out_dir, "medallion")
     layers = Medallion(records, folder, EMPLOYEES, DEPARTMENTS, job_database(folder))
     layers.drain()
-    return layers.gold.summary.read()
+    return layers.gold.read()
 
 
 def medallion_backfill(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Catch all layers up in one batch run, from stored state, unmerged events and the topic."""
+    """Catch all layers up in a single run, from stored state, unmerged events and the topic."""
     folder = job_folder(spark, out_dir, "backfill")
-    triaged = materialize(triage(read_table(spark, data_dir, "emp_topic"), EMPLOYEES))
-    publish(rejected(triaged), folder / "quarantine")
-    events = publish(accepted(triaged), folder / "bronze")
-    everything = candidates(stored_and_unmerged(spark, data_dir), events)
+    bronze = BronzeStage(stream_table(spark, data_dir, "emp_topic"), folder / "bronze", EMPLOYEES)
+    bronze.drain()
+    everything = candidates(stored_and_unmerged(spark, data_dir), bronze.events.read())
     latest = latest_per_key(everything, EMPLOYEES.keys, [*TOPIC_ORDER, "bronze_id"])
-    current = publish(latest.selectExpr(*TIMED_STATE_COLUMNS), folder / "silver")
+    current = publish(latest.select(*TIMED_STATE_COLUMNS), folder / "silver")
     return publish(summarize(live_rows(current), DEPARTMENTS), folder / "gold")
 
 
@@ -76,7 +73,7 @@ def source_to_gold_replication(
     changes = changes_between(first, second, EMPLOYEES, NEXT_EXPORT_MS)
     topic.publish(materialize(changes), batch_id=1)
     layers.drain()
-    return layers.gold.summary.read()
+    return layers.gold.read()
 
 
 def live_broker_service(
@@ -98,7 +95,7 @@ def live_broker_service(
     with standing(layers.stages) as services:
         await_any(services, run_seconds)
     layers.drain()
-    return layers.gold.summary.read()
+    return layers.gold.read()
 
 
 def stream_progress_log(
@@ -108,4 +105,4 @@ def stream_progress_log(
     records = stream_table(spark, data_dir, "emp_topic")
     layers = Medallion(records, job_folder(spark, out_dir, "medallion"), EMPLOYEES, DEPARTMENTS)
     layers.drain()
-    return reduce(DataFrame.unionByName, (stage.progress.read() for stage in layers.stages))
+    return layers.progress()

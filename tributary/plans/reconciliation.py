@@ -33,13 +33,14 @@ def reconcile_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the replica's headcount and payroll per department against the source's totals."""
     records = read_table(spark, data_dir, "emp_topic")
     live = live_rows(replica(records, EMPLOYEES.narrowed(DEPARTMENTS.inputs)))
-    return control_totals(live, read_table(spark, data_dir, "emp_source"), DEPARTMENTS).selectExpr(
-        "dept_name",
-        "source_rows AS source_headcount",
-        "replica_rows AS replica_headcount",
-        "source_total AS source_payroll",
-        "replica_total AS replica_payroll",
-        "is_match",
+    totals = control_totals(live, read_table(spark, data_dir, "emp_source"), DEPARTMENTS)
+    return totals.withColumnsRenamed(
+        {
+            "source_rows": "source_headcount",
+            "replica_rows": "replica_headcount",
+            "source_total": "source_payroll",
+            "replica_total": "replica_payroll",
+        }
     )
 
 
@@ -48,4 +49,4 @@ def resnapshot_missed_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     state = latest_per_key(stored_and_unmerged(spark, data_dir), EMPLOYEES.keys, BRONZE_ORDER)
     records = read_table(spark, data_dir, "emp_topic")
     missed = unseen_since_snapshot(live_rows(state), records, EMPLOYEES)
-    return missed.selectExpr("emp_id", "dept_name", "salary", "cdc_ts_ms")
+    return missed.select("emp_id", "dept_name", "salary", "cdc_ts_ms")

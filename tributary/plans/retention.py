@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tributary.functions.clock import utc_day
 from tributary.hr import EMPLOYEES
-from tributary.operators.keys import aggregate, with_keys, without_keys
+from tributary.operators.keys import with_keys, without_keys
 from tributary.operators.retention import (
     RECORD_KEY,
     compact_history,
@@ -25,7 +26,7 @@ def bronze_replay_dedup(
     """Write bronze without the copies that retried writes and connector restarts left in it."""
     cleaned = drop_replays(read_table(spark, data_dir, "emp_bronze"), EMPLOYEES)
     written = publish(cleaned, job_folder(spark, out_dir, "bronze-cleaned"))
-    return written.selectExpr("* EXCEPT (ingested_at, batch_no)")
+    return written.drop("ingested_at", "batch_no")
 
 
 def bronze_compact_by_day(
@@ -33,16 +34,15 @@ def bronze_compact_by_day(
 ) -> DataFrame:
     """Rewrite bronze into a folder per event day, and return a manifest measured on the result."""
     events = read_table(spark, data_dir, "emp_bronze")
-    dated = events.selectExpr("*", f"{utc_day('cdc_ts_ms')} AS event_day")
-    return aggregate(
-        replace_partitions(dated, job_folder(spark, out_dir, "bronze-by-day"), "event_day"),
-        ["event_day"],
-        "count(*) AS events",
-        "count(DISTINCT emp_id) AS employees",
-        "count_if(cdc_op = 'd') AS deletes",
-        "min(bronze_id) AS min_bronze_id",
-        "max(bronze_id) AS max_bronze_id",
-        "sum(salary) AS salary_sum",
+    dated = events.withColumn("event_day", utc_day(F.col("cdc_ts_ms")))
+    written = replace_partitions(dated, job_folder(spark, out_dir, "bronze-by-day"), "event_day")
+    return written.groupBy("event_day").agg(
+        F.count("*").alias("events"),
+        F.count_distinct("emp_id").alias("employees"),
+        F.count_if(F.col("cdc_op") == "d").alias("deletes"),
+        F.min("bronze_id").alias("min_bronze_id"),
+        F.max("bronze_id").alias("max_bronze_id"),
+        F.sum("salary").alias("salary_sum"),
     )
 
 
@@ -68,9 +68,9 @@ def topic_compaction(
     """Archive only the last record of each key, so that new consumers start quickly."""
     records = read_table(spark, data_dir, "emp_topic")
     survivors = publish(compact_topic(records), job_folder(spark, out_dir, "topic-compacted"))
-    superseded = aggregate(records, RECORD_KEY, "count(DISTINCT msg_offset) - 1 AS superseded")
-    sized = survivors.selectExpr("* EXCEPT (msg_value)", "length(msg_value) AS value_bytes")
-    return sized.join(superseded, list(RECORD_KEY)).selectExpr(
+    superseded = (F.count_distinct("msg_offset") - 1).alias("superseded")
+    sized = survivors.withColumn("value_bytes", F.length("msg_value"))
+    return sized.join(records.groupBy(*RECORD_KEY).agg(superseded), list(RECORD_KEY)).select(
         "topic", "msg_partition", "msg_offset", "msg_ts", "value_bytes", "superseded"
     )
 
@@ -88,21 +88,16 @@ def purge_deleted_employees(
     """
     folder = job_folder(spark, out_dir, "purged")
     keys = EMPLOYEES.keys
-    layers = {n: read_table(spark, data_dir, n) for n in ("emp_silver", "emp_history", "emp_bronze")}
-    due = long_deleted(layers["emp_silver"], layers["emp_bronze"], keys, cutoff_ms)
-    purged = publish(due, folder / "purged")
-    for name, rows in layers.items():
+    names = ("emp_silver", "emp_history", "emp_bronze")
+    silver, history, bronze = (read_table(spark, data_dir, name) for name in names)
+    purged = publish(long_deleted(silver, bronze, keys, cutoff_ms), folder / "purged")
+    for name, rows in zip(names, (silver, history, bronze), strict=True):
         remaining = publish(without_keys(rows, purged, keys), folder / name)
         if not with_keys(remaining, purged, keys).isEmpty():
             raise RuntimeError(f"purged employees remain in {name}")
 
-    traces = layers["emp_history"].selectExpr("emp_id", "true AS in_history")
-    traces = traces.unionByName(layers["emp_bronze"].selectExpr("emp_id", "false AS in_history"))
-    removed = with_keys(traces, purged, keys).unionByName(purged, allowMissingColumns=True)
-    return aggregate(
-        removed,
-        keys,
-        "max(deleted_at) AS deleted_at",
-        "count_if(in_history) AS history_rows",
-        "count_if(NOT in_history) AS bronze_rows",
-    )
+    report = purged
+    for name, rows in {"history_rows": history, "bronze_rows": bronze}.items():
+        removed = with_keys(rows, purged, keys).groupBy(*keys).agg(F.count("*").alias(name))
+        report = report.join(removed, list(keys), "left").fillna({name: 0})
+    return report

@@ -4,10 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tributary.folders import OwnFolder
 from tributary.hr import EMPLOYEES, PAY_ITEMS
-from tributary.operators.keys import columns_of
 from tributary.operators.merge import resync, row_effects, upsert_steps, with_sync_times
-from tributary.operators.state import BRONZE_ORDER, as_state, known_at, latest_per_key, live_rows
+from tributary.operators.state import (
+    BRONZE_ORDER,
+    CHANGE_ORDER,
+    STATE_FLAGS,
+    as_state,
+    known_at,
+    latest_per_key,
+    live_rows,
+    padded,
+)
 from tributary.plans.common import (
     STATE_COLUMNS,
     TIMED_STATE_COLUMNS,
@@ -19,7 +28,7 @@ from tributary.plans.common import (
 from tributary.sinks.keyed import KeyedTable
 from tributary.sources.replay import BatchReplay
 from tributary.sources.tables import read_table, stream_table
-from tributary.streaming.drills import crashing
+from tributary.streaming.drills import crash_drill
 from tributary.streaming.medallion import Medallion
 from tributary.streaming.silver import CurrentStateStage, HistoryStage, SilverStage
 
@@ -38,7 +47,7 @@ def silver_upsert_stream(
     )
     stage.seed(read_table(spark, data_dir, "emp_silver"))
     stage.replay(bronze)
-    return columns_of(stage.current.read(), STATE_COLUMNS)
+    return stage.current.read().select(*STATE_COLUMNS)
 
 
 def silver_history_restart(
@@ -48,10 +57,10 @@ def silver_history_restart(
     folder = job_folder(spark, out_dir, "silver-drill")
     bronze = BatchReplay(read_table(spark, data_dir, "emp_bronze"), folder / "bronze")
     stage = HistoryStage(bronze.stream(), folder, EMPLOYEES, BRONZE_ORDER)
-    with crashing(stage.progress, "record", after_calls=len(bronze.numbers) // 2):
+    with crash_drill(stage, from_batch=len(bronze.numbers) // 2):
         stage.replay(bronze)
     stage.replay(bronze)
-    return columns_of(stage.history.read(), ["batch_no", *TIMED_STATE_COLUMNS])
+    return stage.history.read().select("batch_no", *TIMED_STATE_COLUMNS)
 
 
 def current_state_stream(
@@ -62,7 +71,7 @@ def current_state_stream(
     records = stream_table(spark, data_dir, "emp_topic")
     stage = CurrentStateStage(records, job_folder(spark, out_dir, "current-state"), spec)
     stage.drain()
-    return columns_of(stage.current.read(), [*spec.columns, *TIMED_STATE_COLUMNS])
+    return stage.current.read().select(*spec.columns, *STATE_FLAGS, *CHANGE_ORDER)
 
 
 def pay_item_current_state(
@@ -72,21 +81,20 @@ def pay_item_current_state(
     records = stream_table(spark, data_dir, "emp_topic")
     layers = Medallion(records, job_folder(spark, out_dir, "pay-items"), PAY_ITEMS)
     layers.drain()
-    current = layers.silver.current.read()
-    return columns_of(current, [*PAY_ITEMS.columns, "is_deleted", "last_cdc_op"])
+    return layers.silver.current.read().select(*PAY_ITEMS.columns, *STATE_FLAGS)
 
 
 def latest_event_per_employee(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every employee's latest state from the whole bronze history, with soft deletes."""
     events = read_table(spark, data_dir, "emp_bronze")
     latest = latest_per_key(events, EMPLOYEES.keys, BRONZE_ORDER)
-    return columns_of(as_state(latest), TIMED_STATE_COLUMNS)
+    return as_state(latest).select(*TIMED_STATE_COLUMNS)
 
 
 def latest_order_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's most recent order: the same reduction under another key and order."""
     orders = read_table(spark, data_dir, "orders")
-    return latest_per_key(orders, ["o_custkey"], ["o_orderdate", "o_orderkey"]).selectExpr(
+    return latest_per_key(orders, ["o_custkey"], ["o_orderdate", "o_orderkey"]).select(
         "o_custkey", "o_orderkey", "o_orderstatus", "o_totalprice", "o_orderdate", "o_orderpriority"
     )
 
@@ -94,7 +102,7 @@ def latest_order_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employees who exist now: the roster behind the gold summary."""
     state = latest_per_key(stored_and_unmerged(spark, data_dir), EMPLOYEES.keys, BRONZE_ORDER)
-    return columns_of(live_rows(state), EMPLOYEES.columns)
+    return live_rows(state).select(*EMPLOYEES.columns)
 
 
 def state_as_of(
@@ -103,7 +111,7 @@ def state_as_of(
     """The employee table as it stood at a past moment, by default the start of 15 April 2025."""
     known = known_at(stored_and_unmerged(spark, data_dir), moment_ms)
     state = latest_per_key(known, EMPLOYEES.keys, BRONZE_ORDER)
-    return columns_of(live_rows(state), [*EMPLOYEES.columns, "cdc_ts_ms"])
+    return live_rows(state).select(*EMPLOYEES.columns, "cdc_ts_ms")
 
 
 def merge_with_order_guard(
@@ -111,14 +119,15 @@ def merge_with_order_guard(
 ) -> DataFrame:
     """Merge bronze into silver batch by batch, never letting an older event replace a newer."""
     folder = job_folder(spark, out_dir, "silver-guarded")
-    table = KeyedTable(folder / "current", EMPLOYEES.keys, guard=BRONZE_ORDER)
-    stored = read_table(spark, data_dir, "emp_silver")
-    table.upsert(stored.selectExpr(*TIMED_STATE_COLUMNS, "CAST(NULL AS BIGINT) AS bronze_id"))
     events = as_state(read_table(spark, data_dir, "emp_bronze"))
+    schema = events.select(*STATE_COLUMNS, *BRONZE_ORDER).schema
+    table = KeyedTable(folder / "current", EMPLOYEES.keys, BRONZE_ORDER, schema)
+    table.upsert(padded(read_table(spark, data_dir, "emp_silver"), schema))
     reduced = latest_per_key(events, [*EMPLOYEES.keys, "batch_no"], BRONZE_ORDER)
-    for batch in BatchReplay(reduced, folder.fresh("batches")).batches():
-        table.upsert(columns_of(batch, [*TIMED_STATE_COLUMNS, "bronze_id"]))
-    return columns_of(table.read(), TIMED_STATE_COLUMNS)
+    with OwnFolder(folder, "_batches") as scratch:
+        for batch in BatchReplay(reduced, scratch).batches():
+            table.upsert(batch.select(*schema.names))
+    return table.read().select(*TIMED_STATE_COLUMNS)
 
 
 def merge_row_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +146,7 @@ def merge_sync_times(
     steps = upsert_steps(stored, events, EMPLOYEES, BRONZE_ORDER)
     merged = with_sync_times(steps, events, EMPLOYEES)
     written = publish(merged, job_folder(spark, out_dir, "silver-synced"))
-    return written.selectExpr("emp_id", "changing_batches", "last_synced_at")
+    return written.select("emp_id", "changing_batches", "last_synced_at")
 
 
 def silver_resync_from_source(

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tributary.functions.wire import codec_for
 from tributary.hr import EMPLOYEES
 from tributary.operators.decode import POSITION, decode_images
 from tributary.operators.images import cleared_columns, continuity_breaks, row_time_movement
@@ -12,42 +12,44 @@ from tributary.operators.inspection import member_types, provenance, wire_images
 from tributary.operators.offsets import missing_offsets, reader_lag, unpaired_tombstones
 from tributary.sources.tables import read_table
 
+# Members of the provenance block, and the columns that they become.
+_SOURCE_COLUMNS = {
+    "version": "source_version",
+    "connector": "connector_name",
+    "name": "server_name",
+    "ts_ms": "commit_ts_ms",
+    "snapshot": "snapshot_flag",
+    "db": "db_name",
+    "schema": "schema_name",
+    "table": "table_name",
+    "txId": "tx_id",
+    "lsn": "cdc_lsn",
+    "xmin": "tx_xmin",
+}
+
 
 def envelope_source_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten every envelope's provenance, to trace a row to its transaction and log position."""
-    return provenance(read_table(spark, data_dir, "emp_topic")).selectExpr(
+    return provenance(read_table(spark, data_dir, "emp_topic")).select(
         "topic",
         *POSITION,
-        "op AS cdc_op",
-        "ts_ms AS cdc_ts_ms",
-        "source.version AS source_version",
-        "source.connector AS connector_name",
-        "source.name AS server_name",
-        "source.ts_ms AS commit_ts_ms",
-        "source.snapshot AS snapshot_flag",
-        "source.db AS db_name",
-        "source.schema AS schema_name",
-        "source.table AS table_name",
-        "source.txId AS tx_id",
-        "source.lsn AS cdc_lsn",
-        "source.xmin AS tx_xmin",
+        F.col("op").alias("cdc_op"),
+        F.col("ts_ms").alias("cdc_ts_ms"),
+        *(F.col(f"source.{member}").alias(name) for member, name in _SOURCE_COLUMNS.items()),
     )
 
 
 def wire_values_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the salary, day and time of both images, telling malformed from overflowing pay."""
-    spec = EMPLOYEES.narrowed(["hire_date", "updated_at"])
-    salary, hire_date, updated_at = (
-        codec_for(spec.columns[name]) for name in ("salary", "hire_date", "updated_at")
-    )
-    return wire_images(read_table(spark, data_dir, "emp_topic"), spec).selectExpr(
+    times = ("hire_date", "updated_at")
+    spec, salary = EMPLOYEES.narrowed(times), F.col("wire.salary")
+    return wire_images(read_table(spark, data_dir, "emp_topic"), spec).select(
         *POSITION,
         "image",
-        "wire.salary AS salary_wire",
-        f"{salary.decode('wire.salary')} AS salary",
-        f"{salary.state('wire.salary')} AS salary_state",
-        f"{hire_date.decode('wire.hire_date')} AS hire_date",
-        f"{updated_at.decode('wire.updated_at')} AS updated_at",
+        salary.alias("salary_wire"),
+        spec.codec("salary").decode(salary).alias("salary"),
+        spec.codec("salary").state(salary).alias("salary_state"),
+        *(spec.codec(name).decode(F.col(f"wire.{name}")).alias(name) for name in times),
     )
 
 
@@ -59,7 +61,7 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def masked_null_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns that an update cleared, but that bronze fills again from the before image."""
     changes = decode_images(read_table(spark, data_dir, "emp_topic"), EMPLOYEES)
-    return cleared_columns(changes, EMPLOYEES.attributes)
+    return cleared_columns(changes, EMPLOYEES.keys, EMPLOYEES.attributes)
 
 
 def updated_at_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +74,7 @@ def updated_at_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def before_image_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect lost changes: before images that do not continue the previous after image."""
     records = read_table(spark, data_dir, "emp_topic")
-    return continuity_breaks(decode_images(records, EMPLOYEES), EMPLOYEES.attributes, records)
+    return continuity_breaks(decode_images(records, EMPLOYEES), EMPLOYEES, records)
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

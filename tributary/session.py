@@ -12,6 +12,10 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A megabyte of compressed envelopes is half a second of parsing, so it is worth a task.
+    "spark.sql.files.openCostInBytes": "1m",
+    # Lets bronze write sound and unsound rows side by side without sorting them apart.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

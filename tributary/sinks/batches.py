@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tributary.folders import Folder, OwnFolder
-from tributary.sinks.counted import write_counted
+from tributary.folders import Folder, OwnFolder, no_rows
 from tributary.sources.files import stream_files
 
 
@@ -23,11 +23,10 @@ class BatchFolder:
 
     def append(self, rows: DataFrame, batch_id: int) -> int:
         """Add a batch unless it is empty or present already; returns its row count."""
-        pending = self.pending()
-        count = write_counted(rows, pending)
-        if count:
-            self.adopt(pending, batch_id)
-        pending.remove()
+        with self.pending() as pending:
+            count = pending.write(rows)
+            if count:
+                self.adopt(pending, batch_id)
         return count
 
     def pending(self) -> OwnFolder:
@@ -36,14 +35,13 @@ class BatchFolder:
 
     def adopt(self, written: Folder, batch_id: int) -> None:
         """Make finished files a batch, unless an earlier attempt got there first."""
-        if not self.holds(batch_id):
+        if not self._place(batch_id).exists():
             written.move_to(self._place(batch_id))
 
-    def holds(self, batch_id: int) -> bool:
-        return self._place(batch_id).exists()
-
     def batch(self, batch_id: int) -> DataFrame:
-        return self._place(batch_id).read(self.schema)
+        """The rows of one batch; none if it was empty."""
+        place = self._place(batch_id)
+        return place.read(self.schema) if place.exists() else no_rows(place.spark, self.schema)
 
     def before(self, batch_id: int) -> DataFrame | None:
         """The history that a batch is added to, even when it is replayed; None for the first."""
@@ -52,9 +50,10 @@ class BatchFolder:
         batches = self.folder.spark.read.schema(self.schema).parquet(self.folder.path)
         if "batch_id" not in batches.columns:
             return None
-        return batches.where(f"batch_id < {batch_id}").drop("batch_id")
+        return batches.where(F.col("batch_id") < batch_id).drop("batch_id")
 
     def read(self) -> DataFrame:
+        """The rows of all batches."""
         return self.folder.read(self.schema)
 
     def stream(self, max_bytes: int | None = None) -> DataFrame:

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tributary.folders import Folder
 from tributary.operators.keys import with_keys, without_keys
 from tributary.operators.state import latest_per_key
-from tributary.sinks.versions import Part, Version, VersionedFolder
+from tributary.sinks.versions import Part, VersionedFolder
 
-# Staged batches are merged into larger parts once the table has more parts than this.
+# Earlier batches are merged into larger parts so that the table never has more parts than this.
 MAX_PARTS = 8
 
-# The oldest part is kept out of the shuffle when it is this many times larger than the others.
+# Stored rows stay out of the shuffle when they outnumber the recent ones this many times.
 _SETTLED_RATIO = 10
 
 _UPSERT_NO = "_upsert_no"
@@ -42,6 +43,8 @@ class KeyedTable:
         schema: StructType | str | None = None,
         max_parts: int = MAX_PARTS,
     ):
+        if max_parts < 2:
+            raise ValueError("a table needs room for its stored and its staged part")
         self.store = VersionedFolder(folder, schema)
         self.keys = tuple(keys)
         self._order = (*guard, _UPSERT_NO)
@@ -50,59 +53,87 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> int:
         """Merge rows that are unique by key, all or nothing; returns how many were staged.
 
-        A replayed batch changes nothing. Rows may bring columns that the table lacks; older rows
-        read as null in those.
+        An empty or replayed batch changes nothing. Rows may bring columns that the table lacks;
+        older rows read as null in those.
         """
         current = self.store.current()
-        rows = rows.selectExpr("*", f"{current.number + 1 if current else 0}L AS {_UPSERT_NO}")
+        upsert_no = current.number + 1 if current else 0
+        rows = rows.withColumn(_UPSERT_NO, F.lit(upsert_no).cast("bigint"))
         staged = self.store.write_part(rows)
-        if batch_id is not None and (not staged.rows or self.store.holds(batch_id)):
+        if not staged.rows or self.store.holds(batch_id):
             self.store.discard(staged)
-            return staged.rows
-        parts = [*(current.parts if current else ()), staged]
-        schema = _widened(rows.schema, current)
-        if len(parts) > self._max_parts:
-            first = _first_to_merge(parts)
-            parts[first:] = [self.store.write_part(self._winners(parts[first:], schema))]
-        self.store.commit(parts, schema, batch_id)
+        elif current is None:
+            self.store.commit([staged], rows.schema, batch_id)
+        else:
+            schema = _widened(rows.schema, current.schema)
+            self.store.commit([*self._make_room(current.parts, schema), staged], schema, batch_id)
         return staged.rows
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The table as of a version, by default the current one."""
-        version = version or self.store.current()
-        if version is None:
+    def read(self) -> DataFrame:
+        """The current row of every key. Later upserts do not change the DataFrame returned."""
+        current = self.store.current()
+        if current is None:
             return self.store.read()
-        return self._winners(version.parts, version.schema).drop(_UPSERT_NO)
+        return self._winners(current.parts, current.schema).drop(_UPSERT_NO)
 
-    def read_previous(self) -> DataFrame | None:
-        """The table as it was before its latest upsert; None if that was its first."""
+    def staged(self) -> DataFrame:
+        """The rows of the latest upsert, whether or not they won."""
         current = self.store.current()
-        if current is None or current.number == 0:
-            return None
-        return self.read(self.store.version(current.number - 1))
+        if current is None:
+            return self.store.read()
+        return self.store.read_parts(current.parts[-1:], current.schema).drop(_UPSERT_NO)
+
+    def last_upsert_is_small(self) -> bool:
+        """Whether following ``last_changes`` is cheaper than reading the whole table."""
+        *stored, staged = self.store.current().parts
+        return _outnumber(stored, [staged])
+
+    def last_changes(self) -> DataFrame:
+        """The ``before`` and ``after`` row of each key that the latest upsert won."""
+        current = self.store.current()
+        stored = self.store.read_parts(current.parts[:-1], current.schema)
+        staged = self.store.read_parts(current.parts[-1:], current.schema)
+        row = F.struct(*staged.drop(_UPSERT_NO).columns)
+        rivals = Window.partitionBy(*self.keys).orderBy(*self._order)
+        before = F.lag(row).over(rivals)
+        has_won = (F.col(_UPSERT_NO) == current.number) & F.lead(_UPSERT_NO).over(rivals).isNull()
+        return (
+            with_keys(stored, staged, self.keys)
+            .unionByName(staged)
+            .select(before.alias("before"), row.alias("after"), has_won.alias("won"))
+            .where("won")
+            .drop("won")
+        )
 
     def _winners(self, parts: Sequence[Part], schema: StructType) -> DataFrame:
-        oldest, *newer = parts
-        if not newer:
+        if len(parts) == 1:
             return self.store.read_parts(parts, schema)
-        if oldest.rows < _SETTLED_RATIO * sum(part.rows for part in newer):
+        if not _outnumber(parts[:1], parts[1:]):
             return latest_per_key(self.store.read_parts(parts, schema), self.keys, self._order)
-        settled = self.store.read_parts([oldest], schema)
-        recent = self.store.read_parts(newer, schema)
+        settled = self.store.read_parts(parts[:1], schema)
+        recent = self.store.read_parts(parts[1:], schema)
         contested = with_keys(settled, recent, self.keys).unionByName(recent)
         return without_keys(settled, recent, self.keys).unionByName(
             latest_per_key(contested, self.keys, self._order)
         )
 
+    def _make_room(self, parts: Sequence[Part], schema: StructType) -> Sequence[Part]:
+        """If need be, merge the two newest parts and each older one no larger than those after."""
+        if len(parts) < self._max_parts:
+            return parts
+        first = len(parts) - 2
+        while first > 0 and parts[first - 1].rows <= _rows(parts[first:]):
+            first -= 1
+        return [*parts[:first], self.store.write_part(self._winners(parts[first:], schema))]
+
+
+def _rows(parts: Sequence[Part]) -> int:
+    return sum(part.rows for part in parts)
+
 
-def _widened(schema: StructType, current: Version | None) -> StructType:
-    stored = current.schema.fields if current else []
-    return StructType([*schema.fields, *(f for f in stored if f.name not in schema.names)])
+def _outnumber(older: Sequence[Part], newer: Sequence[Part]) -> bool:
+    return _rows(older) >= _SETTLED_RATIO * _rows(newer)
 
 
-def _first_to_merge(parts: Sequence[Part]) -> int:
-    """Merge the two newest parts, and each older one that is no larger than those after it."""
-    first = len(parts) - 2
-    while first > 0 and parts[first - 1].rows <= sum(part.rows for part in parts[first:]):
-        first -= 1
-    return first
+def _widened(schema: StructType, stored: StructType) -> StructType:
+    return StructType([*schema, *(column for column in stored if column.name not in schema.names)])

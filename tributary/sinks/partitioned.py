@@ -13,13 +13,12 @@ def replace_partitions(rows: DataFrame, folder: Folder, column: str) -> DataFram
     Rebalancing gives a small partition one file and splits a large one over many tasks. Replaced
     files are kept in a hidden ``_replaced-*`` folder, from which a bad rewrite can be undone.
     """
-    pending = OwnFolder(folder, "_pending")
-    rows.hint("rebalance", column).write.parquet(pending.path, partitionBy=column)
     replaced = folder.fresh("_replaced")
-    for partition in pending.children():
-        place = folder / partition.name
-        if place.exists():
-            place.move_to(replaced.create() / partition.name)
-        partition.move_to(place)
-    pending.remove()
+    with OwnFolder(folder, "_pending") as pending:
+        rows.hint("rebalance", column).write.parquet(pending.path, partitionBy=column)
+        for partition in pending.children():
+            place = folder / partition.name
+            if place.exists():
+                place.move_to(replaced.create() / partition.name)
+            partition.move_to(place)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)

@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.folders import Folder
-from tributary.operators.capture import encode_changes
+from tributary.operators.capture import encode_changes, records_per_change
 from tributary.operators.envelope import on_topic
-from tributary.operators.keys import aggregate
 from tributary.operators.timeline import Timeline
 from tributary.sinks.batches import BatchFolder
 from tributary.sources.topic import RECORD_SCHEMA
 from tributary.spec import TableSpec
 
+# The timestamp type of a record whose time comes from its sender.
+_SENDER_CLOCK = 0
+
 
 class TopicFolder(BatchFolder):
     """Records with a broker's guarantees: a key keeps to one partition, whose offsets are dense."""
@@ -31,24 +33,30 @@ class TopicFolder(BatchFolder):
         Offsets follow ``order``, which must tell the changes apart, so a retried task assigns the
         same ones. They are assigned before encoding, which keeps the JSON out of the shuffle.
         """
-        width = "IF(cdc_op = 'd', 2, 1)"
-        placed = changes.selectExpr("*", f"pmod(hash(key), {self._partitions}) AS msg_partition")
-        numbered = Timeline.of(placed, ["msg_partition"], order).numbered("_records", width).rows
-        positioned = numbered.join(self._end_offsets(), "msg_partition", "left").selectExpr(
-            "*", f"coalesce(_end, 0) + _records - {width} AS _first_offset"
+        placed = changes.withColumn("msg_partition", F.pmod(F.hash("key"), self._partitions))
+        timeline = Timeline.of(placed, ["msg_partition"], order)
+        first_offset = F.coalesce("_end", F.lit(0)) + F.col("_records") - records_per_change()
+        positioned = (
+            timeline.numbered("_records", records_per_change())
+            .rows.join(self._end_offsets(), "msg_partition", "left")
+            .withColumn("_first_offset", first_offset)
         )
-        records = encode_changes(positioned, self._spec).selectExpr(
-            "_first_offset + record_no AS msg_offset",
+        records = encode_changes(positioned, self._spec).select(
+            (F.col("_first_offset") + F.col("record_no")).alias("msg_offset"),
             "topic",
             "msg_partition",
-            "CAST(msg_key AS BINARY) AS msg_key",
-            "CAST(msg_value AS BINARY) AS msg_value",
-            "timestamp_millis(cdc_ts_ms) AS msg_ts",
-            "0 AS msg_ts_type",
+            F.col("msg_key").cast("binary"),
+            F.col("msg_value").cast("binary"),
+            F.timestamp_millis("cdc_ts_ms").alias("msg_ts"),
+            F.lit(_SENDER_CLOCK).alias("msg_ts_type"),
         )
         return self.append(records, batch_id)
 
     def _end_offsets(self) -> DataFrame:
         """At most one row for each of the topic's partitions, hence safe to broadcast."""
-        written = on_topic(self.read(), self._spec).where(f"msg_partition < {self._partitions}")
-        return F.broadcast(aggregate(written, ["msg_partition"], "max(msg_offset) + 1 AS _end"))
+        return F.broadcast(
+            on_topic(self.read(), self._spec)
+            .where(F.col("msg_partition").between(0, self._partitions - 1))
+            .groupBy("msg_partition")
+            .agg((F.max("msg_offset") + 1).alias("_end"))
+        )

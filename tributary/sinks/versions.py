@@ -9,10 +9,10 @@ from dataclasses import asdict, dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tributary.folders import Folder, OwnFolder
-from tributary.sinks.counted import write_counted
+from tributary.folders import Folder, OwnFolder, no_rows
 
 # Superseded versions stay readable for this many commits, so that running readers can finish.
 KEPT_VERSIONS = 30
@@ -28,6 +28,8 @@ class Part:
 
 @dataclass(frozen=True)
 class Version:
+    """What the folder held after a commit, and the micro-batch that made it, if any."""
+
     number: int
     batch_id: int | None
     parts: tuple[Part, ...]
@@ -63,11 +65,15 @@ class VersionedFolder:
     def publish(self, rows: DataFrame, batch_id: int | None = None) -> int:
         """Make the rows the whole content, unless the batch is in already; returns their count."""
         part = self.write_part(rows)
+        self.switch_to(part, rows.schema, batch_id)
+        return part.rows
+
+    def switch_to(self, part: Part, schema: StructType, batch_id: int | None) -> None:
+        """The second half of ``publish``, for a part that has just been written."""
         if self.holds(batch_id):
             self.discard(part)
         else:
-            self.commit([part], rows.schema, batch_id)
-        return part.rows
+            self.commit([part], schema, batch_id)
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The content of a version, by default the current one."""
@@ -76,23 +82,30 @@ class VersionedFolder:
             return self.read_parts(version.parts, version.schema)
         if self._initial_schema is None:
             raise FileNotFoundError(f"nothing has been published to {self.folder.path}")
-        return self.read_parts([], self._initial_schema)
+        return no_rows(self.folder.spark, self._initial_schema)
 
     def read_all(self) -> DataFrame:
-        """The content of every version, with its number in ``version``."""
-        contents = [self.read(v).selectExpr(f"{v.number} AS version", "*") for v in self.versions()]
-        return reduce(DataFrame.unionByName, contents or [self.read().selectExpr("0 version", "*")])
+        """The content of every version, with the ``batch_id`` that made it."""
+        contents = [(version.batch_id, self.read(version)) for version in self.versions()]
+        labelled = (
+            rows.withColumn("batch_id", F.lit(batch_id).cast("int"))
+            for batch_id, rows in contents or [(None, self.read())]
+        )
+        return reduce(DataFrame.unionByName, labelled)
 
     def current(self) -> Version | None:
+        """The latest version; None before the first commit."""
         count = self._count_versions()
         return self.version(count - 1) if count else None
 
     def version(self, number: int) -> Version:
+        """A version by its number, counted from 0."""
         marker = json.loads(self._markers.get_text(_marker_name(number)))
         parts = tuple(Part(**part) for part in marker["parts"])
         return Version(number, marker["batch_id"], parts, StructType.fromJson(marker["schema"]))
 
     def versions(self) -> list[Version]:
+        """All versions, oldest first."""
         return [self.version(number) for number in range(self._count_versions())]
 
     def holds(self, batch_id: int | None) -> bool:
@@ -104,7 +117,7 @@ class VersionedFolder:
         """Write files that no reader sees until a commit names them."""
         place = OwnFolder(self.folder, "part")
         self._written[place.name] = (place, self._count_versions())
-        return Part(place.name, write_counted(rows, place))
+        return Part(place.name, place.write(rows))
 
     def discard(self, part: Part) -> None:
         """Remove a part that ``write_part`` has just returned and that will not be committed."""
@@ -112,10 +125,12 @@ class VersionedFolder:
         place.remove()
 
     def read_parts(self, parts: Sequence[Part], schema: StructType | str) -> DataFrame:
+        """The rows of some parts."""
         paths = [(self.folder / part.name).path for part in parts]
         return self.folder.spark.read.schema(schema).parquet(*paths)
 
     def commit(self, parts: Sequence[Part], schema: StructType, batch_id: int | None) -> None:
+        """Make the parts the next version."""
         number = self._count_versions()
         marker = {
             "batch_id": batch_id,

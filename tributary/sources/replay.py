@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tributary.folders import Folder
-from tributary.functions.sql import quoted
 from tributary.sources.files import stream_files
 
 
@@ -29,16 +29,20 @@ class BatchReplay:
         self._arrived = (folder / "arrived").create()
         if not self._waiting.exists():
             split = folder.fresh("_pending")
-            numbered = rows.selectExpr("*", f"{quoted(column)} AS batch")
-            numbered.write.parquet(split.path, partitionBy="batch")
+            rows.withColumn("batch", F.col(column)).write.parquet(split.path, partitionBy="batch")
             split.move_to(self._waiting)
         batches = [*self._arrived.children(), *self._waiting.children()]
         self.numbers = sorted(int(batch.name.removeprefix("batch=")) for batch in batches)
         self.advance(-1)
 
     def stream(self) -> DataFrame:
+        """The stream that receives the batches."""
         return stream_files(self._arrived, self._schema)
 
+    def recorded_number(self, batch_id: Column) -> Column:
+        """The recorded number of the micro-batch with this id."""
+        return F.get(F.lit(self.numbers).cast("array<int>"), batch_id)
+
     def advance(self, finished_batch_id: int) -> None:
         """Let the next batch arrive. Repeating the call for a replayed batch does nothing."""
         if finished_batch_id + 1 < len(self.numbers):

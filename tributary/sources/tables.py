@@ -26,15 +26,16 @@ SCHEMAS = {
 }
 
 
-def table_location(spark: SparkSession, data_dir: str, name: str) -> Folder:
-    return Folder(spark, str(data_dir)) / f"{name}.parquet"
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared schema; one that has none is read as it was written."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(table_location(spark, data_dir, name).path)
+    return reader.parquet(_location(spark, data_dir, name).path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_files(table_location(spark, data_dir, name), SCHEMAS[name])
+    """A table as a stream, which also picks up files that are added to it later."""
+    return stream_files(_location(spark, data_dir, name), SCHEMAS[name])
+
+
+def _location(spark: SparkSession, data_dir: str, name: str) -> Folder:
+    return Folder(spark, str(data_dir)) / f"{name}.parquet"

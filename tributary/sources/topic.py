@@ -69,8 +69,10 @@ class KafkaSettings:
 
 
 def as_records(kafka_rows: DataFrame) -> DataFrame:
-    return kafka_rows.selectExpr(*(f"`{old}` AS {new}" for old, new in _KAFKA_COLUMNS.items()))
+    """The rows of Spark's Kafka source in the shape of records."""
+    return kafka_rows.select(*_KAFKA_COLUMNS).withColumnsRenamed(_KAFKA_COLUMNS)
 
 
 def stream_archive(archive: Folder, max_bytes: int | None = None) -> DataFrame:
+    """Records that are kept as Parquet files, as a stream."""
     return stream_files(archive, RECORD_SCHEMA, max_bytes)

@@ -10,8 +10,7 @@ import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 
-from tributary.functions.sql import quoted
-from tributary.functions.wire import DecimalCodec, codec_for
+from tributary.functions.wire import Codec, DecimalCodec, codec_for
 
 # Columns that the layers add beside a table's own.
 RESERVED_COLUMNS = frozenset(
@@ -21,6 +20,11 @@ RESERVED_COLUMNS = frozenset(
 _COLUMN_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 
 
+def schema_ddl(columns: Mapping[str, str]) -> str:
+    """A Spark schema string from the names and types of columns."""
+    return ", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items())
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A source table whose changes arrive on the topic ``server.schema.table``.
@@ -60,16 +64,16 @@ class TableSpec:
     @property
     def amounts(self) -> tuple[str, ...]:
         """The decimal columns, the only ones whose wire value can fail to decode."""
-        return tuple(
-            name
-            for name, sql_type in self.columns.items()
-            if isinstance(codec_for(sql_type), DecimalCodec)
-        )
+        return tuple(name for name in self.columns if isinstance(self.codec(name), DecimalCodec))
 
     @property
     def ddl(self) -> str:
         """The table's columns as a Spark schema string."""
-        return ", ".join(f"{quoted(name)} {sql_type}" for name, sql_type in self.columns.items())
+        return schema_ddl(self.columns)
+
+    def codec(self, name: str) -> Codec | DecimalCodec:
+        """How a column's values travel in a row image."""
+        return codec_for(self.columns[name])
 
     def with_columns(self, **added: str) -> TableSpec:
         """The same table after the source has added columns to it."""
@@ -114,4 +118,13 @@ class SummarySpec:
     @property
     def figures(self) -> tuple[str, ...]:
         """The names of the count, mean, minimum and maximum."""
-        return (self.count_name, *(f"{kind}_{self.measure}" for kind in ("avg", "min", "max")))
+        return (self.count_name, *map(self.name_of, ("avg", "min", "max")))
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """The columns of the summary."""
+        return (*self.by, *self.figures)
+
+    def name_of(self, aggregate: str) -> str:
+        """What an aggregate of the measure is called, such as ``avg_salary``."""
+        return f"{aggregate}_{self.measure}"

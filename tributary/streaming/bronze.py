@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tributary.folders import Folder
+from tributary.metrics import observed
 from tributary.operators.decode import (
-    EVENT_COLUMNS,
     POSITION,
     ImageRule,
     accepted,
     event_id,
+    is_accepted,
     rejected,
     triage,
 )
-from tributary.operators.envelope import on_topic
-from tributary.operators.keys import aggregate, unseen
-from tributary.operators.offsets import PARTITION, pending_records
+from tributary.operators.keys import unseen
+from tributary.operators.offsets import pending_records
 from tributary.sinks.batches import BatchFolder
-from tributary.sinks.counted import observed
 from tributary.sources.topic import OFFSET_LOG_SCHEMA
 from tributary.spec import TableSpec
 from tributary.streaming.progress import BatchCounts
@@ -29,17 +29,17 @@ from tributary.warehouse.tables import Warehouse, bronze_table
 class BronzeStage(Stage):
     """Decodes records into ``events``, drops tombstones and puts the rest into ``quarantine``.
 
-    A batch is read and parsed once, without shuffle or cache: one write sorts it into sound and
+    A batch is read and parsed once, without shuffle or cache: one write splits it into sound and
     unsound files, and the sound ones are renamed into the history. They keep an always-null
     ``_rejection`` column, which is not part of the history's schema.
 
     Args:
         warehouse: If given, the events are also appended to its bronze ``table``.
+        image: How an event's row is taken from its two images; see ``decode_changes``.
     """
 
     name = "bronze"
     interval_seconds = 10
-    extra_columns: tuple[str, ...] = ()
 
     def __init__(
         self,
@@ -49,41 +49,38 @@ class BronzeStage(Stage):
         warehouse: Warehouse | None = None,
         image: ImageRule = "coalesce",
     ):
-        super().__init__(records, folder)
-        self._spec = spec
-        self._image = image
-        triaged = self._triage(records)
+        triaged = triage(records, spec, image, self._extra_columns())
+        super().__init__(triaged, folder)
         self.events = BatchFolder(folder / "events", accepted(triaged).schema)
         self.quarantine = BatchFolder(folder / "quarantine", rejected(triaged).schema)
-        definition = bronze_table(spec, {name: EVENT_COLUMNS[name] for name in POSITION})
+        definition = bronze_table(spec, {"msg_partition": "int", "msg_offset": "bigint"})
         self.table = warehouse.history_table(definition) if warehouse else None
 
     def process(self, batch: DataFrame, batch_id: int) -> BatchCounts:
-        triaged = self._triage(batch)
-        watched, metrics = observed(
-            triaged.selectExpr("*", "_rejection IS NULL AS _is_sound"),
-            sound="count_if(_is_sound)",
-            unsound="count_if(NOT _is_sound)",
-            newest="max(IF(_is_sound, cdc_ts_ms, NULL))",
+        watched, seen = observed(
+            batch.withColumn("_is_sound", is_accepted()),
+            total=F.count("*"),
+            sound=F.count_if("_is_sound"),
+            newest=F.max(F.when(F.col("_is_sound"), F.col("cdc_ts_ms"))),
         )
-        pending = self.events.pending()
-        watched.write.parquet(pending.path, partitionBy="_is_sound")
-        seen = metrics()
-        sound, unsound, landed = seen["sound"] or 0, seen["unsound"] or 0, 0
-        if unsound:
-            unsound_rows = (pending / "_is_sound=false").read(triaged.schema)
-            self.quarantine.append(rejected(unsound_rows), batch_id)
-        if sound:
-            landed = self._land(pending / "_is_sound=true", sound, batch_id)
-        pending.remove()
-        if landed and self.table:
-            self.table.append(self.events.batch(batch_id), batch_id)
-        return BatchCounts(sound + unsound, landed, unsound, newest_event_ms=seen["newest"])
-
-    def _triage(self, records: DataFrame) -> DataFrame:
-        return triage(records, self._spec, self._image, self.extra_columns)
+        with self.events.pending() as pending:
+            watched.write.parquet(pending.path, partitionBy="_is_sound")
+            total, sound = seen.get["total"], seen.get["sound"]
+            if sound < total:
+                unsound = (pending / "_is_sound=false").read(batch.schema)
+                self.quarantine.append(rejected(unsound), batch_id)
+            landed = self._land(pending / "_is_sound=true", sound, batch_id) if sound else 0
+        if landed:
+            self._announce_write(batch_id)
+            if self.table:
+                self.table.append(self.events.batch(batch_id), batch_id)
+        return BatchCounts(total, landed, total - sound, newest_event_ms=seen.get["newest"])
+
+    def _extra_columns(self) -> list[Column]:
+        return []
 
     def _land(self, written: Folder, rows: int, batch_id: int) -> int:
+        """Add the sound events of a batch to the history; returns how many were added."""
         self.events.adopt(written, batch_id)
         return rows
 
@@ -95,7 +92,8 @@ class DistinctBronzeStage(BronzeStage):
     and no state store to outgrow the executors.
     """
 
-    extra_columns = (f"{event_id()} AS event_id", "unix_millis(msg_ts) AS msg_ts_ms")
+    def _extra_columns(self) -> list[Column]:
+        return [event_id().alias("event_id"), F.unix_millis("msg_ts").alias("msg_ts_ms")]
 
     def _land(self, written: Folder, rows: int, batch_id: int) -> int:
         arrived = written.read(self.events.schema)
@@ -107,7 +105,7 @@ class ResumedBronzeStage(BronzeStage):
     """Takes over from a reader that left only its offset log, and continues that log.
 
     A partition starts at its last committed offset, or at its first record if it has none or
-    those before have expired.
+    those before have expired. Its new position follows the last record landed or quarantined.
     """
 
     def __init__(
@@ -118,18 +116,27 @@ class ResumedBronzeStage(BronzeStage):
         offset_log: DataFrame,
         warehouse: Warehouse | None = None,
     ):
+        self._topic = spec.topic
         self._inherited = offset_log.where("is_committed")
-        unread = pending_records(on_topic(records, spec), self._inherited)
-        super().__init__(unread, folder, spec, warehouse)
+        super().__init__(pending_records(records, self._inherited), folder, spec, warehouse)
         self._positions = BatchFolder(folder / "positions", OFFSET_LOG_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> BatchCounts:
         counts = super().process(batch, batch_id)
-        reached = aggregate(batch, PARTITION, "max(msg_offset) + 1 AS next_offset")
-        entries = reached.selectExpr(f"{batch_id} AS batch_no", "*", "true AS is_committed")
-        self._positions.append(entries, batch_id)
+        if counts.rows_in:
+            self._positions.append(self._positions_after(batch_id), batch_id)
         return counts
 
     def offset_log(self) -> DataFrame:
         """The inherited and the new positions, from which another reader can take over."""
         return self._inherited.unionByName(self._positions.read())
+
+    def _positions_after(self, batch_id: int) -> DataFrame:
+        landed = self.events.batch(batch_id).select(*POSITION)
+        entry = {"batch_no": batch_id, "topic": self._topic, "is_committed": True}
+        return (
+            landed.unionByName(self.quarantine.batch(batch_id).select(*POSITION))
+            .groupBy("msg_partition")
+            .agg((F.max("msg_offset") + 1).alias("next_offset"))
+            .withColumns({name: F.lit(value) for name, value in entry.items()})
+        )

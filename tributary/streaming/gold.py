@@ -3,28 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tributary.folders import Folder
-from tributary.functions.sql import quoted
-from tributary.operators.keys import columns_of, padded, with_keys
-from tributary.operators.state import TOPIC_ORDER, latest_per_key, live_rows
-from tributary.operators.summary import refresh_groups, summarize
-from tributary.sinks.counted import observed
+from tributary.folders import Folder, OwnFolder
+from tributary.metrics import observed
+from tributary.operators.keys import with_keys
+from tributary.operators.state import TOPIC_ORDER, latest_per_key, live_rows, padded
+from tributary.operators.summary import adjust_totals, group_totals, with_mean
 from tributary.sinks.keyed import KeyedTable
 from tributary.sinks.versions import KEPT_VERSIONS, VersionedFolder
 from tributary.spec import SummarySpec, TableSpec
-from tributary.streaming.progress import BatchCounts
+from tributary.streaming.progress import BatchCounts, watch_events
 from tributary.streaming.stage import SEED_BATCH, Stage
 from tributary.warehouse.tables import Warehouse, gold_table
 
 
-class GoldStage(Stage):
-    """Keeps ``summary`` up to date at a cost that does not grow with the history.
-
-    Each batch is merged into a narrow table of every key's latest row. Only the groups that the
-    batch's keys left or entered are aggregated again from it.
+class SummaryStage(Stage):
+    """Publishes a summary, with the exact totals behind it, as a new one of its ``versions``.
 
     Args:
         history: A stream of silver history.
@@ -42,61 +40,102 @@ class GoldStage(Stage):
         folder: Folder,
         spec: TableSpec,
         summary: SummarySpec,
+        *,
         order: Sequence[str] = TOPIC_ORDER,
         warehouse: Warehouse | None = None,
         keep: int | None = KEPT_VERSIONS,
     ):
-        narrow = columns_of(history, [*spec.keys, *summary.inputs, "is_deleted", *order])
+        narrow = history.select(*dict.fromkeys([*spec.keys, *summary.inputs, "is_deleted", *order]))
         super().__init__(narrow, folder)
         self._keys = spec.keys
         self._order = tuple(order)
-        self._grouping = summary
-        self.state = KeyedTable(folder / "state", spec.keys, order, narrow.schema)
-        self.summary = VersionedFolder(folder / "summary", summarize(narrow, summary).schema, keep)
+        self._summary = summary
+        schema = with_mean(group_totals(narrow, summary), summary).schema
+        self.versions = VersionedFolder(folder / "summary", schema, keep)
         self.table = warehouse.summary_table(gold_table(spec, summary)) if warehouse else None
 
+    def read(self) -> DataFrame:
+        """The current summary."""
+        return self.versions.read().select(*self._summary.columns)
+
+    def _totals(self, state: DataFrame) -> DataFrame:
+        return group_totals(live_rows(state), self._summary)
+
+    def _publish(self, totals: DataFrame, batch_id: int) -> BatchCounts:
+        rows, seen = observed(with_mean(totals, self._summary), live=F.sum("row_count"))
+        part = self.versions.write_part(rows)
+        self._announce_write(batch_id)
+        self.versions.switch_to(part, rows.schema, batch_id)
+        if self.table:
+            self.table.replace(self.read(), batch_id)
+        return BatchCounts(rows_out=part.rows, live_rows=seen.get["live"] or 0)
+
+
+class GoldStage(SummaryStage):
+    """Keeps the summary up to date without ever reading the history again.
+
+    Each batch is merged into ``state``, a narrow table of every key's latest row. The rows that
+    it replaced are taken out of their groups' totals, and the new ones are put into theirs. Only a
+    group that lost its minimum or maximum is totalled from the state again, or all groups if the
+    batch is so large a part of the state that this is cheaper.
+    """
+
+    def __init__(
+        self, history: DataFrame, folder: Folder, spec: TableSpec, summary: SummarySpec, **options
+    ):
+        super().__init__(history, folder, spec, summary, **options)
+        self.state = KeyedTable(folder / "state", spec.keys, self._order, self.source.schema)
+
     def seed(self, stored: DataFrame) -> None:
         """Start from an existing table and its summary; does nothing once the stage has run."""
         if not self.has_run():
-            self.state.upsert(padded(stored, self.source.schema))
-            self._publish(summarize(live_rows(self.state.read()), self._grouping), SEED_BATCH)
+            self.state.upsert(padded(stored, self.source.schema), SEED_BATCH)
+            self._publish(self._totals(self.state.read()), SEED_BATCH)
 
     def process(self, batch: DataFrame, batch_id: int) -> BatchCounts:
-        rows_in, newest_ms = batch.selectExpr("count(*)", "max(cdc_ts_ms)").first()
-        if not rows_in:
+        watched, seen = watch_events(batch)
+        if not self.state.upsert(latest_per_key(watched, self._keys, self._order), batch_id):
             return BatchCounts()
-        groups, live = self._publish(self._summary_after(batch, batch_id), batch_id)
-        return BatchCounts(rows_in, groups, live_rows=live, newest_event_ms=newest_ms)
-
-    def _summary_after(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        self.state.upsert(latest_per_key(batch, self._keys, self._order), batch_id)
-        live = live_rows(self.state.read())
-        earlier = self.state.read_previous()
-        if earlier is None:
-            return summarize(live, self._grouping)
-        old_and_new = with_keys(earlier, batch, self._keys).unionByName(batch)
-        touched = columns_of(old_and_new, self._grouping.by).distinct()
-        return refresh_groups(self.summary.read(), live, touched, self._grouping)
-
-    def _publish(self, summary: DataFrame, batch_id: int) -> tuple[int, int]:
-        """Returns the number of groups and of live rows."""
-        watched, metrics = observed(summary, live=f"sum({quoted(self._grouping.count_name)})")
-        groups = self.summary.publish(watched, batch_id)
-        if self.table:
-            self.table.replace(self.summary.read(), batch_id)
-        return groups, metrics()["live"] or 0
-
-
-class RescanGoldStage(GoldStage):
+        with OwnFolder(self.folder, "_scratch") as scratch:
+            counts = self._publish(self._totals_after(batch_id, scratch), batch_id)
+        return replace(counts, **seen.get)
+
+    def _totals_after(self, batch_id: int, scratch: Folder) -> DataFrame:
+        if self.versions.holds(batch_id):
+            return self.versions.read()
+        if not self.state.last_upsert_is_small():
+            return self._totals(self.state.read())
+        changes = self.state.last_changes()
+        adjusted = scratch.store(adjust_totals(self.versions.read(), changes, self._summary))
+        exact, stale = adjusted.where("NOT is_stale").drop("is_stale"), adjusted.where("is_stale")
+        if stale.isEmpty():
+            return exact
+        members = with_keys(self.state.read(), stale, self._summary.by)
+        return exact.unionByName(self._totals(members))
+
+
+class RescanGoldStage(SummaryStage):
     """Keeps no state: a batch only signals that ``read_history()`` has to be summarized anew.
 
     The cost grows with the history, but the summary also follows rows that were removed from it.
     """
 
-    def __init__(self, *arguments, read_history: Callable[[], DataFrame], **options):
-        super().__init__(*arguments, **options)
+    def __init__(
+        self,
+        history: DataFrame,
+        folder: Folder,
+        spec: TableSpec,
+        summary: SummarySpec,
+        read_history: Callable[[], DataFrame],
+        **options,
+    ):
+        super().__init__(history, folder, spec, summary, **options)
         self._read_history = read_history
 
-    def _summary_after(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        latest = latest_per_key(self._read_history(), self._keys, self._order)
-        return summarize(live_rows(latest), self._grouping)
+    def process(self, batch: DataFrame, batch_id: int) -> BatchCounts:
+        rows_in, newest_ms = batch.agg(F.count("*"), F.max("cdc_ts_ms")).first()
+        if not rows_in:
+            return BatchCounts()
+        state = latest_per_key(self._read_history(), self._keys, self._order)
+        counts = self._publish(self._totals(state), batch_id)
+        return replace(counts, rows_in=rows_in, newest_event_ms=newest_ms)

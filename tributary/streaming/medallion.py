@@ -6,6 +6,7 @@ import math
 import time
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -58,6 +59,10 @@ class Medallion:
         for stage in self.stages:
             stage.drain()
 
+    def progress(self) -> DataFrame:
+        """The progress logs of all stages."""
+        return reduce(DataFrame.unionByName, (stage.progress.read() for stage in self.stages))
+
 
 @contextmanager
 def standing(

@@ -5,13 +5,13 @@ from __future__ import annotations
 import json
 import logging
 import time
-from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from tributary.folders import Folder
-from tributary.sinks.counted import observed
+from tributary.metrics import observed
 
 _LOG = logging.getLogger("tributary")
 
@@ -32,10 +32,9 @@ class BatchCounts:
     newest_event_ms: int | None = None
 
 
-def watch_events(batch: DataFrame) -> tuple[DataFrame, Callable[..., BatchCounts]]:
-    """The batch, and a function that builds its counts after a write has consumed it."""
-    watched, metrics = observed(batch, rows_in="count(*)", newest_event_ms="max(cdc_ts_ms)")
-    return watched, lambda **counts: BatchCounts(**metrics(), **counts)
+def watch_events(batch: DataFrame) -> tuple[DataFrame, Observation]:
+    """The batch, and an observation of the fields of ``BatchCounts`` that describe the input."""
+    return observed(batch, rows_in=F.count("*"), newest_event_ms=F.max("cdc_ts_ms"))
 
 
 class ProgressLog:
@@ -48,7 +47,7 @@ class ProgressLog:
     def record(self, batch_id: int, counts: BatchCounts, seconds: float) -> None:
         """Log a batch. A replayed batch keeps the entry of its first completion."""
         _LOG.info("%s batch %d took %.1f s: %s", self._stage, batch_id, seconds, counts)
-        name = f"{batch_id:012d}.json"
+        name = _entry_name(batch_id)
         if not (self._folder / name).exists():
             entry = {
                 "stage": self._stage,
@@ -60,15 +59,20 @@ class ProgressLog:
             self._folder.put_text(name, json.dumps(entry))
 
     def has_entries(self) -> bool:
-        return (self._folder / f"{0:012d}.json").exists()
+        """Whether the stage has ever finished a batch."""
+        return (self._folder / _entry_name(0)).exists()
 
     def read(self) -> DataFrame:
         """The log. ``delay_ms`` runs from the capture of a batch's newest event to its finish."""
         entries = self._folder.spark.read.schema(_ENTRY_SCHEMA).json(self._folder.create().path)
-        return entries.selectExpr(
-            "* EXCEPT (newest_event_ms, finished_ms)",
-            "rows_in = 0 AS is_skipped",
-            "try_divide(1000D * rows_in, duration_ms) AS rows_per_second",
-            "finished_ms - newest_event_ms AS delay_ms",
-            "timestamp_millis(finished_ms) AS finished_at",
-        )
+        derived = {
+            "is_skipped": F.col("rows_in") == 0,
+            "rows_per_second": F.try_divide(1000.0 * F.col("rows_in"), "duration_ms"),
+            "delay_ms": F.col("finished_ms") - F.col("newest_event_ms"),
+            "finished_at": F.timestamp_millis("finished_ms"),
+        }
+        return entries.withColumns(derived).drop("newest_event_ms", "finished_ms")
+
+
+def _entry_name(batch_id: int) -> str:
+    return f"{batch_id:012d}.json"

@@ -3,20 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tributary.folders import Folder
-from tributary.functions.sql import quoted
 from tributary.operators.envelope import drop_tombstones, parse_envelopes, source_type
 
 # Names come from the data. Only plain ones are used in a path; any others get a digest, which no
 # file system can confuse, reject or cut short.
-_ROUTE = r"""CASE
-    WHEN table_name IS NULL THEN 'unrouted'
-    WHEN concat(schema_name, '.', table_name) RLIKE r'\A[a-z][a-z0-9_]{0,62}\.[a-z0-9_]{1,63}\z'
-        THEN concat(schema_name, '.', table_name)
-    ELSE concat('table-', sha2(to_json(array(schema_name, table_name)), 256))
-END"""
+_PLAIN_NAME = r"\A[a-z][a-z0-9_]{0,62}\.[a-z0-9_]{1,63}\z"
 
 
 def with_routes(records: DataFrame) -> DataFrame:
@@ -24,14 +19,22 @@ def with_routes(records: DataFrame) -> DataFrame:
 
     ``schema_name`` and ``table_name`` are both null unless the envelope gives both.
     """
+    schema, table = F.col("source.schema"), F.col("source.table")
+    name = F.concat(schema, F.lit("."), table)
+    digest = F.sha2(F.to_json(F.array(schema, table)), 256)
+    route = (
+        F.when(name.isNull(), "unrouted")
+        .when(name.rlike(_PLAIN_NAME), name)
+        .otherwise(F.concat(F.lit("table-"), digest))
+    )
     payload = {"op": "string", "source": source_type(["schema", "table"])}
-    named = parse_envelopes(drop_tombstones(records), payload).selectExpr(
-        *map(quoted, records.columns),
-        "op AS cdc_op",
-        "IF(source.table IS NULL, NULL, source.schema) AS schema_name",
-        "IF(source.schema IS NULL, NULL, source.table) AS table_name",
+    return parse_envelopes(drop_tombstones(records), payload).select(
+        *records.columns,
+        F.col("op").alias("cdc_op"),
+        F.when(name.isNotNull(), schema).alias("schema_name"),
+        F.when(name.isNotNull(), table).alias("table_name"),
+        route.alias("route"),
     )
-    return named.selectExpr("*", f"{_ROUTE} AS route")
 
 
 class Router:
@@ -42,7 +45,8 @@ class Router:
         self._landing = folder / "routes"
         self._checkpoint = folder / "checkpoint"
 
-    def start(self, **trigger) -> StreamingQuery:
+    def start(self, **trigger: object) -> StreamingQuery:
+        """Start the stream with the given arguments of ``DataStreamWriter.trigger``."""
         return self._routed.writeStream.trigger(**trigger).start(
             self._landing.path,
             format="parquet",
@@ -51,7 +55,9 @@ class Router:
         )
 
     def drain(self) -> None:
+        """Land all records that have arrived since the last run, then stop."""
         self.start(availableNow=True).awaitTermination()
 
     def read(self) -> DataFrame:
+        """The landed records of all routes."""
         return self._landing.spark.read.schema(self._routed.schema).parquet(self._landing.path)

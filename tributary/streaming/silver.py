@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tributary.folders import Folder
 from tributary.operators.decode import decode_changes
-from tributary.operators.keys import columns_of, padded
-from tributary.operators.state import TOPIC_ORDER, as_state, latest_per_key
+from tributary.operators.state import STATE_FLAGS, TOPIC_ORDER, as_state, latest_per_key, padded
 from tributary.sinks.batches import BatchFolder
 from tributary.sinks.keyed import KeyedTable
 from tributary.spec import TableSpec
@@ -33,22 +33,21 @@ class HistoryStage(Stage):
     def __init__(
         self, events: DataFrame, folder: Folder, spec: TableSpec, order: Sequence[str] = TOPIC_ORDER
     ):
-        super().__init__(events, folder)
-        self._spec = spec
+        recorded = ["batch_no"] if "batch_no" in events.columns else []
+        states = as_state(events).select(*spec.columns, *STATE_FLAGS, *order, *recorded)
+        super().__init__(states, folder)
+        self._keys = spec.keys
         self._order = tuple(order)
-        self.history = BatchFolder(folder / "history", self._history_rows(events, 0).schema)
+        self.history = BatchFolder(folder / "history", _with_batch_no(states, 0).schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> BatchCounts:
-        watched, counts = watch_events(batch)
-        reduced = latest_per_key(watched, self._spec.keys, self._order)
-        written = self.history.append(self._history_rows(reduced, batch_id), batch_id)
-        return counts(rows_out=written) if written else BatchCounts()
-
-    def _history_rows(self, events: DataFrame, batch_id: int) -> DataFrame:
-        if "batch_no" not in self.source.columns:
-            events = events.selectExpr("*", f"{batch_id} AS batch_no")
-        names = [*self._spec.columns, "is_deleted", "last_cdc_op", *self._order, "batch_no"]
-        return columns_of(as_state(events), names)
+        watched, seen = watch_events(batch)
+        reduced = latest_per_key(watched, self._keys, self._order)
+        written = self.history.append(_with_batch_no(reduced, batch_id), batch_id)
+        if not written:
+            return BatchCounts()
+        self._announce_write(batch_id)
+        return BatchCounts(rows_out=written, **seen.get)
 
 
 class SilverStage(HistoryStage):
@@ -75,7 +74,7 @@ class SilverStage(HistoryStage):
     def seed(self, stored: DataFrame) -> None:
         """Start the current state from an existing table; does nothing once the stage has run."""
         if not self.has_run():
-            self.current.upsert(padded(stored, self.history.schema), batch_id=SEED_BATCH)
+            self.current.upsert(padded(stored, self.history.schema), SEED_BATCH)
 
     def process(self, batch: DataFrame, batch_id: int) -> BatchCounts:
         counts = super().process(batch, batch_id)
@@ -99,7 +98,16 @@ class CurrentStateStage(Stage):
         self.current = KeyedTable(folder / "current", spec.keys, TOPIC_ORDER, states.schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> BatchCounts:
-        watched, counts = watch_events(batch)
+        watched, seen = watch_events(batch)
         latest = latest_per_key(watched, self.current.keys, TOPIC_ORDER)
         staged = self.current.upsert(latest, batch_id)
-        return counts(rows_out=staged) if staged else BatchCounts()
+        if not staged:
+            return BatchCounts()
+        self._announce_write(batch_id)
+        return BatchCounts(rows_out=staged, **seen.get)
+
+
+def _with_batch_no(states: DataFrame, batch_id: int) -> DataFrame:
+    if "batch_no" in states.columns:
+        return states
+    return states.withColumn("batch_no", F.lit(batch_id))

@@ -22,6 +22,10 @@ class Stage(ABC):
 
     After a crash Spark delivers the unfinished batch again under the same id, so ``process`` must
     leave the same tables however often it runs for a batch.
+
+    Attributes:
+        listeners: Called with a batch's id when its main files are written, but before its other
+            writes and its commit. An error that one of them raises fails the batch.
     """
 
     name: str
@@ -32,6 +36,7 @@ class Stage(ABC):
         self.source = source
         self.folder = folder
         self.progress = ProgressLog(folder / "progress", self.name)
+        self.listeners: list[Callable[[int], None]] = []
         self._checkpoint = folder / "checkpoint"
 
     @abstractmethod
@@ -39,6 +44,7 @@ class Stage(ABC):
         """Write one micro-batch, or nothing if it is empty."""
 
     def has_run(self) -> bool:
+        """Whether the stage has a checkpoint to resume from."""
         return self._checkpoint.exists()
 
     def start(self, interval_seconds: float | None = None) -> StreamingQuery:
@@ -67,6 +73,10 @@ class Stage(ABC):
         finally:
             query.stop()
 
+    def _announce_write(self, batch_id: int) -> None:
+        for listener in self.listeners:
+            listener(batch_id)
+
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         started = time.monotonic()
         counts = self.process(batch, batch_id)

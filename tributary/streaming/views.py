@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tributary.folders import Folder, materialize
+from tributary.folders import Folder, OwnFolder, no_rows
 from tributary.functions.clock import utc_hour
-from tributary.functions.sql import quoted, row_of
-from tributary.operators.decode import decode_images
+from tributary.metrics import observed
+from tributary.operators.assignments import Assignments
+from tributary.operators.deltas import group_deltas, ledger_entries
 from tributary.operators.envelope import operation_counts
-from tributary.operators.history import assignments
-from tributary.operators.keys import aggregate, columns_of, unseen, with_keys
+from tributary.operators.keys import unseen
 from tributary.sinks.batches import BatchFolder
-from tributary.sinks.counted import write_counted
 from tributary.sinks.keyed import KeyedTable
 from tributary.sinks.versions import VersionedFolder
 from tributary.spec import SummarySpec, TableSpec
@@ -33,116 +31,88 @@ class ChangeRateStage(Stage):
     output_mode = "update"
 
     def __init__(self, events: DataFrame, folder: Folder):
-        hourly = aggregate(
-            events,
-            [f"{utc_hour('cdc_ts_ms')} AS window_start"],
-            "count(*) AS events",
-            *operation_counts("cdc_op"),
-            "max(unix_millis(ingested_at) - cdc_ts_ms) AS max_delay_ms",
+        delay = F.unix_millis("ingested_at") - F.col("cdc_ts_ms")
+        hourly = events.groupBy(utc_hour(F.col("cdc_ts_ms")).alias("window_start")).agg(
+            F.count("*").alias("events"), *operation_counts(), F.max(delay).alias("max_delay_ms")
         )
         super().__init__(hourly, folder)
         self.hours = KeyedTable(folder / "hours", ["window_start"], schema=hourly.schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> BatchCounts:
         changed_hours = self.hours.upsert(batch, batch_id)
+        if changed_hours:
+            self._announce_write(batch_id)
         return BatchCounts(changed_hours, changed_hours)
 
 
 class AssignmentStage(Stage):
-    """Keeps ``intervals``: from when to when each key had which value of ``column``.
+    """Keeps a table of intervals: from when to when each key had which value of a column.
 
     A late event can split an interval only if the events inside it are known, so a narrow log of
-    events is kept and the keys of each batch are derived again from it. A further event never
-    lessens a key's intervals, so upserting them by number leaves none behind.
+    events is kept. A batch reads it only from the time of its own oldest event on. A further event
+    never lessens a key's intervals, so upserting them by number leaves none behind.
     """
 
     name = "assignments"
 
-    def __init__(
-        self,
-        events: DataFrame,
-        folder: Folder,
-        keys: Sequence[str],
-        order: Sequence[str],
-        column: str,
-    ):
-        narrow = columns_of(events, [*keys, column, "cdc_op", *order])
-        super().__init__(narrow, folder)
-        self._keys, self._order, self._column = keys, order, column
-        self._log = BatchFolder(folder / "log", narrow.schema)
-        self._table = KeyedTable(folder / "intervals", [*keys, "assignment_no"])
+    def __init__(self, events: DataFrame, folder: Folder, assignments: Assignments):
+        states = assignments.states(events)
+        super().__init__(states, folder)
+        self._assignments = assignments
+        self._log = BatchFolder(folder / "log", states.schema)
+        self._table = KeyedTable(folder / "intervals", [*assignments.keys, "assignment_no"])
 
     def process(self, batch: DataFrame, batch_id: int) -> BatchCounts:
-        logged = self._log.append(batch, batch_id)
+        watched, seen = observed(batch, oldest=F.min("cdc_ts_ms"), newest=F.max("cdc_ts_ms"))
+        logged = self._log.append(watched, batch_id)
         if not logged:
             return BatchCounts()
-        events, earlier = self._log.batch(batch_id), self._log.before(batch_id)
-        if earlier is not None:
-            changed = materialize(columns_of(events, self._keys).distinct())
-            events = events.unionByName(with_keys(earlier, changed, self._keys))
-        return BatchCounts(logged, self._table.upsert(self._derive(events), batch_id))
-
-    def intervals(self) -> DataFrame:
-        return self._table.read() if self._table.store.current() else self._derive(self._log.read())
-
-    def _derive(self, events: DataFrame) -> DataFrame:
-        return assignments(events, self._keys, self._order, self._column)
+        states, earlier = self._log.batch(batch_id), self._log.before(batch_id)
+        with OwnFolder(self.folder, "_scratch") as scratch:
+            if earlier is not None:
+                firsts = (scratch / "firsts").store(self._assignments.first_positions(states))
+                recent = earlier.where(F.col("cdc_ts_ms") >= seen.get["oldest"])
+                context = self._assignments.context(firsts, recent, self._stored())
+                context = (scratch / "context").store(context)
+                states = states.unionByName(context, allowMissingColumns=True)
+            amended = self._table.upsert(self._assignments.intervals(states), batch_id)
+        self._announce_write(batch_id)
+        return BatchCounts(logged, amended, newest_event_ms=seen.get["newest"])
+
+    def read(self) -> DataFrame:
+        """The intervals of all keys."""
+        return self._stored().drop("opened_at", "closed_at")
+
+    def _stored(self) -> DataFrame:
+        if self._table.store.current():
+            return self._table.read()
+        return self._assignments.intervals(no_rows(self.folder.spark, self._log.schema))
 
 
 class RunningDeltaStage(Stage):
     """Keeps ``totals``: how each group's row count and summed measure have moved.
 
-    Each event takes its before image out of one group and puts its after image into another, so no
-    current state is needed. Only a ledger of the events counted is kept, to recognize those that
+    No current state is needed. Only a ledger of the events counted is kept, to recognize those that
     are sent again.
     """
 
     name = "running_delta"
 
     def __init__(self, records: DataFrame, folder: Folder, spec: TableSpec, summary: SummarySpec):
-        values = [*summary.by, summary.measure]
-        changes = decode_images(records, spec.narrowed(values)).where(
-            "cdc_op != 'r' AND (cdc_op = 'c' OR before IS NOT NULL) "
-            "AND (cdc_op = 'd' OR after IS NOT NULL)"
-        )
-        entries = changes.selectExpr(
-            "cdc_lsn",
-            "key",
-            "cdc_op",
-            *(f"{row_of(values, image)} AS {image}" for image in ("before", "after")),
-        )
+        entries = ledger_entries(records, spec, summary)
         super().__init__(entries, folder)
         self._summary = summary
         self._ledger = BatchFolder(folder / "ledger", entries.schema)
-        self.totals = VersionedFolder(folder / "totals", self._total(self._deltas(entries)).schema)
+        self.totals = VersionedFolder(folder / "totals", group_deltas(entries, summary).schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> BatchCounts:
-        pending = self._ledger.pending()
-        arrived = write_counted(batch, pending)
-        entries = pending.read(batch.schema)
-        new = unseen(entries, self._ledger.before(batch_id), entries.columns, along="cdc_lsn")
-        counted = self._ledger.append(new, batch_id)
-        pending.remove()
+        with OwnFolder(self.folder, "_scratch") as scratch:
+            arrived = scratch.write(batch)
+            entries = scratch.read(batch.schema)
+            new = unseen(entries, self._ledger.before(batch_id), entries.columns, along="cdc_lsn")
+            counted = self._ledger.append(new, batch_id)
         if counted:
-            moved = self.totals.read().unionByName(self._deltas(self._ledger.batch(batch_id)))
-            self.totals.publish(self._total(moved), batch_id)
+            moved = group_deltas(self._ledger.batch(batch_id), self._summary, self.totals.read())
+            self.totals.publish(moved, batch_id)
+            self._announce_write(batch_id)
         return BatchCounts(arrived, counted)
-
-    def _deltas(self, entries: DataFrame) -> DataFrame:
-        images = entries.selectExpr(
-            "stack(2, cdc_op != 'c', -1, before, cdc_op != 'd', 1, after) AS (counts, sign, image)"
-        )
-        return images.where("counts").selectExpr(
-            *(quoted(name, "image") for name in self._summary.by),
-            "CAST(sign AS BIGINT) AS count_delta",
-            f"sign * coalesce({quoted(self._summary.measure, 'image')}, 0) AS measure_delta",
-        )
-
-    def _total(self, deltas: DataFrame) -> DataFrame:
-        scale = deltas.schema["measure_delta"].dataType.scale
-        return aggregate(
-            deltas,
-            map(quoted, self._summary.by),
-            "sum(count_delta) AS count_delta",
-            f"CAST(sum(measure_delta) AS DECIMAL(38, {scale})) AS measure_delta",
-        )

@@ -6,9 +6,9 @@ Parquet has no widths or NOT NULL rules, so these tables take every row.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tributary.folders import Folder
-from tributary.functions.sql import quoted
 from tributary.sinks.batches import BatchFolder
 from tributary.sinks.keyed import KeyedTable
 from tributary.sinks.versions import VersionedFolder
@@ -16,6 +16,8 @@ from tributary.warehouse.tables import TableDefinition
 
 
 class ParquetHistory:
+    """A ``HistoryTable`` with a subfolder per batch."""
+
     def __init__(self, folder: Folder, definition: TableDefinition):
         self._definition = definition
         self._batches = BatchFolder(folder, definition.ddl)
@@ -28,7 +30,7 @@ class ParquetHistory:
 
 
 class ParquetState:
-    """Upserts never read the stored rows, so the stamp moves even if a row's values stay."""
+    """A ``StateTable``. Upserts don't read stored rows, so they stamp unchanged rows too."""
 
     def __init__(self, folder: Folder, definition: TableDefinition):
         self._definition = definition
@@ -37,11 +39,16 @@ class ParquetState:
     def upsert(self, rows: DataFrame, batch_id: int) -> int:
         return self._table.upsert(_stamped(rows, self._definition), batch_id)
 
+    def staged(self) -> DataFrame:
+        return self._table.staged().drop(self._definition.stamp)
+
     def read(self) -> DataFrame:
         return self._table.read()
 
 
 class ParquetSummary:
+    """A ``SummaryTable`` with a version per load."""
+
     def __init__(self, folder: Folder, definition: TableDefinition):
         self._definition = definition
         self._versions = VersionedFolder(folder, definition.ddl)
@@ -54,6 +61,8 @@ class ParquetSummary:
 
 
 class ParquetWarehouse:
+    """A ``Warehouse`` with a subfolder per table."""
+
     def __init__(self, folder: Folder):
         self._folder = folder
 
@@ -68,5 +77,4 @@ class ParquetWarehouse:
 
 
 def _stamped(rows: DataFrame, definition: TableDefinition) -> DataFrame:
-    stamp = f"current_timestamp() AS {quoted(definition.stamp)}"
-    return definition.conform(rows).selectExpr("*", stamp)
+    return definition.conform(rows).withColumn(definition.stamp, F.current_timestamp())

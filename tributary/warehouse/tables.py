@@ -7,9 +7,9 @@ from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tributary.functions.sql import quoted
-from tributary.spec import SummarySpec, TableSpec
+from tributary.spec import SummarySpec, TableSpec, schema_ddl
 
 _OP_WIDTHS = {"cdc_op": 1, "last_cdc_op": 1}
 
@@ -39,8 +39,7 @@ class TableDefinition:
     @property
     def ddl(self) -> str:
         """The columns and the stamp as a Spark schema string."""
-        types = {**self.columns, self.stamp: "timestamp"}
-        return ", ".join(f"{quoted(name)} {sql_type}" for name, sql_type in types.items())
+        return schema_ddl({**self.columns, self.stamp: "timestamp"})
 
     def limited_to(self, widths: Mapping[str, int]) -> TableDefinition:
         """The table with these text widths; operation codes then take a single character."""
@@ -49,9 +48,7 @@ class TableDefinition:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns of the rows, in its order and types."""
-        return rows.selectExpr(
-            *(f"CAST({quoted(n)} AS {kind}) AS {quoted(n)}" for n, kind in self.columns.items())
-        )
+        return rows.select(*(F.col(name).cast(kind) for name, kind in self.columns.items()))
 
 
 def bronze_table(spec: TableSpec, position: Mapping[str, str]) -> TableDefinition:
@@ -90,6 +87,8 @@ def gold_table(spec: TableSpec, summary: SummarySpec) -> TableDefinition:
 
 
 class HistoryTable(Protocol):
+    """A table that only grows."""
+
     def append(self, rows: DataFrame, batch_id: int) -> object:
         """Add a batch; a batch that is in already adds nothing."""
 
@@ -97,13 +96,20 @@ class HistoryTable(Protocol):
 
 
 class StateTable(Protocol):
+    """A table with one row per key."""
+
     def upsert(self, rows: DataFrame, batch_id: int) -> object:
         """Stage rows that are unique by key, and merge them in all or nothing."""
 
+    def staged(self) -> DataFrame:
+        """The rows of the latest upsert."""
+
     def read(self) -> DataFrame: ...
 
 
 class SummaryTable(Protocol):
+    """A table whose rows are replaced together."""
+
     def replace(self, rows: DataFrame, batch_id: int) -> object:
         """Make the rows the whole content, all or nothing."""
 
