@@ -68,7 +68,10 @@ _DAMAGED = [
 ]
 _MISTYPED = {
     "emp_id": ["1", 1.5, 2**63, None],
-    "salary": ["", "%%", "AA=", "AAAA\n", 1234, 12.5, True, wire(10**10), wire(-5, 17), wire(2**64)],
+    "salary": [
+        *("", "%%", "AA=", "AAAA\n", 1234, 12.5, True),
+        *(wire(10**10), wire(-5, 17), wire(2**64)),
+    ],
     "hire_date": ["2020-01-01", 2**31, [1]],
     "status": [5, False, {"code": [1]}],
     "updated_at": ["now", 1.5],
@@ -120,7 +123,7 @@ class _Maker:
             "hire_date": lambda day: (day - EPOCH.date()).days,
             "updated_at": lambda moment: (moment - EPOCH) // timedelta(microseconds=1),
         }
-        row |= {name: encode(row[name]) for name, encode in encoders.items() if row[name] is not None}
+        row |= {n: encode(row[n]) for n, encode in encoders.items() if row[n] is not None}
         if self.chance(0.3):
             name = self.pick(list(_MISTYPED))
             row[name] = self.pick(_MISTYPED[name])

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,10 @@ import pytest
 from tests.awkward import awkward_tables, write_tables
 from tributary.folders import Folder
 from tributary.session import build_session
+from tributary.warehouse.database import Database, JdbcSettings
+from tributary.warehouse.parquet import ParquetWarehouse
+from tributary.warehouse.sql import SqlWarehouse
+from tributary.warehouse.tables import Warehouse
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +40,18 @@ def folder(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path))
 
 
+@pytest.fixture
+def database(spark) -> Database:
+    return Database(spark, JdbcSettings.embedded(spark, f"test{uuid.uuid4().hex}"))
+
+
+@pytest.fixture(params=["parquet", "sql"])
+def warehouse(request, folder) -> Warehouse:
+    if request.param == "parquet":
+        return ParquetWarehouse(folder / "warehouse")
+    return SqlWarehouse(request.getfixturevalue("database"), folder / "warehouse")
+
+
 @pytest.fixture(autouse=True)
 def no_external_services(monkeypatch):
     """Keep the tests away from any broker or database that the shell is set up for."""

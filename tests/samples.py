@@ -83,7 +83,9 @@ def add_file(folder: Folder, name: str, rows: list[dict]) -> Folder:
     location = Path(folder.path) / f"{name}.parquet"
     location.mkdir(parents=True, exist_ok=True)
     count = len(list(location.iterdir()))
-    pq.write_table(arrow_table(name, rows), location / f"part-{count}.parquet")
+    # A running stream must not see the file before it is complete.
+    pq.write_table(arrow_table(name, rows), location / "_arriving")
+    (location / "_arriving").rename(location / f"part-{count}.parquet")
     return folder / location.name
 
 
