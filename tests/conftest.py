@@ -22,6 +22,8 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Generated code that does not compile would otherwise only make a job slow.
+            "spark.sql.codegen.fallback": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         },

@@ -8,6 +8,7 @@ import pytest
 from tests.samples import add_file, envelope, image, record, values, wire
 from tributary.cli import main
 from tributary.plans.catalog import JOBS
+from tributary.sources.tables import read_table
 from tributary.warehouse.database import JdbcSettings
 
 STOCK = {
@@ -48,6 +49,20 @@ def test_the_database_comes_from_the_environment(spark, folder, monkeypatch, cap
     assert "Fits" in shown and "Long" not in shown
 
 
+def test_exported_layers_feed_the_bundled_jobs(spark, folder):
+    lake, tables = (folder / "lake").path, (folder / "tables").path
+    newer, late = (record(n, envelope("u", 9 - n, after=image(1, dept=str(n)))) for n in (0, 1))
+    for delivery in ([newer, newer], [late]):
+        main(["drain", "--root", lake, "--archive", add_file(folder, "emp_topic", delivery).path])
+    main(["export", tables, "--root", lake])
+    bronze = read_table(spark, tables, "emp_bronze")
+    ids = values(bronze.where("ingested_at IS NOT NULL"), "bronze_id")
+    assert ids == [1, 2, 2**36 + 1]
+    assert values(JOBS["late_events"](spark, tables), "bronze_id", "behind_ms") == [(ids[2], 1)]
+    for name in ("live_employees", "gold_rollup", "history_compaction"):
+        assert set(values(JOBS[name](spark, tables), "dept_name")) - {None} == {"0"}
+
+
 def test_a_job_takes_its_parameters(spark, awkward_dir, tmp_path):
     result = str(tmp_path / "result")
     main(["job", "state_as_of", str(awkward_dir), "moment_ms=-1", "--result", result])

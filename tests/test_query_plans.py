@@ -19,8 +19,8 @@ def plan_of(spark, data_root, configure, capsys):
     configure("spark.sql.maxMetadataStringLength", 10_000)
     configure("spark.sql.debug.maxToStringFields", 1_000)
 
-    def explain(name: str) -> str:
-        JOBS[name](spark, data_root / "sf0.001").explain()
+    def explain(name: str, mode: str = "simple") -> str:
+        JOBS[name](spark, data_root / "sf0.001").explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -40,6 +40,11 @@ def test_decoding_needs_no_shuffle_and_filters_in_the_scan(plan_of):
     assert "msg_key" not in plan
 
 
+def test_the_generated_decoder_is_short_enough_for_the_jvm_to_compile(plan_of):
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of("bronze_decode_permissive", "codegen"))
+    assert 0 < max(map(int, sizes)) <= 8000
+
+
 def test_the_summary_parses_only_the_members_it_needs(plan_of):
     assert "first_name" not in plan_of("gold_summary_from_topic")
 

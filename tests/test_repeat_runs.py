@@ -48,7 +48,8 @@ def test_a_resynced_table_equals_the_source_and_needs_no_more_repair(spark, awkw
 
 
 def test_a_purge_removes_exactly_the_purged_employees(spark, awkward_dir, folder):
-    purged = values(JOBS["purge_deleted_employees"](spark, awkward_dir, out_dir=folder.path), "emp_id")
+    report = JOBS["purge_deleted_employees"](spark, awkward_dir, out_dir=folder.path)
+    purged = values(report, "emp_id")
     assert purged
     for name in ("emp_silver", "emp_history", "emp_bronze"):
         before, after = read_table(spark, awkward_dir, name), VersionedFolder(folder / name).read()

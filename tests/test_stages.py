@@ -3,6 +3,7 @@
 Each run builds its stage anew, as a restarted application would.
 """
 
+import os
 from decimal import Decimal
 
 import pytest
@@ -15,6 +16,7 @@ from tributary.operators.state import BRONZE_ORDER, as_state, latest_per_key, li
 from tributary.operators.summary import summarize
 from tributary.sources.replay import BatchReplay
 from tributary.sources.tables import read_table, stream_table
+from tributary.sources.topic import stream_archive
 from tributary.streaming.bronze import BronzeStage, ResumedBronzeStage
 from tributary.streaming.drills import crash_drill
 from tributary.streaming.gold import GoldStage
@@ -66,6 +68,24 @@ def test_bronze_recovers_from_a_crash_between_folder_and_table(folder, warehouse
     assert (stage.events.read().count(), stage.table.read().count()) == (2, 2)
 
 
+def test_a_restored_file_is_read_however_old_it_is(folder):
+    stage = BronzeStage(arrivals(folder), folder / "bronze", EMPLOYEES)
+    add_file(folder, "emp_topic", [record(1, insert(1))])
+    stage.drain()
+    archive = add_file(folder, "emp_topic", [record(0, insert(2))])
+    os.utime((archive / "part-1.parquet").path, (1, 1))
+    stage.drain()
+    assert values(stage.events.read(), "emp_id") == [1, 2]
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(folder):
+    for offset in range(3):
+        archive = add_file(folder, "emp_topic", [record(offset, insert(1))])
+    stage = BronzeStage(stream_archive(archive, max_bytes=1), folder / "bronze", EMPLOYEES)
+    stage.drain()
+    assert values(stage.events.read_with_ids(), "batch_id") == [0, 1, 2]
+
+
 def test_a_drill_does_not_hide_other_failures(folder):
     add_file(folder, "emp_topic", records([insert(1)]))
     stage = BronzeStage(arrivals(folder), folder / "bronze", EMPLOYEES)

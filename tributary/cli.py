@@ -20,6 +20,7 @@ from tributary.folders import Folder, no_rows
 from tributary.operators.decode import ImageRule
 from tributary.plans.catalog import JOBS
 from tributary.session import build_session
+from tributary.sources.files import MAX_BATCH_BYTES
 from tributary.sources.topic import RECORD_SCHEMA, KafkaSettings, stream_archive
 from tributary.spec import SummarySpec, TableSpec
 from tributary.streaming.medallion import Medallion, await_any, standing
@@ -61,7 +62,9 @@ def _parser() -> argparse.ArgumentParser:
     layers.add_argument(
         "--last-batch-wins", action="store_true", help="let a late event overwrite newer state"
     )
-    layers.add_argument("--max-batch-bytes", type=int, help="bound on the files of a micro-batch")
+    layers.add_argument(
+        "--max-batch-bytes", type=int, default=MAX_BATCH_BYTES, help="bound on a batch's files"
+    )
 
     stages = argparse.ArgumentParser(add_help=False, parents=[layers])
     stages.add_argument("stages", nargs="*", choices=_STAGES, help="default: all of them")
@@ -80,6 +83,9 @@ def _parser() -> argparse.ArgumentParser:
     show = commands.add_parser("show", parents=[layers, output], help="read a stored table")
     show.add_argument("name", choices=_TABLES)
     show.set_defaults(run=_show)
+    export = commands.add_parser("export", parents=[layers], help="copy layers to plain tables")
+    export.add_argument("data_dir", help="folder that takes the tables, for the bundled jobs")
+    export.set_defaults(run=_export)
     job = commands.add_parser("job", parents=[output], help="run a bundled job")
     job.add_argument("name", choices=JOBS, metavar="name")
     job.add_argument("data_dir", help="folder that holds the tables")
@@ -103,12 +109,17 @@ def _drain(options: argparse.Namespace) -> None:
 
 
 def _show(options: argparse.Namespace) -> None:
-    layers = _layers(options, lambda spark, _: no_rows(spark, RECORD_SCHEMA))
+    layers = _stored_layers(options)
     if options.name == "gold" and layers.gold is None:
         raise SystemExit("the table's description has no summary")
     _deliver(_TABLES[options.name](layers), options.result)
 
 
+def _export(options: argparse.Namespace) -> None:
+    layers = _stored_layers(options)
+    layers.export(Folder(layers.bronze.folder.spark, options.data_dir))
+
+
 def _run_job(options: argparse.Namespace) -> None:
     job = JOBS[options.name]
     defaults = job.__kwdefaults__ or {}
@@ -147,6 +158,10 @@ def _chosen_stages(options: argparse.Namespace) -> list[Stage]:
     return [stage for stage in _layers(options, open_topic).stages if stage.name in chosen]
 
 
+def _stored_layers(options: argparse.Namespace) -> Medallion:
+    return _layers(options, lambda spark, _: no_rows(spark, RECORD_SCHEMA))
+
+
 def _layers(
     options: argparse.Namespace, open_topic: Callable[[SparkSession, str], DataFrame]
 ) -> Medallion:

@@ -6,7 +6,7 @@ value is a tombstone, which only tells the broker that it may forget the key.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,16 +63,20 @@ def drop_tombstones(records: DataFrame) -> DataFrame:
     return records.where("msg_value IS NOT NULL")
 
 
-def parse_envelopes(records: DataFrame, payload: Mapping[str, str]) -> DataFrame:
-    """Add ``envelope``, and a column for each of the ``payload`` members given by name and type.
+def parse_envelopes(
+    records: DataFrame, payload: Mapping[str, str], **derived: Callable[[Column], Column]
+) -> DataFrame:
+    """Add a column for each of the ``payload`` members, given by name and type.
 
-    All the new columns are null unless the value is exactly one UTF-8 JSON object. A member of the
-    wrong type is null and leaves its neighbours intact; members not asked for are skipped.
+    They are null unless the value is exactly one UTF-8 JSON object. A member of the wrong type is
+    null and leaves its neighbours intact; members not asked for are skipped.
+
+    Args:
+        derived: Further columns, as functions of the parsed envelope, or of null if there is none.
     """
     # from_json ignores whatever follows the first value, so the text is parsed inside a frame that
     # only closes properly around complete values.
-    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
-    framed = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    framed = F.concat(F.lit('{"values":['), _utf8_text("msg_value"), F.lit('],"closed":true}'))
     value_type = _struct_type({"payload": _struct_type(payload)})
     frame_type = f"values array<{value_type}>, closed boolean, flawed_text string"
     frame = F.col("_frame")
@@ -81,13 +85,17 @@ def parse_envelopes(records: DataFrame, payload: Mapping[str, str]) -> DataFrame
     # reading that tells a mistyped member from broken JSON.
     reread = F.from_json(frame["flawed_text"], "closed boolean", _STRICT_JSON)
     is_json = frame["closed"] & (frame["flawed_text"].isNull() | reread["closed"])
-    single_value = F.when(is_json & (F.size(frame["values"]) == 1), frame["values"])
+    only_value = F.when(is_json & (F.size(frame["values"]) == 1), frame["values"][0])
+
+    def new_columns(envelope: Column) -> Column:
+        members = (envelope["payload"][name].alias(name) for name in payload)
+        return F.struct(*members, *(derive(envelope).alias(n) for n, derive in derived.items()))
 
-    # Filters cannot be pushed below a generator. Without it each of them would parse again.
+    # Spark pushes neither filters nor projections into a generator. Without one each filter would
+    # parse again, and the fused code would outgrow what the JVM is willing to compile.
     return (
         records.withColumn("_frame", F.from_json(framed, frame_type, _STRICT_JSON))
-        .withColumn("envelope", F.explode_outer(single_value))
-        .select("*", "envelope.payload.*")
+        .select("*", F.inline(F.transform(F.array(only_value), new_columns)))
         .drop("_frame")
     )
 
@@ -107,10 +115,9 @@ def open_events(records: DataFrame, spec: TableSpec, source: Iterable[str] = ())
         "ts_ms": "bigint",
     }
     return (
-        parse_envelopes(records, payload)
+        parse_envelopes(records, payload, reason=lambda envelope: _broken_rule(envelope, spec))
         .withColumnsRenamed({"op": "cdc_op", "ts_ms": "cdc_ts_ms"})
-        .withColumns({"cdc_lsn": F.col("source.lsn"), "reason": _broken_rule(spec)})
-        .drop("envelope")
+        .withColumn("cdc_lsn", F.col("source.lsn"))
     )
 
 
@@ -129,20 +136,28 @@ def _struct_type(members: Mapping[str, str]) -> str:
     return f"struct<{schema_ddl(members)}>"
 
 
-def _broken_rule(spec: TableSpec) -> Column:
+def _utf8_text(column: str) -> Column:
+    """The bytes as text, or null if they are not UTF-8.
+
+    Formatting replaces malformed bytes, and is several times faster than ``try_validate_utf8``.
+    """
+    text = F.col(column).cast("string")
+    return F.when(F.format_string("%s", text) == text, text)
+
+
+def _broken_rule(envelope: Column, spec: TableSpec) -> Column:
+    payload = envelope["payload"]
+    before, after, op = payload["before"], payload["after"], payload["op"]
     reason = (
-        F.when(F.isnull("envelope"), "bad_json")
-        .when(F.isnull("envelope.payload"), "no_payload")
-        .when(F.isnull("cdc_op") | ~F.col("cdc_op").isin(*OPERATIONS), "bad_op")
-        .when(F.isnull("cdc_ts_ms"), "no_time")
+        F.when(envelope.isNull(), "bad_json")
+        .when(payload.isNull(), "no_payload")
+        .when(op.isNull() | ~op.isin(*OPERATIONS), "bad_op")
+        .when(payload["ts_ms"].isNull(), "no_time")
     )
     for name in spec.keys:
-        reason = reason.when(either_image(name).isNull(), "no_key")
+        reason = reason.when(after[name].isNull() & before[name].isNull(), "no_key")
     for name in spec.amounts:
-        if spec.check_both_images:
-            checked = [F.col(f"before.{name}"), F.col(f"after.{name}")]
-        else:
-            checked = [either_image(name)]
-        for wire in checked:
+        both = [after[name], before[name]]
+        for wire in both if spec.check_both_images else [F.coalesce(*both)]:
             reason = reason.when(spec.codec(name).is_undecodable(wire), f"bad_{name}")
     return reason

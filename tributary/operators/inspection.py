@@ -27,11 +27,12 @@ def provenance(records: DataFrame) -> DataFrame:
 def wire_images(records: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per record and row ``image`` that it has, with the members still in ``wire`` form."""
     payload = dict.fromkeys(("before", "after"), image_type(spec))
+    images = F.create_map(F.lit("before"), "before", F.lit("after"), "after")
     return (
         parse_envelopes(drop_tombstones(on_topic(records, spec)), payload)
         .select(*POSITION, *payload)
         .distinct()
-        .unpivot(list(POSITION), list(payload), "image", "wire")
+        .select(*POSITION, F.explode(images).alias("image", "wire"))
         .where("wire IS NOT NULL")
     )
 

@@ -1,6 +1,6 @@
 """Audits of the order in which bronze events happened and arrived.
 
-All functions take bronze events with ``bronze_id`` and the micro-batch number in ``batch_no``.
+The audits take bronze events with ``bronze_id`` and the micro-batch number in ``batch_no``.
 """
 
 from __future__ import annotations
@@ -11,10 +11,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.rows import same_values
+from tributary.operators.decode import POSITION
 from tributary.operators.keys import salted
 from tributary.operators.state import BRONZE_ORDER, as_state, earliest_per_key
 from tributary.operators.timeline import Timeline
 
+_IDS_PER_BATCH = 2**36
+
+
+def with_bronze_ids(events: DataFrame) -> DataFrame:
+    """Add ``bronze_id``, which rises with the batch and, within it, with the broker position."""
+    numbered = Timeline.of(events, ["batch_no"], POSITION).numbered("_number").rows
+    first_of_batch = F.col("batch_no").cast("bigint") * _IDS_PER_BATCH
+    return numbered.select((first_of_batch + F.col("_number")).alias("bronze_id"), *events.columns)
+
 
 def late_arrivals(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The events that are older than ``seen_ts_ms``, their key's newest time in earlier batches.

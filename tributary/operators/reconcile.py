@@ -60,19 +60,17 @@ def row_differences(state: DataFrame, export: DataFrame, spec: TableSpec) -> Dat
         original=(export, spec.attributes),
     )
     copy, original = F.col("copy"), F.col("original")
-    is_live = ~copy["is_deleted"]
-    differing = differing_names(copy, original, spec.attributes)
+    live_copy = F.when(~copy["is_deleted"], copy.dropFields("is_deleted"))
     issue = (
         F.when(copy.isNull(), "missing")
-        .when(original.isNull(), F.when(is_live, "extra"))
-        .when(~is_live, "wrongly_deleted")
-        .when(differing.isNotNull(), "differs")
+        .when(original.isNull(), "extra")
+        .when(copy["is_deleted"], "wrongly_deleted")
+        .otherwise("differs")
+    )
+    differing = F.when(issue == "differs", differing_names(copy, original, spec.attributes))
+    return both.where(~live_copy.eqNullSafe(original)).select(
+        "key.*", issue.alias("issue"), differing.alias("differing_columns")
     )
-    return both.select(
-        "key.*",
-        issue.alias("issue"),
-        F.when(is_live & original.isNotNull(), differing).alias("differing_columns"),
-    ).where("issue IS NOT NULL")
 
 
 def control_totals(live: DataFrame, export: DataFrame, summary: SummarySpec) -> DataFrame:

@@ -23,7 +23,7 @@ def bronze_ingest_stream(
     records = stream_table(spark, data_dir, "emp_topic")
     stage = BronzeStage(records, folder, EMPLOYEES, job_warehouse(folder))
     stage.drain()
-    return stage.events.read()
+    return stage.events.read().drop("ingested_at")
 
 
 def bronze_resume_from_checkpoint(
@@ -37,7 +37,7 @@ def bronze_resume_from_checkpoint(
         offset_log=read_table(spark, data_dir, "topic_checkpoint"),
     )
     stage.drain()
-    return stage.events.read()
+    return stage.events.read().drop("ingested_at")
 
 
 def bronze_retry_between_sinks(

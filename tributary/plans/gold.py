@@ -58,7 +58,8 @@ def gold_publish_restart(
 ) -> DataFrame:
     """Publish a summary per history batch across a crash in mid-publish; returns all versions."""
     folder = job_folder(spark, out_dir, "gold-drill")
-    history = BatchReplay(read_table(spark, data_dir, "emp_history"), folder / "history")
+    rows = read_table(spark, data_dir, "emp_history").select("emp_id", *HISTORY_ORDER)
+    history = BatchReplay(rows, folder / "history")
     states = history.stream()
     stage = GoldStage(states, folder, EMPLOYEES, DEPARTMENTS, order=HISTORY_ORDER, keep=None)
     with crash_drill(stage, from_batch=len(history.numbers) // 2):
@@ -72,7 +73,9 @@ def gold_incremental_refresh(
 ) -> DataFrame:
     """Carry silver's summary forward through the bronze batches; returns what each one changed."""
     folder = job_folder(spark, out_dir, "gold-incremental")
-    bronze = BatchReplay(read_table(spark, data_dir, "emp_bronze"), folder / "bronze")
+    events = read_table(spark, data_dir, "emp_bronze")
+    narrow = events.select(*DEPARTMENTS.inputs, *BRONZE_ORDER, "cdc_op", "batch_no")
+    bronze = BatchReplay(narrow, folder / "bronze")
     states = as_state(bronze.stream())
     stage = GoldStage(states, folder, EMPLOYEES, DEPARTMENTS, order=BRONZE_ORDER, keep=None)
     stage.seed(read_table(spark, data_dir, "emp_silver"))

@@ -12,6 +12,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM only interprets longer methods, which code fused for a wide table can reach.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A megabyte of compressed envelopes is half a second of parsing, so it is worth a task.
     "spark.sql.files.openCostInBytes": "1m",
     # Lets bronze write sound and unsound rows side by side without sorting them apart.

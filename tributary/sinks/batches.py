@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tributary.folders import Folder, OwnFolder, no_rows
-from tributary.sources.files import stream_files
+from tributary.sources.files import MAX_BATCH_BYTES, stream_files
 
 
 class BatchFolder:
@@ -47,16 +47,19 @@ class BatchFolder:
         """The history that a batch is added to, even when it is replayed; None for the first."""
         if batch_id == 0:
             return None
-        batches = self.folder.spark.read.schema(self.schema).parquet(self.folder.path)
-        if "batch_id" not in batches.columns:
-            return None
-        return batches.where(F.col("batch_id") < batch_id).drop("batch_id")
+        return self.read_with_ids().where(F.col("batch_id") < batch_id).drop("batch_id")
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
         return self.folder.read(self.schema)
 
-    def stream(self, max_bytes: int | None = None) -> DataFrame:
+    def read_with_ids(self) -> DataFrame:
+        """The rows of all batches, each with its ``batch_id``."""
+        rows = self.folder.spark.read.schema(self.schema).parquet(self.folder.path)
+        is_empty = "batch_id" not in rows.columns
+        return rows.withColumn("batch_id", F.lit(0)) if is_empty else rows
+
+    def stream(self, max_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
         """The history as a stream. It can be started while the folder is still empty."""
         return stream_files(self.folder, self.schema, max_bytes)
 

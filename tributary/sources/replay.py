@@ -37,7 +37,7 @@ class BatchReplay:
 
     def stream(self) -> DataFrame:
         """The stream that receives the batches."""
-        return stream_files(self._arrived, self._schema)
+        return stream_files(self._arrived, self._schema, max_bytes=None)
 
     def recorded_number(self, batch_id: Column) -> Column:
         """The recorded number of the micro-batch with this id."""

@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from tributary.folders import Folder
-from tributary.sources.files import stream_files
+from tributary.sources.files import MAX_BATCH_BYTES, stream_files
 
 RECORD_SCHEMA = (
     "msg_offset bigint, topic string, msg_partition int, msg_key binary, msg_value binary, "
@@ -35,6 +35,7 @@ _KAFKA_COLUMNS = {
 
 # A broker partition with a larger backlog than this is read by several tasks.
 _RECORDS_PER_TASK = 500_000
+_RECORDS_PER_BATCH = 1_000_000_000
 
 
 @dataclass(frozen=True)
@@ -59,6 +60,7 @@ class KafkaSettings:
             "subscribe": topic,
             "startingOffsets": "earliest",
             "failOnDataLoss": "false",
+            "maxOffsetsPerTrigger": str(_RECORDS_PER_BATCH),
             "maxRecordsPerPartition": str(_RECORDS_PER_TASK),
             **self.options,
         }
@@ -73,6 +75,6 @@ def as_records(kafka_rows: DataFrame) -> DataFrame:
     return kafka_rows.select(*_KAFKA_COLUMNS).withColumnsRenamed(_KAFKA_COLUMNS)
 
 
-def stream_archive(archive: Folder, max_bytes: int | None = None) -> DataFrame:
+def stream_archive(archive: Folder, max_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """Records that are kept as Parquet files, as a stream."""
     return stream_files(archive, RECORD_SCHEMA, max_bytes)

@@ -49,12 +49,13 @@ class BronzeStage(Stage):
         warehouse: Warehouse | None = None,
         image: ImageRule = "coalesce",
     ):
-        triaged = triage(records, spec, image, self._extra_columns())
+        # In a stream this is the time of the micro-batch, which a replay of it keeps.
+        ingested_at = F.current_timestamp().alias("ingested_at")
+        triaged = triage(records, spec, image, [ingested_at, *self._extra_columns()])
         super().__init__(triaged, folder)
         self.events = BatchFolder(folder / "events", accepted(triaged).schema)
         self.quarantine = BatchFolder(folder / "quarantine", rejected(triaged).schema)
-        definition = bronze_table(spec, {"msg_partition": "int", "msg_offset": "bigint"})
-        self.table = warehouse.history_table(definition) if warehouse else None
+        self.table = warehouse.history_table(bronze_table(spec)) if warehouse else None
 
     def process(self, batch: DataFrame, batch_id: int) -> BatchCounts:
         watched, seen = observed(

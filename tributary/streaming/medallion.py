@@ -13,6 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tributary.folders import Folder
 from tributary.operators.decode import ImageRule
+from tributary.operators.ordering import with_bronze_ids
+from tributary.sources.files import MAX_BATCH_BYTES
 from tributary.spec import SummarySpec, TableSpec
 from tributary.streaming.bronze import BronzeStage
 from tributary.streaming.gold import GoldStage
@@ -30,6 +32,9 @@ class Medallion:
     therefore start in any order, and run in one application or in one each.
 
     Args:
+        warehouse: If given, every layer is also served from one of its tables.
+        image: How bronze takes a row from an event's two images; see ``decode_changes``.
+        guard: Whether silver leaves newer state alone when a late event arrives.
         max_batch_bytes: Bound on the input of a silver or gold micro-batch.
     """
 
@@ -42,8 +47,9 @@ class Medallion:
         warehouse: Warehouse | None = None,
         image: ImageRule = "coalesce",
         guard: bool = True,
-        max_batch_bytes: int | None = None,
+        max_batch_bytes: int = MAX_BATCH_BYTES,
     ):
+        self._table = spec.table
         self.bronze = BronzeStage(records, root / "bronze", spec, warehouse, image)
         events = self.bronze.events.stream(max_batch_bytes)
         self.silver = SilverStage(events, root / "silver", spec, warehouse=warehouse, guard=guard)
@@ -59,6 +65,20 @@ class Medallion:
         for stage in self.stages:
             stage.drain()
 
+    def export(self, folder: Folder) -> None:
+        """Write bronze, silver history and current state as new, plain Parquet tables.
+
+        They have the names and columns that the bundled jobs read, such as ``emp_bronze.parquet``.
+        """
+        events = self.bronze.events.read_with_ids().withColumnRenamed("batch_id", "batch_no")
+        tables = {
+            "bronze": with_bronze_ids(events),
+            "history": self.silver.history.read(),
+            "silver": self.silver.current.read(),
+        }
+        for layer, rows in tables.items():
+            rows.write.parquet((folder / f"{self._table}_{layer}.parquet").path)
+
     def progress(self) -> DataFrame:
         """The progress logs of all stages."""
         return reduce(DataFrame.unionByName, (stage.progress.read() for stage in self.stages))

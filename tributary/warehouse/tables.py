@@ -7,7 +7,7 @@ from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tributary.spec import SummarySpec, TableSpec, schema_ddl
 
@@ -24,6 +24,7 @@ class TableDefinition:
         required: Columns that may not be null, besides the key.
         widths: Limits of text columns, in code points.
         indexed: Columns that readers look rows up by.
+        identity: A further column in which a database numbers the rows of a table without key.
         guard: Integer order columns; an upsert leaves a stored row that is greater in them.
     """
 
@@ -34,6 +35,7 @@ class TableDefinition:
     required: tuple[str, ...] = ()
     widths: Mapping[str, int] = field(default_factory=dict)
     indexed: tuple[str, ...] = ()
+    identity: str | None = None
     guard: tuple[str, ...] = ()
 
     @property
@@ -48,18 +50,22 @@ class TableDefinition:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns of the rows, in its order and types."""
-        return rows.select(*(F.col(name).cast(kind) for name, kind in self.columns.items()))
+        return rows.select(*self.columns).to(StructType.fromDDL(schema_ddl(self.columns)))
 
 
-def bronze_table(spec: TableSpec, position: Mapping[str, str]) -> TableDefinition:
-    """Every event, under the columns in ``position`` that say where it came from."""
+def bronze_table(spec: TableSpec, has_ids: bool = False) -> TableDefinition:
+    """Every event under a ``bronze_id``: its own, or else a new one beside its broker position."""
+    position = {"msg_partition": "int", "msg_offset": "bigint"}
+    origin = {"bronze_id": "bigint"} if has_ids else position
     change = {"cdc_op": "string", "cdc_ts_ms": "bigint", "cdc_lsn": "bigint"}
     return TableDefinition(
         f"{spec.table}_bronze",
-        {**position, **change, **spec.columns},
+        {**origin, **change, **spec.columns},
         stamp="ingested_at",
-        required=(*position, "cdc_op", "cdc_ts_ms", *spec.keys),
+        key=("bronze_id",) if has_ids else (),
+        required=(*origin, "cdc_op", "cdc_ts_ms", *spec.keys),
         indexed=(spec.keys[0], "cdc_ts_ms"),
+        identity=None if has_ids else "bronze_id",
     )
 
 
