@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tributary.folders import Folder
-from tributary.operators.keys import with_keys, without_keys
 from tributary.operators.state import latest_per_key
 from tributary.sinks.versions import Part, VersionedFolder
 
 # Earlier batches are merged into larger parts so that the table never has more parts than this.
 MAX_PARTS = 8
 
-# Stored rows stay out of the shuffle when they outnumber the recent ones this many times.
+# Stored rows stay out of the shuffle when they outnumber the recent ones this many times, and the
+# recent ones are few enough for their key hashes, at eight bytes each, to be broadcast.
 _SETTLED_RATIO = 10
+_MAX_BROADCAST_HASHES = 4_000_000
 
 _UPSERT_NO = "_upsert_no"
 
@@ -86,20 +87,21 @@ class KeyedTable:
     def last_upsert_is_small(self) -> bool:
         """Whether following ``last_changes`` is cheaper than reading the whole table."""
         *stored, staged = self.store.current().parts
-        return _outnumber(stored, [staged])
+        return _are_few([staged], beside=stored)
 
     def last_changes(self) -> DataFrame:
         """The ``before`` and ``after`` row of each key that the latest upsert won."""
         current = self.store.current()
         stored = self.store.read_parts(current.parts[:-1], current.schema)
         staged = self.store.read_parts(current.parts[-1:], current.schema)
+        if self.last_upsert_is_small():
+            stored = self._match_hashes(stored, staged, "left_semi")
         row = F.struct(*staged.drop(_UPSERT_NO).columns)
         rivals = Window.partitionBy(*self.keys).orderBy(*self._order)
         before = F.lag(row).over(rivals)
         has_won = (F.col(_UPSERT_NO) == current.number) & F.lead(_UPSERT_NO).over(rivals).isNull()
         return (
-            with_keys(stored, staged, self.keys)
-            .unionByName(staged)
+            stored.unionByName(staged)
             .select(before.alias("before"), row.alias("after"), has_won.alias("won"))
             .where("won")
             .drop("won")
@@ -108,15 +110,21 @@ class KeyedTable:
     def _winners(self, parts: Sequence[Part], schema: StructType) -> DataFrame:
         if len(parts) == 1:
             return self.store.read_parts(parts, schema)
-        if not _outnumber(parts[:1], parts[1:]):
+        if not _are_few(parts[1:], beside=parts[:1]):
             return latest_per_key(self.store.read_parts(parts, schema), self.keys, self._order)
         settled = self.store.read_parts(parts[:1], schema)
         recent = self.store.read_parts(parts[1:], schema)
-        contested = with_keys(settled, recent, self.keys).unionByName(recent)
-        return without_keys(settled, recent, self.keys).unionByName(
+        contested = self._match_hashes(settled, recent, "left_semi").unionByName(recent)
+        return self._match_hashes(settled, recent, "left_anti").unionByName(
             latest_per_key(contested, self.keys, self._order)
         )
 
+    def _match_hashes(self, stored: DataFrame, few: DataFrame, how: str) -> DataFrame:
+        """Filter by key hash. A collision only sends a row through the shuffle for nothing."""
+        key_hash = F.xxhash64(*self.keys)
+        hashes = F.broadcast(few.select(key_hash.alias("_hash")))
+        return stored.join(hashes, key_hash == F.col("_hash"), how)
+
     def _make_room(self, parts: Sequence[Part], schema: StructType) -> Sequence[Part]:
         """If need be, merge the two newest parts and each older one no larger than those after."""
         if len(parts) < self._max_parts:
@@ -131,8 +139,8 @@ def _rows(parts: Sequence[Part]) -> int:
     return sum(part.rows for part in parts)
 
 
-def _outnumber(older: Sequence[Part], newer: Sequence[Part]) -> bool:
-    return _rows(older) >= _SETTLED_RATIO * _rows(newer)
+def _are_few(parts: Sequence[Part], beside: Sequence[Part]) -> bool:
+    return _rows(parts) <= min(_rows(beside) / _SETTLED_RATIO, _MAX_BROADCAST_HASHES)
 
 
 def _widened(schema: StructType, stored: StructType) -> StructType:
