@@ -14,6 +14,9 @@ from tributary.warehouse.parquet import ParquetWarehouse
 from tributary.warehouse.sql import SqlWarehouse
 from tributary.warehouse.tables import Warehouse
 
+# Tiny tables are done before the JVM's optimizing compiler would pay off.
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -22,6 +25,7 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": _JVM_OPTIONS,
             # Generated code that does not compile would otherwise only make a job slow.
             "spark.sql.codegen.fallback": "false",
             "spark.sql.shuffle.partitions": "8",

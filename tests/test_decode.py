@@ -1,5 +1,6 @@
 """From broker records to typed events. The damaged records are made up for these tests."""
 
+import json
 from datetime import date
 from decimal import Decimal
 
@@ -8,7 +9,7 @@ import pytest
 from tests.samples import envelope, frame, image, record, records, values, wire
 from tributary import TableSpec
 from tributary.hr import EMPLOYEES, PAY_ITEMS
-from tributary.operators.decode import accepted, decode_changes, rejected, triage
+from tributary.operators.decode import accepted, decode_changes, rejected, rewrap, triage
 from tributary.sources.topic import KafkaSettings, as_records
 
 SOUND = envelope("c", 1, after=image(1))
@@ -42,6 +43,13 @@ def test_every_unsound_value_is_rejected_for_its_first_fault_with_its_bytes(spar
     assert values(accepted(triaged), "msg_offset") == [0]
 
 
+def test_a_bare_payload_is_recovered_from_the_quarantine(spark):
+    bare = json.dumps(json.loads(SOUND)["payload"]).encode()
+    quarantined = rejected(triage(topic(spark, b"{}", bare, bare[:-1], SOUND), EMPLOYEES))
+    recovered = decode_changes(rewrap(quarantined), EMPLOYEES)
+    assert values(recovered, "msg_offset", "emp_id", "salary") == [(1, 1, 100)]
+
+
 def test_a_mistyped_member_is_null_and_leaves_its_neighbours_alone(spark):
     after = image(5_000_000_000, hire_date="yesterday", status=5, email="a@example.test", extra=[1])
     events = decode_changes(topic(spark, envelope("c", 1, after=after, lsn="9")), EMPLOYEES)

@@ -1,4 +1,6 @@
-"""Every job whose result SQL can state returns exactly that."""
+"""Every job whose result SQL can state returns exactly that, on three sets of tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -6,24 +8,42 @@ from tests.compare import EXPECTED_SQL, assert_job_matches_sql
 from tributary.operators.timeline import SMALL_TABLE_ROWS
 from tributary.plans.catalog import JOBS
 
+_JOBS_AT_ONCE = 4
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, awkward_dir, empty_dir):
+    """Starts the selected comparisons a few at a time, as one alone leaves most cores idle.
+
+    The awkward rows get the plans of large tables, and a time zone that is not UTC.
+    """
+    as_if_large = spark.newSession()
+    as_if_large.conf.set(SMALL_TABLE_ROWS, "1")
+    as_if_large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    as_if_large.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+    setups = {
+        "sample": (spark, data_root / "sf0.01"),
+        "awkward": (as_if_large, awkward_dir),
+        "empty": (spark, empty_dir),
+    }
+    selected = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
+        started = {}
+        for item in selected:
+            tables, name = item.callspec.params["tables"], item.callspec.params["name"]
+            session, data_dir = setups[tables]
+            started[tables, name] = pool.submit(assert_job_matches_sql, session, name, data_dir)
+        yield started
+        pool.shutdown(cancel_futures=True)
+
 
 @pytest.mark.parametrize("name", EXPECTED_SQL)
-def test_on_sample_tables(spark, data_root, name):
-    assert_job_matches_sql(spark, name, data_root / "sf0.01")
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_a_job_matches_its_sql(comparisons, tables, name):
+    comparisons[tables, name].result()
 
 
-@pytest.mark.parametrize("name", EXPECTED_SQL)
-def test_on_awkward_rows_with_the_plans_of_large_tables(spark, awkward_dir, configure, name):
-    configure(SMALL_TABLE_ROWS, 1)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.session.timeZone", "Asia/Kathmandu")
-    assert_job_matches_sql(spark, name, awkward_dir)
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in EXPECTED_SQL:
-        assert_job_matches_sql(spark, name, empty_dir)
-    else:
-        rows = JOBS[name](spark, str(empty_dir)).collect()
-        assert all(row.asDict().get("is_skipped") for row in rows)
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in EXPECTED_SQL])
+def test_any_other_job_finds_nothing_in_empty_tables(spark, empty_dir, name):
+    rows = JOBS[name](spark, str(empty_dir)).collect()
+    assert all(row.asDict().get("is_skipped") for row in rows)

@@ -2,11 +2,9 @@
 
 import pytest
 
+from tests.awkward import awkward_tables, write_tables
 from tests.compare import EXPECTED_SQL, assert_same, run_duckdb
-from tests.samples import values
-from tributary.hr import EMPLOYEES
-from tributary.operators.merge import resync
-from tributary.operators.retention import compact_history
+from tests.samples import add_file, values
 from tributary.plans.catalog import JOBS
 from tributary.sinks.versions import VersionedFolder
 from tributary.sources.tables import read_table
@@ -32,19 +30,27 @@ def test_a_second_run_into_the_same_folder(spark, awkward_dir, folder, name):
     assert_same(result, run_duckdb(EXPECTED_SQL[name], awkward_dir))
 
 
-def test_compacted_history_gives_the_same_gold_and_shrinks_no_further(spark, awkward_dir, folder):
-    compacted = JOBS["history_compaction"](spark, awkward_dir, horizon_ms=1)
-    assert_same(compact_history(compacted, EMPLOYEES.keys, horizon_ms=1), compacted)
-    assert (folder / "emp_history.parquet").write(compacted) < 500
-    gold = EXPECTED_SQL["gold_summary_stream"]
-    assert_same(run_duckdb(gold, folder.path), run_duckdb(gold, awkward_dir))
+def test_history_compacted_in_place_gives_the_same_gold_and_shrinks_no_further(spark, folder):
+    history = add_file(folder, "emp_history", awkward_tables(1)["emp_history"])
+    gold = run_duckdb(EXPECTED_SQL["gold_summary_stream"], folder.path)
+    sizes = [read_table(spark, folder.path, "emp_history").count()]
+    for _ in range(2):
+        JOBS["history_compaction"](spark, folder.path, out_dir=history.path, horizon_ms=1)
+        sizes.append(read_table(spark, folder.path, "emp_history").count())
+    assert sizes[0] > sizes[1] == sizes[2]
+    assert_same(JOBS["gold_summary_stream"](spark, folder.path), gold)
 
 
-def test_a_resynced_table_equals_the_source_and_needs_no_more_repair(spark, awkward_dir):
-    repaired = JOBS["silver_resync_from_source"](spark, awkward_dir)
-    source = read_table(spark, awkward_dir, "emp_source")
-    assert_same(repaired.where("NOT is_deleted").select(*EMPLOYEES.columns), source)
-    assert set(values(resync(repaired, source, EMPLOYEES), "repair")) == {"none"}
+def test_a_table_resynced_in_place_equals_the_source_and_outranks_older_events(spark, folder):
+    data_dir = write_tables(folder, awkward_tables(1))
+    for _ in range(2):
+        repaired = JOBS["silver_resync_from_source"](
+            spark, data_dir, out_dir=data_dir / "emp_silver.parquet"
+        )
+    assert set(values(repaired, "repair")) == {"none"}
+    source = read_table(spark, data_dir, "emp_source")
+    assert_same(repaired.where("NOT is_deleted").select(source.columns), source)
+    assert source.exceptAll(JOBS["live_employees"](spark, data_dir)).isEmpty()
 
 
 def test_a_purge_removes_exactly_the_purged_employees(spark, awkward_dir, folder):

@@ -7,8 +7,8 @@ import inspect
 import json
 import logging
 import signal
+import threading
 from collections.abc import Callable, Mapping, Sequence
-from contextlib import suppress
 from dataclasses import replace
 from pathlib import Path
 from typing import get_args
@@ -83,8 +83,8 @@ def _parser() -> argparse.ArgumentParser:
     show = commands.add_parser("show", parents=[layers, output], help="read a stored table")
     show.add_argument("name", choices=_TABLES)
     show.set_defaults(run=_show)
-    export = commands.add_parser("export", parents=[layers], help="copy layers to plain tables")
-    export.add_argument("data_dir", help="folder that takes the tables, for the bundled jobs")
+    export = commands.add_parser("export", parents=[layers], help="copy layers for the jobs")
+    export.add_argument("data_dir", help="folder that takes the tables")
     export.set_defaults(run=_export)
     job = commands.add_parser("job", parents=[output], help="run a bundled job")
     job.add_argument("name", choices=JOBS, metavar="name")
@@ -97,10 +97,11 @@ def _parser() -> argparse.ArgumentParser:
 
 def _serve(options: argparse.Namespace) -> None:
     stages = _chosen_stages(options)
+    stopping = threading.Event()
     for stop_request in (signal.SIGINT, signal.SIGTERM):
-        signal.signal(stop_request, signal.default_int_handler)
-    with suppress(KeyboardInterrupt), standing(stages, options.interval) as services:
-        await_any(services)
+        signal.signal(stop_request, lambda *_: stopping.set())
+    with standing(stages, options.interval, stopping.is_set) as services:
+        await_any(services, until=stopping.is_set)
 
 
 def _drain(options: argparse.Namespace) -> None:

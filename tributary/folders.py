@@ -78,10 +78,10 @@ class Folder:
         """All Parquet files below this folder; the names of subfolders add no columns."""
         return self.spark.read.schema(schema).parquet(self.path, recursiveFileLookup=True)
 
-    def write(self, rows: DataFrame) -> int:
+    def write(self, rows: DataFrame, partition_by: str | None = None) -> int:
         """Write rows to this folder, which must be new, and return how many there were."""
         watched, written = observed(rows, row_count=F.count("*"))
-        watched.write.parquet(self.path)
+        watched.write.parquet(self.path, partitionBy=partition_by)
         return written.get["row_count"]
 
     def store(self, rows: DataFrame) -> DataFrame:

@@ -70,6 +70,16 @@ def rejected(triaged: DataFrame) -> DataFrame:
     return triaged.where(~is_accepted()).select("_rejection.*")
 
 
+def rewrap(quarantined: DataFrame) -> DataFrame:
+    """The rejected records that have no payload, with their value put into an envelope as one.
+
+    A connector whose converter leaves out schemas sends the payload bare.
+    """
+    wrapped = F.concat(F.lit(b'{"payload":'), "msg_value", F.lit(b"}"))
+    bare = quarantined.where("reason = 'no_payload'").drop("reason")
+    return bare.withColumn("msg_value", wrapped)
+
+
 def decode_images(records: DataFrame, spec: TableSpec, source: Iterable[str] = ()) -> DataFrame:
     """Sound events with their key, and ``before`` and ``after`` each decoded by itself.
 

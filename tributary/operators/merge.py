@@ -79,10 +79,22 @@ def with_sync_times(steps: DataFrame, events: DataFrame, spec: TableSpec) -> Dat
     )
 
 
-def resync(stored: DataFrame, export: DataFrame, spec: TableSpec) -> DataFrame:
-    """The stored table brought in line with a full export, with the ``repair`` each row needed."""
+def resync(stored: DataFrame, export: DataFrame, spec: TableSpec, at_ms: int) -> DataFrame:
+    """The stored table brought in line with a full export, with the ``repair`` each row needed.
+
+    A repaired row is dated ``at_ms``, the time of the export, so that a guarded merge does not let
+    an older event undo the repair.
+    """
+    marks = {
+        "last_cdc_op": F.when(F.isnull("new"), "d").otherwise("r"),
+        "last_synced_at": F.timestamp_millis(F.lit(at_ms)),
+        "cdc_ts_ms": F.lit(at_ms),
+        "cdc_lsn": F.lit(None),
+    }
     both = side_by_side(
-        spec.keys, old=(stored, [*spec.attributes, "is_deleted"]), new=(export, spec.attributes)
+        spec.keys,
+        old=(stored, [*spec.attributes, "is_deleted", *marks]),
+        new=(export, spec.attributes),
     )
     old, new = F.col("old"), F.col("new")
     repair = (
@@ -93,6 +105,12 @@ def resync(stored: DataFrame, export: DataFrame, spec: TableSpec) -> DataFrame:
         .when(same_values(old, new, spec.attributes), "none")
         .otherwise("update")
     )
-    return both.withColumn("kept", F.coalesce(new, old.dropFields("is_deleted"))).select(
-        "key.*", "kept.*", new.isNull().alias("is_deleted"), repair.alias("repair")
+    kept = F.coalesce(new, old.dropFields("is_deleted", *marks))
+    is_repaired = F.col("repair") != "none"
+    return both.withColumns({"kept": kept, "repair": repair}).select(
+        "key.*",
+        "kept.*",
+        new.isNull().alias("is_deleted"),
+        *(F.when(is_repaired, now).otherwise(old[name]).alias(name) for name, now in marks.items()),
+        "repair",
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.hr import EMPLOYEES
-from tributary.operators.decode import POSITION, decode_changes, rejected, triage
+from tributary.operators.decode import POSITION, decode_changes, rejected, rewrap, triage
 from tributary.operators.envelope import operation_counts
 from tributary.plans.common import job_folder, job_warehouse, publish
 from tributary.sources.tables import read_table, stream_table
@@ -104,6 +104,16 @@ def bronze_quarantine(
     )
 
 
+def quarantine_redrive(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
+    """Recover the quarantined events whose only fault is that they came without an envelope."""
+    folder = job_folder(spark, out_dir, "redrive")
+    records = read_table(spark, data_dir, "emp_topic")
+    quarantine = publish(rejected(triage(records, EMPLOYEES.narrowed())), folder / "quarantine")
+    return publish(decode_changes(rewrap(quarantine), EMPLOYEES), folder / "recovered")
+
+
 def route_by_source_table(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:

@@ -48,6 +48,15 @@ SELECT msg_partition, msg_offset, verdict AS reason,
 FROM records WHERE verdict NOT IN ('sound', 'tombstone') GROUP BY ALL
 """
 
+QUARANTINE_REDRIVE = f"""
+WITH rewrapped AS (
+    WITH {EVENTS}
+    SELECT topic, msg_partition, msg_offset, encode('{{"payload":' || body || '}}') AS msg_value
+    FROM records WHERE verdict = 'no_payload'
+)
+FROM (WITH emp_topic AS (FROM rewrapped), {EVENTS} SELECT {EVENT} FROM sound)
+"""
+
 ROUTE_BY_SOURCE_TABLE = f"""
 WITH {ENVELOPES},
 named AS (

@@ -14,14 +14,10 @@ from tributary.operators.capture import (
     encode_changes,
     snapshot_reads,
 )
-from tributary.plans.common import job_folder
+from tributary.plans.common import FIRST_EXPORT_MS, NEXT_EXPORT_MS, job_folder
 from tributary.sinks.topic import TopicFolder
 from tributary.sources.tables import read_table
 
-# When the two exports were taken: the start of 2 and of 9 June 2025, UTC.
-FIRST_EXPORT_MS = 1_748_822_400_000
-NEXT_EXPORT_MS = 1_749_427_200_000
-
 
 def initial_snapshot_publish(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, at_ms: int = FIRST_EXPORT_MS

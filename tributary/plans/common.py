@@ -19,6 +19,10 @@ from tributary.warehouse.tables import Warehouse
 STATE_COLUMNS = (*EMPLOYEES.columns, *STATE_FLAGS)
 TIMED_STATE_COLUMNS = (*STATE_COLUMNS, *CHANGE_ORDER)
 
+# When the two exports of the source were taken: the start of 2 and of 9 June 2025, UTC.
+FIRST_EXPORT_MS = 1_748_822_400_000
+NEXT_EXPORT_MS = 1_749_427_200_000
+
 # emp_history has no log position. Its ties go to the later batch, then to the values that gold
 # reads, so that rows which still tie give the same summary.
 HISTORY_ORDER = ("cdc_ts_ms", "batch_no", "is_deleted", "salary", "dept_name")
@@ -48,10 +52,10 @@ def job_warehouse(folder: Folder) -> Warehouse:
     return job_database(folder) or ParquetWarehouse(folder / "warehouse")
 
 
-def publish(rows: DataFrame, folder: Folder) -> DataFrame:
+def publish(rows: DataFrame, folder: Folder, partition_by: str | None = None) -> DataFrame:
     """Make the rows the folder's current version, and return them as read back from it."""
     versions = VersionedFolder(folder)
-    versions.publish(rows)
+    versions.publish(rows, partition_by=partition_by)
     return versions.read()
 
 

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tributary.folders import materialize
 from tributary.hr import DEPARTMENTS, EMPLOYEES
 from tributary.operators.capture import changes_between, snapshot_reads
+from tributary.operators.decode import is_accepted, triage
 from tributary.operators.reconcile import replica
 from tributary.operators.state import TOPIC_ORDER, candidates, latest_per_key, live_rows
 from tributary.operators.summary import summarize
-from tributary.plans.capture import FIRST_EXPORT_MS, NEXT_EXPORT_MS
 from tributary.plans.common import (
+    FIRST_EXPORT_MS,
+    NEXT_EXPORT_MS,
     TIMED_STATE_COLUMNS,
     job_database,
     job_folder,
@@ -21,7 +26,6 @@ from tributary.plans.common import (
 from tributary.sinks.topic import TopicFolder
 from tributary.sources.tables import read_table, stream_table
 from tributary.sources.topic import KafkaSettings
-from tributary.streaming.bronze import BronzeStage
 from tributary.streaming.medallion import Medallion, await_any, standing
 
 
@@ -49,11 +53,12 @@ def medallion_end_to_end(
 def medallion_backfill(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Catch all layers up in a single run, from stored state, unmerged events and the topic."""
+    """Catch all layers up in one batch run, from stored state, unmerged events and the topic."""
     folder = job_folder(spark, out_dir, "backfill")
-    bronze = BronzeStage(stream_table(spark, data_dir, "emp_topic"), folder / "bronze", EMPLOYEES)
-    bronze.drain()
-    everything = candidates(stored_and_unmerged(spark, data_dir), bronze.events.read())
+    triaged = triage(read_table(spark, data_dir, "emp_topic"), EMPLOYEES)
+    layer = F.when(is_accepted(), "bronze").otherwise("quarantine")
+    landed = publish(triaged.withColumn("layer", layer), folder / "landed", partition_by="layer")
+    everything = candidates(stored_and_unmerged(spark, data_dir), landed.where("layer = 'bronze'"))
     latest = latest_per_key(everything, EMPLOYEES.keys, [*TOPIC_ORDER, "bronze_id"])
     current = publish(latest.select(*TIMED_STATE_COLUMNS), folder / "silver")
     return publish(summarize(live_rows(current), DEPARTMENTS), folder / "gold")
@@ -67,7 +72,7 @@ def source_to_gold_replication(
     first = read_table(spark, data_dir, "emp_source")
     second = read_table(spark, data_dir, "emp_source_next")
     topic = TopicFolder(folder / "topic", EMPLOYEES)
-    layers = Medallion(topic.stream(), folder, EMPLOYEES, DEPARTMENTS)
+    layers = Medallion(topic.stream(), folder, EMPLOYEES, DEPARTMENTS, image="op")
     topic.publish(snapshot_reads(first, EMPLOYEES, FIRST_EXPORT_MS), batch_id=0)
     layers.drain()
     changes = changes_between(first, second, EMPLOYEES, NEXT_EXPORT_MS)
@@ -93,7 +98,8 @@ def live_broker_service(
     folder = job_folder(spark, out_dir, "service")
     layers = Medallion(records, folder, EMPLOYEES, DEPARTMENTS, job_database(folder))
     with standing(layers.stages) as services:
-        await_any(services, run_seconds)
+        deadline = time.monotonic() + run_seconds
+        await_any(services, until=lambda: time.monotonic() >= deadline)
     layers.drain()
     return layers.gold.read()
 
@@ -106,3 +112,16 @@ def stream_progress_log(
     layers = Medallion(records, job_folder(spark, out_dir, "medallion"), EMPLOYEES, DEPARTMENTS)
     layers.drain()
     return layers.progress()
+
+
+def layers_export(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Run bronze and silver, and export them as tables that the other jobs can read.
+
+    The tables go to ``tables`` in the job's folder. Returns the events with their new ids.
+    """
+    folder = job_folder(spark, out_dir, "export")
+    layers = Medallion(stream_table(spark, data_dir, "emp_topic"), folder, EMPLOYEES)
+    layers.drain()
+    tables = folder / "tables"
+    layers.export(tables)
+    return read_table(spark, tables.path, "emp_bronze").drop("ingested_at")

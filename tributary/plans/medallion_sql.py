@@ -1,6 +1,7 @@
 """The results of the end-to-end jobs, stated in DuckDB SQL."""
 
 from tributary.plans.common_sql import (
+    ATTRIBUTES,
     CANDIDATES,
     EVENT,
     EVENTS,
@@ -29,3 +30,11 @@ SELECT dept_name, {FIGURES} FROM winners WHERE NOT is_deleted GROUP BY dept_name
 """
 
 SOURCE_TO_GOLD_REPLICATION = f"SELECT dept_name, {FIGURES} FROM emp_source_next GROUP BY dept_name"
+
+# For a topic that fits one micro-batch.
+LAYERS_EXPORT = f"""
+WITH {EVENTS}
+SELECT row_number() OVER (ORDER BY msg_partition, msg_offset) AS bronze_id,
+    cdc_op, cdc_ts_ms, cdc_lsn, emp_id, {ATTRIBUTES}, 0 AS batch_no
+FROM sound
+"""

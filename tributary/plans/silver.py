@@ -18,6 +18,7 @@ from tributary.operators.state import (
     padded,
 )
 from tributary.plans.common import (
+    FIRST_EXPORT_MS,
     STATE_COLUMNS,
     TIMED_STATE_COLUMNS,
     job_folder,
@@ -150,9 +151,10 @@ def merge_sync_times(
 
 
 def silver_resync_from_source(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, at_ms: int = FIRST_EXPORT_MS
 ) -> DataFrame:
     """Repair a drifted current-state table from a full export: add, correct, revive and flag."""
     stored = read_table(spark, data_dir, "emp_silver")
-    repaired = resync(stored, read_table(spark, data_dir, "emp_source"), EMPLOYEES)
-    return publish(repaired, job_folder(spark, out_dir, "silver-resynced"))
+    repaired = resync(stored, read_table(spark, data_dir, "emp_source"), EMPLOYEES, at_ms)
+    written = publish(repaired, job_folder(spark, out_dir, "silver-resynced"))
+    return written.select(*EMPLOYEES.columns, "is_deleted", "repair")

@@ -45,9 +45,10 @@ class BatchFolder:
 
     def before(self, batch_id: int) -> DataFrame | None:
         """The history that a batch is added to, even when it is replayed; None for the first."""
-        if batch_id == 0:
+        batches = self._partitioned() if batch_id > 0 else None
+        if batches is None:
             return None
-        return self.read_with_ids().where(F.col("batch_id") < batch_id).drop("batch_id")
+        return batches.where(F.col("batch_id") < batch_id).drop("batch_id")
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
@@ -55,13 +56,17 @@ class BatchFolder:
 
     def read_with_ids(self) -> DataFrame:
         """The rows of all batches, each with its ``batch_id``."""
-        rows = self.folder.spark.read.schema(self.schema).parquet(self.folder.path)
-        is_empty = "batch_id" not in rows.columns
-        return rows.withColumn("batch_id", F.lit(0)) if is_empty else rows
+        batches = self._partitioned()
+        return self.read().withColumn("batch_id", F.lit(0)) if batches is None else batches
 
     def stream(self, max_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
         """The history as a stream. It can be started while the folder is still empty."""
         return stream_files(self.folder, self.schema, max_bytes)
 
+    def _partitioned(self) -> DataFrame | None:
+        """The folder with ``batch_id`` as a partition column; None while it has no batch."""
+        rows = self.folder.spark.read.schema(self.schema).parquet(self.folder.path)
+        return rows if "batch_id" in rows.columns else None
+
     def _place(self, batch_id: int) -> Folder:
         return self.folder / f"batch_id={batch_id}"

@@ -62,9 +62,11 @@ class VersionedFolder:
         # The parts written through this object, each with the last version that used it.
         self._written: dict[str, tuple[OwnFolder, int]] = {}
 
-    def publish(self, rows: DataFrame, batch_id: int | None = None) -> int:
+    def publish(
+        self, rows: DataFrame, batch_id: int | None = None, partition_by: str | None = None
+    ) -> int:
         """Make the rows the whole content, unless the batch is in already; returns their count."""
-        part = self.write_part(rows)
+        part = self.write_part(rows, partition_by)
         self.switch_to(part, rows.schema, batch_id)
         return part.rows
 
@@ -113,11 +115,11 @@ class VersionedFolder:
         current = None if batch_id is None else self.current()
         return current is not None and current.batch_id == batch_id
 
-    def write_part(self, rows: DataFrame) -> Part:
+    def write_part(self, rows: DataFrame, partition_by: str | None = None) -> Part:
         """Write files that no reader sees until a commit names them."""
         place = OwnFolder(self.folder, "part")
         self._written[place.name] = (place, self._count_versions())
-        return Part(place.name, place.write(rows))
+        return Part(place.name, place.write(rows, partition_by))
 
     def discard(self, part: Part) -> None:
         """Remove a part that ``write_part`` has just returned and that will not be committed."""

@@ -1,4 +1,8 @@
-"""The stored HR tables that the bundled jobs read: ``<name>.parquet`` files or folders."""
+"""The stored HR tables that the bundled jobs read: ``<name>.parquet`` files or folders.
+
+Once a version has been published to a table's folder, that version is the table. A job that is
+given the folder as its ``out_dir`` therefore switches all readers over at once.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tributary.folders import Folder
 from tributary.hr import EMPLOYEES
+from tributary.sinks.versions import VersionedFolder
 from tributary.sources.files import stream_files
 from tributary.sources.topic import OFFSET_LOG_SCHEMA, RECORD_SCHEMA
 
@@ -38,4 +43,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _location(spark: SparkSession, data_dir: str, name: str) -> Folder:
-    return Folder(spark, str(data_dir)) / f"{name}.parquet"
+    location = Folder(spark, str(data_dir)) / f"{name}.parquet"
+    version = VersionedFolder(location).current()
+    if version is None:
+        return location
+    if len(version.parts) != 1:
+        raise ValueError(f"{location.path} holds unmerged upserts; export it first")
+    return location / version.parts[0].name

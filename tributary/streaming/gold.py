@@ -96,7 +96,7 @@ class GoldStage(SummaryStage):
         watched, seen = watch_events(batch)
         if not self.state.upsert(latest_per_key(watched, self._keys, self._order), batch_id):
             return BatchCounts()
-        with OwnFolder(self.folder, "_scratch") as scratch:
+        with OwnFolder(self.folder, "scratch") as scratch:
             counts = self._publish(self._totals_after(batch_id, scratch), batch_id)
         return replace(counts, **seen.get)
 

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import math
-import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from functools import reduce
 
@@ -14,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tributary.folders import Folder
 from tributary.operators.decode import ImageRule
 from tributary.operators.ordering import with_bronze_ids
+from tributary.sinks.versions import VersionedFolder
 from tributary.sources.files import MAX_BATCH_BYTES
 from tributary.spec import SummarySpec, TableSpec
 from tributary.streaming.bronze import BronzeStage
@@ -66,10 +65,7 @@ class Medallion:
             stage.drain()
 
     def export(self, folder: Folder) -> None:
-        """Write bronze, silver history and current state as new, plain Parquet tables.
-
-        They have the names and columns that the bundled jobs read, such as ``emp_bronze.parquet``.
-        """
+        """Publish bronze, history and current state as the tables that the bundled jobs read."""
         events = self.bronze.events.read_with_ids().withColumnRenamed("batch_id", "batch_no")
         tables = {
             "bronze": with_bronze_ids(events),
@@ -77,7 +73,7 @@ class Medallion:
             "silver": self.silver.current.read(),
         }
         for layer, rows in tables.items():
-            rows.write.parquet((folder / f"{self._table}_{layer}.parquet").path)
+            VersionedFolder(folder / f"{self._table}_{layer}.parquet").publish(rows)
 
     def progress(self) -> DataFrame:
         """The progress logs of all stages."""
@@ -86,27 +82,29 @@ class Medallion:
 
 @contextmanager
 def standing(
-    stages: Sequence[Stage], interval_seconds: float | None = None
+    stages: Sequence[Stage],
+    interval_seconds: float | None = None,
+    is_cancelled: Callable[[], bool] = lambda: False,
 ) -> Iterator[list[StreamingQuery]]:
     """Keep the stages running on their timers for the duration of the block.
 
     Each stage starts when the one before has finished its first trigger, so a backlog flows
     through at once instead of waiting out every interval.
+
+    Args:
+        is_cancelled: Ends that wait early, so that a stop request need not sit out a backlog.
     """
     with ExitStack() as running:
         queries = []
         for stage in stages:
-            query = stage.start(interval_seconds)
-            running.callback(query.stop)
-            queries.append(query)
-            while query.lastProgress is None and not query.awaitTermination(_POLL_SECONDS):
-                continue
+            queries.append(stage.start(interval_seconds))
+            running.callback(queries[-1].stop)
+            await_any(queries, until=lambda: is_cancelled() or queries[-1].lastProgress is not None)
         yield queries
 
 
-def await_any(queries: Sequence[StreamingQuery], seconds: float = math.inf) -> None:
-    """Wait until one of the queries stops or the time is up; raises the error of a failed one."""
-    deadline = time.monotonic() + seconds
-    while time.monotonic() < deadline:
+def await_any(queries: Sequence[StreamingQuery], until: Callable[[], bool]) -> None:
+    """Wait until the condition holds or a query stops; raises the error of one that failed."""
+    while not until():
         if any(query.awaitTermination(_POLL_SECONDS) for query in queries):
             return

@@ -68,7 +68,7 @@ class AssignmentStage(Stage):
         if not logged:
             return BatchCounts()
         states, earlier = self._log.batch(batch_id), self._log.before(batch_id)
-        with OwnFolder(self.folder, "_scratch") as scratch:
+        with OwnFolder(self.folder, "scratch") as scratch:
             if earlier is not None:
                 firsts = (scratch / "firsts").store(self._assignments.first_positions(states))
                 recent = earlier.where(F.col("cdc_ts_ms") >= seen.get["oldest"])
@@ -106,7 +106,7 @@ class RunningDeltaStage(Stage):
         self.totals = VersionedFolder(folder / "totals", group_deltas(entries, summary).schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> BatchCounts:
-        with OwnFolder(self.folder, "_scratch") as scratch:
+        with OwnFolder(self.folder, "scratch") as scratch:
             arrived = scratch.write(batch)
             entries = scratch.read(batch.schema)
             new = unseen(entries, self._ledger.before(batch_id), entries.columns, along="cdc_lsn")
