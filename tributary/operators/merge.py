@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tributary.folders import materialize
 from tributary.functions.rows import same_values
 from tributary.operators.keys import side_by_side
 from tributary.operators.state import CHANGE_ORDER, STATE_FLAGS, candidates, latest_per_key
@@ -67,9 +68,9 @@ def with_sync_times(steps: DataFrame, events: DataFrame, spec: TableSpec) -> Dat
             "_stored_time": F.max("last_synced_at").over(whole_key),
         }
     ).where("batch_no <=> _last_batch")
-    batch_times = events.groupBy(F.col("batch_no").alias("_changed_in")).agg(
-        F.max("ingested_at").alias("_batch_time")
-    )
+    # Stored, so that Spark sees how few they are before it would shuffle the table to meet them.
+    batches = events.groupBy(F.col("batch_no").alias("_changed_in"))
+    batch_times = materialize(batches.agg(F.max("ingested_at").alias("_batch_time")))
     return final.join(batch_times, "_changed_in", "left").select(
         *spec.columns,
         *STATE_FLAGS,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.operators.envelope import drop_tombstones
-from tributary.operators.keys import with_group_totals, without_keys
+from tributary.operators.keys import with_keys, without_keys
 from tributary.operators.state import known_at, latest_per_key
 from tributary.spec import TableSpec
 
@@ -35,12 +35,13 @@ def drop_replays(events: DataFrame, spec: TableSpec) -> DataFrame:
 def compact_history(history: DataFrame, keys: Sequence[str], horizon_ms: int) -> DataFrame:
     """The distinct rows from the horizon on, and of older ones only each key's newest.
 
-    Any number of rows may tie for newest, so they are found by a salted join rather than a rank.
+    Any number of rows may tie for newest. They are matched on key and time, which spreads a hot
+    key, where a rank would bring them all into one task.
     """
-    recent = history.where(F.col("cdc_ts_ms") >= horizon_ms).distinct()
-    older = known_at(history, horizon_ms - 1).distinct()
-    dated = with_group_totals(older, keys, older.columns, {"_newest": (F.max, "cdc_ts_ms")})
-    return recent.unionByName(dated.where("cdc_ts_ms <=> _newest").drop("_newest"))
+    recent = history.where(F.col("cdc_ts_ms") >= horizon_ms)
+    older = known_at(history, horizon_ms - 1)
+    newest = older.groupBy(*keys).agg(F.max("cdc_ts_ms").alias("cdc_ts_ms"))
+    return recent.unionByName(with_keys(older, newest, newest.columns)).distinct()
 
 
 def compact_topic(records: DataFrame) -> DataFrame:

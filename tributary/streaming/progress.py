@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tributary.folders import Folder
 from tributary.metrics import observed
 
-_LOG = logging.getLogger("tributary")
+_LOG = logging.getLogger(__name__)
 
 _ENTRY_SCHEMA = (
     "stage string, batch_id bigint, rows_in bigint, rows_out bigint, rows_rejected bigint, "

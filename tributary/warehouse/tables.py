@@ -43,6 +43,11 @@ class TableDefinition:
         """The columns and the stamp as a Spark schema string."""
         return schema_ddl({**self.columns, self.stamp: "timestamp"})
 
+    @property
+    def staging(self) -> str:
+        """The name of the table in which loads land first."""
+        return f"{self.name}_staging"
+
     def limited_to(self, widths: Mapping[str, int]) -> TableDefinition:
         """The table with these text widths; operation codes then take a single character."""
         limits = {**_OP_WIDTHS, **widths} if widths else {}
