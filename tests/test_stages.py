@@ -231,6 +231,16 @@ def test_gold_counts_a_batch_once_when_loading_its_table_fails(folder, warehouse
     assert values(stage.table.read().where("recomputed_at IS NOT NULL"), "headcount") == [21]
 
 
+def test_extreme_numbers_in_a_sound_event_do_not_block_the_layers(folder, warehouse):
+    highest = insert(2**63 - 1, 2**63 - 1, hire_date=2**31 - 1, updated_at=2**63 - 1)
+    lowest = insert(-(2**63), -(2**63), hire_date=-(2**31), updated_at=-(2**63))
+    add_file(folder, "emp_topic", records([highest, lowest, insert(-(2**63), -(2**63))]))
+    layers = Medallion(arrivals(folder), folder, EMPLOYEES, DEPARTMENTS, warehouse)
+    layers.drain()
+    assert values(layers.gold.table.read(), "headcount") == [2]
+    assert -(2**63) in values(layers.silver.current.read(), "emp_id")
+
+
 def test_standing_stages_start_without_data_and_follow_the_topic(spark, folder):
     deliveries = [[insert(1), insert(2, cents=300_00)], [envelope("d", 2, before=image(1)), None]]
     summaries = []

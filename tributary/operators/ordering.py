@@ -20,8 +20,13 @@ _IDS_PER_BATCH = 2**36
 
 
 def with_bronze_ids(events: DataFrame) -> DataFrame:
-    """Add ``bronze_id``, which rises with the batch and, within it, with the broker position."""
-    numbered = Timeline.of(events, ["batch_no"], POSITION).numbered("_number").rows
+    """Add ``bronze_id``, which rises with the batch and, within it, with the broker position.
+
+    The events must come straight from files: their place there tells copies of a record apart.
+    """
+    place = F.struct(F.xxhash64("_metadata.file_name").alias("file"), "_metadata.row_index")
+    timeline = Timeline.of(events.withColumn("_place", place), ["batch_no"], [*POSITION, "_place"])
+    numbered = timeline.numbered("_number").rows
     first_of_batch = F.col("batch_no").cast("bigint") * _IDS_PER_BATCH
     return numbered.select((first_of_batch + F.col("_number")).alias("bronze_id"), *events.columns)
 
