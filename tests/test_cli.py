@@ -2,6 +2,7 @@
 
 import json
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -75,6 +76,11 @@ def test_all_jobs_are_listed_with_their_purpose(capsys):
     assert [name for name, _ in lines] == list(JOBS)
 
 
+def test_all_jobs_are_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [name for name in JOBS if f"| `{name}` |" not in listing] == []
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [

@@ -12,6 +12,7 @@ from tributary.sinks.batches import BatchFolder
 from tributary.sinks.keyed import KeyedTable
 from tributary.sinks.partitioned import replace_partitions
 from tributary.sinks.versions import VersionedFolder
+from tributary.sources.tables import read_table
 
 SCHEMA = "key int, time int, note string"
 
@@ -108,6 +109,19 @@ def test_upserts_match_a_dictionary_while_parts_are_merged(spark, folder):
         assert len(keyed.store.current().parts) <= 3
 
 
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(2, True), (1, False)])
+def test_recent_keys_are_broadcast_only_up_to_a_limit(
+    spark, folder, monkeypatch, capsys, limit, is_broadcast
+):
+    monkeypatch.setattr("tributary.sinks.keyed._MAX_BROADCAST_HASHES", limit)
+    keyed = KeyedTable(folder, ["key"])
+    keyed.upsert(table(spark, *((key, 0, "old") for key in range(50))))
+    keyed.upsert(table(spark, (0, 0, "new"), (50, 0, "new")))
+    keyed.read().explain()
+    assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
+    assert values(keyed.read(), "note") == ["new"] * 2 + ["old"] * 49
+
+
 def test_an_empty_or_replayed_upsert_writes_no_version(spark, folder):
     keyed = KeyedTable(folder, ["key"], schema=SCHEMA)
     assert keyed.upsert(table(spark), 0) == 0
@@ -123,6 +137,14 @@ def test_an_upsert_may_bring_a_new_column(spark, folder):
     assert values(keyed.read()) == [(1, 1, None), (2, 1, "b")]
 
 
+def test_unmerged_upserts_cannot_be_mistaken_for_a_plain_table(spark, folder):
+    keyed = KeyedTable(folder / "notes.parquet", ["key"])
+    for note in ("old", "new"):
+        keyed.upsert(table(spark, (1, 1, note)))
+    with pytest.raises(ValueError, match="unmerged upserts"):
+        read_table(spark, folder.path, "notes")
+
+
 def test_rewriting_a_partition_leaves_the_files_of_the_others(spark, folder):
     first = replace_partitions(table(spark, (1, 1, "a"), (2, 2, "a"), (3, 2, "a")), folder, "time")
     files = set(first.inputFiles())

@@ -6,11 +6,22 @@ Each run builds its stage anew, as a restarted application would.
 import os
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_same
-from tests.samples import add_file, envelope, event, frame, image, record, records, values
+from tests.samples import (
+    add_file,
+    arrow_table,
+    envelope,
+    event,
+    frame,
+    image,
+    record,
+    records,
+    values,
+)
 from tributary.hr import DEPARTMENTS, EMPLOYEES
 from tributary.operators.state import BRONZE_ORDER, as_state, latest_per_key, live_rows
 from tributary.operators.summary import summarize
@@ -78,6 +89,14 @@ def test_a_restored_file_is_read_however_old_it_is(folder):
     assert values(stage.events.read(), "emp_id") == [1, 2]
 
 
+def test_an_archive_may_be_one_file_with_an_odd_name(folder):
+    archive = folder / "May, week 1.parquet"
+    pq.write_table(arrow_table("emp_topic", records([insert(1)])), archive.path)
+    stage = BronzeStage(stream_archive(archive), folder / "bronze", EMPLOYEES)
+    stage.drain()
+    assert values(stage.events.read(), "emp_id") == [1]
+
+
 def test_a_backlog_is_worked_off_in_bounded_batches(folder):
     for offset in range(3):
         archive = add_file(folder, "emp_topic", [record(offset, insert(1))])
@@ -231,6 +250,20 @@ def test_gold_counts_a_batch_once_when_loading_its_table_fails(folder, warehouse
     assert values(stage.table.read().where("recomputed_at IS NOT NULL"), "headcount") == [21]
 
 
+def test_all_layers_pick_up_a_column_that_is_declared_at_a_restart(folder, warehouse):
+    def run(spec, emp_id):
+        add_file(folder, "emp_topic", [record(emp_id, insert(emp_id, cost_centre="CC-1"))])
+        layers = Medallion(arrivals(folder), folder, spec, DEPARTMENTS, warehouse)
+        layers.drain()
+        return layers
+
+    run(EMPLOYEES, emp_id=1)
+    layers = run(EMPLOYEES.with_columns(cost_centre="string"), emp_id=2)
+    for table in (layers.bronze.table, layers.silver.history, layers.silver.current):
+        assert values(table.read(), "emp_id", "cost_centre") == [(1, None), (2, "CC-1")]
+    assert values(layers.gold.table.read(), "headcount") == [2]
+
+
 def test_extreme_numbers_in_a_sound_event_do_not_block_the_layers(folder, warehouse):
     highest = insert(2**63 - 1, 2**63 - 1, hire_date=2**31 - 1, updated_at=2**63 - 1)
     lowest = insert(-(2**63), -(2**63), hire_date=-(2**31), updated_at=-(2**63))

@@ -29,4 +29,4 @@ def stream_files(
         reader = reader.option("maxBytesPerTrigger", max_bytes)
     # The file source refuses the path of a single file, but takes a pattern that matches it.
     parent = location.path.rstrip("/").removesuffix(location.name)
-    return reader.parquet(f"{parent}{{{location.name}}}")
+    return reader.parquet(parent + "{" + location.name.replace(",", r"\,") + "}")
