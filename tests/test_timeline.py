@@ -1,5 +1,7 @@
 """Cutting hot keys into segments spreads them and leaves every window result as it was."""
 
+import re
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -47,6 +49,16 @@ def test_no_window_partition_keeps_much_of_a_hot_key(rows, configure):
     assert max(sizes.values()) < ROWS / 25
 
 
+def test_the_plan_stays_small_with_the_segments_of_a_large_cluster(rows, configure, capsys):
+    configure(SMALL_TABLE_ROWS, 1)
+    configure("spark.sql.shuffle.partitions", 1_000)
+    timeline = Timeline.of(rows, ["key"], ORDER)
+    configure("spark.sql.adaptive.enabled", False)
+    timeline.with_previous(["id"]).numbered("number").rows.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(-?\d+)", capsys.readouterr().out)
+    assert sizes and all(0 < int(size) <= 8000 for size in sizes)
+
+
 def test_a_large_table_without_hot_keys_is_not_cut(rows, configure):
     configure(SMALL_TABLE_ROWS, 1)
     assert not Timeline.of(rows.where("key > 0"), ["key"], ORDER).is_cut

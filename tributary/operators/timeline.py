@@ -39,8 +39,8 @@ class Timeline:
     Call ``with_previous`` before any ``where``: it relies on the boundary rows being present.
 
     Attributes:
-        marked: The rows. If ``is_cut``, those of hot keys carry their ``_segment`` number and
-            whether they are its last row.
+        marked: The rows. If ``is_cut``, each says whether its key ``_is_hot``, and if so which
+            ``_segment`` it is in and whether it is the last row there.
     """
 
     marked: DataFrame
@@ -86,7 +86,7 @@ class Timeline:
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.marked.drop("_segment", "_ends_segment")
+        return self.marked.drop("_is_hot", "_segment", "_ends_segment")
 
     def where(self, condition: Column | str) -> Timeline:
         """Keep some rows, so that ``numbered`` sees only those."""
@@ -144,7 +144,7 @@ class Timeline:
         first_row = F.min_by(F.struct(*columns), F.struct(*self.order))
         segments = Window.partitionBy(*self.keys).orderBy("_segment")
         return (
-            self.marked.where("_segment IS NOT NULL")
+            self.marked.where("_is_hot")
             .groupBy(*self.keys, "_segment")
             .agg(total.alias("_total"), first_row.alias("_first"))
             .select(
@@ -182,11 +182,15 @@ def _locate(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
 
     The search is one projection per step rather than a higher-order function. That keeps it in the
     generated code of the join, where rows share their key's array instead of each copying it.
+    Filter on ``_is_hot``, never on ``_segment``: pushed down, that filter would double in size
+    with every step.
     """
-    position, segment = F.struct(*order), F.col("_segment")
-    rows = rows.withColumn("_segment", F.when(F.isnotnull("_cuts"), 0))
+    is_hot, position, segment = F.isnotnull("_cuts"), F.col("_position"), F.col("_segment")
+    rows = rows.withColumns(
+        {"_is_hot": is_hot, "_position": F.struct(*order), "_segment": F.when(is_hot, 0)}
+    )
     for bit in reversed(range(most_cuts.bit_length())):
         is_beyond = F.get("_cuts", segment + (2**bit - 1)) < position
         rows = rows.withColumn("_segment", segment + F.when(is_beyond, 2**bit).otherwise(0))
     ends_segment = F.get("_cuts", segment).eqNullSafe(position)
-    return rows.withColumn("_ends_segment", ends_segment).drop("_cuts")
+    return rows.withColumn("_ends_segment", ends_segment).drop("_cuts", "_position")
