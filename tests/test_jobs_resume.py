@@ -75,6 +75,13 @@ def test_a_late_event_splits_an_interval_and_a_timely_one_rewrites_only_the_last
     assert values(stage.progress.read().where("batch_id = 3"), "rows_out") == [1]
 
 
+def test_hourly_counts_use_few_state_stores_on_any_cluster(spark, awkward_dir, folder, configure):
+    configure("spark.sql.shuffle.partitions", 1_000)
+    JOBS["change_rate_stream"](spark, awkward_dir, out_dir=folder.path)
+    assert len((folder / "checkpoint/state/0").children()) == 4
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "1000"
+
+
 def test_the_progress_log_has_a_row_per_stage_and_batch(spark, awkward_dir):
     log = {row.stage: row for row in JOBS["stream_progress_log"](spark, awkward_dir).collect()}
     [counts] = run_duckdb(EXPECTED_SQL["reconcile_counts"], awkward_dir).to_pylist()

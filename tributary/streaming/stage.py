@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tributary.folders import Folder
+from tributary.session import overridden
 from tributary.sources.replay import BatchReplay
 from tributary.streaming.progress import BatchCounts, ProgressLog
 
@@ -24,6 +25,7 @@ class Stage(ABC):
     leave the same tables however often it runs for a batch.
 
     Attributes:
+        stream_settings: Session settings for this stream alone, which copies them as it starts.
         listeners: Called with a batch's id when its main files are written, but before its other
             writes and its commit. An error that one of them raises fails the batch.
     """
@@ -31,6 +33,7 @@ class Stage(ABC):
     name: str
     interval_seconds = 10
     output_mode = "append"
+    stream_settings: Mapping[str, str] = {}
 
     def __init__(self, source: DataFrame, folder: Folder):
         self.source = source
@@ -88,5 +91,6 @@ class Stage(ABC):
                 f"{self._checkpoint.path} is missing, so new batches would be taken for replays "
                 "of the stored ones; restore it or start in a new folder"
             )
-        writer = self.source.writeStream.foreachBatch(run).trigger(**trigger)
-        return writer.start(outputMode=self.output_mode, checkpointLocation=self._checkpoint.path)
+        writer = self.source.writeStream.foreachBatch(run).outputMode(self.output_mode)
+        with overridden(self.source.sparkSession, self.stream_settings):
+            return writer.trigger(**trigger).start(checkpointLocation=self._checkpoint.path)

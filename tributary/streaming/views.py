@@ -29,6 +29,8 @@ class ChangeRateStage(Stage):
 
     name = "change_rate"
     output_mode = "update"
+    # Every shuffle partition has a state store that commits files in every batch.
+    stream_settings = {"spark.sql.shuffle.partitions": "4"}
 
     def __init__(self, events: DataFrame, folder: Folder):
         delay = F.unix_millis("ingested_at") - F.col("cdc_ts_ms")
