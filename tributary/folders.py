@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -14,6 +17,8 @@ from pyspark.sql.types import StructType
 from tributary.metrics import observed
 from tributary.session import is_single_process
 
+_SCRATCH_SPACE: ContextVar[Folder | None] = ContextVar("scratch_space", default=None)
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -57,11 +62,15 @@ class Folder:
             raise OSError(f"could not move {self.path} to {target.path}")
 
     def put_text(self, name: str, text: str) -> None:
+        """``put_bytes`` for text."""
+        self.put_bytes(name, text.encode())
+
+    def put_bytes(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all, and never replaces another."""
         pending = self.fresh("_pending")
         stream = self._file_system.create(pending._location, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         pending.move_to(self / name)
@@ -116,27 +125,57 @@ class OwnFolder(Folder):
     def remove(self) -> None:
         self._file_system.delete(self._location, True)
 
+    def remove_at_exit(self) -> None:
+        """Have the folder, which must exist, removed when the application ends."""
+        self._file_system.deleteOnExit(self._location)
+
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table: a scan of no files, which needs neither a task nor a Python worker."""
     return spark.read.schema(schema).parquet()
 
 
-def run_folder(spark: SparkSession, label: str) -> Folder:
-    """A new folder for one run, inside the shared folder named by ``spark.checkpoint.dir``."""
+def shared_folder(spark: SparkSession) -> Folder:
+    """The library's place in the folder that ``spark.checkpoint.dir`` names."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not is_single_process(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tributary-"))
         shared = spark.sparkContext.getCheckpointDir()
-    return (Folder(spark, shared) / "tributary").fresh(label)
+    return Folder(spark, shared) / "tributary"
+
+
+def run_folder(spark: SparkSession, label: str) -> Folder:
+    """A new folder for the output of one run, inside the shared folder."""
+    return shared_folder(spark).fresh(label)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that this thread materializes within the block when the block ends."""
+    with OwnFolder(shared_folder(spark), "scratch") as space:
+        outer = _SCRATCH_SPACE.set(space)
+        try:
+            yield
+        finally:
+            _SCRATCH_SPACE.reset(outer)
+
+
+def scratch_table(spark: SparkSession) -> Folder:
+    """A place that lasts to the end of the enclosing ``scratch_space``, or of the application."""
+    space = _SCRATCH_SPACE.get()
+    if space is None:
+        space = OwnFolder(shared_folder(spark), "scratch")
+        space.create()
+        space.remove_at_exit()
+    return space.fresh("table")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Cut lineage with a table in the shared folder, which outlives any executor.
+    """Cut lineage with a scratch table in the shared folder, which outlives any executor.
 
     Unlike an RDD checkpoint the table has a known size and separate columns, so later joins are
     planned from real statistics and narrow passes over it stay narrow.
     """
-    return run_folder(rows.sparkSession, "scratch").store(rows)
+    return scratch_table(rows.sparkSession).store(rows)
