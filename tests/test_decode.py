@@ -10,6 +10,7 @@ from tests.samples import envelope, frame, image, record, records, values, wire
 from tributary import TableSpec
 from tributary.hr import EMPLOYEES, PAY_ITEMS
 from tributary.operators.decode import accepted, decode_changes, rejected, rewrap, triage
+from tributary.operators.inspection import member_types
 from tributary.sources.topic import KafkaSettings, as_records
 
 SOUND = envelope("c", 1, after=image(1))
@@ -26,6 +27,11 @@ def test_every_unsound_value_is_rejected_for_its_first_fault_with_its_bytes(spar
         SOUND[:-1]: "bad_json",
         SOUND + b" x": "bad_json",
         SOUND + b"," + SOUND: "bad_json",
+        SOUND + b'],"x":[': "bad_json",
+        SOUND + b'],"x":[1': "bad_json",
+        SOUND + b'],"closed":true} junk': "bad_json",
+        SOUND + b',{"closed":true}],"closed":true} junk': "bad_json",
+        b'1],"values":[' + SOUND: "bad_json",
         SOUND.replace(b"Sales", b"Sal\xff"): "bad_json",
         SOUND.replace(b'"', b"'"): "bad_json",
         b'{"op":"c","ts_ms":1,"after":{"emp_id":1}}': "no_payload",
@@ -50,6 +56,22 @@ def test_a_bare_payload_is_recovered_from_the_quarantine(spark):
     assert values(recovered, "msg_offset", "emp_id", "salary") == [(1, 1, 100)]
 
 
+def test_members_are_typed_as_written_whatever_is_nested_in_them(spark):
+    after = rb'{"y":{"a":1,"a":2},"n":1e999,"s":"5","q\":":"{\":","e":[],"b":false,"z":null}'
+    posing = rb'{"payload":{"after":"{\"x\":1}"}}'
+    broken = rb'{"payload":{"after":{"x":"\q"}}}'
+    sent = topic(spark, b'{"payload":{"after":' + after + b"}}", posing, broken)
+    assert dict(values(member_types(sent, EMPLOYEES), "field_name", "json_type")) == {
+        "y": "object",
+        "n": "number",
+        "s": "string",
+        'q":': "string",
+        "e": "array",
+        "b": "boolean",
+        "z": "null",
+    }
+
+
 def test_a_mistyped_member_is_null_and_leaves_its_neighbours_alone(spark):
     after = image(5_000_000_000, hire_date="yesterday", status=5, email="a@example.test", extra=[1])
     events = decode_changes(topic(spark, envelope("c", 1, after=after, lsn="9")), EMPLOYEES)
@@ -120,4 +142,5 @@ def test_the_broker_is_read_from_its_start_and_may_have_lost_records():
         ("startingOffsets", "earliest"),
         ("failOnDataLoss", "false"),
     }
+    assert "maxOffsetsPerTrigger" not in settings.reader_options("hr.public.emp")
     assert "made-up" not in repr(settings)

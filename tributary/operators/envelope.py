@@ -6,6 +6,7 @@ value is a tombstone, which only tells the broker that it may forget the key.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,9 @@ from tributary.spec import TableSpec, schema_ddl
 # Operation codes of an envelope, and what a count of each is called.
 OPERATIONS = {"r": "snapshot_reads", "c": "inserts", "u": "updates", "d": "deletes"}
 
+# The code of an event that empties the whole table.
+TRUNCATE = "t"
+
 # Members of an envelope's provenance block, with their types.
 SOURCE_MEMBERS = {
     "version": "string",
@@ -31,6 +35,9 @@ SOURCE_MEMBERS = {
     "xmin": "bigint",
 }
 
+# Names in the frame around a value that no value can know, and so cannot supply itself.
+_VALUES, _CLOSED = (f"{name}_{secrets.token_hex(6)}" for name in ("values", "closed"))
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -74,18 +81,20 @@ def parse_envelopes(
     Args:
         derived: Further columns, as functions of the parsed envelope, or of null if there is none.
     """
-    # from_json ignores whatever follows the first value, so the text is parsed inside a frame that
-    # only closes properly around complete values.
-    framed = F.concat(F.lit('{"values":['), _utf8_text("msg_value"), F.lit('],"closed":true}'))
-    value_type = _struct_type({"payload": _struct_type(payload)})
-    frame_type = f"values array<{value_type}>, closed boolean, flawed_text string"
+    # from_json ignores whatever follows the first value, so the text is parsed inside a frame. Only
+    # after exactly one complete value is the frame's marker the second element of the same array.
+    marker = f'"{_CLOSED}":true'
+    opening, closing = f'{{"{_VALUES}":[', f",{{{marker}}}],{marker}}}"
+    framed = F.concat(F.lit(opening), utf8_text("msg_value"), F.lit(closing))
+    value_type = _struct_type({"payload": _struct_type(payload), _CLOSED: "boolean"})
+    frame_type = f"{_VALUES} array<{value_type}>, {_CLOSED} boolean, flawed_text string"
     frame = F.col("_frame")
 
     # It also carries on after errors, so the few texts with any error get a second, syntax-only
     # reading that tells a mistyped member from broken JSON.
-    reread = F.from_json(frame["flawed_text"], "closed boolean", _STRICT_JSON)
-    is_json = frame["closed"] & (frame["flawed_text"].isNull() | reread["closed"])
-    only_value = F.when(is_json & (F.size(frame["values"]) == 1), frame["values"][0])
+    reread = F.from_json(frame["flawed_text"], f"{_CLOSED} boolean", _STRICT_JSON)
+    is_json = frame[_CLOSED] & (frame["flawed_text"].isNull() | reread[_CLOSED])
+    only_value = F.when(is_json & F.get(frame[_VALUES], 1)[_CLOSED], frame[_VALUES][0])
 
     def new_columns(envelope: Column) -> Column:
         members = (envelope["payload"][name].alias(name) for name in payload)
@@ -132,11 +141,7 @@ def either_image(name: str) -> Column:
     return F.coalesce(f"after.{name}", f"before.{name}")
 
 
-def _struct_type(members: Mapping[str, str]) -> str:
-    return f"struct<{schema_ddl(members)}>"
-
-
-def _utf8_text(column: str) -> Column:
+def utf8_text(column: str) -> Column:
     """The bytes as text, or null if they are not UTF-8.
 
     Formatting replaces malformed bytes, and is several times faster than ``try_validate_utf8``.
@@ -145,14 +150,20 @@ def _utf8_text(column: str) -> Column:
     return F.when(F.format_string("%s", text) == text, text)
 
 
+def _struct_type(members: Mapping[str, str]) -> str:
+    return f"struct<{schema_ddl(members)}>"
+
+
 def _broken_rule(envelope: Column, spec: TableSpec) -> Column:
     payload = envelope["payload"]
     before, after, op = payload["before"], payload["after"], payload["op"]
+    known = [*OPERATIONS, TRUNCATE] if spec.accepts_truncates else [*OPERATIONS]
     reason = (
         F.when(envelope.isNull(), "bad_json")
         .when(payload.isNull(), "no_payload")
-        .when(op.isNull() | ~op.isin(*OPERATIONS), "bad_op")
+        .when(op.isNull() | ~op.isin(known), "bad_op")
         .when(payload["ts_ms"].isNull(), "no_time")
+        .when(op == TRUNCATE, None)
     )
     for name in spec.keys:
         reason = reason.when(after[name].isNull() & before[name].isNull(), "no_key")

@@ -13,9 +13,14 @@ from tributary.operators.envelope import (
     on_topic,
     parse_envelopes,
     source_type,
+    utf8_text,
 )
 from tributary.spec import TableSpec
 
+# A well-formed JSON string: a member's name with its colon, or else a value between its quotes.
+_CHARACTERS = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
+_NAME_OR_STRING = rf'("{_CHARACTERS}"\s*+:)|("){_CHARACTERS}(")'
+
 
 def provenance(records: DataFrame) -> DataFrame:
     """Position, ``op``, ``ts_ms`` and whole ``source`` block of each record that has one."""
@@ -43,8 +48,11 @@ def member_types(records: DataFrame, spec: TableSpec) -> DataFrame:
     Nearly all records share a few shapes, so records are counted per shape before the shapes are
     taken apart into members.
     """
+    # Read as text, "5" and 5 are alike. With all strings emptied, a value's text tells its type.
+    emptied = F.regexp_replace(utf8_text("msg_value"), _NAME_OR_STRING, "$1$2$3")
+    values = drop_tombstones(on_topic(records, spec)).withColumn("msg_value", emptied)
     shapes = (
-        parse_envelopes(drop_tombstones(on_topic(records, spec)), {"after": "map<string, variant>"})
+        parse_envelopes(values, {"after": "map<string, string>"})
         .where("after IS NOT NULL")
         .select(
             *POSITION,
@@ -73,15 +81,12 @@ def member_types(records: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def _json_type(value: Column) -> Column:
-    """A variant's type under its name in JSON, which has one type for all numbers."""
-    names = {
-        "VOID": "null",
-        "STRING": "string",
-        "BOOLEAN": "boolean",
-        "OBJECT": "object",
-        "ARRAY": "array",
-    }
-    by_sql_name = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
-    sql_name = F.substring_index(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), "<", 1)
-    return F.coalesce(F.try_element_at(by_sql_name, sql_name), F.lit("number"))
+def _json_type(text: Column) -> Column:
+    return (
+        F.when(text.isNull(), "null")
+        .when(text == "", "string")
+        .when(text.isin("true", "false"), "boolean")
+        .when(text.startswith("{"), "object")
+        .when(text.startswith("["), "array")
+        .otherwise("number")
+    )

@@ -27,13 +27,16 @@ def schema_ddl(columns: Mapping[str, str]) -> str:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A source table whose changes arrive on the topic ``server.schema.table``.
+    """A source table whose changes arrive on a topic, by default ``server.schema.table``.
 
     Attributes:
         keys: The primary key columns.
         columns: Spark SQL type of every column, keys included, in table order.
         check_both_images: Whether an undecodable amount in either row image disqualifies an
             event. If false, only the amount that the event ends up with has to decode.
+        topic_name: The topic, if it is called otherwise.
+        accepts_truncates: Whether a truncate is a sound event. Only ``TruncatingStateStage``
+            applies one; for all other consumers it has to be quarantined.
     """
 
     server: str
@@ -42,6 +45,8 @@ class TableSpec:
     keys: tuple[str, ...]
     columns: Mapping[str, str]
     check_both_images: bool = True
+    topic_name: str | None = None
+    accepts_truncates: bool = False
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "keys", tuple(self.keys))
@@ -54,7 +59,7 @@ class TableSpec:
 
     @property
     def topic(self) -> str:
-        return f"{self.server}.{self.schema}.{self.table}"
+        return self.topic_name or f"{self.server}.{self.schema}.{self.table}"
 
     @property
     def attributes(self) -> tuple[str, ...]:
