@@ -4,6 +4,7 @@ import json
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.samples import add_file, envelope, image, record, values, wire
@@ -25,12 +26,13 @@ STOCK = {
 def test_a_table_described_in_json_is_replicated_stage_by_stage(spark, folder, tmp_path):
     items = [{"sku": sku, "shelf": 4, "price": wire(n)} for sku, n in [("a", 10**20), ("b", 1)]]
     rows = [
-        record(offset, envelope("c", 1, after=item), topic="shop.public.stock")
+        record(offset, envelope("c", 1, after=item), topic="stock-changes")
         for offset, item in enumerate(items)
     ]
     archive = add_file(folder, "emp_topic", rows)
     (tmp_path / "stock.json").write_text(json.dumps(STOCK))
     layers = ["--root", str(tmp_path / "lake"), "--table", str(tmp_path / "stock.json")]
+    layers += ["--topic", "stock-changes"]
     for stage in ("gold", "bronze", "silver", "gold"):
         main(["drain", stage, *layers, "--archive", archive.path])
     main(["show", "gold", *layers, "--result", str(tmp_path / "result")])
@@ -50,7 +52,7 @@ def test_the_database_comes_from_the_environment(spark, folder, monkeypatch, cap
     assert "Fits" in shown and "Long" not in shown
 
 
-def test_exported_layers_feed_the_bundled_jobs(spark, folder):
+def test_exported_layers_feed_the_bundled_jobs(spark, folder, capsys, monkeypatch):
     lake, tables = (folder / "lake").path, (folder / "tables").path
     newer, late = (record(n, envelope("u", 9 - n, after=image(1, dept=str(n)))) for n in (0, 1))
     for delivery in ([newer, newer], [late]):
@@ -62,6 +64,15 @@ def test_exported_layers_feed_the_bundled_jobs(spark, folder):
     assert values(JOBS["late_events"](spark, tables), "bronze_id", "behind_ms") == [(ids[2], 1)]
     for name in ("live_employees", "gold_rollup", "history_compaction"):
         assert set(values(JOBS[name](spark, tables), "dept_name")) - {None} == {"0"}
+    assert pq.read_table(f"{tables}/emp_gold.parquet")["dept_name"].to_pylist() == ["0"]
+
+    main(["expired", lake, "--hours", "0"])
+    layers = [Path(path).relative_to(lake).parts[0] for path in capsys.readouterr().out.split()]
+    assert layers == ["gold"] * 3 + ["silver"]
+
+    monkeypatch.setattr("tributary.operators.ordering._IDS_PER_BATCH", 1)
+    with pytest.raises(Exception, match="more events than its 1 ids"):
+        main(["export", tables, "--root", lake])
 
 
 def test_a_job_takes_its_parameters(spark, awkward_dir, tmp_path):

@@ -1,15 +1,19 @@
 """Streaming jobs give the same result when their input arrives over several runs."""
 
+import itertools
+
+import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import awkward_tables
 from tests.compare import EXPECTED_SQL, assert_same, run_duckdb
-from tests.samples import add_file, event, values
+from tests.samples import add_file, envelope, event, image, record, values, wire
 from tributary.hr import DEPARTMENTS, EMPLOYEES
 from tributary.operators.assignments import Assignments
 from tributary.operators.state import BRONZE_ORDER
 from tributary.operators.timeline import SMALL_TABLE_ROWS
 from tributary.plans.catalog import JOBS
+from tributary.sinks.keyed import BUCKET_ROWS
 from tributary.sources.tables import stream_table
 from tributary.streaming.bronze import DistinctBronzeStage
 from tributary.streaming.drills import crash_drill
@@ -22,6 +26,7 @@ STREAMED_TABLES = {
     "change_rate_stream": "emp_bronze",
     "current_state_stream": "emp_topic",
     "dept_assignments_stream": "emp_bronze",
+    "dept_pay_items_stream": "emp_topic",
     "gold_rescan_stream": "emp_history",
     "gold_summary_stream": "emp_history",
     "medallion_end_to_end": "emp_topic",
@@ -42,6 +47,7 @@ COUNTING_STAGES = {
 @pytest.mark.parametrize(("name", "table"), STREAMED_TABLES.items())
 def test_shuffled_input_in_three_runs_with_a_crash(spark, folder, configure, name, table):
     configure(SMALL_TABLE_ROWS, 1)
+    configure(BUCKET_ROWS, 16)
     rows, out = awkward_tables(2)[table], folder / "out"
     for run in range(3):
         add_file(folder, table, rows[run::3])
@@ -55,6 +61,65 @@ def test_shuffled_input_in_three_runs_with_a_crash(spark, folder, configure, nam
     assert_same(result, run_duckdb(EXPECTED_SQL[name], folder.path))
 
 
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("silver_upsert_stream", "emp_bronze"),
+        ("silver_history_restart", "emp_bronze"),
+        ("gold_incremental_refresh", "emp_bronze"),
+        ("gold_publish_restart", "emp_history"),
+    ],
+)
+def test_batches_that_arrive_after_a_run_are_taken_by_the_next(spark, folder, name, table):
+    tables = awkward_tables(2)
+    add_file(folder, "emp_silver", tables["emp_silver"])
+    numbers = sorted({row["batch_no"] for row in tables[table]})
+    for arrived in (numbers[:2], numbers[2:]):
+        add_file(folder, table, [row for row in tables[table] if row["batch_no"] in arrived])
+        result = JOBS[name](spark, folder.path, out_dir=(folder / "out").path)
+    assert_same(result, run_duckdb(EXPECTED_SQL[name], folder.path))
+
+
+def test_truncates_hold_across_runs_in_any_order_of_arrival(spark, folder):
+    def run(*record_values):
+        rows = [record(next(offsets), value, topic="staff changes") for value in record_values]
+        add_file(folder, "emp_topic", rows)
+        out = (folder / "out").path
+        state = JOBS["truncate_event_apply"](spark, folder.path, out_dir=out, topic="staff changes")
+        return values(state, "emp_id", "is_deleted", "last_cdc_op", "truncated_ts_ms")
+
+    offsets = itertools.count()
+    add_file(folder, "emp_silver", [{"emp_id": 1}, {"emp_id": 2, "is_deleted": True}])
+    assert run(envelope("c", 30, after=image(3)), envelope("t", 50), envelope("t", None)) == [
+        (1, True, "t", 50),
+        (2, True, None, None),
+        (3, True, "t", 50),
+    ]
+    late_event, late_truncate = envelope("c", 40, after=image(4)), envelope("t", 20)
+    assert run(late_event, late_truncate, envelope("u", 60, after=image(3))) == [
+        (1, True, "t", 20),
+        (2, True, None, None),
+        (3, False, "u", None),
+        (4, True, "t", 50),
+    ]
+    assert run(envelope("u", 25, after=image(1)))[0] == (1, True, "t", 50)
+
+
+def test_pay_items_follow_their_employee(spark, folder):
+    def run(offset, value, topic="people"):
+        add_file(folder, "emp_topic", [record(offset, value, topic=topic)])
+        topics = {"employee_topic": "people", "item_topic": "pay"}
+        out = folder / "out"
+        totals = JOBS["dept_pay_items_stream"](spark, folder.path, out_dir=out.path, **topics)
+        assert_same(pq.read_table((out / "gold").path), totals)
+        return values(totals, "is_orphan", "dept_name", "total_amount", "taxable_amount")
+
+    item = {"emp_id": 1, "item_code": "BONUS", "amount": wire(5_0000)}
+    assert run(0, envelope("c", 1, after=item), "pay") == [(True, None, 5, 0)]
+    assert run(1, envelope("c", 2, after=image(1, dept="A"))) == [(False, "A", 5, 0)]
+    assert run(2, envelope("d", 3, before=image(1))) == [(True, None, 5, 0)]
+
+
 def test_a_late_event_splits_an_interval_and_a_timely_one_rewrites_only_the_last(spark, folder):
     def run(*events):
         add_file(folder, "emp_bronze", list(events))

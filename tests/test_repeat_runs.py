@@ -1,11 +1,14 @@
 """Jobs that write or repair tables reach a fixed point: running them again changes nothing."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import awkward_tables, write_tables
 from tests.compare import EXPECTED_SQL, assert_same, run_duckdb
-from tests.samples import add_file, values
+from tests.samples import add_file, arrow_table, event, values
+from tributary.hr import EMPLOYEES
 from tributary.plans.catalog import JOBS
+from tributary.sinks.topic import TopicFolder
 from tributary.sinks.versions import VersionedFolder
 from tributary.sources.tables import read_table
 
@@ -53,17 +56,40 @@ def test_a_table_resynced_in_place_equals_the_source_and_outranks_older_events(s
     assert source.exceptAll(JOBS["live_employees"](spark, data_dir)).isEmpty()
 
 
-def test_a_purge_removes_exactly_the_purged_employees(spark, awkward_dir, folder):
-    report = JOBS["purge_deleted_employees"](spark, awkward_dir, out_dir=folder.path)
+@pytest.mark.parametrize("in_place", [False, True])
+def test_a_purge_removes_exactly_the_purged_employees(spark, awkward_dir, folder, in_place):
+    names, tables = ("emp_silver", "emp_history", "emp_bronze"), awkward_tables(1)
+    if in_place:
+        single_file = folder / "emp_silver.parquet"
+        pq.write_table(arrow_table("emp_silver", tables["emp_silver"]), single_file.path)
+        write_tables(folder, {name: tables[name] for name in names[1:]})
+    data_dir = folder.path if in_place else awkward_dir
+    report = JOBS["purge_deleted_employees"](spark, data_dir, out_dir=folder.path)
+    assert_same(report, run_duckdb(EXPECTED_SQL["purge_deleted_employees"], awkward_dir))
     purged = values(report, "emp_id")
     assert purged
-    for name in ("emp_silver", "emp_history", "emp_bronze"):
-        before, after = read_table(spark, awkward_dir, name), VersionedFolder(folder / name).read()
+    for name in names:
+        before, after = (read_table(spark, place, name) for place in (awkward_dir, folder.path))
         assert_same(after, before.where(before.emp_id.isNull() | ~before.emp_id.isin(purged)))
-        (folder / f"{name}.parquet").write(after)
     assert JOBS["purge_deleted_employees"](spark, folder.path).isEmpty()
 
 
+@pytest.mark.parametrize("name", ["bronze_resume_from_checkpoint", "quarantine_redrive"])
+def test_a_second_run_lands_and_returns_nothing(spark, data_root, folder, name):
+    runs = [JOBS[name](spark, data_root / "sf0.01", out_dir=folder.path) for _ in range(2)]
+    assert [run.isEmpty() for run in runs] == [False, True]
+
+
+def test_republishing_after_growth_adds_what_the_folder_lacks(spark, folder):
+    for events in ([event(5, 1, "c", 1)], [event(2, 1, "u", 2), event(9, 1, "d", 3)], []):
+        add_file(folder, "emp_bronze", events)
+        result = JOBS["bronze_republish"](spark, folder.path, out_dir=(folder / "topic").path)
+    assert values(result, "bronze_id", "record_no") == [(2, 0), (5, 0), (9, 0), (9, 1)]
+    written = TopicFolder(folder / "topic", EMPLOYEES).read()
+    assert values(written, "msg_offset") == [0, 1, 2, 3]
+    assert values(written, "string(msg_value)") == values(result, "msg_value")
+
+
 def test_a_checked_batch_is_split_without_loss(spark, awkward_dir, folder):
     JOBS["warehouse_rule_violations"](spark, awkward_dir, out_dir=folder.path)
     valid, violations = (VersionedFolder(folder / name).read() for name in ("valid", "violations"))

@@ -1,20 +1,24 @@
 """Parquet outputs under retries, crashes and long runs."""
 
 import random
+from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import frame, values
-from tributary.folders import materialize
-from tributary.sinks.batches import BatchFolder
-from tributary.sinks.keyed import KeyedTable
+from tributary.folders import materialize, scratch_space
+from tributary.sinks.batches import BatchFolder, FeedingFolder, IndexedFolder
+from tributary.sinks.keyed import BUCKET_ROWS, KeyedTable, MergeCounts
 from tributary.sinks.partitioned import replace_partitions
+from tributary.sinks.plain import PlainFolder
 from tributary.sinks.versions import VersionedFolder
 from tributary.sources.tables import read_table
 
 SCHEMA = "key int, time int, note string"
+DAY_MS = 86_400_000
 
 
 def table(spark, *rows):
@@ -39,15 +43,23 @@ def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_scratch_tables_go_when_their_block_ends(spark):
+    with scratch_space(spark):
+        [file] = materialize(spark.range(3).coalesce(1)).inputFiles()
+        path = Path(file.removeprefix("file://"))
+        assert path.exists()
+    assert not path.parents[1].exists()
+
+
 def test_a_batch_is_appended_once_and_an_empty_one_not_at_all(spark, folder):
     history = BatchFolder(folder, "id bigint")
-    assert history.read().isEmpty() and history.before(3) is None
+    assert history.read().isEmpty() and history.ids() == []
     counts = [history.append(spark.range(n), batch_id) for batch_id, n in [(0, 2), (0, 2), (1, 0)]]
     history.append(spark.range(5, 6), 2)
     assert counts == [2, 2, 0]
     assert entries(folder) == ["batch_id=0", "batch_id=2"]
     assert values(history.read()) == [0, 1, 5]
-    assert values(history.before(2)) == [0, 1]
+    assert values(history.batches([0, 1])) == [0, 1]
     assert history.batch(1).isEmpty()
 
 
@@ -74,13 +86,36 @@ def test_a_failed_publication_leaves_the_previous_version_current(spark, folder)
     assert values(VersionedFolder(folder).read_all()) == [(0, 0), (1, 0), (7, 1)]
 
 
-def test_only_old_versions_of_the_same_run_are_removed(spark, folder):
-    VersionedFolder(folder).publish(spark.range(1))
-    versions = VersionedFolder(folder, keep=1)
-    for number in range(1, 5):
-        versions.publish(spark.range(number, number + 1))
-    kept = [(folder / version.parts[0].name).exists() for version in versions.versions()]
-    assert kept == [True, False, False, True, True]
+def test_a_reader_survives_a_hundred_commits(spark, folder):
+    versions = VersionedFolder(folder)
+    versions.publish(spark.range(1), batch_id=0)
+    reader = versions.read()
+    for batch_id in range(1, 101):
+        versions.commit([versions.new_part().create().name], reader.schema, batch_id, {})
+    assert values(reader) == [0]
+    assert values(versions.read_all()) == [(0, 0)]
+
+
+def test_superseded_files_of_any_run_are_listed_by_age(spark, folder):
+    spark.range(1).coalesce(1).write.parquet((folder / "plain").path)
+    for size in (2, 3):
+        VersionedFolder(folder).publish(spark.range(size))
+    versions = VersionedFolder(folder)
+    assert versions.expired(timedelta(hours=1)) == []
+    old_part, plain = versions.expired(timedelta(0))
+    assert old_part.endswith(versions.version(0).parts[0]) and "/plain/" in plain
+    assert values(versions.read(versions.version(0))) == [0, 1]
+
+
+def test_a_plain_folder_holds_only_the_latest_rows(spark, folder):
+    PlainFolder(folder / "gold").overwrite(spark.range(1))
+    restarted = PlainFolder(folder / "gold")
+    for first in (5, 7):
+        restarted.overwrite(spark.range(first, first + 1))
+    with pytest.raises(Exception, match="lost in mid-write"):
+        restarted.overwrite(failing_midway(spark))
+    assert pq.read_table((folder / "gold").path).to_pylist() == [{"id": 7}]
+    assert sum(name.startswith("_replaced") for name in entries(folder)) == 1
 
 
 @pytest.mark.parametrize(("guard", "note"), [(["time"], "newer"), ([], "late")])
@@ -92,42 +127,43 @@ def test_the_guard_decides_whether_a_late_row_overwrites(spark, folder, guard, n
     assert values(keyed.staged(), "note") == [None, "late", "tie"]
 
 
-def test_upserts_match_a_dictionary_while_parts_are_merged(spark, folder):
+def test_upserts_match_a_dictionary_while_buckets_multiply(spark, folder, configure):
+    configure(BUCKET_ROWS, 10)
     generator = random.Random(0)
     keys = [None, *range(80)]
-    expected = {}
-    for batch_id, size in enumerate([70, 2, 3, 1, 30, 2, 60, 1]):
+    expected, bucket_counts = {}, []
+    for batch_id, size in enumerate([8, 30, 1, 60, 2]):
         chosen = generator.sample(keys, size)
         rows = [(key, generator.randrange(4), str(batch_id)) for key in chosen]
-        keyed = KeyedTable(folder, ["key"], ["time"], max_parts=3)
-        keyed.upsert(table(spark, *rows), batch_id)
+        keyed = KeyedTable(folder, ["key"], ["time"])
         won = [row for row in rows if row[1] >= expected.get(row[0], row)[1]]
-        changes = {(expected.get(row[0]), row) for row in won}
+        new = sum(row[0] not in expected for row in won)
+        counts = keyed.upsert(table(spark, *rows), batch_id)
+        assert counts == MergeCounts(new, len(won) - new, size - len(won))
         expected.update({row[0]: row for row in won})
-        assert set(keyed.last_changes().collect()) == changes
         assert sorted(keyed.read().collect(), key=hash) == sorted(expected.values(), key=hash)
-        assert len(keyed.store.current().parts) <= 3
+        bucket_counts.append(len(keyed.store.current().parts))
+    assert bucket_counts[0] == 1 and bucket_counts[-1] > 8
 
 
-@pytest.mark.parametrize(("limit", "is_broadcast"), [(2, True), (1, False)])
-def test_recent_keys_are_broadcast_only_up_to_a_limit(
-    spark, folder, monkeypatch, capsys, limit, is_broadcast
-):
-    monkeypatch.setattr("tributary.sinks.keyed._MAX_BROADCAST_HASHES", limit)
+def test_one_row_rewrites_one_bucket_and_reading_needs_no_shuffle(spark, folder, configure, capsys):
+    configure(BUCKET_ROWS, 10)
     keyed = KeyedTable(folder, ["key"])
-    keyed.upsert(table(spark, *((key, 0, "old") for key in range(50))))
-    keyed.upsert(table(spark, (0, 0, "new"), (50, 0, "new")))
+    keyed.upsert(table(spark, *((key, 0, "old") for key in range(70))))
+    before = set(keyed.read().inputFiles())
+    keyed.upsert(table(spark, (0, 0, "new")))
+    assert len(before) == 8 and len(before - set(keyed.read().inputFiles())) == 1
     keyed.read().explain()
-    assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
-    assert values(keyed.read(), "note") == ["new"] * 2 + ["old"] * 49
+    assert "Exchange" not in capsys.readouterr().out
+    assert values(keyed.read(), "note") == ["new"] + ["old"] * 69
 
 
 def test_an_empty_or_replayed_upsert_writes_no_version(spark, folder):
     keyed = KeyedTable(folder, ["key"], schema=SCHEMA)
-    assert keyed.upsert(table(spark), 0) == 0
+    assert keyed.upsert(table(spark), 0) == MergeCounts()
     assert keyed.read().isEmpty()
-    assert [keyed.upsert(table(spark, (1, 1, "a")), 1) for _ in range(2)] == [1, 1]
-    assert len(keyed.store.versions()) == len(folder.children()) == 1
+    assert {keyed.upsert(table(spark, (1, 1, "a")), 1) for _ in range(2)} == {MergeCounts(1)}
+    assert len(keyed.store.versions()) == len(keyed.store.parts.children()) == 1
 
 
 def test_an_upsert_may_bring_a_new_column(spark, folder):
@@ -137,12 +173,48 @@ def test_an_upsert_may_bring_a_new_column(spark, folder):
     assert values(keyed.read()) == [(1, 1, None), (2, 1, "b")]
 
 
-def test_unmerged_upserts_cannot_be_mistaken_for_a_plain_table(spark, folder):
+def test_a_keyed_table_reads_as_a_table_with_one_row_per_key(spark, folder):
     keyed = KeyedTable(folder / "notes.parquet", ["key"])
     for note in ("old", "new"):
         keyed.upsert(table(spark, (1, 1, note)))
-    with pytest.raises(ValueError, match="unmerged upserts"):
-        read_table(spark, folder.path, "notes")
+    assert values(read_table(spark, folder.path, "notes"), "note") == ["new"]
+
+
+def test_a_feed_watches_a_few_files_however_many_batches_there_are(spark, folder):
+    history = FeedingFolder(folder / "history", "id bigint")
+    feed = history.feed(folder / "reader")
+    for batch_id in range(200):
+        history.adopt(history.pending().create(), batch_id)
+    assert feed.load(0).inputFiles() == []
+    history.append(spark.range(1).coalesce(1), 200)
+    assert values(feed.load(1)) == [0]
+    history.append(spark.range(5, 6), 202)
+    assert [values(feed.load(batch_id)) for batch_id in (1, 2)] == [[0], [5]]
+    assert len(feed.signal.folder.children()) == 3
+
+
+def test_a_late_row_is_looked_up_only_in_the_batch_of_its_own_time(spark, folder):
+    def moments(*days):
+        return frame(spark, "at bigint", [{"at": day * DAY_MS} for day in days]).coalesce(1)
+
+    history = IndexedFolder(folder, "at bigint", "at")
+    for day in range(6):
+        history.append(moments(day), day)
+    new = history.unseen(moments(0, 5, 6), ["at"], batch_id=6)
+    assert values(new) == [6 * DAY_MS]
+    assert sorted(file.split("/")[-2] for file in new.inputFiles()) == ["batch_id=0", "batch_id=5"]
+    assert len(history.since(3 * DAY_MS, batch_id=5).inputFiles()) == 2
+
+
+@pytest.mark.parametrize("spread", [[], [day * DAY_MS for day in range(1, 30)]])
+def test_rows_already_seen_are_recognized_at_the_ends_of_their_range(spark, folder, spread):
+    def positions(numbers):
+        return frame(spark, "at bigint", [{"at": number} for number in numbers])
+
+    history = IndexedFolder(folder, "at bigint", "at")
+    history.append(positions([1, 3, None, *spread]), 0)
+    for arrived, new in [([1, 2, 2, 3, None], [2]), ([None], []), ([7, *spread], [7]), ([], [])]:
+        assert values(history.unseen(positions(arrived), ["at"], batch_id=1)) == new
 
 
 def test_rewriting_a_partition_leaves_the_files_of_the_others(spark, folder):

@@ -3,8 +3,10 @@
 Each run builds its stage anew, as a restarted application would.
 """
 
+import json
 import os
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_same
 from tests.samples import (
+    EPOCH,
     add_file,
     arrow_table,
     envelope,
@@ -22,9 +25,13 @@ from tests.samples import (
     records,
     values,
 )
+from tributary.folders import shared_folder
 from tributary.hr import DEPARTMENTS, EMPLOYEES
 from tributary.operators.state import BRONZE_ORDER, as_state, latest_per_key, live_rows
 from tributary.operators.summary import summarize
+from tributary.operators.timeline import SMALL_TABLE_ROWS
+from tributary.plans.history import dept_assignments_stream
+from tributary.sinks.keyed import BUCKET_ROWS
 from tributary.sources.replay import BatchReplay
 from tributary.sources.tables import read_table, stream_table
 from tributary.sources.topic import stream_archive
@@ -148,7 +155,8 @@ def test_silver_reduces_each_batch_and_merges_it_through_staging(
         add_file(folder, "emp_bronze", list(events))
         bronze = arrivals(folder, "emp_bronze")
         stage = SilverStage(bronze, folder / "silver", EMPLOYEES, BRONZE_ORDER, warehouse, guard)
-        stage.seed(frame(spark, "emp_silver", [{"emp_id": 2}, {"emp_id": 3}]))
+        stored = [{"emp_id": emp_id, "last_synced_at": EPOCH} for emp_id in (2, 3)]
+        stage.seed(frame(spark, "emp_silver", stored))
         stage.drain()
         return stage
 
@@ -161,16 +169,17 @@ def test_silver_reduces_each_batch_and_merges_it_through_staging(
         (2, "Sales", True),
         (3, None, None),
     ]
-    logged = values(stage.progress.read(), "batch_id", "rows_in", "rows_out")
-    assert logged == [(0, 3, 2), (1, 1, 1)]
+    assert values(stage.current.read().where("unix_micros(last_synced_at) = 0"), "emp_id") == [3]
+    logged = ("batch_id", "rows_in", "rows_out", "rows_inserted", "rows_updated")
+    assert values(stage.progress.read(), *logged) == [(0, 3, 2, 1, 1), (1, 1, 1, 0, not guard)]
 
 
-def test_a_replay_continues_after_a_crash_between_write_and_commit(spark, folder):
-    events = frame(spark, "emp_bronze", [event(n, 1, "u", 1, batch_no=n) for n in (10, -1, 2)])
+def test_a_replay_continues_after_a_crash_between_write_and_commit(folder):
+    add_file(folder, "emp_bronze", [event(n, 1, "u", 1, batch_no=n) for n in (10, -1, 2)])
 
     def open_stage():
-        replay = BatchReplay(events, folder / "bronze")
-        return HistoryStage(replay.stream(), folder, EMPLOYEES, BRONZE_ORDER), replay
+        replay = BatchReplay(folder.path, "emp_bronze", folder / "bronze")
+        return HistoryStage(replay, folder, EMPLOYEES, BRONZE_ORDER), replay
 
     stage, replay = open_stage()
     with crash_drill(stage, from_batch=1):
@@ -181,6 +190,38 @@ def test_a_replay_continues_after_a_crash_between_write_and_commit(spark, folder
     stage, replay = open_stage()
     stage.replay(replay)
     assert values(stage.history.read(), "batch_no") == [-1, 2, 10]
+    assert not list(Path((folder / "bronze").path).rglob("part-*"))
+
+
+@pytest.mark.parametrize("max_bytes", [None, 1])
+def test_silver_is_the_same_under_any_bound_on_bronze_batches(folder, max_bytes):
+    for offset, (ts_ms, dept) in enumerate([(9, "Newer"), (5, "Late")]):
+        archive = add_file(folder, "emp_topic", [record(offset, insert(1, ts_ms, dept=dept))])
+    layers = Medallion(stream_archive(archive, max_bytes), folder, EMPLOYEES, guard=False)
+    layers.drain()
+    assert values(layers.silver.history.read(), "dept_name") == ["Newer"]
+    assert values(layers.silver.current.read(), "dept_name") == ["Newer"]
+
+
+def test_a_redriven_event_reaches_silver_exactly_once(folder):
+    bare = json.dumps(json.loads(insert(2))["payload"]).encode()
+    add_file(folder, "emp_topic", records([insert(1), bare, b"{}"]))
+    queued = []
+    for _ in range(3):
+        layers = Medallion(arrivals(folder), folder, EMPLOYEES)
+        layers.drain()
+        queued.append(layers.bronze.redrive())
+    assert queued == [1, 0, 0]
+    assert values(layers.silver.history.read(), "emp_id", "msg_offset") == [(1, 0), (2, 1)]
+
+
+def test_a_stream_leaves_no_scratch_table(spark, folder, configure):
+    configure(SMALL_TABLE_ROWS, 1)
+    before = shared_folder(spark).children()
+    for number in range(2):
+        add_file(folder, "emp_bronze", [event(2 * number + n, 1, "u", n) for n in range(2)])
+        dept_assignments_stream(spark, folder.path, out_dir=(folder / "out").path)
+    assert shared_folder(spark).children() == before
 
 
 def test_current_state_picks_up_a_column_that_is_declared_at_a_restart(folder):
@@ -200,7 +241,8 @@ def gold_stage(folder, **options) -> GoldStage:
     return GoldStage(states, folder / "gold", EMPLOYEES, DEPARTMENTS, order=BRONZE_ORDER, **options)
 
 
-def test_gold_adjusted_by_small_batches_equals_a_rebuild_after_each(spark, folder):
+def test_gold_equals_a_rebuild_after_each_batch_and_crash(spark, folder, configure):
+    configure(BUCKET_ROWS, 23)
     staff = [event(n, n, "r", 10, dept=[None, "A", "B"][n % 3], salary=str(n)) for n in range(90)]
     batches = {
         "first load": [*staff, event(90, 90, "r", 10, dept="Alone")],
@@ -225,15 +267,34 @@ def test_gold_adjusted_by_small_batches_equals_a_rebuild_after_each(spark, folde
 
         stage = gold_stage(folder)
         stage.drain()
-        assert stage.state.last_upsert_is_small() == (name != "first load")
         history = as_state(read_table(spark, folder.path, "emp_bronze"))
         live = live_rows(latest_per_key(history, EMPLOYEES.keys, BRONZE_ORDER))
         assert_same(stage.read(), summarize(live, DEPARTMENTS))
+        assert_same(pq.read_table(stage.plain.folder.path), stage.read())
     assert [version.batch_id for version in stage.versions.versions()] == [0, 1, 2]
     logged = values(stage.progress.read(), "batch_id", "live_rows", "rows_out")
     assert logged == [(0, 91, 4), (1, 92, 5), (2, 90, 4)]
 
 
+def test_a_row_that_held_a_minimum_costs_gold_one_bucket(folder, configure, monkeypatch):
+    configure(BUCKET_ROWS, 10)
+    add_file(folder, "emp_bronze", [event(n, n, "r", 10, salary=str(n)) for n in range(70)])
+    stage = gold_stage(folder)
+    stage.drain()
+    assert len(stage.state.store.current().parts) == 8
+    buckets, read_parts = set(), stage.state.store.read_parts
+
+    def noting_buckets(parts, schema):
+        buckets.update(part.rpartition("/")[2] for part in parts)
+        return read_parts(parts, schema)
+
+    monkeypatch.setattr(stage.state.store, "read_parts", noting_buckets)
+    add_file(folder, "emp_bronze", [event(70, 0, "d", 20)])
+    stage.drain()
+    assert len(buckets) == 1
+    assert values(stage.read(), "headcount", "min_salary") == [(69, 1)]
+
+
 def test_gold_counts_a_batch_once_when_loading_its_table_fails(folder, warehouse, monkeypatch):
     add_file(folder, "emp_bronze", [event(n, n, "r", 10) for n in range(20)])
     stage = gold_stage(folder, warehouse=warehouse)

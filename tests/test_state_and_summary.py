@@ -1,17 +1,15 @@
 """Current state, and the summaries over it."""
 
-import random
 from decimal import Decimal
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import bag
 from tests.samples import event, frame, values
 from tributary.hr import DEPARTMENTS
-from tributary.operators.keys import unseen, with_group_totals, without_keys
+from tributary.operators.keys import join_salted, with_group_totals
 from tributary.operators.state import BRONZE_ORDER, as_state, candidates, latest_per_key, live_rows
-from tributary.operators.summary import adjust_totals, group_totals, summarize
+from tributary.operators.summary import roll_up, summarize
 
 STATE = "emp_id bigint, dept_name string, salary decimal(10,2), is_deleted boolean"
 
@@ -21,16 +19,6 @@ def state(emp_id, dept, salary, is_deleted=False) -> dict:
     return {"emp_id": emp_id, "dept_name": dept, "salary": salary, "is_deleted": is_deleted}
 
 
-def totals_of(spark, rows):
-    return group_totals(live_rows(frame(spark, STATE, list(rows))), DEPARTMENTS)
-
-
-def adjusted(spark, rows, pairs):
-    changes = [{"before": before, "after": after} for before, after in pairs]
-    schema = f"before struct<{STATE}>, after struct<{STATE}>"
-    return adjust_totals(totals_of(spark, rows), frame(spark, schema, changes), DEPARTMENTS)
-
-
 def test_time_decides_then_log_position_then_landing(spark):
     events = [
         event(1, emp_id=1, op="u", ts_ms=2, cdc_lsn=1),
@@ -77,40 +65,11 @@ def test_the_mean_is_rounded_to_six_decimals_before_two(spark):
     assert values(summarize(rows, DEPARTMENTS), "avg_salary") == [Decimal("0.01")]
 
 
-def test_adjusting_marks_only_groups_that_may_have_lost_an_extreme(spark):
-    rows = [state(1, "A", 1), state(2, "A", 5), state(3, "A", 9), state(4, "B", 1)]
-    rows += [state(5, "C", 1), state(6, "C", 9)]
-    pairs = [
-        (rows[0], rows[0]),
-        (rows[1], state(2, None, 5)),
-        (rows[2], state(3, "A", 12)),
-        (rows[3], state(4, "B", 1, is_deleted=True)),
-        (rows[5], state(6, "C", 8)),
-    ]
-    result = adjusted(spark, rows, pairs)
-    assert values(result, "dept_name", "headcount", "sum_salary", "is_stale") == [
-        (None, 1, 5, False),
-        ("A", 2, 13, False),
-        ("C", 2, 9, True),
-    ]
-
-
-@pytest.mark.parametrize("seed", range(3))
-def test_adjusted_totals_that_are_not_stale_equal_a_rebuild(spark, seed):
-    pick = random.Random(seed).choice
-
-    def any_state(emp_id) -> dict:
-        flag = pick([False, False, False, True, None])
-        return state(emp_id, pick([None, *map(str, range(40))]), pick([None, *range(-3, 4)]), flag)
-
-    old = {emp_id: any_state(emp_id) for emp_id in [None, *range(120)]}
-    new = {emp_id: any_state(emp_id) for emp_id in [None, *range(80, 140)]}
-    result = adjusted(spark, old.values(), [(old.get(key), new[key]) for key in new])
-    rebuilt = totals_of(spark, (old | new).values())
-    assert values(result, "dept_name") == values(rebuilt, "dept_name")
-    figures = ["dept_name", "headcount", "min_salary", "max_salary", "sum_salary", "count_salary"]
-    exact = without_keys(rebuilt, result.where("is_stale"), ["dept_name"])
-    assert bag(result.where("NOT is_stale").select(figures)) == bag(exact.select(figures))
+def test_a_mean_of_summed_sums_is_not_rounded_a_third_time(spark):
+    salary = F.when(F.col("id") < 14_998, 100.01).otherwise(100).cast("decimal(10,2)")
+    columns = {"emp_id": F.col("id"), "dept_name": F.lit("A"), "salary": salary}
+    rolled = roll_up(spark.range(29_999).withColumns(columns), DEPARTMENTS)
+    assert values(rolled, "avg_salary") == [Decimal("100.00")] * 2
 
 
 def test_group_totals_reach_every_row_also_under_a_null_key(spark):
@@ -120,11 +79,12 @@ def test_group_totals_reach_every_row_also_under_a_null_key(spark):
     assert bag(result.select("key", "size", "top")) == {(None, 150, 298): 150, (1, 150, 299): 150}
 
 
-@pytest.mark.parametrize(
-    ("arrived", "new"), [([1, 2, 2, 3, None], [2]), ([None], []), ([7], [7]), ([], [])]
-)
-def test_rows_already_seen_are_recognized_at_the_ends_of_their_range(spark, arrived, new):
-    def table(positions):
-        return frame(spark, "at bigint", [{"at": position} for position in positions])
-
-    assert values(unseen(table(arrived), table([1, 3, None]), ["at"], along="at")) == new
+def test_a_salted_join_spreads_a_hot_key(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", False)
+    rows = spark.range(800).withColumn("key", F.col("id") % 1)
+    table = spark.range(2).select(F.col("id").alias("key"), F.lit("found").alias("note"))
+    joined = join_salted(rows, table, ["key"], ["id"], "left")
+    tasks = bag(joined.select("note", F.spark_partition_id()))
+    assert {note for note, _ in tasks} == {"found"}
+    assert tasks.total() == 800 and max(tasks.values()) < 400

@@ -10,6 +10,7 @@ import signal
 import threading
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 from typing import get_args
 
@@ -20,7 +21,7 @@ from tributary.folders import Folder, no_rows
 from tributary.operators.decode import ImageRule
 from tributary.plans.catalog import JOBS
 from tributary.session import build_session
-from tributary.sources.files import MAX_BATCH_BYTES
+from tributary.sinks.versions import versioned_folders
 from tributary.sources.topic import RECORD_SCHEMA, KafkaSettings, stream_archive
 from tributary.spec import SummarySpec, TableSpec
 from tributary.streaming.medallion import Medallion, await_any, standing
@@ -53,6 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     layers.add_argument("--root", required=True, help="shared folder for layers and checkpoints")
     layers.add_argument("--table", type=Path, help="JSON description; default: the employee table")
     layers.add_argument("--server", help="topic prefix, if it is not the description's")
+    layers.add_argument("--topic", help="the topic's whole name, if it has another form")
     layers.add_argument(
         "--image",
         choices=get_args(ImageRule),
@@ -62,13 +64,11 @@ def _parser() -> argparse.ArgumentParser:
     layers.add_argument(
         "--last-batch-wins", action="store_true", help="let a late event overwrite newer state"
     )
-    layers.add_argument(
-        "--max-batch-bytes", type=int, default=MAX_BATCH_BYTES, help="bound on a batch's files"
-    )
 
     stages = argparse.ArgumentParser(add_help=False, parents=[layers])
     stages.add_argument("stages", nargs="*", choices=_STAGES, help="default: all of them")
     stages.add_argument("--archive", help="read records from this Parquet folder, not from Kafka")
+    stages.add_argument("--max-batch-bytes", type=int, help="bound on a batch of archived records")
 
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--result", help="new folder for all rows; default: print the first ones")
@@ -86,6 +86,12 @@ def _parser() -> argparse.ArgumentParser:
     export = commands.add_parser("export", parents=[layers], help="copy layers for the jobs")
     export.add_argument("data_dir", help="folder that takes the tables")
     export.set_defaults(run=_export)
+    redrive = commands.add_parser("redrive", parents=[layers], help="requeue bare payloads")
+    redrive.set_defaults(run=_redrive)
+    expired = commands.add_parser("expired", help="list superseded files that may be deleted")
+    expired.add_argument("root", help="folder to search")
+    expired.add_argument("--hours", type=float, default=24, help="the longest that a reader runs")
+    expired.set_defaults(run=_list_expired)
     job = commands.add_parser("job", parents=[output], help="run a bundled job")
     job.add_argument("name", choices=JOBS, metavar="name")
     job.add_argument("data_dir", help="folder that holds the tables")
@@ -121,6 +127,16 @@ def _export(options: argparse.Namespace) -> None:
     layers.export(Folder(layers.bronze.folder.spark, options.data_dir))
 
 
+def _redrive(options: argparse.Namespace) -> None:
+    print(f"{_stored_layers(options).bronze.redrive()} events queued for bronze")
+
+
+def _list_expired(options: argparse.Namespace) -> None:
+    for table in versioned_folders(Folder(build_session("tributary expired"), options.root)):
+        for path in table.expired(timedelta(hours=options.hours)):
+            print(path)
+
+
 def _run_job(options: argparse.Namespace) -> None:
     job = JOBS[options.name]
     defaults = job.__kwdefaults__ or {}
@@ -168,6 +184,7 @@ def _layers(
 ) -> Medallion:
     spec, summary, widths = _description(options.table)
     spec = replace(spec, server=options.server or spec.server)
+    spec = replace(spec, topic_name=options.topic or spec.topic)
     spark = build_session(f"tributary {spec.topic}")
     root = Folder(spark, options.root)
     warehouse = None
@@ -181,7 +198,6 @@ def _layers(
         warehouse,
         image=options.image,
         guard=not options.last_batch_wins,
-        max_batch_bytes=options.max_batch_bytes,
     )
 
 

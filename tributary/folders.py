@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,10 @@ from pyspark.sql.types import StructType
 from tributary.metrics import observed
 from tributary.session import is_single_process
 
+# Spark's readers skip these names, unless they are those of partitions.
+_HIDDEN_NAME = re.compile(r"\..*|_[^=]*")
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
 _SCRATCH_SPACE: ContextVar[Folder | None] = ContextVar("scratch_space", default=None)
 
 
@@ -38,9 +44,20 @@ class Folder:
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2]
 
+    @property
+    def parent(self) -> Folder:
+        return Folder(self.spark, self.path.rstrip("/").removesuffix(self.name) or ".")
+
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 
+    def is_file(self) -> bool:
+        return self._file_system.isFile(self._location)
+
+    def modified_at(self) -> float:
+        """In seconds since 1970."""
+        return self._file_system.getFileStatus(self._location).getModificationTime() / 1000
+
     def create(self) -> Folder:
         """Make the folder and its parents, unless they exist."""
         if not self.exists():
@@ -52,7 +69,14 @@ class Folder:
         if not self.exists():
             return []
         names = (s.getPath().getName() for s in self._file_system.listStatus(self._location))
-        return [self / name for name in sorted(names) if not name.startswith(("_", "."))]
+        return [self / name for name in sorted(names) if not _HIDDEN_NAME.fullmatch(name)]
+
+    def files(self) -> dict[str, str]:
+        """The URIs of the files that ``read`` reads, by their paths from this folder's name on."""
+        if not self.children():
+            return {}
+        uris = self.read("unused int").inputFiles()
+        return {uri.rpartition(f"/{self.name}")[2]: uri for uri in uris}
 
     def move_to(self, target: Folder) -> None:
         """Rename to a path that must not exist yet, inside a folder that must."""
@@ -130,6 +154,12 @@ class OwnFolder(Folder):
         self._file_system.deleteOnExit(self._location)
 
 
+def read_files(spark: SparkSession, uris: Iterable[str], schema: StructType | str) -> DataFrame:
+    """The rows of Parquet files, given as Spark names them."""
+    paths = (_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)) for uri in uris)
+    return spark.read.schema(schema).parquet(*paths)
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table: a scan of no files, which needs neither a task nor a Python worker."""
     return spark.read.schema(schema).parquet()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.operators.history import turning_points
+from tributary.operators.keys import join_salted
 from tributary.operators.state import as_state, latest_per_key, live_rows
 
 
@@ -62,8 +63,10 @@ class Assignments:
             firsts: The result of ``first_positions``.
         """
         first_new = F.col("_first_new")
-        overtaken = earlier.join(firsts, list(self.keys)).where(F.struct(*self.order) > first_new)
-        opened_before = stored.join(firsts, list(self.keys)).where(F.col("opened_at") < first_new)
+        earlier = join_salted(earlier, firsts, self.keys, self.order, "inner")
+        stored = join_salted(stored, firsts, self.keys, ["assignment_no"], "inner")
+        overtaken = earlier.where(F.struct(*self.order) > first_new)
+        opened_before = stored.where(F.col("opened_at") < first_new)
         resumed = latest_per_key(opened_before, self.keys, ["assignment_no"]).select(
             *self.keys,
             "opened_at.*",

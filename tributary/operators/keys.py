@@ -29,22 +29,6 @@ def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
     return rows.join(other.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def unseen(rows: DataFrame, seen: DataFrame | None, keys: Sequence[str], along: str) -> DataFrame:
-    """The distinct rows whose key is not in ``seen``, a history that may be very long.
-
-    ``along`` is an integer column in which copies agree and that rises with time. Only the rows'
-    own range of it is read from ``seen``, so Parquet statistics skip nearly all of the history.
-    """
-    if seen is None:
-        return rows.distinct()
-    position = F.col(along)
-    low, high, has_null = rows.agg(F.min(along), F.max(along), F.bool_or(position.isNull())).first()
-    is_nearby = position.between(low, high)
-    if has_null:
-        is_nearby |= position.isNull()
-    return without_keys(rows.distinct(), seen.where(is_nearby), keys)
-
-
 def side_by_side(keys: Sequence[str], **sides: tuple[DataFrame, Iterable[str]]) -> DataFrame:
     """Match two tables that are unique by key, each given with the columns wanted from it.
 
@@ -65,6 +49,18 @@ def salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     return rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), slices))
 
 
+def join_salted(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str
+) -> DataFrame:
+    """An inner or left join with a table that is unique by key, in which no task gets a whole key.
+
+    The table's rows are repeated once for each salted slice that their key has in ``rows``.
+    """
+    sliced, slice_keys = salted(rows, spread_by), [*keys, "_salt"]
+    per_slice = join_null_safe(sliced.select(*slice_keys).distinct(), table, keys, "inner")
+    return join_null_safe(sliced, per_slice, slice_keys, how).drop("_salt")
+
+
 def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.operators.envelope import on_topic, open_events
+from tributary.operators.keys import join_salted
 from tributary.operators.timeline import Timeline
 from tributary.spec import TableSpec
 
 PARTITION = ("topic", "msg_partition")
 
+_MAX_BROADCAST_PARTITIONS = 1_000_000
+
 _IS_PENDING = "committed_offset IS NULL OR msg_offset >= committed_offset"
 
 
@@ -21,8 +24,14 @@ def committed_offsets(offset_log: DataFrame) -> DataFrame:
 
 
 def pending_records(records: DataFrame, offset_log: DataFrame) -> DataFrame:
-    """The records, of a table or a stream, that the log's reader has not committed."""
-    placed = records.join(committed_offsets(offset_log), list(PARTITION), "left")
+    """The records, of a table or a stream, that the log's reader has not committed.
+
+    The committed offsets are counted and broadcast, so that the records stay where they are.
+    """
+    committed = committed_offsets(offset_log)
+    if committed.count() <= _MAX_BROADCAST_PARTITIONS:
+        committed = F.broadcast(committed)
+    placed = records.join(committed, list(PARTITION), "left")
     return placed.where(_IS_PENDING).drop("committed_offset")
 
 
@@ -31,8 +40,7 @@ def reader_lag(records: DataFrame, offset_log: DataFrame) -> DataFrame:
     committed = committed_offsets(offset_log)
     is_pending = F.expr(_IS_PENDING)
     held = (
-        records.join(offset_log.select("topic").distinct(), "topic", "left_semi")
-        .join(committed, list(PARTITION), "left")
+        join_salted(records, committed, PARTITION, ["msg_offset"], "left")
         .groupBy(*PARTITION)
         .agg(
             F.min("msg_offset").alias("first_offset"),
@@ -40,6 +48,7 @@ def reader_lag(records: DataFrame, offset_log: DataFrame) -> DataFrame:
             F.count_distinct(F.when(is_pending, F.col("msg_offset"))).alias("pending_records"),
             F.min(F.when(is_pending, F.col("msg_ts"))).alias("oldest_pending_ts"),
         )
+        .join(offset_log.select("topic").distinct(), "topic")
     )
     expired = F.greatest(F.col("first_offset") - F.col("committed_offset"), F.lit(0))
     return committed.join(held, list(PARTITION), "full").select(

@@ -28,7 +28,9 @@ def with_bronze_ids(events: DataFrame) -> DataFrame:
     timeline = Timeline.of(events.withColumn("_place", place), ["batch_no"], [*POSITION, "_place"])
     numbered = timeline.numbered("_number").rows
     first_of_batch = F.col("batch_no").cast("bigint") * _IDS_PER_BATCH
-    return numbered.select((first_of_batch + F.col("_number")).alias("bronze_id"), *events.columns)
+    too_many = F.raise_error(f"a batch has more events than its {_IDS_PER_BATCH} ids")
+    number = F.when(F.col("_number") > _IDS_PER_BATCH, too_many).otherwise(F.col("_number"))
+    return numbered.select((first_of_batch + number).alias("bronze_id"), *events.columns)
 
 
 def late_arrivals(events: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Grouped summaries of current state: whole, adjusted by changes, rolled up, and day by day.
+"""Grouped summaries of current state: whole, in parts, rolled up, and day by day.
 
 A summary is computed from *totals*: per group the counts, exact sum and extremes of its rows.
 Unlike means, totals can be combined, so no row has to be aggregated twice.
@@ -7,19 +7,20 @@ Unlike means, totals can be combined, so no row has to be aggregated twice.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tributary.functions.clock import utc_day
-from tributary.functions.rows import same_values
 from tributary.functions.wire import MAX_PRECISION
 from tributary.operators.state import latest_per_key, live_rows
 from tributary.spec import SummarySpec
 
-# Spark SQL gives the mean of a decimal column this many more decimals than the column.
-_MEAN_EXTRA_SCALE = 4
+# Spark SQL gives the mean of a decimal column four more decimals than the column. Rounding that once
+# more to the column's own rounds up from this fraction of the last place on.
+_ROUNDS_UP_FROM = Decimal("0.49995")
 
 
 def summarize(rows: DataFrame, summary: SummarySpec) -> DataFrame:
@@ -43,46 +44,22 @@ def with_mean(totals: DataFrame, summary: SummarySpec) -> DataFrame:
     """Add the mean, rounded as ``round(avg(x), scale)`` defines it but from the exact sum.
 
     Spark's own ``avg`` adds narrow decimals as doubles, which loses cents in very large groups.
+    Only whole numbers are divided, so the sum's precision cannot cause a further rounding.
     """
     measure = totals.schema[summary.name_of("min")].dataType
-    quotient = F.try_divide(summary.name_of("sum"), summary.name_of("count"))
-    mean = F.round(quotient, measure.scale + _MEAN_EXTRA_SCALE)
-    mean_type = DecimalType(min(measure.precision + 1, MAX_PRECISION), measure.scale)
-    return totals.withColumn(summary.name_of("avg"), mean.cast(mean_type))
-
-
-def adjust_totals(totals: DataFrame, changes: DataFrame, summary: SummarySpec) -> DataFrame:
-    """The totals after changes of state, computed without the rows that did not change.
-
-    Each change takes its ``before`` state out of one group and puts its ``after`` state into
-    another, and a group without rows disappears. An extreme cannot be undone by subtraction, so a
-    group that may have lost one is marked ``is_stale`` and has to be totalled afresh.
-    """
-    before, after = F.col("before"), F.col("after")
-    relevant = changes.where(~same_values(before, after, [*summary.inputs, "is_deleted"]))
-    signed = F.explode(F.create_map(F.lit(-1), before, F.lit(1), after)).alias("_sign", "_state")
-    states = live_rows(relevant.select(signed).select("_sign", "_state.*"))
-
-    sign, measure = F.col("_sign"), F.col(summary.measure)
-    low, high, total = map(summary.name_of, ("min", "max", "sum"))
-    moves = states.select(
-        *summary.by,
-        (sign * F.isnotnull(summary.counted).cast("int")).alias(summary.count_name),
-        F.when(sign > 0, measure).alias(low),
-        F.when(sign > 0, measure).alias(high),
-        F.when(sign > 0, measure).otherwise(-measure).alias(total),
-        (sign * measure.isNotNull().cast("int")).alias(summary.name_of("count")),
-        sign.alias("row_count"),
-        F.when(sign < 0, measure).alias("_removed"),
-    )
-    lost_extreme = (F.min("_removed") <= F.min(low)) | (F.max("_removed") >= F.max(high))
-    return (
-        totals.unionByName(moves, allowMissingColumns=True)
-        .groupBy(*summary.by)
-        .agg(*_combined(summary), F.coalesce(lost_extreme, F.lit(False)).alias("is_stale"))
-        .where("row_count > 0")
-        .withColumn(total, F.col(total).cast(totals.schema[total].dataType))
-    )
+    total, count = F.col(summary.name_of("sum")), F.col(summary.name_of("count"))
+    units = (F.abs(total) * Decimal(10**measure.scale)).cast(DecimalType(MAX_PRECISION))
+    remainder = F.try_mod(units, count)
+    rounds_up = (remainder >= count * _ROUNDS_UP_FROM).cast("int")
+    precision = min(measure.precision + 1, MAX_PRECISION)
+    whole = (F.try_divide(units - remainder, count) + rounds_up).cast(DecimalType(precision))
+    mean = F.when(total < 0, -whole).otherwise(whole) * Decimal(1).scaleb(-measure.scale)
+    return totals.withColumn(summary.name_of("avg"), mean.cast(DecimalType(precision, measure.scale)))
+
+
+def combine_totals(totals: DataFrame, summary: SummarySpec) -> DataFrame:
+    """The totals of each group, from those of its parts."""
+    return totals.groupBy(*summary.by).agg(*_combined(summary))
 
 
 def changed_groups(published: DataFrame, summary: SummarySpec, batches: int) -> DataFrame:

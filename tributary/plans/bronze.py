@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.hr import EMPLOYEES
-from tributary.operators.decode import POSITION, decode_changes, rejected, rewrap, triage
+from tributary.operators.decode import POSITION, decode_changes, rejected, triage
 from tributary.operators.envelope import operation_counts
+from tributary.operators.keys import with_keys
 from tributary.plans.common import job_folder, job_warehouse, publish
 from tributary.sources.tables import read_table, stream_table
 from tributary.streaming.bronze import BronzeStage, DistinctBronzeStage, ResumedBronzeStage
@@ -20,7 +21,7 @@ def bronze_ingest_stream(
 ) -> DataFrame:
     """Stream the employee topic into a typed, append-only history and a warehouse table."""
     folder = job_folder(spark, out_dir, "bronze")
-    records = stream_table(spark, data_dir, "emp_topic")
+    records = stream_table(spark, data_dir, "emp_topic", folder)
     stage = BronzeStage(records, folder, EMPLOYEES, job_warehouse(folder))
     stage.drain()
     return stage.events.read().drop("ingested_at")
@@ -29,15 +30,15 @@ def bronze_ingest_stream(
 def bronze_resume_from_checkpoint(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Land the events that a stopped reader had not committed, going by its offset log."""
-    stage = ResumedBronzeStage(
-        stream_table(spark, data_dir, "emp_topic"),
-        job_folder(spark, out_dir, "bronze-resumed"),
-        EMPLOYEES,
-        offset_log=read_table(spark, data_dir, "topic_checkpoint"),
-    )
-    stage.drain()
-    return stage.events.read().drop("ingested_at")
+    """Land the events that a stopped reader had not committed, going by its offset log.
+
+    Returns those that this run has added.
+    """
+    folder = job_folder(spark, out_dir, "bronze-resumed")
+    records = stream_table(spark, data_dir, "emp_topic", folder)
+    offset_log = read_table(spark, data_dir, "topic_checkpoint")
+    stage = ResumedBronzeStage(records, folder, EMPLOYEES, offset_log)
+    return stage.events.batches(stage.drain()).drop("ingested_at")
 
 
 def bronze_retry_between_sinks(
@@ -48,7 +49,7 @@ def bronze_retry_between_sinks(
     The totals per broker partition agree if the retry neither lost nor doubled a batch.
     """
     folder = job_folder(spark, out_dir, "bronze-drill")
-    records = stream_table(spark, data_dir, "emp_topic")
+    records = stream_table(spark, data_dir, "emp_topic", folder)
     stage = BronzeStage(records, folder, EMPLOYEES, job_warehouse(folder))
     with crash_drill(stage):
         stage.drain()
@@ -72,8 +73,9 @@ def bronze_dedup_stream(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Land each broker record once, however often it is delivered, under a stable event id."""
-    records = stream_table(spark, data_dir, "emp_topic")
-    stage = DistinctBronzeStage(records, job_folder(spark, out_dir, "bronze-distinct"), EMPLOYEES)
+    folder = job_folder(spark, out_dir, "bronze-distinct")
+    records = stream_table(spark, data_dir, "emp_topic", folder)
+    stage = DistinctBronzeStage(records, folder, EMPLOYEES)
     stage.drain()
     return stage.events.read().select(
         *POSITION, "event_id", "cdc_op", "cdc_ts_ms", "cdc_lsn", "emp_id"
@@ -107,19 +109,26 @@ def bronze_quarantine(
 def quarantine_redrive(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Recover the quarantined events whose only fault is that they came without an envelope."""
-    folder = job_folder(spark, out_dir, "redrive")
-    records = read_table(spark, data_dir, "emp_topic")
-    quarantine = publish(rejected(triage(records, EMPLOYEES.narrowed())), folder / "quarantine")
-    return publish(decode_changes(rewrap(quarantine), EMPLOYEES), folder / "recovered")
+    """Land the quarantined events whose only fault is that they came without an envelope.
+
+    Give it the folder of a ``bronze_ingest_stream``, whose quarantine it takes as it is; only new
+    records are parsed. Returns the events that this run has recovered.
+    """
+    folder = job_folder(spark, out_dir, "bronze")
+    records = stream_table(spark, data_dir, "emp_topic", folder)
+    stage = BronzeStage(records, folder, EMPLOYEES, job_warehouse(folder))
+    stage.drain()
+    stage.redrive()
+    landed = stage.events.batches(stage.drain()).drop("ingested_at")
+    return with_keys(landed, stage.redriven.read(), POSITION)
 
 
 def route_by_source_table(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Split the records of all topics into a folder per source table, and count what landed."""
-    records = stream_table(spark, data_dir, "emp_topic")
-    router = Router(records, job_folder(spark, out_dir, "landing"))
+    folder = job_folder(spark, out_dir, "landing")
+    router = Router(stream_table(spark, data_dir, "emp_topic", folder), folder)
     router.drain()
     routes = router.read().groupBy("schema_name", "table_name")
     return routes.agg(F.count("*").alias("records"), *operation_counts())

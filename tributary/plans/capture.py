@@ -2,32 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.folders import materialize
 from tributary.functions.rows import differing_names
 from tributary.hr import EMPLOYEES
-from tributary.operators.capture import (
-    changes_between,
-    changes_of_events,
-    encode_changes,
-    snapshot_reads,
-)
+from tributary.operators.capture import changes_between, changes_of_events, snapshot_reads
 from tributary.plans.common import FIRST_EXPORT_MS, NEXT_EXPORT_MS, job_folder
+from tributary.sinks.batches import BatchFolder
 from tributary.sinks.topic import TopicFolder
 from tributary.sources.tables import read_table
 
+_WIRE_NAMES = {"salary": "salary_wire", "hire_date": "hire_days", "updated_at": "updated_us"}
+
 
 def initial_snapshot_publish(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, at_ms: int = FIRST_EXPORT_MS
 ) -> DataFrame:
     """Start replication by publishing every source row as a snapshot read."""
     reads = snapshot_reads(read_table(spark, data_dir, "emp_source"), EMPLOYEES, at_ms)
-    TopicFolder(job_folder(spark, out_dir, "topic"), EMPLOYEES).publish(reads, batch_id=at_ms)
-    return encode_changes(reads, EMPLOYEES).select(
-        "key.emp_id", "topic", "msg_key", "msg_value", *_wire_values(F.col("after"))
-    )
+    topic = TopicFolder(job_folder(spark, out_dir, "topic"), EMPLOYEES)
+    written = _publish(topic, reads, at_ms, ["key.emp_id", *_wire_values(F.col("after"))])
+    return written.select("emp_id", "topic", "msg_key", "msg_value", *_WIRE_NAMES.values())
 
 
 def change_capture_publish(
@@ -35,28 +34,40 @@ def change_capture_publish(
 ) -> DataFrame:
     """Publish the differences between two exports as envelopes with full images and tombstones."""
     changes = materialize(_export_changes(spark, data_dir, at_ms))
-    TopicFolder(job_folder(spark, out_dir, "topic"), EMPLOYEES).publish(changes, batch_id=at_ms)
-    return encode_changes(changes, EMPLOYEES).select(
+    topic = TopicFolder(job_folder(spark, out_dir, "topic"), EMPLOYEES)
+    labels = [
         "key.emp_id",
         "record_no",
         F.col("cdc_op").alias("op"),
-        "msg_key",
-        "msg_value",
         F.col("before.salary").alias("before_salary_wire"),
         F.col("after.salary").alias("after_salary_wire"),
+    ]
+    return _publish(topic, changes, at_ms, labels).select(
+        "emp_id",
+        "record_no",
+        "op",
+        "msg_key",
+        "msg_value",
+        "before_salary_wire",
+        "after_salary_wire",
     )
 
 
 def bronze_republish(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Encode bronze history back into records, in order of landing, to refill an expired topic."""
-    changes = changes_of_events(read_table(spark, data_dir, "emp_bronze"), EMPLOYEES)
+    """Encode bronze history back into records, in order of landing, to refill an expired topic.
+
+    A later run adds the events that the folder lacks. Returns all of its records.
+    """
     topic = TopicFolder(job_folder(spark, out_dir, "topic"), EMPLOYEES)
-    topic.publish(changes, batch_id=0, order=["bronze_id"])
-    image = F.coalesce("after", "before")
-    return encode_changes(changes, EMPLOYEES).select(
-        "bronze_id", "record_no", "msg_key", "msg_value", *_wire_values(image)
+    published = topic.folder.read("bronze_id bigint")
+    events = read_table(spark, data_dir, "emp_bronze").join(published, "bronze_id", "left_anti")
+    labels = ["bronze_id", "record_no", *_wire_values(F.coalesce("after", "before"))]
+    batch_id = max(topic.ids(), default=-1) + 1
+    schema = topic.publish(changes_of_events(events, EMPLOYEES), batch_id, ["bronze_id"], labels)
+    return _as_text(topic.folder.read(schema).dropna(subset="bronze_id")).select(
+        "bronze_id", "record_no", "msg_key", "msg_value", *_WIRE_NAMES.values()
     )
 
 
@@ -77,9 +88,17 @@ def _export_changes(spark: SparkSession, data_dir: str, at_ms: int) -> DataFrame
     return changes_between(old, read_table(spark, data_dir, "emp_source_next"), EMPLOYEES, at_ms)
 
 
+def _publish(
+    topic: TopicFolder, changes: DataFrame, at_ms: int, labels: Sequence[Column | str]
+) -> DataFrame:
+    """Publish the changes of a moment, once, and return what the folder holds for that moment."""
+    schema = topic.publish(changes, batch_id=at_ms, labels=labels)
+    return _as_text(BatchFolder(topic.folder, schema).batch(at_ms))
+
+
+def _as_text(records: DataFrame) -> DataFrame:
+    return records.withColumns({part: F.col(part).cast("string") for part in ("msg_key", "msg_value")})
+
+
 def _wire_values(image: Column) -> list[Column]:
-    return [
-        image["salary"].alias("salary_wire"),
-        image["hire_date"].alias("hire_days"),
-        image["updated_at"].alias("updated_us"),
-    ]
+    return [image[column].alias(name) for column, name in _WIRE_NAMES.items()]

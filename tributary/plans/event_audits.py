@@ -14,6 +14,7 @@ from tributary.operators.ordering import (
     overwritten_by_older,
 )
 from tributary.plans.common import job_folder
+from tributary.session import with_settings
 from tributary.sources.tables import read_table, stream_table
 from tributary.streaming.views import ChangeRateStage
 
@@ -52,7 +53,8 @@ def change_rate_stream(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Count changes per hour of event time as they stream in, to show bursts and silences."""
-    events = stream_table(spark, data_dir, "emp_bronze")
-    stage = ChangeRateStage(events, job_folder(spark, out_dir, "change-rate"))
+    folder = job_folder(spark, out_dir, "change-rate")
+    session = with_settings(spark, ChangeRateStage.settings)
+    stage = ChangeRateStage(stream_table(session, data_dir, "emp_bronze", folder), folder)
     stage.drain()
     return stage.hours.read()

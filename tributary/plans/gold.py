@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.clock import utc_day, utc_week
-from tributary.hr import DEPARTMENTS, EMPLOYEES, POSITIONS
+from tributary.hr import DEPARTMENTS, EMPLOYEES, PAY_ITEMS, POSITIONS
 from tributary.operators.decode import decode_images
 from tributary.operators.history import amount_changes
 from tributary.operators.images import group_moves
@@ -17,6 +19,7 @@ from tributary.sources.replay import BatchReplay
 from tributary.sources.tables import read_table, stream_table
 from tributary.streaming.drills import crash_drill
 from tributary.streaming.gold import GoldStage, RescanGoldStage
+from tributary.streaming.pay_items import PayItemStage
 from tributary.streaming.views import RunningDeltaStage
 
 
@@ -26,7 +29,7 @@ def gold_summary_stream(
     """Replace the department summary, in a folder and the warehouse, as silver history grows."""
     folder = job_folder(spark, out_dir, "gold")
     stage = GoldStage(
-        stream_table(spark, data_dir, "emp_history"),
+        stream_table(spark, data_dir, "emp_history", folder),
         folder,
         EMPLOYEES,
         DEPARTMENTS,
@@ -41,9 +44,10 @@ def gold_rescan_stream(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """The same summary without stored state: every batch triggers a rebuild from all history."""
+    folder = job_folder(spark, out_dir, "gold-rescan")
     stage = RescanGoldStage(
-        stream_table(spark, data_dir, "emp_history"),
-        job_folder(spark, out_dir, "gold-rescan"),
+        stream_table(spark, data_dir, "emp_history", folder),
+        folder,
         EMPLOYEES,
         DEPARTMENTS,
         read_history=lambda: read_table(spark, data_dir, "emp_history"),
@@ -58,10 +62,8 @@ def gold_publish_restart(
 ) -> DataFrame:
     """Publish a summary per history batch across a crash in mid-publish; returns all versions."""
     folder = job_folder(spark, out_dir, "gold-drill")
-    rows = read_table(spark, data_dir, "emp_history").select("emp_id", *HISTORY_ORDER)
-    history = BatchReplay(rows, folder / "history")
-    states = history.stream()
-    stage = GoldStage(states, folder, EMPLOYEES, DEPARTMENTS, order=HISTORY_ORDER, keep=None)
+    history = BatchReplay(data_dir, "emp_history", folder / "history")
+    stage = GoldStage(history, folder, EMPLOYEES, DEPARTMENTS, order=HISTORY_ORDER)
     with crash_drill(stage, from_batch=len(history.numbers) // 2):
         stage.replay(history)
     stage.replay(history)
@@ -73,11 +75,8 @@ def gold_incremental_refresh(
 ) -> DataFrame:
     """Carry silver's summary forward through the bronze batches; returns what each one changed."""
     folder = job_folder(spark, out_dir, "gold-incremental")
-    events = read_table(spark, data_dir, "emp_bronze")
-    narrow = events.select(*DEPARTMENTS.inputs, *BRONZE_ORDER, "cdc_op", "batch_no")
-    bronze = BatchReplay(narrow, folder / "bronze")
-    states = as_state(bronze.stream())
-    stage = GoldStage(states, folder, EMPLOYEES, DEPARTMENTS, order=BRONZE_ORDER, keep=None)
+    bronze = BatchReplay(data_dir, "emp_bronze", folder / "bronze")
+    stage = GoldStage(bronze.transform(as_state), folder, EMPLOYEES, DEPARTMENTS, order=BRONZE_ORDER)
     stage.seed(read_table(spark, data_dir, "emp_silver"))
     stage.replay(bronze)
     changed = changed_groups(stage.versions.read_all(), DEPARTMENTS, batches=len(bronze.numbers))
@@ -101,8 +100,8 @@ def payroll_delta_stream(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Keep each department's running change in headcount and payroll from row images alone."""
-    records = stream_table(spark, data_dir, "emp_topic")
     folder = job_folder(spark, out_dir, "payroll-delta")
+    records = stream_table(spark, data_dir, "emp_topic", folder)
     stage = RunningDeltaStage(records, folder, EMPLOYEES, DEPARTMENTS)
     stage.drain()
     return stage.totals.read().select(
@@ -112,6 +111,26 @@ def payroll_delta_stream(
     )
 
 
+def dept_pay_items_stream(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    employee_topic: str = EMPLOYEES.topic,
+    item_topic: str = PAY_ITEMS.topic,
+) -> DataFrame:
+    """Keep current pay items totalled by their employee's current department, as either changes."""
+    folder = job_folder(spark, out_dir, "pay-item-totals")
+    stage = PayItemStage(
+        stream_table(spark, data_dir, "emp_topic", folder),
+        folder,
+        employees=replace(EMPLOYEES, topic_name=employee_topic),
+        items=replace(PAY_ITEMS, topic_name=item_topic),
+    )
+    stage.drain()
+    return stage.read()
+
+
 def dept_headcount_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain headcount changes as joiners, leavers and transfers between departments."""
     records = read_table(spark, data_dir, "emp_topic")

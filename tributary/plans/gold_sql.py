@@ -10,6 +10,7 @@ from tributary.plans.common_sql import (
     first_of,
     utc_day,
 )
+from tributary.plans.silver_sql import CURRENT_STATE_STREAM, PAY_ITEM_CURRENT_STATE
 
 GOLD_SUMMARY_STREAM = f"""
 WITH states AS (SELECT * FROM emp_history {first_of("emp_id", NEWEST_HISTORY_FIRST)})
@@ -93,6 +94,15 @@ SELECT dept_name, sum(heads)::BIGINT AS headcount_delta,
 FROM moves GROUP BY dept_name
 """
 
+DEPT_PAY_ITEMS_STREAM = f"""
+SELECT staff.emp_id IS NULL AS is_orphan, dept_name, item_code, count(*) AS items,
+    coalesce(sum(amount), 0)::DECIMAL(28, 4) AS total_amount,
+    coalesce(sum(amount) FILTER (taxable), 0)::DECIMAL(28, 4) AS taxable_amount
+FROM ({PAY_ITEM_CURRENT_STATE}) pay
+LEFT JOIN ({CURRENT_STATE_STREAM}) staff ON staff.emp_id = pay.emp_id AND NOT staff.is_deleted
+WHERE NOT pay.is_deleted GROUP BY ALL
+"""
+
 DEPT_HEADCOUNT_FLOW = f"""
 WITH {EVENTS},
 moves AS (

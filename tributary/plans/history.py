@@ -35,8 +35,8 @@ def dept_assignments_stream(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Keep who was in which department from when to when, correcting it for late events."""
-    events = stream_table(spark, data_dir, "emp_bronze")
     folder = job_folder(spark, out_dir, "assignments")
+    events = stream_table(spark, data_dir, "emp_bronze", folder)
     stage = AssignmentStage(events, folder, Assignments(EMPLOYEES.keys, BRONZE_ORDER, "dept_name"))
     stage.drain()
     return stage.read()

@@ -7,7 +7,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.folders import materialize
+from tributary.folders import materialize, scratch_space
 from tributary.hr import DEPARTMENTS, EMPLOYEES
 from tributary.operators.capture import changes_between, snapshot_reads
 from tributary.operators.decode import is_accepted, triage
@@ -43,8 +43,8 @@ def medallion_end_to_end(
 
     Another run with the same ``out_dir`` takes only the records that have arrived since.
     """
-    records = stream_table(spark, data_dir, "emp_topic")
     folder = job_folder(spark, out_dir, "medallion")
+    records = stream_table(spark, data_dir, "emp_topic", folder)
     layers = Medallion(records, folder, EMPLOYEES, DEPARTMENTS, job_database(folder))
     layers.drain()
     return layers.gold.read()
@@ -76,7 +76,8 @@ def source_to_gold_replication(
     topic.publish(snapshot_reads(first, EMPLOYEES, FIRST_EXPORT_MS), batch_id=0)
     layers.drain()
     changes = changes_between(first, second, EMPLOYEES, NEXT_EXPORT_MS)
-    topic.publish(materialize(changes), batch_id=1)
+    with scratch_space(spark):
+        topic.publish(materialize(changes), batch_id=1)
     layers.drain()
     return layers.gold.read()
 
@@ -90,12 +91,12 @@ def live_broker_service(
     services fire every 10, 15 and 20 seconds, and stop ``run_seconds`` after their first trigger.
     ``python -m tributary serve`` runs the same services without an end.
     """
+    folder = job_folder(spark, out_dir, "service")
     broker = KafkaSettings.from_env()
     if broker:
         records = broker.stream(spark, EMPLOYEES.topic)
     else:
-        records = stream_table(spark, data_dir, "emp_topic")
-    folder = job_folder(spark, out_dir, "service")
+        records = stream_table(spark, data_dir, "emp_topic", folder)
     layers = Medallion(records, folder, EMPLOYEES, DEPARTMENTS, job_database(folder))
     with standing(layers.stages) as services:
         deadline = time.monotonic() + run_seconds
@@ -108,8 +109,9 @@ def stream_progress_log(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Run the stages and return their log: rows, duration, rate and delay of every micro-batch."""
-    records = stream_table(spark, data_dir, "emp_topic")
-    layers = Medallion(records, job_folder(spark, out_dir, "medallion"), EMPLOYEES, DEPARTMENTS)
+    folder = job_folder(spark, out_dir, "medallion")
+    records = stream_table(spark, data_dir, "emp_topic", folder)
+    layers = Medallion(records, folder, EMPLOYEES, DEPARTMENTS)
     layers.drain()
     return layers.progress()
 
@@ -120,7 +122,7 @@ def layers_export(spark: SparkSession, data_dir: str, *, out_dir: str | None = N
     The tables go to ``tables`` in the job's folder. Returns the events with their new ids.
     """
     folder = job_folder(spark, out_dir, "export")
-    layers = Medallion(stream_table(spark, data_dir, "emp_topic"), folder, EMPLOYEES)
+    layers = Medallion(stream_table(spark, data_dir, "emp_topic", folder), folder, EMPLOYEES)
     layers.drain()
     tables = folder / "tables"
     layers.export(tables)

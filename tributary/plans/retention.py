@@ -17,7 +17,7 @@ from tributary.operators.retention import (
 )
 from tributary.plans.common import job_folder, publish
 from tributary.sinks.partitioned import replace_partitions
-from tributary.sources.tables import read_table
+from tributary.sources.tables import read_table, table_folder
 
 
 def bronze_replay_dedup(
@@ -84,7 +84,9 @@ def purge_deleted_employees(
 ) -> DataFrame:
     """Write all layers without the employees deleted before a cutoff, by default 1 March 2025.
 
-    Returns who was purged. The erasure is complete once the old tables have been retired.
+    The tables are published under their own names, so ``out_dir`` serves as the next ``data_dir``
+    and may be this one. Returns who was purged. The erasure is complete once the files that were
+    replaced have been deleted.
     """
     folder = job_folder(spark, out_dir, "purged")
     keys = EMPLOYEES.keys
@@ -92,8 +94,8 @@ def purge_deleted_employees(
     silver, history, bronze = (read_table(spark, data_dir, name) for name in names)
     purged = publish(long_deleted(silver, bronze, keys, cutoff_ms), folder / "purged")
     for name, rows in zip(names, (silver, history, bronze), strict=True):
-        remaining = publish(without_keys(rows, purged, keys), folder / name)
-        if not with_keys(remaining, purged, keys).isEmpty():
+        publish(without_keys(rows, purged, keys), table_folder(spark, folder.path, name))
+        if not with_keys(read_table(spark, folder.path, name), purged, keys).isEmpty():
             raise RuntimeError(f"purged employees remain in {name}")
 
     report = purged

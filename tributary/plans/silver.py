@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tributary.folders import OwnFolder
@@ -27,11 +29,17 @@ from tributary.plans.common import (
     stored_and_unmerged,
 )
 from tributary.sinks.keyed import KeyedTable
-from tributary.sources.replay import BatchReplay
+from tributary.sources.replay import BatchReplay, split_by_batch
 from tributary.sources.tables import read_table, stream_table
+from tributary.streaming.bronze import BronzeStage
 from tributary.streaming.drills import crash_drill
 from tributary.streaming.medallion import Medallion
-from tributary.streaming.silver import CurrentStateStage, HistoryStage, SilverStage
+from tributary.streaming.silver import (
+    CurrentStateStage,
+    HistoryStage,
+    SilverStage,
+    TruncatingStateStage,
+)
 
 
 def silver_upsert_stream(
@@ -42,10 +50,8 @@ def silver_upsert_stream(
     Deletes only flag a row. See ``merge_with_order_guard`` for a merge that late events can't harm.
     """
     folder = job_folder(spark, out_dir, "silver")
-    bronze = BatchReplay(read_table(spark, data_dir, "emp_bronze"), folder / "bronze")
-    stage = SilverStage(
-        bronze.stream(), folder, EMPLOYEES, BRONZE_ORDER, job_warehouse(folder), guard=False
-    )
+    bronze = BatchReplay(data_dir, "emp_bronze", folder / "bronze")
+    stage = SilverStage(bronze, folder, EMPLOYEES, BRONZE_ORDER, job_warehouse(folder), guard=False)
     stage.seed(read_table(spark, data_dir, "emp_silver"))
     stage.replay(bronze)
     return stage.current.read().select(*STATE_COLUMNS)
@@ -56,8 +62,8 @@ def silver_history_restart(
 ) -> DataFrame:
     """Write silver history across a crash between a batch's write and its commit."""
     folder = job_folder(spark, out_dir, "silver-drill")
-    bronze = BatchReplay(read_table(spark, data_dir, "emp_bronze"), folder / "bronze")
-    stage = HistoryStage(bronze.stream(), folder, EMPLOYEES, BRONZE_ORDER)
+    bronze = BatchReplay(data_dir, "emp_bronze", folder / "bronze")
+    stage = HistoryStage(bronze, folder, EMPLOYEES, BRONZE_ORDER)
     with crash_drill(stage, from_batch=len(bronze.numbers) // 2):
         stage.replay(bronze)
     stage.replay(bronze)
@@ -69,18 +75,32 @@ def current_state_stream(
 ) -> DataFrame:
     """Keep each employee's state straight from the topic, with the later cost_centre column."""
     spec = EMPLOYEES.with_columns(cost_centre="string")
-    records = stream_table(spark, data_dir, "emp_topic")
-    stage = CurrentStateStage(records, job_folder(spark, out_dir, "current-state"), spec)
+    folder = job_folder(spark, out_dir, "current-state")
+    stage = CurrentStateStage(stream_table(spark, data_dir, "emp_topic", folder), folder, spec)
     stage.drain()
     return stage.current.read().select(*spec.columns, *STATE_FLAGS, *CHANGE_ORDER)
 
 
+def truncate_event_apply(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, topic: str = EMPLOYEES.topic
+) -> DataFrame:
+    """Carry silver forward from the topic, flagging every earlier row when the source is truncated."""
+    spec = replace(EMPLOYEES, topic_name=topic, accepts_truncates=True)
+    folder = job_folder(spark, out_dir, "truncating")
+    bronze = BronzeStage(stream_table(spark, data_dir, "emp_topic", folder), folder / "bronze", spec)
+    silver = TruncatingStateStage(bronze.events.feed(folder / "silver"), folder / "silver", spec)
+    silver.seed(read_table(spark, data_dir, "emp_silver"))
+    bronze.drain()
+    silver.drain()
+    return silver.current.read().select(*TIMED_STATE_COLUMNS, "truncated_ts_ms")
+
+
 def pay_item_current_state(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Replicate the pay items, a table with a composite key, from its description alone."""
-    records = stream_table(spark, data_dir, "emp_topic")
-    layers = Medallion(records, job_folder(spark, out_dir, "pay-items"), PAY_ITEMS)
+    folder = job_folder(spark, out_dir, "pay-items")
+    layers = Medallion(stream_table(spark, data_dir, "emp_topic", folder), folder, PAY_ITEMS)
     layers.drain()
     return layers.silver.current.read().select(*PAY_ITEMS.columns, *STATE_FLAGS)
 
@@ -126,7 +146,7 @@ def merge_with_order_guard(
     table.upsert(padded(read_table(spark, data_dir, "emp_silver"), schema))
     reduced = latest_per_key(events, [*EMPLOYEES.keys, "batch_no"], BRONZE_ORDER)
     with OwnFolder(folder, "_batches") as scratch:
-        for batch in BatchReplay(reduced, scratch).batches():
+        for _, batch in split_by_batch(reduced, scratch):
             table.upsert(batch.select(*schema.names))
     return table.read().select(*TIMED_STATE_COLUMNS)
 

@@ -5,6 +5,7 @@ from tributary.plans.common_sql import (
     ATTRIBUTES,
     CANDIDATES,
     ENVELOPES,
+    EVENT,
     EVENTS,
     FLAGS,
     NEWEST_FIRST,
@@ -33,6 +34,30 @@ WITH {EVENTS}
 SELECT emp_id, {ATTRIBUTES}, cost_centre, {FLAGS}, cdc_ts_ms, cdc_lsn FROM replica
 """
 
+TRUNCATE_EVENT_APPLY = f"""
+WITH {EVENTS},
+happenings AS (
+    SELECT *, row_number() OVER (ORDER BY {NEWEST_RECORD_FIRST}) AS age FROM (
+        SELECT * FROM emp_silver
+        UNION ALL BY NAME SELECT {EVENT}, {FLAGS} FROM records
+        WHERE verdict = 'sound' OR (cdc_op = 't' AND cdc_ts_ms IS NOT NULL)
+    )
+),
+states AS (
+    SELECT * FROM happenings WHERE cdc_op IS DISTINCT FROM 't' {first_of("emp_id", "age")}
+),
+judged AS (
+    SELECT *, (
+        SELECT min(later.cdc_ts_ms) FROM happenings later
+        WHERE later.cdc_op = 't' AND later.age < states.age AND states.is_deleted IS NOT TRUE
+    ) AS truncated_ts_ms
+    FROM states
+)
+SELECT emp_id, {ATTRIBUTES}, IF(truncated_ts_ms IS NULL, is_deleted, true) AS is_deleted,
+    IF(truncated_ts_ms IS NULL, last_cdc_op, 't') AS last_cdc_op, cdc_ts_ms, cdc_lsn, truncated_ts_ms
+FROM judged
+"""
+
 
 def _flag(json: str, member: str) -> str:
     return f"IF(json_type({json}, '$.{member}') = 'BOOLEAN', {text(json, member)} = 'true', NULL)"

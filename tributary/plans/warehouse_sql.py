@@ -29,6 +29,17 @@ SELECT dept_name, headcount::INTEGER AS headcount, avg_salary::DECIMAL(10, 2) AS
 FROM ({GOLD_SUMMARY_STREAM}) WHERE length(dept_name) <= 50 AND min_salary IS NOT NULL
 """
 
+GOLD_KEY_CONFLICTS = """
+WITH departments AS (
+    SELECT dept_name, count(*) AS headcount, strip_accents(lower(rtrim(dept_name, ' '))) AS folded
+    FROM emp_silver WHERE NOT is_deleted GROUP BY dept_name
+)
+SELECT dept_name, headcount,
+    first(dept_name) OVER (PARTITION BY folded ORDER BY headcount DESC, dept_name) AS kept_name,
+    dept_name = kept_name AS is_kept
+FROM departments QUALIFY count(*) OVER (PARTITION BY folded) > 1
+"""
+
 WAREHOUSE_RULE_VIOLATIONS = """
 WITH texts AS (
     SELECT emp_id,

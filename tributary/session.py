@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -31,14 +30,12 @@ def build_session(app_name: str, conf: Mapping[str, str] | None = None) -> Spark
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
 
 
-@contextmanager
-def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the duration of the block."""
-    with ExitStack() as restore:
-        for name, value in settings.items():
-            restore.callback(spark.conf.set, name, spark.conf.get(name))
-            spark.conf.set(name, value)
-        yield
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like this one but for some settings, which no other user of this one sees."""
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

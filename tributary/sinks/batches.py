@@ -1,13 +1,24 @@
-"""An append-only folder that takes each micro-batch exactly once."""
+"""Append-only folders that take each micro-batch exactly once."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tributary.folders import Folder, OwnFolder, no_rows
-from tributary.sources.files import MAX_BATCH_BYTES, stream_files
+from tributary.folders import Folder, OwnFolder
+from tributary.operators.keys import without_keys
+from tributary.sources.feeds import Feed, Signal
+from tributary.sources.files import stream_files
+
+# A slice is 2**26 values wide: about 19 hours of milliseconds, or 64 MiB of a database's log.
+_SLICE_BITS = 26
+
+# A batch in more slices than this, such as a backfill, is filed as one that may hold any value.
+_MAX_SLICES = 16
+_ANY_SLICE, _NULL_SLICE = "any", "null"
 
 
 class BatchFolder:
@@ -40,15 +51,16 @@ class BatchFolder:
 
     def batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch; none if it was empty."""
-        place = self._place(batch_id)
-        return place.read(self.schema) if place.exists() else no_rows(place.spark, self.schema)
+        return self.batches([batch_id])
+
+    def batches(self, batch_ids: Iterable[int]) -> DataFrame:
+        """The rows of some batches, found without listing the others."""
+        paths = [place.path for place in map(self._place, batch_ids) if place.exists()]
+        return self.folder.spark.read.schema(self.schema).parquet(*paths)
 
-    def before(self, batch_id: int) -> DataFrame | None:
-        """The history that a batch is added to, even when it is replayed; None for the first."""
-        batches = self._partitioned() if batch_id > 0 else None
-        if batches is None:
-            return None
-        return batches.where(F.col("batch_id") < batch_id).drop("batch_id")
+    def ids(self) -> list[int]:
+        """The ids of all batches, ascending."""
+        return sorted(int(batch.name.partition("=")[2]) for batch in self.folder.children())
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
@@ -56,17 +68,96 @@ class BatchFolder:
 
     def read_with_ids(self) -> DataFrame:
         """The rows of all batches, each with its ``batch_id``."""
-        batches = self._partitioned()
-        return self.read().withColumn("batch_id", F.lit(0)) if batches is None else batches
-
-    def stream(self, max_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
-        """The history as a stream. It can be started while the folder is still empty."""
-        return stream_files(self.folder, self.schema, max_bytes)
-
-    def _partitioned(self) -> DataFrame | None:
-        """The folder with ``batch_id`` as a partition column; None while it has no batch."""
         rows = self.folder.spark.read.schema(self.schema).parquet(self.folder.path)
-        return rows if "batch_id" in rows.columns else None
+        return rows if "batch_id" in rows.columns else rows.withColumn("batch_id", F.lit(0))
+
+    def stream(self) -> DataFrame:
+        """The history as a stream, which lists it at every trigger. It may still be empty."""
+        return stream_files(self.folder, self.schema)
 
     def _place(self, batch_id: int) -> Folder:
         return self.folder / f"batch_id={batch_id}"
+
+
+class FeedingFolder(BatchFolder):
+    """A history, with ids from 0, that later stages follow without ever listing it."""
+
+    def __init__(self, folder: Folder, schema: StructType | str):
+        super().__init__(folder, schema)
+        self._signal = Signal(folder / "_latest")
+
+    def adopt(self, written: Folder, batch_id: int) -> None:
+        super().adopt(written, batch_id)
+        self._signal.announce(batch_id)
+
+    def feed(self, reader: Folder) -> Feed:
+        """Gives each micro-batch all the whole batches that have been added since the one before.
+
+        Args:
+            reader: The folder of the reading stage. It records where each micro-batch ends.
+        """
+        ends = reader / "feed"
+
+        def load(batch_id: int) -> DataFrame:
+            if not (ends / str(batch_id)).exists():
+                ends.put_text(str(batch_id), str(self._signal.latest()))
+            first = int(ends.get_text(str(batch_id - 1))) + 1 if batch_id else 0
+            return self.batches(range(first, int(ends.get_text(str(batch_id))) + 1))
+
+        return Feed(self.schema, self._signal, load)
+
+
+class IndexedFolder(BatchFolder):
+    """A history that knows which batches hold which slices of an integer column.
+
+    A lookup lists and reads only batches in the slices that it asks for, so it costs the same
+    however long the history has grown. The column should rise with time.
+    """
+
+    def __init__(self, folder: Folder, schema: StructType | str, column: str):
+        super().__init__(folder, schema)
+        self._column = column
+        self._index = folder / "_slices"
+
+    def append(self, rows: DataFrame, batch_id: int) -> int:
+        count = super().append(rows.sortWithinPartitions(self._column), batch_id)
+        ranges = self._ranges(self.batch(batch_id))
+        for name in [_ANY_SLICE] if ranges is None else [found.slice for found in ranges]:
+            (self._index / name / str(batch_id)).create()
+        return count
+
+    def unseen(self, rows: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
+        """The distinct rows whose key is in no earlier batch. Copies must agree in the column."""
+        if not batch_id:
+            return rows.distinct()
+        return without_keys(rows.distinct(), self._near(rows, batch_id), keys)
+
+    def since(self, value: int, batch_id: int) -> DataFrame:
+        """The rows of earlier batches from a value on."""
+        slices = {name for name in self._slices() if name not in (_ANY_SLICE, _NULL_SLICE)}
+        later = [name for name in slices if int(name) >= value >> _SLICE_BITS]
+        return self._holding(later, batch_id).where(F.col(self._column) >= value)
+
+    def _near(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Each slice has its own range, so a late row adds its place and not all that follows."""
+        ranges = self._ranges(rows)
+        if ranges is None:
+            return self._holding(self._slices(), batch_id)
+        value, is_near = F.col(self._column), F.lit(False)
+        for _, low, high in ranges:
+            is_near |= value.isNull() if low is None else value.between(low, high)
+        return self._holding([found.slice for found in ranges], batch_id).where(is_near)
+
+    def _holding(self, slices: Iterable[str], before: int) -> DataFrame:
+        entries = (entry for name in {*slices, _ANY_SLICE} for entry in (self._index / name).children())
+        return self.batches({int(entry.name) for entry in entries if int(entry.name) < before})
+
+    def _slices(self) -> list[str]:
+        return [entry.name for entry in self._index.children()]
+
+    def _ranges(self, rows: DataFrame) -> list[Row] | None:
+        """Each ``slice`` of the rows with its least and greatest value; None if there are many."""
+        number = F.shiftright(self._column, _SLICE_BITS).cast("string")
+        slices = rows.groupBy(F.coalesce(number, F.lit(_NULL_SLICE)).alias("slice"))
+        ranges = slices.agg(F.min(self._column), F.max(self._column)).take(_MAX_SLICES + 1)
+        return ranges if len(ranges) <= _MAX_SLICES else None

@@ -1,39 +1,49 @@
-"""A current-state table on Parquet whose upserts cost what the batch costs, not the table."""
+"""A current-state table on Parquet whose upserts read and write only the buckets they touch."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import astuple, dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tributary.folders import Folder
-from tributary.operators.state import latest_per_key
-from tributary.sinks.versions import Part, VersionedFolder
+from tributary.functions.rows import same_values
+from tributary.metrics import observed
+from tributary.sinks.versions import VersionedFolder
 
-# Earlier batches are merged into larger parts so that the table never has more parts than this.
-MAX_PARTS = 8
+# Session setting: the number of buckets doubles when they would hold more rows than this each.
+BUCKET_ROWS = "spark.tributary.bucketRows"
+_DEFAULT_BUCKET_ROWS = 25_000
 
-# Stored rows stay out of the shuffle when they outnumber the recent ones this many times, and the
-# recent ones are few enough for their key hashes, at eight bytes each, to be broadcast.
-_SETTLED_RATIO = 10
-_MAX_BROADCAST_HASHES = 4_000_000
+# Bounds the list of buckets that a commit records. Beyond it the buckets grow instead.
+_MAX_BUCKETS = 2**16
 
-_UPSERT_NO = "_upsert_no"
 
+@dataclass(frozen=True)
+class MergeCounts:
+    """The rows that an upsert added, those it really changed, and those that had no effect."""
 
-class KeyedTable:
-    """One row per key, kept by staging each batch and merging it with the stored rows.
+    inserted: int = 0
+    updated: int = 0
+    unchanged: int = 0
+
+    @property
+    def staged(self) -> int:
+        return self.inserted + self.updated + self.unchanged
 
-    Rewriting a large table for every micro-batch would cost far more than the batch. An upsert
-    therefore commits its staged rows beside the stored ones, and reads take the winner of each
-    key. When parts pile up, those of similar size are merged into one.
+
+class KeyedTable:
+    """One row per key, in buckets by key hash. An upsert writes the buckets it touches anew.
 
     Args:
         guard: Order columns. A stored row that is greater in them survives an upsert, so late
             events cannot overwrite newer state. Without them, and on ties, the later upsert wins.
         schema: If given, the table reads as empty until its first upsert.
+        stamp: A column that keeps its stored value unless the row changes outside the guard.
+        bucket_by: The part of the key whose rows are kept, and looked up, together.
     """
 
     def __init__(
@@ -42,105 +52,132 @@ class KeyedTable:
         keys: Sequence[str],
         guard: Sequence[str] = (),
         schema: StructType | str | None = None,
-        max_parts: int = MAX_PARTS,
+        stamp: str | None = None,
+        bucket_by: Sequence[str] = (),
     ):
-        if max_parts < 2:
-            raise ValueError("a table needs room for its stored and its staged part")
         self.store = VersionedFolder(folder, schema)
         self.keys = tuple(keys)
-        self._order = (*guard, _UPSERT_NO)
-        self._max_parts = max_parts
+        self._guard = tuple(guard)
+        self._stamp = stamp
+        self._bucket_by = tuple(bucket_by or keys)
 
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> int:
-        """Merge rows that are unique by key, all or nothing; returns how many were staged.
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> MergeCounts:
+        """Stage rows that are unique by key, and merge them in all or nothing.
 
         An empty or replayed batch changes nothing. Rows may bring columns that the table lacks;
         older rows read as null in those.
         """
+        current, part = self.store.current(), self.store.new_part()
+        layout = current.notes if current else {"buckets": 1, "rows": 0}
+        watched, seen = observed(rows, touched=F.collect_set(self._bucket(layout["buckets"])))
+        staged = (part / "staged").write(watched)
+        if not staged or self.store.holds(batch_id):
+            part.remove()
+            return MergeCounts(*layout["effects"]) if staged else MergeCounts()
+
+        buckets = max(layout["buckets"], self._buckets_for(layout["rows"] + staged))
+        touched = set(seen.get["touched"] if buckets == layout["buckets"] else range(buckets))
+        schema = _widened(rows.schema, current.schema) if current else rows.schema
+        parts = current.parts if current else []
+        stored = self.store.read_parts([p for p in parts if _bucket_of(p) in touched], schema)
+        inserted, updated = self._merge(stored, (part / "staged").read(schema), buckets, part)
+        counts = MergeCounts(inserted, updated, staged - inserted - updated)
+        notes = {
+            "buckets": buckets,
+            "rows": layout["rows"] + inserted,
+            "staged": f"{part.name}/staged",
+            "touched": sorted(touched),
+            "effects": astuple(counts),
+        }
+        written = [f"{part.name}/rows/{bucket.name}" for bucket in (part / "rows").children()]
+        kept = [name for name in parts if _bucket_of(name) not in touched]
+        self.store.commit(kept + written, schema, batch_id, notes)
+        return counts
+
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The current rows, or those of some buckets. Later upserts do not change the result."""
         current = self.store.current()
-        upsert_no = current.number + 1 if current else 0
-        rows = rows.withColumn(_UPSERT_NO, F.lit(upsert_no).cast("bigint"))
-        staged = self.store.write_part(rows)
-        if not staged.rows or self.store.holds(batch_id):
-            self.store.discard(staged)
-        elif current is None:
-            self.store.commit([staged], rows.schema, batch_id)
-        else:
-            schema = _widened(rows.schema, current.schema)
-            self.store.commit([*self._make_room(current.parts, schema), staged], schema, batch_id)
-        return staged.rows
-
-    def read(self) -> DataFrame:
-        """The current row of every key. Later upserts do not change the DataFrame returned."""
-        current = self.store.current()
-        if current is None:
-            return self.store.read()
-        return self._winners(current.parts, current.schema).drop(_UPSERT_NO)
+        if current is None or buckets is None:
+            return self.store.read(current)
+        parts = [name for name in current.parts if _bucket_of(name) in buckets]
+        return self.store.read_parts(parts, current.schema)
 
     def staged(self) -> DataFrame:
         """The rows of the latest upsert, whether or not they won."""
         current = self.store.current()
         if current is None:
             return self.store.read()
-        return self.store.read_parts(current.parts[-1:], current.schema).drop(_UPSERT_NO)
+        return self.store.read_parts([current.notes["staged"]], current.schema)
 
-    def last_upsert_is_small(self) -> bool:
-        """Whether following ``last_changes`` is cheaper than reading the whole table."""
-        *stored, staged = self.store.current().parts
-        return _are_few([staged], beside=stored)
-
-    def last_changes(self) -> DataFrame:
-        """The ``before`` and ``after`` row of each key that the latest upsert won."""
+    def bucket(self) -> Column:
+        """The bucket of a row, until an upsert adds buckets and so touches them all."""
         current = self.store.current()
-        stored = self.store.read_parts(current.parts[:-1], current.schema)
-        staged = self.store.read_parts(current.parts[-1:], current.schema)
-        if self.last_upsert_is_small():
-            stored = self._match_hashes(stored, staged, "left_semi")
-        row = F.struct(*staged.drop(_UPSERT_NO).columns)
-        rivals = Window.partitionBy(*self.keys).orderBy(*self._order)
-        before = F.lag(row).over(rivals)
-        has_won = (F.col(_UPSERT_NO) == current.number) & F.lead(_UPSERT_NO).over(rivals).isNull()
-        return (
-            stored.unionByName(staged)
-            .select(before.alias("before"), row.alias("after"), has_won.alias("won"))
-            .where("won")
-            .drop("won")
+        return self._bucket(current.notes["buckets"] if current else 1)
+
+    def buckets_of(self, rows: DataFrame) -> set[int]:
+        """The buckets in which the keys of some rows lie."""
+        return set(rows.agg(F.collect_set(self.bucket())).first()[0])
+
+    def touched_by(self, batch_id: int) -> set[int]:
+        """The buckets that the latest batch has written; none if it was empty."""
+        return set(self.store.current().notes["touched"]) if self.store.holds(batch_id) else set()
+
+    def _merge(
+        self, stored: DataFrame, staged: DataFrame, buckets: int, part: Folder
+    ) -> tuple[int, int]:
+        """Write each key's winner; returns how many of them are inserted and how many updated."""
+        rivals = (
+            stored.withColumn("_is_staged", F.lit(False))
+            .union(staged.withColumn("_is_staged", F.lit(True)))
+            .withColumn("_bucket", self._bucket(buckets))
         )
-
-    def _winners(self, parts: Sequence[Part], schema: StructType) -> DataFrame:
-        if len(parts) == 1:
-            return self.store.read_parts(parts, schema)
-        if not _are_few(parts[1:], beside=parts[:1]):
-            return latest_per_key(self.store.read_parts(parts, schema), self.keys, self._order)
-        settled = self.store.read_parts(parts[:1], schema)
-        recent = self.store.read_parts(parts[1:], schema)
-        contested = self._match_hashes(settled, recent, "left_semi").unionByName(recent)
-        return self._match_hashes(settled, recent, "left_anti").unionByName(
-            latest_per_key(contested, self.keys, self._order)
+        if self._bucket_by == self.keys:
+            rivals = rivals.repartition("_bucket")
+        else:
+            # Part of a key may be hot, and so may its bucket.
+            rivals = rivals.repartitionByRange("_bucket", *self.keys)
+        by_rank = Window.partitionBy("_bucket", *self.keys).orderBy(*self._guard, "_is_staged")
+        row, before, is_staged = F.struct(*stored.columns), F.col("_before"), F.col("_is_staged")
+        ranked = {"_before": F.lag(row).over(by_rank), "_next": F.lead(is_staged).over(by_rank)}
+        values = [name for name in stored.columns if name not in (*self._guard, self._stamp)]
+        replaces, is_same = is_staged & before.isNotNull(), same_values(before, row, values)
+        winners, seen = observed(
+            rivals.withColumns(ranked).where("_next IS NULL"),
+            inserted=F.count_if(is_staged & ~replaces),
+            updated=F.count_if(replaces & ~is_same),
         )
+        if stamp := self._stamp:
+            unmoved = F.when(replaces & is_same, before[stamp]).otherwise(F.col(stamp))
+            winners = winners.withColumn(stamp, unmoved)
+        winners = winners.drop("_is_staged", *ranked)
+        winners.write.parquet((part / "rows").path, partitionBy="_bucket")
+        return seen.get["inserted"], seen.get["updated"]
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self._bucket_by), buckets)
+
+    def _buckets_for(self, rows: int) -> int:
+        bucket_rows = int(self.store.folder.spark.conf.get(BUCKET_ROWS, str(_DEFAULT_BUCKET_ROWS)))
+        return min(2 ** ((rows - 1) // bucket_rows).bit_length(), _MAX_BUCKETS)
 
-    def _match_hashes(self, stored: DataFrame, few: DataFrame, how: str) -> DataFrame:
-        """Filter by key hash. A collision only sends a row through the shuffle for nothing."""
-        key_hash = F.xxhash64(*self.keys)
-        hashes = F.broadcast(few.select(key_hash.alias("_hash")))
-        return stored.join(hashes, key_hash == F.col("_hash"), how)
 
-    def _make_room(self, parts: Sequence[Part], schema: StructType) -> Sequence[Part]:
-        """If need be, merge the two newest parts and each older one no larger than those after."""
-        if len(parts) < self._max_parts:
-            return parts
-        first = len(parts) - 2
-        while first > 0 and parts[first - 1].rows <= _rows(parts[first:]):
-            first -= 1
-        return [*parts[:first], self.store.write_part(self._winners(parts[first:], schema))]
+class BucketTotals:
+    """Aggregates of a ``KeyedTable`` per ``_bucket``, so only changed buckets are read again."""
 
+    def __init__(self, folder: Folder):
+        self.store = VersionedFolder(folder)
 
-def _rows(parts: Sequence[Part]) -> int:
-    return sum(part.rows for part in parts)
+    def refresh(self, buckets: Collection[int], fresh: DataFrame, batch_id: int) -> DataFrame:
+        """Replace the totals of one or more buckets, and return those of all."""
+        if current := self.store.current():
+            others = f"_bucket NOT IN ({', '.join(map(str, buckets))})"
+            fresh = fresh.unionByName(self.store.read(current).where(others))
+        self.store.publish(fresh, batch_id)
+        return self.store.read()
 
 
-def _are_few(parts: Sequence[Part], beside: Sequence[Part]) -> bool:
-    return _rows(parts) <= min(_rows(beside) / _SETTLED_RATIO, _MAX_BROADCAST_HASHES)
+def _bucket_of(part: str) -> int:
+    return int(part.rpartition("=")[2])
 
 
 def _widened(schema: StructType, stored: StructType) -> StructType:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tributary.folders import Folder
 from tributary.operators.capture import encode_changes, records_per_change
@@ -27,11 +28,21 @@ class TopicFolder(BatchFolder):
         self._spec = spec
         self._partitions = partitions
 
-    def publish(self, changes: DataFrame, batch_id: int, order: Sequence[str] = ("key",)) -> int:
-        """Append changes after all earlier records; returns the number of records.
+    def publish(
+        self,
+        changes: DataFrame,
+        batch_id: int,
+        order: Sequence[str] = ("key",),
+        labels: Sequence[Column | str] = (),
+    ) -> StructType:
+        """Append changes after all earlier records; returns the schema of the files.
 
         Offsets follow ``order``, which must tell the changes apart, so a retried task assigns the
         same ones. They are assigned before encoding, which keeps the JSON out of the shuffle.
+
+        Args:
+            labels: Columns of ``encode_changes`` to store beside each record, so that it can be
+                traced without being parsed. Readers of records skip them.
         """
         placed = changes.withColumn("msg_partition", F.pmod(F.hash("key"), self._partitions))
         timeline = Timeline.of(placed, ["msg_partition"], order)
@@ -49,8 +60,10 @@ class TopicFolder(BatchFolder):
             F.col("msg_value").cast("binary"),
             F.timestamp_millis("cdc_ts_ms").alias("msg_ts"),
             F.lit(_SENDER_CLOCK).alias("msg_ts_type"),
+            *labels,
         )
-        return self.append(records, batch_id)
+        self.append(records, batch_id)
+        return records.schema
 
     def _end_offsets(self) -> DataFrame:
         """At most one row for each of the topic's partitions, hence safe to broadcast."""

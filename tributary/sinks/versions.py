@@ -3,79 +3,76 @@
 from __future__ import annotations
 
 import json
+import time
 from bisect import bisect_left
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
-from functools import reduce
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from datetime import timedelta
+from itertools import pairwise
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tributary.folders import Folder, OwnFolder, no_rows
 
-# Superseded versions stay readable for this many commits, so that running readers can finish.
-KEPT_VERSIONS = 30
-
-
-@dataclass(frozen=True)
-class Part:
-    """A subfolder of Parquet files."""
-
-    name: str
-    rows: int
-
 
 @dataclass(frozen=True)
 class Version:
-    """What the folder held after a commit, and the micro-batch that made it, if any."""
+    """What the folder held after a commit.
+
+    Attributes:
+        batch_id: The micro-batch that made it, if any.
+        parts: The subfolders that hold its rows.
+        notes: What its writer has to remember about it.
+    """
 
     number: int
     batch_id: int | None
-    parts: tuple[Part, ...]
+    parts: Sequence[str]
     schema: StructType
+    committed_at: float
+    notes: dict
 
 
 class VersionedFolder:
-    """Spark writes each version to a new subfolder; a numbered marker file then makes it current.
+    """Spark writes each version to a hidden subfolder; a numbered marker then makes it current.
 
-    Nothing that a reader may be using is overwritten, and a crash before the marker leaves the
-    previous version current. There must be one writer at a time.
+    A commit neither overwrites nor removes anything that a reader may be using, and a crash before
+    the marker leaves the previous version current. There must be one writer at a time.
 
     Args:
+        folder: May hold plain Parquet files already, or be one. They are left as they are.
         schema: If given, the folder reads as an empty table until its first version.
-        keep: After this many newer commits, files that this object itself wrote are removed.
-            None keeps every version.
     """
 
-    def __init__(
-        self,
-        folder: Folder,
-        schema: StructType | str | None = None,
-        keep: int | None = KEPT_VERSIONS,
-    ):
+    def __init__(self, folder: Folder, schema: StructType | str | None = None):
         self.folder = folder
         self._initial_schema = schema
-        self._markers = folder / "_versions"
-        self._keep = keep
+        beside = folder.parent / f"_{folder.name}"
+        home = beside if folder.is_file() or beside.exists() else folder
+        self._markers = home / "_versions"
+        self.parts = home / "_parts"
         self._known_versions = 0
-        # The parts written through this object, each with the last version that used it.
-        self._written: dict[str, tuple[OwnFolder, int]] = {}
 
     def publish(
-        self, rows: DataFrame, batch_id: int | None = None, partition_by: str | None = None
+        self,
+        rows: DataFrame,
+        batch_id: int | None = None,
+        partition_by: str | None = None,
+        before_switch: Callable[[], None] = lambda: None,
     ) -> int:
         """Make the rows the whole content, unless the batch is in already; returns their count."""
-        part = self.write_part(rows, partition_by)
-        self.switch_to(part, rows.schema, batch_id)
-        return part.rows
-
-    def switch_to(self, part: Part, schema: StructType, batch_id: int | None) -> None:
-        """The second half of ``publish``, for a part that has just been written."""
+        notes, part = self._succession(rows), self.new_part()
+        count = part.write(rows, partition_by)
+        before_switch()
         if self.holds(batch_id):
-            self.discard(part)
+            part.remove()
         else:
-            self.commit([part], schema, batch_id)
+            self.commit([part.name], rows.schema, batch_id, notes)
+        return count
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The content of a version, by default the current one."""
@@ -87,13 +84,18 @@ class VersionedFolder:
         return no_rows(self.folder.spark, self._initial_schema)
 
     def read_all(self) -> DataFrame:
-        """The content of every version, with the ``batch_id`` that made it."""
-        contents = [(version.batch_id, self.read(version)) for version in self.versions()]
-        labelled = (
-            rows.withColumn("batch_id", F.lit(batch_id).cast("int"))
-            for batch_id, rows in contents or [(None, self.read())]
+        """The content of every version, in one scan, with the ``batch_id`` that made it."""
+        versions = self.versions()
+        if not versions:
+            return self.read().withColumn("batch_id", F.lit(0))
+        batches = {part: version.batch_id for version in versions for part in version.parts}
+        labels = pa.table({"_part": [*batches], "batch_id": pa.array(batches.values(), pa.int32())})
+        return (
+            self.read_parts([*batches], versions[-1].schema)
+            .withColumn("_part", F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)))
+            .join(self.folder.spark.createDataFrame(labels), "_part")
+            .drop("_part")
         )
-        return reduce(DataFrame.unionByName, labelled)
 
     def current(self) -> Version | None:
         """The latest version; None before the first commit."""
@@ -103,52 +105,69 @@ class VersionedFolder:
     def version(self, number: int) -> Version:
         """A version by its number, counted from 0."""
         marker = json.loads(self._markers.get_text(_marker_name(number)))
-        parts = tuple(Part(**part) for part in marker["parts"])
-        return Version(number, marker["batch_id"], parts, StructType.fromJson(marker["schema"]))
+        return Version(number, **marker | {"schema": StructType.fromJson(marker["schema"])})
 
-    def versions(self) -> list[Version]:
-        """All versions, oldest first."""
-        return [self.version(number) for number in range(self._count_versions())]
+    def versions(self, first: int = 0) -> list[Version]:
+        """The versions from a number on, oldest first."""
+        return [self.version(number) for number in range(first, self._count_versions())]
 
     def holds(self, batch_id: int | None) -> bool:
         """Whether the current version came from this batch; a stream only replays its last."""
         current = None if batch_id is None else self.current()
         return current is not None and current.batch_id == batch_id
 
-    def write_part(self, rows: DataFrame, partition_by: str | None = None) -> Part:
-        """Write files that no reader sees until a commit names them."""
-        place = OwnFolder(self.folder, "part")
-        self._written[place.name] = (place, self._count_versions())
-        return Part(place.name, place.write(rows, partition_by))
-
-    def discard(self, part: Part) -> None:
-        """Remove a part that ``write_part`` has just returned and that will not be committed."""
-        place, _ = self._written.pop(part.name)
-        place.remove()
-
-    def read_parts(self, parts: Sequence[Part], schema: StructType | str) -> DataFrame:
+    def expired(self, age: timedelta) -> list[str]:
+        """The paths that are safe to delete if no reader or writer is more than ``age`` behind.
+
+        These are superseded parts, parts that were never committed, and replaced plain files.
+        """
+        horizon, versions = time.time() - age.total_seconds(), self.versions()
+        needed = [old for old, new in pairwise(versions) if new.committed_at > horizon]
+        needed += versions[-1:]
+        in_use = {part.partition("/")[0] for version in needed for part in version.parts}
+        unused = (part for part in self.parts.children() if part.name not in in_use)
+        paths = [part.path for part in unused if part.modified_at() <= horizon]
+        if needed and needed[0].committed_at <= horizon:
+            plain, replaced = self.folder.files(), needed[0].notes.get("replaced", ())
+            paths += [unquote(plain[name]) for name in replaced if name in plain]
+        return paths
+
+    def new_part(self) -> OwnFolder:
+        """A place for files that no reader sees until a commit names them."""
+        return OwnFolder(self.parts, "part")
+
+    def read_parts(self, parts: Sequence[str], schema: StructType | str) -> DataFrame:
         """The rows of some parts."""
-        paths = [(self.folder / part.name).path for part in parts]
+        paths = [(self.parts / part).path for part in parts]
         return self.folder.spark.read.schema(schema).parquet(*paths)
 
-    def commit(self, parts: Sequence[Part], schema: StructType, batch_id: int | None) -> None:
+    def commit(
+        self, parts: Sequence[str], schema: StructType, batch_id: int | None, notes: dict
+    ) -> None:
         """Make the parts the next version."""
-        number = self._count_versions()
         marker = {
             "batch_id": batch_id,
-            "parts": [asdict(part) for part in parts],
+            "parts": parts,
             "schema": schema.jsonValue(),
+            "committed_at": time.time(),
+            "notes": notes,
         }
-        self._markers.put_text(_marker_name(number), json.dumps(marker))
-        self._retire(number, {part.name for part in parts})
-
-    def _retire(self, number: int, in_use: set[str]) -> None:
-        for name, (place, last_use) in list(self._written.items()):
-            if name in in_use:
-                self._written[name] = (place, number)
-            elif self._keep is not None and number - last_use > self._keep:
-                place.remove()
-                del self._written[name]
+        self._markers.put_text(_marker_name(self._count_versions()), json.dumps(marker))
+
+    def _succession(self, rows: DataFrame) -> dict:
+        """Which plain files the rows replace, and whether they were made from this very table.
+
+        Such a rewrite replaces only what it has read, so files that arrive meanwhile still count.
+        """
+        current, plain = self.current(), self.folder.files()
+        if current is None and not plain:
+            return {"replaced": [], "is_rewrite": False}
+        inputs = set(rows.inputFiles())
+        read = {name for name, file in plain.items() if file in inputs}
+        parts, earlier = (current.parts, current.notes["replaced"]) if current else ([], [])
+        is_rewrite = bool(read) or any(part in file for part in parts for file in inputs)
+        replaced = read.union(earlier) if is_rewrite else plain
+        return {"replaced": sorted(replaced), "is_rewrite": is_rewrite}
 
     def _count_versions(self) -> int:
         """Versions are numbered without gaps, so a few probes replace listing all markers."""
@@ -163,5 +182,16 @@ class VersionedFolder:
         return self._known_versions
 
 
+def versioned_folders(root: Folder) -> Iterator[VersionedFolder]:
+    """The folders at or below ``root`` that have versions."""
+    table = VersionedFolder(root)
+    if table.current():
+        yield table
+    elif not root.is_file():
+        for child in root.children():
+            if "=" not in child.name:
+                yield from versioned_folders(child)
+
+
 def _marker_name(number: int) -> str:
     return f"{number:012d}.json"

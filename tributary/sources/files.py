@@ -7,26 +7,22 @@ from pyspark.sql.types import StructType
 
 from tributary.folders import Folder
 
-# A backlog is worked off in batches of about this size, so a failure never repeats all of it.
-MAX_BATCH_BYTES = 256 * 2**30
-
 # By default Spark skips a file that is a week older than the newest, as restored files may be.
 _ANY_AGE = "36500d"
 
 
 def stream_files(
-    location: Folder, schema: StructType | str, max_bytes: int | None = MAX_BATCH_BYTES
+    location: Folder, schema: StructType | str, max_bytes: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files below a folder, or a single Parquet file.
 
     Args:
         max_bytes: Bound on the files taken into one micro-batch; the rest wait for the next.
-            With None a batch takes all new files.
+            By default a batch takes all new files.
     """
     reader = location.spark.readStream.schema(schema)
     reader = reader.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
     if max_bytes:
         reader = reader.option("maxBytesPerTrigger", max_bytes)
     # The file source refuses the path of a single file, but takes a pattern that matches it.
-    parent = location.path.rstrip("/").removesuffix(location.name)
-    return reader.parquet(parent + "{" + location.name.replace(",", r"\,") + "}")
+    return reader.parquet((location.parent / ("{" + location.name.replace(",", r"\,") + "}")).path)

@@ -1,57 +1,64 @@
-"""Deliver a stored table again in the micro-batches that its rows were recorded with."""
+"""Deliver a stored table in the micro-batches that its rows were recorded with."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tributary.folders import Folder
-from tributary.sources.files import stream_files
+from tributary.folders import Folder, read_files
+from tributary.sources.feeds import Feed, Signal
+from tributary.sources.tables import SCHEMAS, stream_table
 
 
-class BatchReplay:
-    """A file stream with exactly one micro-batch per value of a batch column, ascending.
+class BatchReplay(Feed):
+    """One micro-batch per ``batch_no`` of a table, ascending, without copying the table.
 
-    The table is split by batch in one parallel pass, so a batch may span any number of files. A
-    batch is moved into the watched folder only when the stream has processed the one before.
-
-    A folder that holds a replay already is continued rather than split again.
+    At every start a file stream takes up the files that have arrived since the last one, and notes
+    which batches each holds. A micro-batch then reads only its own files. Rows that come under a
+    number which an earlier start has taken up form a further micro-batch of that number.
 
     Attributes:
-        numbers: The recorded batch number of each micro-batch.
+        numbers: The recorded number of each micro-batch, those of earlier starts included.
     """
 
-    def __init__(self, rows: DataFrame, folder: Folder, column: str = "batch_no"):
-        self._schema = rows.schema
-        self._waiting = folder / "waiting"
-        self._arrived = (folder / "arrived").create()
-        if not self._waiting.exists():
-            split = folder.fresh("_pending")
-            rows.withColumn("batch", F.col(column)).write.parquet(split.path, partitionBy="batch")
-            split.move_to(self._waiting)
-        batches = [*self._arrived.children(), *self._waiting.children()]
-        self.numbers = sorted(int(batch.name.removeprefix("batch=")) for batch in batches)
-        self.advance(-1)
-
-    def stream(self) -> DataFrame:
-        """The stream that receives the batches."""
-        return stream_files(self._arrived, self._schema, max_bytes=None)
+    def __init__(self, data_dir: str, table: str, folder: Folder):
+        super().__init__(SCHEMAS[table], Signal(folder / "next"), self._load)
+        self._deliveries = folder / "deliveries"
+        arrivals = stream_table(folder.spark, data_dir, table, folder, file_column="file")
+        intake = arrivals.select("batch_no", "file").writeStream.foreachBatch(self._note)
+        intake = intake.trigger(availableNow=True)
+        intake.start(checkpointLocation=(folder / "checkpoint").path).awaitTermination()
+        notes = (self._deliveries.get_text(note.name) for note in self._deliveries.children())
+        self._batches = [batch for note in notes for batch in json.loads(note)]
+        self.numbers = [number for number, _ in self._batches]
 
     def recorded_number(self, batch_id: Column) -> Column:
         """The recorded number of the micro-batch with this id."""
         return F.get(F.lit(self.numbers).cast("array<int>"), batch_id)
 
-    def advance(self, finished_batch_id: int) -> None:
-        """Let the next batch arrive. Repeating the call for a replayed batch does nothing."""
-        if finished_batch_id + 1 < len(self.numbers):
-            name = f"batch={self.numbers[finished_batch_id + 1]}"
-            if (self._waiting / name).exists():
-                (self._waiting / name).move_to(self._arrived / name)
-
-    def batches(self) -> Iterator[DataFrame]:
-        """The same batches for a job that needs no stream."""
-        for batch_id, number in enumerate(self.numbers):
-            yield (self._arrived / f"batch={number}").read(self._schema)
-            self.advance(batch_id)
+    def release(self, batch_id: int) -> None:
+        """Let a micro-batch begin, if there is one of this id and it has not been released yet."""
+        if self.signal.latest() < batch_id < len(self._batches):
+            self.signal.announce(batch_id)
+
+    def _note(self, arrived: DataFrame, delivery: int) -> None:
+        name = f"{delivery:012d}.json"
+        if not (self._deliveries / name).exists():
+            batches = arrived.distinct().groupBy("batch_no").agg(F.collect_list("file"))
+            self._deliveries.put_text(name, json.dumps(sorted(batches.collect())))
+
+    def _load(self, batch_id: int) -> DataFrame:
+        number, files = self._batches[batch_id]
+        rows = read_files(self._deliveries.spark, files, self.schema)
+        return rows.where(F.col("batch_no") == number)
+
+
+def split_by_batch(rows: DataFrame, scratch: Folder) -> Iterator[tuple[int, DataFrame]]:
+    """Each ``batch_no`` with its rows, ascending, for a job that needs no stream."""
+    rows.withColumn("batch", F.col("batch_no")).write.parquet(scratch.path, partitionBy="batch")
+    batches = {int(batch.name.removeprefix("batch=")): batch for batch in scratch.children()}
+    for number in sorted(batches):
+        yield number, batches[number].read(rows.schema)

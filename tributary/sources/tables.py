@@ -1,16 +1,17 @@
 """The stored HR tables that the bundled jobs read: ``<name>.parquet`` files or folders.
 
-Once a version has been published to a table's folder, that version is the table. A job that is
-given the folder as its ``out_dir`` therefore switches all readers over at once.
+A job that is given a table's place as its ``out_dir`` publishes a version there, and so switches all
+readers over at once. The table is then that version, and any plain files that it did not replace.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tributary.folders import Folder
+from tributary.folders import Folder, read_files
 from tributary.hr import EMPLOYEES
-from tributary.sinks.versions import VersionedFolder
+from tributary.sinks.versions import Version, VersionedFolder
 from tributary.sources.files import stream_files
 from tributary.sources.topic import OFFSET_LOG_SCHEMA, RECORD_SCHEMA
 
@@ -31,22 +32,64 @@ SCHEMAS = {
 }
 
 
+def table_folder(spark: SparkSession, data_dir: str, name: str) -> Folder:
+    """Where a table lies."""
+    return Folder(spark, str(data_dir)) / f"{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared schema; one that has none is read as it was written."""
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(_location(spark, data_dir, name).path)
+    table = VersionedFolder(table_folder(spark, data_dir, name))
+    version = table.current()
+    if version is None:
+        reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+        return reader.parquet(table.folder.path)
+    schema, plain = SCHEMAS.get(name, version.schema), table.folder.files()
+    added = (plain[file] for file in plain.keys() - version.notes.get("replaced", ()))
+    return table.read_parts(version.parts, schema).unionByName(read_files(spark, added, schema))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table as a stream, which also picks up files that are added to it later."""
-    return stream_files(_location(spark, data_dir, name), SCHEMAS[name])
+def stream_table(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    reader: Folder | None = None,
+    file_column: str | None = None,
+) -> DataFrame:
+    """A table as a stream, which also picks up files that are added to it later.
 
+    A stream keeps to the version at which it first started. After a compaction or another rewrite
+    it therefore resumes with the added files alone, and gets no row twice.
 
-def _location(spark: SparkSession, data_dir: str, name: str) -> Folder:
-    location = Folder(spark, str(data_dir)) / f"{name}.parquet"
-    version = VersionedFolder(location).current()
+    Args:
+        reader: The folder of the job that reads the stream, in which that version is recorded.
+            Without one, a table that has versions is refused.
+        file_column: If given, a further column of this name holds each row's file.
+    """
+    table = VersionedFolder(table_folder(spark, data_dir, name))
+    version, file = _starting_version(table, reader), F.col("_metadata.file_path")
+    origin = {file_column: file} if file_column else {}
+    plain = stream_files(table.folder, SCHEMAS[name])
     if version is None:
-        return location
-    if len(version.parts) != 1:
-        raise ValueError(f"{location.path} holds unmerged upserts; export it first")
-    return location / version.parts[0].name
+        return plain.withColumns(origin)
+    is_replaced = F.substring_index(file, f"/{table.folder.name}", -1).isin(version.notes["replaced"])
+    [part] = version.parts
+    published = stream_files(table.parts / part, SCHEMAS[name]).withColumns(origin)
+    return published.unionByName(plain.where(~is_replaced).withColumns(origin))
+
+
+def _starting_version(table: VersionedFolder, reader: Folder | None) -> Version | None:
+    current, record = table.current(), f"_version_of_{table.folder.name}"
+    if reader is None:
+        if current:
+            raise ValueError(f"{table.folder.path} has versions, so name the folder of its reader")
+        return None
+    if not (reader / record).exists():
+        reader.put_text(record, str(current.number if current else -1))
+    number = int(reader.get_text(record))
+    if not all(later.notes["is_rewrite"] for later in table.versions(number + 1)):
+        raise RuntimeError(
+            f"{table.folder.path} has been replaced since {reader.path} began to stream it, so its "
+            "new rows cannot be told from those already read; start in a new folder"
+        )
+    return table.version(number) if number >= 0 else None

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tributary.folders import Folder
 from tributary.metrics import observed
@@ -14,12 +15,13 @@ from tributary.operators.decode import (
     event_id,
     is_accepted,
     rejected,
+    rewrap,
     triage,
 )
-from tributary.operators.keys import unseen
+from tributary.operators.envelope import sound_events
 from tributary.operators.offsets import pending_records
-from tributary.sinks.batches import BatchFolder
-from tributary.sources.topic import OFFSET_LOG_SCHEMA
+from tributary.sinks.batches import BatchFolder, FeedingFolder, IndexedFolder
+from tributary.sources.topic import OFFSET_LOG_SCHEMA, RECORD_SCHEMA
 from tributary.spec import TableSpec
 from tributary.streaming.progress import BatchCounts
 from tributary.streaming.stage import Stage
@@ -49,11 +51,14 @@ class BronzeStage(Stage):
         warehouse: Warehouse | None = None,
         image: ImageRule = "coalesce",
     ):
+        self._spec = spec
+        self.redriven = BatchFolder(folder / "redriven", RECORD_SCHEMA)
+        records = records.unionByName(self.redriven.stream(), allowMissingColumns=True)
         # In a stream this is the time of the micro-batch, which a replay of it keeps.
         ingested_at = F.current_timestamp().alias("ingested_at")
         triaged = triage(records, spec, image, [ingested_at, *self._extra_columns()])
         super().__init__(triaged, folder)
-        self.events = BatchFolder(folder / "events", accepted(triaged).schema)
+        self.events = self._open_history(folder / "events", accepted(triaged).schema)
         self.quarantine = BatchFolder(folder / "quarantine", rejected(triaged).schema)
         self.table = warehouse.history_table(bronze_table(spec)) if warehouse else None
 
@@ -77,6 +82,23 @@ class BronzeStage(Stage):
                 self.table.append(self.events.batch(batch_id), batch_id)
         return BatchCounts(total, landed, total - sound, newest_event_ms=seen.get["newest"])
 
+    def redrive(self) -> int:
+        """Queue the quarantined events that only lack their envelope; returns their number.
+
+        The stage takes them like new records, once. Each call looks only at what has been
+        quarantined since the last call that found any.
+        """
+        done = max(self.redriven.ids(), default=-1)
+        batch_ids = [batch_id for batch_id in self.quarantine.ids() if batch_id > done]
+        if not batch_ids:
+            return 0
+        rewrapped = rewrap(self.quarantine.batches(batch_ids))
+        mended = sound_events(rewrapped, self._spec).select(*rewrapped.columns)
+        return self.redriven.append(mended, batch_ids[-1])
+
+    def _open_history(self, folder: Folder, schema: StructType) -> BatchFolder:
+        return FeedingFolder(folder, schema)
+
     def _extra_columns(self) -> list[Column]:
         return []
 
@@ -93,12 +115,14 @@ class DistinctBronzeStage(BronzeStage):
     and no state store to outgrow the executors.
     """
 
+    def _open_history(self, folder: Folder, schema: StructType) -> BatchFolder:
+        return IndexedFolder(folder, schema, "msg_ts_ms")
+
     def _extra_columns(self) -> list[Column]:
         return [event_id().alias("event_id"), F.unix_millis("msg_ts").alias("msg_ts_ms")]
 
     def _land(self, written: Folder, rows: int, batch_id: int) -> int:
-        arrived = written.read(self.events.schema)
-        new = unseen(arrived, self.events.before(batch_id), POSITION, along="msg_ts_ms")
+        new = self.events.unseen(written.read(self.events.schema), POSITION, batch_id)
         return self.events.append(new, batch_id)
 
 
@@ -117,7 +141,6 @@ class ResumedBronzeStage(BronzeStage):
         offset_log: DataFrame,
         warehouse: Warehouse | None = None,
     ):
-        self._topic = spec.topic
         self._inherited = offset_log.where("is_committed")
         super().__init__(pending_records(records, self._inherited), folder, spec, warehouse)
         self._positions = BatchFolder(folder / "positions", OFFSET_LOG_SCHEMA)
@@ -134,7 +157,7 @@ class ResumedBronzeStage(BronzeStage):
 
     def _positions_after(self, batch_id: int) -> DataFrame:
         landed = self.events.batch(batch_id).select(*POSITION)
-        entry = {"batch_no": batch_id, "topic": self._topic, "is_committed": True}
+        entry = {"batch_no": batch_id, "topic": self._spec.topic, "is_committed": True}
         return (
             landed.unionByName(self.quarantine.batch(batch_id).select(*POSITION))
             .groupBy("msg_partition")

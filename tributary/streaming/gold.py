@@ -8,27 +8,26 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tributary.folders import Folder, OwnFolder
+from tributary.folders import Folder
 from tributary.metrics import observed
-from tributary.operators.keys import with_keys
 from tributary.operators.state import TOPIC_ORDER, latest_per_key, live_rows, padded
-from tributary.operators.summary import adjust_totals, group_totals, with_mean
-from tributary.sinks.keyed import KeyedTable
-from tributary.sinks.versions import KEPT_VERSIONS, VersionedFolder
+from tributary.operators.summary import combine_totals, group_totals, summarize, with_mean
+from tributary.sinks.keyed import BucketTotals, KeyedTable
+from tributary.sinks.plain import PlainFolder
+from tributary.sinks.versions import VersionedFolder
 from tributary.spec import SummarySpec, TableSpec
 from tributary.streaming.progress import BatchCounts, watch_events
-from tributary.streaming.stage import SEED_BATCH, Stage
+from tributary.streaming.stage import SEED_BATCH, Source, Stage
 from tributary.warehouse.tables import Warehouse, gold_table
 
 
 class SummaryStage(Stage):
-    """Publishes a summary, with the exact totals behind it, as a new one of its ``versions``.
+    """Publishes each summary as a new one of its ``versions``, and to ``plain`` for other tools.
 
     Args:
-        history: A stream of silver history.
+        history: Silver history.
         order: The columns by which one row of a key is later than another.
         warehouse: If given, each summary also replaces the rows of its gold ``table``.
-        keep: How many superseded summaries stay readable; None for all.
     """
 
     name = "gold"
@@ -36,82 +35,75 @@ class SummaryStage(Stage):
 
     def __init__(
         self,
-        history: DataFrame,
+        history: Source,
         folder: Folder,
         spec: TableSpec,
         summary: SummarySpec,
         *,
         order: Sequence[str] = TOPIC_ORDER,
         warehouse: Warehouse | None = None,
-        keep: int | None = KEPT_VERSIONS,
     ):
-        narrow = history.select(*dict.fromkeys([*spec.keys, *summary.inputs, "is_deleted", *order]))
-        super().__init__(narrow, folder)
+        columns = dict.fromkeys([*spec.keys, *summary.inputs, "is_deleted", *order])
+        super().__init__(history, folder, lambda rows: rows.select(*columns))
         self._keys = spec.keys
         self._order = tuple(order)
         self._summary = summary
-        schema = with_mean(group_totals(narrow, summary), summary).schema
-        self.versions = VersionedFolder(folder / "summary", schema, keep)
+        self.versions = VersionedFolder(folder / "summary", summarize(self.source, summary).schema)
+        self.plain = PlainFolder(folder / "current")
         self.table = warehouse.summary_table(gold_table(spec, summary)) if warehouse else None
 
     def read(self) -> DataFrame:
         """The current summary."""
-        return self.versions.read().select(*self._summary.columns)
-
-    def _totals(self, state: DataFrame) -> DataFrame:
-        return group_totals(live_rows(state), self._summary)
+        return self.versions.read()
 
     def _publish(self, totals: DataFrame, batch_id: int) -> BatchCounts:
-        rows, seen = observed(with_mean(totals, self._summary), live=F.sum("row_count"))
-        part = self.versions.write_part(rows)
-        self._announce_write(batch_id)
-        self.versions.switch_to(part, rows.schema, batch_id)
+        watched, seen = observed(totals, live=F.sum("row_count"))
+        groups = self.versions.publish(
+            with_mean(watched, self._summary).select(*self._summary.columns),
+            batch_id,
+            before_switch=lambda: self._announce_write(batch_id),
+        )
+        published = self.read()
+        self.plain.overwrite(published)
         if self.table:
-            self.table.replace(self.read(), batch_id)
-        return BatchCounts(rows_out=part.rows, live_rows=seen.get["live"] or 0)
+            self.table.replace(published, batch_id)
+        return BatchCounts(rows_out=groups, live_rows=seen.get["live"] or 0)
 
 
 class GoldStage(SummaryStage):
     """Keeps the summary up to date without ever reading the history again.
 
-    Each batch is merged into ``state``, a narrow table of every key's latest row. The rows that
-    it replaced are taken out of their groups' totals, and the new ones are put into theirs. Only a
-    group that lost its minimum or maximum is totalled from the state again, or all groups if the
-    batch is so large a part of the state that this is cheaper.
+    Each batch is merged into ``state``, a narrow table of every key's latest row. Totals are kept
+    per bucket of that table and group, and only the buckets that the batch touched are totalled
+    again. That holds also when a group loses its minimum or maximum.
     """
 
     def __init__(
-        self, history: DataFrame, folder: Folder, spec: TableSpec, summary: SummarySpec, **options
+        self, history: Source, folder: Folder, spec: TableSpec, summary: SummarySpec, **options
     ):
         super().__init__(history, folder, spec, summary, **options)
         self.state = KeyedTable(folder / "state", spec.keys, self._order, self.source.schema)
+        self._totals = BucketTotals(folder / "totals")
 
     def seed(self, stored: DataFrame) -> None:
         """Start from an existing table and its summary; does nothing once the stage has run."""
         if not self.has_run():
-            self.state.upsert(padded(stored, self.source.schema), SEED_BATCH)
-            self._publish(self._totals(self.state.read()), SEED_BATCH)
+            self._merge(padded(stored, self.source.schema), SEED_BATCH)
 
     def process(self, batch: DataFrame, batch_id: int) -> BatchCounts:
         watched, seen = watch_events(batch)
-        if not self.state.upsert(latest_per_key(watched, self._keys, self._order), batch_id):
-            return BatchCounts()
-        with OwnFolder(self.folder, "scratch") as scratch:
-            counts = self._publish(self._totals_after(batch_id, scratch), batch_id)
-        return replace(counts, **seen.get)
-
-    def _totals_after(self, batch_id: int, scratch: Folder) -> DataFrame:
-        if self.versions.holds(batch_id):
-            return self.versions.read()
-        if not self.state.last_upsert_is_small():
-            return self._totals(self.state.read())
-        changes = self.state.last_changes()
-        adjusted = scratch.store(adjust_totals(self.versions.read(), changes, self._summary))
-        exact, stale = adjusted.where("NOT is_stale").drop("is_stale"), adjusted.where("is_stale")
-        if stale.isEmpty():
-            return exact
-        members = with_keys(self.state.read(), stale, self._summary.by)
-        return exact.unionByName(self._totals(members))
+        counts = self._merge(latest_per_key(watched, self._keys, self._order), batch_id)
+        return replace(counts, **seen.get) if counts else BatchCounts()
+
+    def _merge(self, latest: DataFrame, batch_id: int) -> BatchCounts | None:
+        merged = self.state.upsert(latest, batch_id)
+        if not merged.staged:
+            return None
+        buckets = self.state.touched_by(batch_id)
+        live = live_rows(self.state.read(buckets)).withColumn("_bucket", self.state.bucket())
+        fresh = group_totals(live, self._summary, ["_bucket"])
+        totals = combine_totals(self._totals.refresh(buckets, fresh, batch_id), self._summary)
+        return self._publish(totals, batch_id).with_effects(merged)
 
 
 class RescanGoldStage(SummaryStage):
@@ -122,7 +114,7 @@ class RescanGoldStage(SummaryStage):
 
     def __init__(
         self,
-        history: DataFrame,
+        history: Source,
         folder: Folder,
         spec: TableSpec,
         summary: SummarySpec,
@@ -137,5 +129,5 @@ class RescanGoldStage(SummaryStage):
         if not rows_in:
             return BatchCounts()
         state = latest_per_key(self._read_history(), self._keys, self._order)
-        counts = self._publish(self._totals(state), batch_id)
+        counts = self._publish(group_totals(live_rows(state), self._summary), batch_id)
         return replace(counts, rows_in=rows_in, newest_event_ms=newest_ms)

@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tributary.folders import Folder
 from tributary.operators.decode import ImageRule
 from tributary.operators.ordering import with_bronze_ids
+from tributary.sinks.plain import PlainFolder
 from tributary.sinks.versions import VersionedFolder
-from tributary.sources.files import MAX_BATCH_BYTES
 from tributary.spec import SummarySpec, TableSpec
 from tributary.streaming.bronze import BronzeStage
 from tributary.streaming.gold import GoldStage
@@ -27,14 +27,13 @@ _POLL_SECONDS = 0.05
 class Medallion:
     """The stages of one table below ``root``; without a summary there is no gold.
 
-    A stage reads only the folder of the stage before, with a declared schema. The stages can
+    A stage reads only whole batches of the stage before, with a declared schema. The stages can
     therefore start in any order, and run in one application or in one each.
 
     Args:
         warehouse: If given, every layer is also served from one of its tables.
         image: How bronze takes a row from an event's two images; see ``decode_changes``.
         guard: Whether silver leaves newer state alone when a late event arrives.
-        max_batch_bytes: Bound on the input of a silver or gold micro-batch.
     """
 
     def __init__(
@@ -46,16 +45,15 @@ class Medallion:
         warehouse: Warehouse | None = None,
         image: ImageRule = "coalesce",
         guard: bool = True,
-        max_batch_bytes: int = MAX_BATCH_BYTES,
     ):
         self._table = spec.table
         self.bronze = BronzeStage(records, root / "bronze", spec, warehouse, image)
-        events = self.bronze.events.stream(max_batch_bytes)
+        events = self.bronze.events.feed(root / "silver")
         self.silver = SilverStage(events, root / "silver", spec, warehouse=warehouse, guard=guard)
         self.stages: list[Stage] = [self.bronze, self.silver]
         self.gold = None
         if summary:
-            history = self.silver.history.stream(max_batch_bytes)
+            history = self.silver.history.feed(root / "gold")
             self.gold = GoldStage(history, root / "gold", spec, summary, warehouse=warehouse)
             self.stages.append(self.gold)
 
@@ -65,7 +63,7 @@ class Medallion:
             stage.drain()
 
     def export(self, folder: Folder) -> None:
-        """Publish bronze, history and current state as the tables that the bundled jobs read."""
+        """Publish the layers as the tables that the bundled jobs read, and gold as plain Parquet."""
         events = self.bronze.events.read_with_ids().withColumnRenamed("batch_id", "batch_no")
         tables = {
             "bronze": with_bronze_ids(events),
@@ -74,6 +72,8 @@ class Medallion:
         }
         for layer, rows in tables.items():
             VersionedFolder(folder / f"{self._table}_{layer}.parquet").publish(rows)
+        if self.gold:
+            PlainFolder(folder / f"{self._table}_gold.parquet").overwrite(self.gold.read())
 
     def progress(self) -> DataFrame:
         """The progress logs of all stages."""

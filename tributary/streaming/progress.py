@@ -5,19 +5,21 @@ from __future__ import annotations
 import json
 import logging
 import time
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tributary.folders import Folder
 from tributary.metrics import observed
+from tributary.sinks.keyed import MergeCounts
 
 _LOG = logging.getLogger(__name__)
 
 _ENTRY_SCHEMA = (
     "stage string, batch_id bigint, rows_in bigint, rows_out bigint, rows_rejected bigint, "
-    "live_rows bigint, newest_event_ms bigint, finished_ms bigint, duration_ms bigint"
+    "rows_inserted bigint, rows_updated bigint, live_rows bigint, newest_event_ms bigint, "
+    "finished_ms bigint, duration_ms bigint"
 )
 
 
@@ -30,6 +32,12 @@ class BatchCounts:
     rows_rejected: int = 0
     live_rows: int | None = None
     newest_event_ms: int | None = None
+    rows_inserted: int | None = None
+    rows_updated: int | None = None
+
+    def with_effects(self, merged: MergeCounts) -> BatchCounts:
+        """With what the batch's merge did to the current state."""
+        return replace(self, rows_inserted=merged.inserted, rows_updated=merged.updated)
 
 
 def watch_events(batch: DataFrame) -> tuple[DataFrame, Observation]:
@@ -62,6 +70,10 @@ class ProgressLog:
         """Whether the stage has ever finished a batch."""
         return (self._folder / _entry_name(0)).exists()
 
+    def count(self) -> int:
+        """How many batches the stage has finished."""
+        return len(self._folder.children())
+
     def read(self) -> DataFrame:
         """The log. ``delay_ms`` runs from the capture of a batch's newest event to its finish."""
         entries = self._folder.spark.read.schema(_ENTRY_SCHEMA).json(self._folder.create().path)

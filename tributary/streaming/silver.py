@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from tributary.folders import Folder
 from tributary.operators.decode import decode_changes
+from tributary.operators.envelope import TRUNCATE
 from tributary.operators.state import STATE_FLAGS, TOPIC_ORDER, as_state, latest_per_key, padded
-from tributary.sinks.batches import BatchFolder
+from tributary.operators.truncates import apply_truncates, is_exposed
+from tributary.sinks.batches import BatchFolder, FeedingFolder
 from tributary.sinks.keyed import KeyedTable
 from tributary.spec import TableSpec
 from tributary.streaming.progress import BatchCounts, watch_events
-from tributary.streaming.stage import SEED_BATCH, Stage
+from tributary.streaming.stage import SEED_BATCH, Source, Stage
 from tributary.warehouse.parquet import ParquetWarehouse
 from tributary.warehouse.tables import Warehouse, silver_table
 
@@ -31,14 +33,18 @@ class HistoryStage(Stage):
     interval_seconds = 15
 
     def __init__(
-        self, events: DataFrame, folder: Folder, spec: TableSpec, order: Sequence[str] = TOPIC_ORDER
+        self, events: Source, folder: Folder, spec: TableSpec, order: Sequence[str] = TOPIC_ORDER
     ):
-        recorded = ["batch_no"] if "batch_no" in events.columns else []
-        states = as_state(events).select(*spec.columns, *STATE_FLAGS, *order, *recorded)
-        super().__init__(states, folder)
+        def as_history(rows: DataFrame) -> DataFrame:
+            recorded = ["batch_no"] if "batch_no" in rows.columns else []
+            return as_state(rows).select(*spec.columns, *STATE_FLAGS, *order, *recorded)
+
+        if spec.accepts_truncates:
+            raise ValueError("history has a row per key, and so no place for a truncate")
+        super().__init__(events, folder, as_history)
         self._keys = spec.keys
         self._order = tuple(order)
-        self.history = BatchFolder(folder / "history", _with_batch_no(states, 0).schema)
+        self.history = FeedingFolder(folder / "history", _with_batch_no(self.source, 0).schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> BatchCounts:
         watched, seen = watch_events(batch)
@@ -60,7 +66,7 @@ class SilverStage(HistoryStage):
 
     def __init__(
         self,
-        events: DataFrame,
+        events: Source,
         folder: Folder,
         spec: TableSpec,
         order: Sequence[str] = TOPIC_ORDER,
@@ -74,13 +80,13 @@ class SilverStage(HistoryStage):
     def seed(self, stored: DataFrame) -> None:
         """Start the current state from an existing table; does nothing once the stage has run."""
         if not self.has_run():
-            self.current.upsert(padded(stored, self.history.schema), SEED_BATCH)
+            self.current.seed(stored, SEED_BATCH)
 
     def process(self, batch: DataFrame, batch_id: int) -> BatchCounts:
         counts = super().process(batch, batch_id)
-        if counts.rows_out:
-            self.current.upsert(self.history.batch(batch_id), batch_id)
-        return counts
+        if not counts.rows_out:
+            return counts
+        return counts.with_effects(self.current.upsert(self.history.batch(batch_id), batch_id))
 
 
 class CurrentStateStage(Stage):
@@ -100,11 +106,46 @@ class CurrentStateStage(Stage):
     def process(self, batch: DataFrame, batch_id: int) -> BatchCounts:
         watched, seen = watch_events(batch)
         latest = latest_per_key(watched, self.current.keys, TOPIC_ORDER)
-        staged = self.current.upsert(latest, batch_id)
-        if not staged:
+        merged = self.current.upsert(latest, batch_id)
+        if not merged.staged:
+            return BatchCounts()
+        self._announce_write(batch_id)
+        return BatchCounts(rows_out=merged.staged, **seen.get).with_effects(merged)
+
+
+class TruncatingStateStage(Stage):
+    """Keeps ``current`` from bronze events that include truncates, in any order of arrival.
+
+    New rows are held against all truncates so far. Stored rows are read only by a batch that
+    brings a truncate, since that concerns them all.
+    """
+
+    name = "truncating_state"
+
+    def __init__(self, events: Source, folder: Folder, spec: TableSpec):
+        untruncated = F.lit(None).cast("bigint").alias("truncated_ts_ms")
+        columns = [*spec.columns, *STATE_FLAGS, *TOPIC_ORDER, untruncated]
+        super().__init__(events, folder, lambda rows: as_state(rows).select(*columns))
+        self.current = KeyedTable(folder / "current", spec.keys, TOPIC_ORDER, self.source.schema)
+        self._truncates = BatchFolder(folder / "truncates", self.source.select(*TOPIC_ORDER).schema)
+
+    def seed(self, stored: DataFrame) -> None:
+        """Start the current state from an existing table; does nothing once the stage has run."""
+        if not self.has_run():
+            self.current.upsert(padded(stored, self.source.schema), SEED_BATCH)
+
+    def process(self, batch: DataFrame, batch_id: int) -> BatchCounts:
+        watched, seen = watch_events(batch)
+        is_truncate = F.col("last_cdc_op") == TRUNCATE
+        states = batch.where(~is_truncate)
+        if self._truncates.append(watched.where(is_truncate).select(*TOPIC_ORDER), batch_id):
+            states = states.unionByName(self.current.read().where(is_exposed()))
+        latest = latest_per_key(states, self.current.keys, TOPIC_ORDER)
+        merged = self.current.upsert(apply_truncates(latest, self._truncates.read()), batch_id)
+        if not merged.staged:
             return BatchCounts()
         self._announce_write(batch_id)
-        return BatchCounts(rows_out=staged, **seen.get)
+        return BatchCounts(rows_out=merged.staged, **seen.get).with_effects(merged)
 
 
 def _with_batch_no(states: DataFrame, batch_id: int) -> DataFrame:

@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tributary.folders import Folder
-from tributary.session import overridden
+from tributary.folders import Folder, no_rows, scratch_space
+from tributary.sources.feeds import Feed
 from tributary.sources.replay import BatchReplay
 from tributary.streaming.progress import BatchCounts, ProgressLog
 
 # The batch id under which a table's starting content is written, ahead of Spark's first batch.
 SEED_BATCH = -1
 
+Source = DataFrame | Feed
+
 
 class Stage(ABC):
     """A stream whose micro-batches are written to tables below ``folder``.
@@ -24,8 +26,11 @@ class Stage(ABC):
     After a crash Spark delivers the unfinished batch again under the same id, so ``process`` must
     leave the same tables however often it runs for a batch.
 
+    Args:
+        source: A streaming DataFrame, or a feed.
+        shape: Turns the source's rows into those that ``process`` takes.
+
     Attributes:
-        stream_settings: Session settings for this stream alone, which copies them as it starts.
         listeners: Called with a batch's id when its main files are written, but before its other
             writes and its commit. An error that one of them raises fails the batch.
     """
@@ -33,10 +38,16 @@ class Stage(ABC):
     name: str
     interval_seconds = 10
     output_mode = "append"
-    stream_settings: Mapping[str, str] = {}
 
-    def __init__(self, source: DataFrame, folder: Folder):
-        self.source = source
+    def __init__(
+        self,
+        source: Source,
+        folder: Folder,
+        shape: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        self._feed = source if isinstance(source, Feed) else None
+        self._shape = shape
+        self.source = shape(no_rows(folder.spark, source.schema) if self._feed else source)
         self.folder = folder
         self.progress = ProgressLog(folder / "progress", self.name)
         self.listeners: list[Callable[[int], None]] = []
@@ -55,21 +66,29 @@ class Stage(ABC):
         seconds = self.interval_seconds if interval_seconds is None else interval_seconds
         return self._start(self._run_batch, processingTime=f"{int(1000 * seconds)} milliseconds")
 
-    def drain(self) -> None:
-        """Process all input that has arrived since the last run, then stop."""
-        query = self._start(self._run_batch, availableNow=True)
+    def drain(self) -> list[int]:
+        """Process all input that has arrived since the last run; returns the ids of its batches."""
+        batch_ids = []
+
+        def run_and_note(batch: DataFrame, batch_id: int) -> None:
+            self._run_batch(batch, batch_id)
+            batch_ids.append(batch_id)
+
+        query = self._start(run_and_note, availableNow=True)
         try:
             query.awaitTermination()
         finally:
             query.stop()
+        return batch_ids
 
     def replay(self, recorded: BatchReplay) -> None:
         """Process the remaining batches of the replay that is this stage's source, then stop."""
 
         def run_and_advance(batch: DataFrame, batch_id: int) -> None:
             self._run_batch(batch, batch_id)
-            recorded.advance(batch_id)
+            recorded.release(batch_id + 1)
 
+        recorded.release(self.progress.count())
         query = self._start(run_and_advance, processingTime="0 seconds")
         try:
             query.processAllAvailable()
@@ -82,7 +101,10 @@ class Stage(ABC):
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         started = time.monotonic()
-        counts = self.process(batch, batch_id)
+        if self._feed:
+            batch = self._shape(self._feed.load(batch_id))
+        with scratch_space(self.folder.spark):
+            counts = self.process(batch, batch_id)
         self.progress.record(batch_id, counts, time.monotonic() - started)
 
     def _start(self, run: Callable[[DataFrame, int], None], **trigger) -> StreamingQuery:
@@ -91,6 +113,6 @@ class Stage(ABC):
                 f"{self._checkpoint.path} is missing, so new batches would be taken for replays "
                 "of the stored ones; restore it or start in a new folder"
             )
-        writer = self.source.writeStream.foreachBatch(run).outputMode(self.output_mode)
-        with overridden(self.source.sparkSession, self.stream_settings):
-            return writer.trigger(**trigger).start(checkpointLocation=self._checkpoint.path)
+        stream = self._feed.signal.stream() if self._feed else self.source
+        writer = stream.writeStream.foreachBatch(run).outputMode(self.output_mode)
+        return writer.trigger(**trigger).start(checkpointLocation=self._checkpoint.path)

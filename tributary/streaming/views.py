@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tributary.folders import Folder, OwnFolder, no_rows
+from tributary.folders import Folder, materialize, no_rows, scratch_table
 from tributary.functions.clock import utc_hour
 from tributary.metrics import observed
 from tributary.operators.assignments import Assignments
 from tributary.operators.deltas import group_deltas, ledger_entries
 from tributary.operators.envelope import operation_counts
-from tributary.operators.keys import unseen
-from tributary.sinks.batches import BatchFolder
+from tributary.sinks.batches import IndexedFolder
 from tributary.sinks.keyed import KeyedTable
 from tributary.sinks.versions import VersionedFolder
 from tributary.spec import SummarySpec, TableSpec
@@ -25,12 +24,15 @@ class ChangeRateStage(Stage):
 
     There is no watermark, so an event corrects its hour however late it is. The aggregation's
     state is one row per hour whatever the volume.
+
+    Attributes:
+        settings: For the session in which the source is opened; see ``with_settings``.
     """
 
     name = "change_rate"
     output_mode = "update"
     # Every shuffle partition has a state store that commits files in every batch.
-    stream_settings = {"spark.sql.shuffle.partitions": "4"}
+    settings = {"spark.sql.shuffle.partitions": "4"}
 
     def __init__(self, events: DataFrame, folder: Folder):
         delay = F.unix_millis("ingested_at") - F.col("cdc_ts_ms")
@@ -41,7 +43,7 @@ class ChangeRateStage(Stage):
         self.hours = KeyedTable(folder / "hours", ["window_start"], schema=hourly.schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> BatchCounts:
-        changed_hours = self.hours.upsert(batch, batch_id)
+        changed_hours = self.hours.upsert(batch, batch_id).staged
         if changed_hours:
             self._announce_write(batch_id)
         return BatchCounts(changed_hours, changed_hours)
@@ -51,8 +53,9 @@ class AssignmentStage(Stage):
     """Keeps a table of intervals: from when to when each key had which value of a column.
 
     A late event can split an interval only if the events inside it are known, so a narrow log of
-    events is kept. A batch reads it only from the time of its own oldest event on. A further event
-    never lessens a key's intervals, so upserting them by number leaves none behind.
+    events is kept. A batch reads it only from the time of its own oldest event on, and of the
+    intervals only the buckets of its keys. A further event never lessens a key's intervals, so
+    upserting them by number leaves none behind.
     """
 
     name = "assignments"
@@ -61,33 +64,33 @@ class AssignmentStage(Stage):
         states = assignments.states(events)
         super().__init__(states, folder)
         self._assignments = assignments
-        self._log = BatchFolder(folder / "log", states.schema)
-        self._table = KeyedTable(folder / "intervals", [*assignments.keys, "assignment_no"])
+        self._log = IndexedFolder(folder / "log", states.schema, "cdc_ts_ms")
+        keys = assignments.keys
+        self._table = KeyedTable(folder / "intervals", [*keys, "assignment_no"], bucket_by=keys)
 
     def process(self, batch: DataFrame, batch_id: int) -> BatchCounts:
         watched, seen = observed(batch, oldest=F.min("cdc_ts_ms"), newest=F.max("cdc_ts_ms"))
         logged = self._log.append(watched, batch_id)
         if not logged:
             return BatchCounts()
-        states, earlier = self._log.batch(batch_id), self._log.before(batch_id)
-        with OwnFolder(self.folder, "scratch") as scratch:
-            if earlier is not None:
-                firsts = (scratch / "firsts").store(self._assignments.first_positions(states))
-                recent = earlier.where(F.col("cdc_ts_ms") >= seen.get["oldest"])
-                context = self._assignments.context(firsts, recent, self._stored())
-                context = (scratch / "context").store(context)
-                states = states.unionByName(context, allowMissingColumns=True)
-            amended = self._table.upsert(self._assignments.intervals(states), batch_id)
+        states = self._log.batch(batch_id)
+        if batch_id:
+            firsts = materialize(self._assignments.first_positions(states))
+            recent = self._log.since(seen.get["oldest"], batch_id)
+            stored = self._stored(self._table.buckets_of(firsts))
+            context = materialize(self._assignments.context(firsts, recent, stored))
+            states = states.unionByName(context, allowMissingColumns=True)
+        amended = self._table.upsert(self._assignments.intervals(states), batch_id)
         self._announce_write(batch_id)
-        return BatchCounts(logged, amended, newest_event_ms=seen.get["newest"])
+        return BatchCounts(logged, amended.staged, newest_event_ms=seen.get["newest"])
 
     def read(self) -> DataFrame:
         """The intervals of all keys."""
         return self._stored().drop("opened_at", "closed_at")
 
-    def _stored(self) -> DataFrame:
+    def _stored(self, buckets: set[int] | None = None) -> DataFrame:
         if self._table.store.current():
-            return self._table.read()
+            return self._table.read(buckets)
         return self._assignments.intervals(no_rows(self.folder.spark, self._log.schema))
 
 
@@ -104,15 +107,14 @@ class RunningDeltaStage(Stage):
         entries = ledger_entries(records, spec, summary)
         super().__init__(entries, folder)
         self._summary = summary
-        self._ledger = BatchFolder(folder / "ledger", entries.schema)
+        self._ledger = IndexedFolder(folder / "ledger", entries.schema, "cdc_lsn")
         self.totals = VersionedFolder(folder / "totals", group_deltas(entries, summary).schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> BatchCounts:
-        with OwnFolder(self.folder, "scratch") as scratch:
-            arrived = scratch.write(batch)
-            entries = scratch.read(batch.schema)
-            new = unseen(entries, self._ledger.before(batch_id), entries.columns, along="cdc_lsn")
-            counted = self._ledger.append(new, batch_id)
+        scratch = scratch_table(batch.sparkSession)
+        arrived = scratch.write(batch)
+        new = self._ledger.unseen(scratch.read(batch.schema), batch.columns, batch_id)
+        counted = self._ledger.append(new, batch_id)
         if counted:
             moved = group_deltas(self._ledger.batch(batch_id), self._summary, self.totals.read())
             self.totals.publish(moved, batch_id)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tributary.folders import Folder
 from tributary.sinks.batches import BatchFolder
-from tributary.sinks.keyed import KeyedTable
+from tributary.sinks.keyed import KeyedTable, MergeCounts
 from tributary.sinks.versions import VersionedFolder
 from tributary.warehouse.tables import TableDefinition
 
@@ -30,13 +30,19 @@ class ParquetHistory:
 
 
 class ParquetState:
-    """A ``StateTable``. Upserts don't read stored rows, so they stamp unchanged rows too."""
+    """A ``StateTable`` in buckets. Only rows inserted or really changed are stamped."""
 
     def __init__(self, folder: Folder, definition: TableDefinition):
         self._definition = definition
-        self._table = KeyedTable(folder, definition.key, definition.guard, definition.ddl)
+        self._table = KeyedTable(
+            folder, definition.key, definition.guard, definition.ddl, definition.stamp
+        )
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> int:
+    def seed(self, stored: DataFrame, batch_id: int) -> None:
+        if self._table.store.current() is None:
+            self._table.upsert(self._definition.inherit(stored), batch_id)
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> MergeCounts:
         return self._table.upsert(_stamped(rows, self._definition), batch_id)
 
     def staged(self) -> DataFrame:

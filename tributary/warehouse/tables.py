@@ -7,8 +7,11 @@ from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tributary.operators.state import padded
+from tributary.sinks.keyed import MergeCounts
 from tributary.spec import SummarySpec, TableSpec, schema_ddl
 
 _OP_WIDTHS = {"cdc_op": 1, "last_cdc_op": 1}
@@ -26,6 +29,7 @@ class TableDefinition:
         indexed: Columns that readers look rows up by.
         identity: A further column in which a database numbers the rows of a table without key.
         guard: Integer order columns; an upsert leaves a stored row that is greater in them.
+        exact_key: Whether the key must tell texts apart that differ only in trailing spaces.
     """
 
     name: str
@@ -37,6 +41,7 @@ class TableDefinition:
     indexed: tuple[str, ...] = ()
     identity: str | None = None
     guard: tuple[str, ...] = ()
+    exact_key: bool = True
 
     @property
     def ddl(self) -> str:
@@ -46,7 +51,12 @@ class TableDefinition:
     @property
     def staging(self) -> str:
         """The name of the table in which loads land first."""
-        return f"{self.name}_staging"
+        return f"{self.name}_seeding" if self.stamp in self.columns else f"{self.name}_staging"
+
+    @property
+    def with_given_stamps(self) -> TableDefinition:
+        """The table as a load sees it that supplies the stamps too."""
+        return replace(self, columns={**self.columns, self.stamp: "timestamp"})
 
     def limited_to(self, widths: Mapping[str, int]) -> TableDefinition:
         """The table with these text widths; operation codes then take a single character."""
@@ -57,6 +67,12 @@ class TableDefinition:
         """The table's columns of the rows, in its order and types."""
         return rows.select(*self.columns).to(StructType.fromDDL(schema_ddl(self.columns)))
 
+    def inherit(self, stored: DataFrame) -> DataFrame:
+        """The rows of an existing table in this one's columns, stamped now only if they are not."""
+        schema = StructType.fromDDL(self.ddl)
+        stamp = F.coalesce(self.stamp, F.current_timestamp())
+        return padded(stored, schema).to(schema).withColumn(self.stamp, stamp)
+
 
 def bronze_table(spec: TableSpec, has_ids: bool = False) -> TableDefinition:
     """Every event under a ``bronze_id``: its own, or else a new one beside its broker position."""
@@ -94,7 +110,9 @@ def gold_table(spec: TableSpec, summary: SummarySpec) -> TableDefinition:
         count: "int",
         **dict.fromkeys(amounts, spec.columns[summary.measure]),
     }
-    return TableDefinition(f"{summary.name}_gold", columns, "recomputed_at", required=(*columns,))
+    return TableDefinition(
+        f"{summary.name}_gold", columns, "recomputed_at", key=summary.by, required=summary.figures
+    )
 
 
 class HistoryTable(Protocol):
@@ -109,7 +127,10 @@ class HistoryTable(Protocol):
 class StateTable(Protocol):
     """A table with one row per key."""
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> object:
+    def seed(self, stored: DataFrame, batch_id: int) -> object:
+        """Start as an existing table, with its stamps. Repeating the call adds nothing."""
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> MergeCounts:
         """Stage rows that are unique by key, and merge them in all or nothing."""
 
     def staged(self) -> DataFrame:
