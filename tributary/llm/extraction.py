@@ -9,9 +9,10 @@ single lines are.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import cache
-from itertools import takewhile
+from itertools import pairwise, takewhile
 from typing import NamedTuple
 
 import numpy as np
@@ -33,9 +34,12 @@ _RIVAL_SHARE = 0.5
 # The stretch that the page's title leads counts this many times over.
 _TITLE_ADVANTAGE = 8
 
+# A table with a cell of this many lines lays out the page; any other is part of the text.
+_LAYOUT_CELL_LINES = 3
+
 # Elements that never hold article text, and words by which classes, ids and roles say the same.
 _FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer label menu nav object select svg video".split()
+    "aside audio button canvas dialog footer form label menu nav object select svg video".split()
 )
 _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb "
@@ -44,21 +48,36 @@ _FURNITURE_WORDS = frozenset(
     "pagination popup promo recommended related replies reply share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar widget".split()
 )
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _MODIFIER_CLASS = re.compile(r"(?<![\w-])(?:has|with|without|no|tag|category)-[\w-]+")
 _QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_LINK_SEPARATORS = " |·•»›>/-"
 
 
 class _Line(NamedTuple):
-    """A block of text. Its ``weight`` is its length without links."""
+    """A block of text, its ``weight`` without links, and the block elements around it."""
 
     text: str
     weight: int
-    containers: tuple[Element, ...]
-    tags: frozenset[str]
+    path: tuple[Element, ...]
+
+    def is_in(self, *tags: str) -> bool:
+        return any(element.tag in tags for element in self.path)
+
+    def cells(self) -> Iterator[tuple[Element, Element]]:
+        """Each table around the line, with its cell that holds the line."""
+        return zip(*([e for e in self.path if e.tag == tag] for tag in ("table", "td")))
+
+
+class _Stretch(NamedTuple):
+    """The lines from a rise of the window sums to their next dive, and the highest of the sums."""
+
+    lines: list[_Line]
+    peak: int
 
 
 def main_text(page: Column | str) -> Column:
@@ -74,35 +93,20 @@ def extract(page: str) -> str:
     """``main_text`` of one page."""
     lines = [*_content_lines(text_runs(page))]
     for landmark in ("main", "article"):
-        inside = [line for line in lines if landmark in line.tags]
-        if any("h1" in line.tags for line in inside) or 4 * _weight(inside) > _weight(lines):
+        inside = [line for line in lines if line.is_in(landmark)]
+        if any(line.is_in("h1") for line in inside) or 4 * _weight(inside) > _weight(lines):
             lines = inside
-    stretches = [(stretch, peak) for stretch, peak in _stretches(lines) if _weight(stretch)]
-    if not stretches:
+    if not _weight(lines):
         return ""
-
-    merits = [_weight(stretch) for stretch, _ in stretches]
-    titled = (n for n, (lines, _) in enumerate(stretches) if any("h1" in x.tags for x in lines))
-    title = led = next(titled, None)
-    if title is not None:
-        if all(line.tags & _HEADINGS for line in stretches[title][0]):
-            led = min(title + 1, len(stretches) - 1)
-        merits[led] *= _TITLE_ADVANTAGE
-    main = merits.index(max(merits))
-    kept = {main, title} if main == led else {main}
-    return "\n".join(
-        line.text
-        for n, (stretch, peak) in enumerate(stretches)
-        if n in kept or (peak >= _SURGE_CHARS and merits[n] >= _RIVAL_SHARE * merits[main])
-        for line in _without_outer_links(stretch)
-    )
+    kept = _article([stretch for stretch in _stretches(lines) if _weight(stretch.lines)])
+    return "\n".join(line.text for stretch in kept for line in _without_outer_links(stretch.lines))
 
 
-def _stretches(lines: list[_Line]) -> Iterator[tuple[list[_Line], int]]:
-    """The lines between each rise of the window sums and their next dive, with the highest sum."""
-    if not lines:
-        return
-    blanks = [_BLANK_LINES_PER_STEP * _steps(*pair) for pair in zip(lines, lines[1:])]
+def _stretches(lines: list[_Line]) -> Iterator[_Stretch]:
+    cell_lines = Counter(cell for line in lines for cell in line.cells())
+    layouts = {table for (table, _), count in cell_lines.items() if count >= _LAYOUT_CELL_LINES}
+    layout_cells = {cell for table, cell in cell_lines if table in layouts}
+    blanks = [_BLANK_LINES_PER_STEP * _steps(*pair, layout_cells) for pair in pairwise(lines)]
     numbers = np.arange(len(lines)) + np.cumsum([0, *blanks])
     column = np.zeros(numbers[-1] + 1, np.int64)
     column[numbers] = [len(line.text) for line in lines]
@@ -110,22 +114,44 @@ def _stretches(lines: list[_Line]) -> Iterator[tuple[list[_Line], int]]:
     turns = np.flatnonzero(np.diff(sums > 0, prepend=False, append=False))
     for rise, dive in turns.reshape(-1, 2):
         first, end = np.searchsorted(numbers, [rise, dive])
-        yield lines[first:end], sums[rise:dive].max()
+        yield _Stretch(lines[first:end], sums[rise:dive].max())
 
 
-def _steps(above: _Line, below: _Line) -> int:
+def _article(stretches: list[_Stretch]) -> list[_Stretch]:
+    """The main stretch with its title, and any other that surges and rivals it."""
+    merits = [_weight(stretch.lines) for stretch in stretches]
+    titled = (n for n, (lines, _) in enumerate(stretches) for line in lines if line.is_in("h1"))
+    title = led = next(titled, None)
+    if title is not None:
+        if all(line.is_in(*_HEADINGS) for line in stretches[title].lines):
+            led = min(title + 1, len(stretches) - 1)
+        merits[led] *= _TITLE_ADVANTAGE
+    main = merits.index(max(merits))
+    certain = {main, title} if main == led else {main}
+    return [
+        stretch
+        for n, stretch in enumerate(stretches)
+        if n in certain or stretch.peak >= _SURGE_CHARS and merits[n] >= _RIVAL_SHARE * merits[main]
+    ]
+
+
+def _steps(above: _Line, below: _Line, layout_cells: set[Element]) -> int:
     """How many containers end or begin between two lines, other than parts of one text."""
+    left, entered = (
+        [element for element in line.path if element.is_container or element in layout_cells]
+        for line in (above, below)
+    )
     shared = 0
-    for one, other in zip(above.containers, below.containers):
+    for one, other in zip(left, entered):
         if one is other and one.tag == "article":
             return 0
-        is_repeated = one.tag == other.tag != "article" and one.attributes == other.attributes
-        are_paragraphs = "p" not in above.tags and "p" not in below.tags
+        is_repeated = one.tag == other.tag == "div" and one.attributes == other.attributes
+        are_paragraphs = one is above.path[-1] and other is below.path[-1]
         is_sequel = is_repeated and (one.attributes or are_paragraphs)
         if not (one is other or is_sequel or one.tag == other.tag == "section"):
             break
         shared += 1
-    return min(len(above.containers) + len(below.containers) - 2 * shared, _WINDOW_LINES)
+    return min(len(left) + len(entered) - 2 * shared, _WINDOW_LINES)
 
 
 def _content_lines(blocks: list[list[Run]]) -> Iterator[_Line]:
@@ -135,51 +161,52 @@ def _content_lines(blocks: list[list[Run]]) -> Iterator[_Line]:
 
     def is_content(run: Run) -> bool:
         roles = {role_of(element) for element in run.path if element not in wrappers}
-        if "header" in roles:
-            tags = {element.tag for element in run.path}
-            if not (tags & _HEADINGS and tags & {"article", "main"}):
-                return False
+        if roles & {"header", "article header"} and "furniture" not in roles:
+            is_heading = any(element.tag in _HEADINGS for element in run.path)
+            return is_heading and bool(roles & {"article", "article header"})
         return "furniture" not in roles
 
     for block in blocks:
         runs = [run for run in block if is_content(run)]
         if text := _normalized(runs):
             path = next(run.path for run in runs if run.text.strip())
+            line = _Line(text, len(text), tuple(element for element in path if element.is_block))
             unlinked = [run for run in runs if all(element.tag != "a" for element in run.path)]
-            tags = frozenset(element.tag for element in path)
-            is_plain = len(unlinked) == len(runs) or "h1" in tags and "article" in tags
-            weight = len(text if is_plain else _normalized(unlinked).strip(" |·•»›>/-"))
-            yield _Line(text, weight, tuple(e for e in path if e.is_container), tags)
+            if len(unlinked) < len(runs) and not (line.is_in("h1") and line.is_in("article")):
+                line = line._replace(weight=len(_normalized(unlinked).strip(_LINK_SEPARATORS)))
+            yield line
 
 
 def _wrappers(runs: list[Run]) -> set[Element]:
     """Forms and divisions around both the title and most of the text, whatever their names."""
     title = next((run for run in runs if any(e.tag in ("h1", "main") for e in run.path)), None)
-    suspects = [e for e in title.path if e.tag in ("div", "form") and _role(e)] if title else []
+    around = title.path if title else ()
+    suspects = [e for e in around if e.tag in ("div", "form") and _role(e) == "furniture"]
     total = sum(len(run.text) for run in runs)
     return {e for e in suspects if 2 * sum(len(run.text) for run in runs if e in run.path) > total}
 
 
 def _role(element: Element) -> str | None:
-    """``furniture``, ``header``, or None for what may be content."""
-    words, attributes = set(), element.attributes
+    """``furniture``, ``header``, ``article`` or ``article header``; None if nothing tells."""
+    words, attributes = {element.tag}, element.attributes
     if attributes:
         names = _MODIFIER_CLASS.sub("", " ".join(_NAMES.findall(attributes)))
-        words = {word.lower() for word in _NAME_WORD.findall(names)}
-        if "hidden" in _QUOTED.sub("", attributes).lower().replace("=", " ").split():
+        words.update(word.lower() for word in _NAME_WORD.findall(names))
+        flags = _QUOTED.sub("", attributes).lower().replace("=", " ").split()
+        if "hidden" in flags or _HIDDEN_STYLE.search(attributes):
             return "furniture"
-    if element.tag in _FURNITURE_TAGS or element.tag == "form":
-        return "furniture"
-    if words & _FURNITURE_WORDS or _HIDDEN_STYLE.search(attributes):
+    if element.tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS and element.tag != "main":
         return "furniture"
-    return "header" if element.tag == "header" or "header" in words else None
+    if words & _ARTICLE_WORDS or element.tag == "main":
+        return "article header" if "header" in words else "article"
+    return "header" if "header" in words else None
 
 
 def _without_outer_links(lines: list[_Line]) -> list[_Line]:
     """Lines of links at either end are menus, unless they are paragraphs of a marked article."""
 
     def is_menu(line: _Line) -> bool:
-        return 2 * line.weight < len(line.text) and not {"article", "p"} <= line.tags
+        return 2 * line.weight < len(line.text) and not (line.is_in("article") and line.is_in("p"))
 
     leading, trailing = (len([*takewhile(is_menu, side)]) for side in (lines, reversed(lines)))
     return lines[leading : len(lines) - trailing]

@@ -52,6 +52,11 @@ class Element:
         """Whether it lays out a part of the page, rather than a paragraph or a phrase."""
         return self.tag in _CONTAINERS
 
+    @property
+    def is_block(self) -> bool:
+        """Whether text breaks at its two ends."""
+        return self.is_container or self.tag in _PARAGRAPHS
+
 
 @dataclass(slots=True)
 class Run:
@@ -94,7 +99,7 @@ def _run(source: str, path: tuple[Element, ...]) -> Run:
 
 
 def _closed(path: tuple[Element, ...], tag: str, is_block: bool) -> tuple[Element, ...]:
-    """The path after an end tag. A stray one closes nothing, and a phrase's no container."""
+    """The path after an end tag. A stray one closes nothing, and a phrase's only itself."""
     for depth in reversed(range(len(path))):
         if path[depth].tag == tag:
             return path[:depth] if is_block else path[:depth] + path[depth + 1 :]
@@ -106,6 +111,6 @@ def _implicitly_closed(path: tuple[Element, ...], tag: str) -> tuple[Element, ..
     for depth in reversed(range(len(path))):
         if path[depth].tag == "p" or path[depth].tag == tag in ("li", "dd", "dt", "td", "th"):
             return path[:depth]
-        if path[depth].tag in _PARAGRAPHS or path[depth].is_container:
+        if path[depth].is_block:
             break
     return path
