@@ -17,16 +17,18 @@ from pyspark.sql import functions as F
 
 from tributary.folders import materialize, scratch_space, scratch_table
 from tributary.llm.components import connected_components, star_links
-from tributary.llm.joins import look_up_salted, with_chunk_count
+from tributary.llm.joins import with_chunk_count
 from tributary.llm.subspaces import Subspaces
 from tributary.llm.vectors import as_matrix, has_direction, one_per_id
 from tributary.llm.workers import Batches, map_batches
-from tributary.operators.keys import with_group_totals
+from tributary.operators.keys import join_salted, with_group_totals
 
 # Dividing one more axis shrinks the fullest cell of a grid by about this factor.
 _THINNING_PER_AXIS = 1.5
 _ROWS_AT_ONCE = 2048
 
+_FOUND_SCHEMA = "leader bigint, partners bigint, parent bigint"
+
 
 def near_duplicate_vectors(rows: DataFrame, threshold: float, tile_rows: int = 4096) -> DataFrame:
     """Link the vectors of equal ``label`` and length whose cosine is ``threshold`` or more.
@@ -56,7 +58,8 @@ def near_duplicate_vectors(rows: DataFrame, threshold: float, tile_rows: int = 4
             .agg(F.sum("partners").alias("partners"))
             .join(connected_components(links).toDF("leader", "root"), "leader", "left")
         )
-        linked = look_up_salted(members.drop("label", "embedding"), per_leader, "leader", "vec_id")
+        membership = members.select("vec_id", *copies)
+        linked = join_salted(membership, per_leader, ["leader"], ["vec_id"], "left")
         n_links = F.coalesce("partners", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
         component = F.coalesce("root", "leader", "vec_id")
         return result.store(
@@ -70,11 +73,11 @@ def near_duplicate_vectors(rows: DataFrame, threshold: float, tile_rows: int = 4
 
 
 def _join_blocks(leaders: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
-    """Per tile and linked ``leader``: its ``partners`` there, and the least ``parent`` it reaches."""
+    """Per tile and linked ``leader``, its ``partners`` there and its smallest relative."""
     group, cell = ["label", "dimensions"], ["label", "dimensions", "block", "cell"]
-    sized = with_chunk_count(leaders.withColumn("dimensions", F.size("embedding")), group, tile_rows)
+    measured = leaders.withColumn("dimensions", F.size("embedding"))
     depth = F.greatest(F.floor(F.log(_THINNING_PER_AXIS, "chunks")), F.lit(1))
-    gridded = sized.withColumn("depth", depth).drop("chunks")
+    gridded = with_chunk_count(measured, group, tile_rows).withColumn("depth", depth).drop("chunks")
     schema = f"{gridded.schema.toDDL()}, block bigint, cell bigint, guest bigint"
     placed = map_batches(gridded, partial(_place, threshold=threshold), schema)
     tile = {"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")}
@@ -85,9 +88,7 @@ def _join_blocks(leaders: DataFrame, threshold: float, tile_rows: int) -> DataFr
         .withColumns(tile)
         .drop("depth", "chunks", "other")
         .groupBy(*cell, *tile)
-        .applyInArrow(
-            lambda rows: _join_tile(rows, threshold), "leader bigint, partners bigint, parent bigint"
-        )
+        .applyInArrow(lambda rows: _join_tile(rows, threshold), _FOUND_SCHEMA)
     )
 
 
@@ -99,7 +100,8 @@ def _place(batches: Batches, threshold: float) -> Batches:
             subspaces = Subspaces.of(dimensions, threshold)
             for start in range(0, len(alike), _ROWS_AT_ONCE):
                 rows = alike.slice(start, _ROWS_AT_ONCE)
-                for cells in subspaces.cells(as_matrix(rows["embedding"]), rows["depth"].to_numpy()):
+                vectors, depths = as_matrix(rows["embedding"]), rows["depth"].to_numpy()
+                for cells in subspaces.cells(vectors, depths):
                     repeated = rows.take(cells.pop("row"))
                     yield pa.record_batch(dict(zip(rows.column_names, repeated.columns)) | cells)
 
@@ -122,4 +124,5 @@ def _join_tile(rows: pa.Table, threshold: float) -> pa.Table:
         child, parent = star_links(np.append(child, one), np.append(parent, other))
     parents = leaders.copy()
     parents[child] = leaders[parent]
-    return pa.table({"leader": leaders, "partners": partners, "parent": parents}).filter(partners > 0)
+    found = pa.table({"leader": leaders, "partners": partners, "parent": parents})
+    return found.filter(partners > 0)

@@ -1,4 +1,4 @@
-"""Joins that leave wide rows in place where they can, and that split hot keys."""
+"""Joins that leave wide rows in place where they can."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.folders import scratch_table
-from tributary.operators.keys import join_null_safe, salted
+from tributary.operators.keys import join_null_safe
 
 # Session setting: the most rows, of a few numbers each, that are broadcast.
 BROADCAST_ROWS = "spark.tributary.broadcastRows"
@@ -30,13 +30,6 @@ def join_narrow(rows: DataFrame, narrow: DataFrame, keys: Sequence[str], how: st
     return join_null_safe(rows, stored, keys, how)
 
 
-def look_up_salted(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """A left join with a table that is unique by ``key``, in which no task gets a whole key."""
-    sliced = salted(rows, [spread_by])
-    per_slice = sliced.select(key, "_salt").distinct().join(table, key)
-    return sliced.join(per_slice, [key, "_salt"], "left").drop("_salt")
-
-
 def with_chunk_count(rows: DataFrame, keys: Sequence[str], chunk_rows: int) -> DataFrame:
     """Add ``chunks``: into how many chunks of ``chunk_rows`` the row's group has to be cut.
 

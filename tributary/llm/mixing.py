@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tributary.folders import materialize, scratch_space, scratch_table
 from tributary.llm.joins import join_narrow
 from tributary.llm.ranges import with_prefix_sums
-from tributary.operators.keys import join_null_safe, salted
+from tributary.operators.keys import join_salted
 
 _WORD = r"[^\x20\x09-\x0D]+"
 
@@ -68,12 +68,7 @@ def _draw(docs: DataFrame, mix: Mix) -> DataFrame:
     measured = docs.select("doc_id", "source", _lot(mix), size)
     with scratch_space(docs.sparkSession):
         units = materialize(measured.groupBy(*measured.columns).agg(F.count("*").alias("rows")))
-        # The targets are joined to salted slices of the sources, so that no task gets a whole one.
-        sliced, keys = salted(units, ["lot"]), ["source", "_salt"]
-        targets = join_null_safe(
-            sliced.select(*keys).distinct(), _targets(units, mix), ["source"], "inner"
-        )
-        targeted = join_null_safe(sliced, targets, keys, "inner").drop("_salt")
+        targeted = join_salted(units, _targets(units, mix), ["source"], ["lot"], "inner")
         return result.store(_sample_systematically(targeted, mix.seed))
 
 

@@ -75,10 +75,7 @@ def nearest_neighbours(
         scores the smaller id comes first.
     """
     ship_library(vectors.sparkSession)
-    queries, vectors = (
-        materialize(one_per_id(rows.select("vec_id", "embedding")).where(has_direction("embedding")))
-        for rows in (queries, vectors)
-    )
+    queries, vectors = _usable(queries), _usable(vectors)
     blocks = 1 + queries.count() // settings.query_block_rows
     shards = 1 + vectors.count() // settings.shard_rows
     dimensions = F.size("embedding")
@@ -161,6 +158,11 @@ def _search(queries: pa.Table, shard: pa.Table, k: int, settings: CollisionSetti
     return pa.table([np.concatenate(column) for column in zip(*found)], schema=_FOUND)
 
 
+def _usable(rows: DataFrame) -> DataFrame:
+    unique = one_per_id(rows.select("vec_id", "embedding"))
+    return materialize(unique.where(has_direction("embedding")))
+
+
 def _one_of(count: int) -> Column:
     return F.pmod(F.xxhash64("vec_id"), count).cast("int")
 

@@ -52,8 +52,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         raise ValueError(f"every length must be from 1 to {capacity}")
 
     # No two pieces of over half the capacity can share, so each opens a sequence under its own id.
-    opens = 2 * size > capacity
-    first_row = F.when(opens, _row(_GAP, capacity - size, "id")).otherwise(_row(_WAITING, size, "id"))
+    gap, waiting = _row(_GAP, capacity - size, "id"), _row(_WAITING, size, "id")
+    first_row = F.when(2 * size > capacity, gap).otherwise(waiting)
     result = scratch_table(spark)
     with scratch_space(spark):
         rows = numbered.where(size < capacity).select(F.inline(F.array(first_row)))
@@ -69,8 +69,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per ``sequence_id``: its ``ids``, and the ``offsets`` at which its pieces begin."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, part: F.concat(joined, part))
-    sequences = packed.groupBy("sequence_id").agg(in_order)
-    return sequences.select("sequence_id", ids.alias("ids"), F.col("pieces.offset").alias("offsets"))
+    columns = {"ids": ids, "offsets": F.col("pieces.offset")}
+    return packed.groupBy("sequence_id").agg(in_order).withColumns(columns).drop("pieces")
 
 
 def _place_all(rows: DataFrame, capacity: int) -> DataFrame:

@@ -19,9 +19,9 @@ from xxhash import xxh64_intdigest
 
 from tributary.folders import materialize, scratch_space, scratch_table
 from tributary.llm.components import LINK_SCHEMA, connected_components, star_links
-from tributary.llm.joins import join_narrow, look_up_salted, with_chunk_count
+from tributary.llm.joins import join_narrow, with_chunk_count
 from tributary.llm.workers import Batches, map_batches, per_text
-from tributary.operators.keys import with_group_totals
+from tributary.operators.keys import join_salted, with_group_totals
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -85,8 +85,8 @@ def drop_near_duplicates(
     identity = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", digest).alias("doc_id")
     groups = near_duplicate_groups(docs.select(identity, "text"), shingle_words, max_distance)
     kept = groups.where("doc_id = component_id").groupBy("doc_id.doc_id", "doc_id.digest").count()
-    keys = ["doc_id", "digest"]
-    rows = join_narrow(docs.select("doc_id", digest, F.struct("*").alias("row")), kept, keys, "inner")
+    keys, wrapped = ["doc_id", "digest"], docs.select("doc_id", digest, F.struct("*").alias("row"))
+    rows = join_narrow(wrapped, kept, keys, "inner")
     repeated = rows.where("count > 1").dropDuplicates(keys)
     return rows.where("count = 1").unionByName(repeated).select("row.*")
 
@@ -111,7 +111,7 @@ def group_fingerprints(
         matches = _matching_chunks(unique, _split(segments, max_distance), max_distance, chunk_rows)
         links = map_batches(matches, partial(_links, max_distance=max_distance), LINK_SCHEMA)
         stars = roots.store(connected_components(links).toDF("fingerprint", "root"))
-    rooted = look_up_salted(prints, stars, "fingerprint", spread_by="doc_id")
+    rooted = join_salted(prints, stars, ["fingerprint"], ["doc_id"], "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
     smallest = {"component_id": (F.min, "doc_id")}
     return with_group_totals(rooted, ["root"], ["doc_id"], smallest).select(
@@ -167,9 +167,10 @@ def _matching_chunks(
     )
 
     def has_partner(one: Column) -> Column:
-        return F.exists("found", lambda other: F.bit_count(one.bitwiseXOR(other)).between(*linked))
+        return F.exists(
+            "found", lambda other: F.bit_count(one.bitwiseXOR(other)).between(1, max_distance)
+        )
 
-    linked = (1, max_distance)
     return (
         probes.join(table, ["segment", "key"])
         .where((F.col("chunk") >= F.col("first_chunk")) & F.exists("probing", has_partner))

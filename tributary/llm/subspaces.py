@@ -72,7 +72,12 @@ class Subspaces:
             yield {"row": row, "block": np.full(len(row), block), "cell": cell, "guest": guest}
 
     def links(
-        self, vectors: np.ndarray, guests: np.ndarray, block: int, left: np.ndarray, right: np.ndarray
+        self,
+        vectors: np.ndarray,
+        guests: np.ndarray,
+        block: int,
+        left: np.ndarray,
+        right: np.ndarray,
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The linked pairs of a ``left`` and a ``right`` row that this block and cell report.
 

@@ -185,7 +185,9 @@ def _count_forms(batches: Batches) -> Batches:
         yield pa.record_batch({"form": forms, "clean": counts[:, 0], "toxic": counts[:, 1]})
 
 
-def _lexicons(counts: DataFrame, clean: float, toxic: float, scoring: TokenScoring) -> list[Lexicon]:
+def _lexicons(
+    counts: DataFrame, clean: float, toxic: float, scoring: TokenScoring
+) -> list[Lexicon]:
     """The lexicon, and what it would be to a clean and to a toxic text that it had not counted."""
     log_odds = partial(scoring.log_odds, toxic_share=toxic / (clean + toxic))
     in_toxic, in_clean = F.col("toxic"), F.col("clean")

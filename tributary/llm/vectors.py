@@ -11,7 +11,7 @@ from tributary.operators.state import latest_per_key
 
 
 def one_per_id(rows: DataFrame) -> DataFrame:
-    """A vector is known by its ``vec_id``: rows without one go, and of several the greatest stays."""
+    """Rows without a ``vec_id`` go, and of several with the same one the greatest stays."""
     others = [name for name in rows.columns if name != "vec_id"]
     named = rows.withColumn("vec_id", F.col("vec_id").cast("bigint")).dropna(subset="vec_id")
     return latest_per_key(named, ["vec_id"], others)
