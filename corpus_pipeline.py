@@ -16,5 +16,5 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The packed pieces of the ``documents`` in a folder. ``out_dir`` keeps every stage's result."""
+    """The packed pieces of the ``documents`` in a folder. ``out_dir`` keeps all stages."""
     return stages.run_stages(spark, STAGES, sf_dir, out_dir)
