@@ -18,8 +18,8 @@ from tributary.functions.wire import MAX_PRECISION
 from tributary.operators.state import latest_per_key, live_rows
 from tributary.spec import SummarySpec
 
-# Spark SQL gives the mean of a decimal column four more decimals than the column. Rounding that once
-# more to the column's own rounds up from this fraction of the last place on.
+# Spark SQL gives the mean of a decimal column four more decimals than the column. Rounding that
+# once more to the column's own rounds up from this fraction of the last place on.
 _ROUNDS_UP_FROM = Decimal("0.49995")
 
 
@@ -54,7 +54,8 @@ def with_mean(totals: DataFrame, summary: SummarySpec) -> DataFrame:
     precision = min(measure.precision + 1, MAX_PRECISION)
     whole = (F.try_divide(units - remainder, count) + rounds_up).cast(DecimalType(precision))
     mean = F.when(total < 0, -whole).otherwise(whole) * Decimal(1).scaleb(-measure.scale)
-    return totals.withColumn(summary.name_of("avg"), mean.cast(DecimalType(precision, measure.scale)))
+    mean_type = DecimalType(precision, measure.scale)
+    return totals.withColumn(summary.name_of("avg"), mean.cast(mean_type))
 
 
 def combine_totals(totals: DataFrame, summary: SummarySpec) -> DataFrame:

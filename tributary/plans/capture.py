@@ -97,7 +97,8 @@ def _publish(
 
 
 def _as_text(records: DataFrame) -> DataFrame:
-    return records.withColumns({part: F.col(part).cast("string") for part in ("msg_key", "msg_value")})
+    texts = {part: F.col(part).cast("string") for part in ("msg_key", "msg_value")}
+    return records.withColumns(texts)
 
 
 def _wire_values(image: Column) -> list[Column]:

@@ -76,7 +76,8 @@ def gold_incremental_refresh(
     """Carry silver's summary forward through the bronze batches; returns what each one changed."""
     folder = job_folder(spark, out_dir, "gold-incremental")
     bronze = BatchReplay(data_dir, "emp_bronze", folder / "bronze")
-    stage = GoldStage(bronze.transform(as_state), folder, EMPLOYEES, DEPARTMENTS, order=BRONZE_ORDER)
+    states = bronze.transform(as_state)
+    stage = GoldStage(states, folder, EMPLOYEES, DEPARTMENTS, order=BRONZE_ORDER)
     stage.seed(read_table(spark, data_dir, "emp_silver"))
     stage.replay(bronze)
     changed = changed_groups(stage.versions.read_all(), DEPARTMENTS, batches=len(bronze.numbers))

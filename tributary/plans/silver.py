@@ -84,10 +84,11 @@ def current_state_stream(
 def truncate_event_apply(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, topic: str = EMPLOYEES.topic
 ) -> DataFrame:
-    """Carry silver forward from the topic, flagging every earlier row when the source is truncated."""
+    """Carry silver forward from the topic, flagging all earlier rows at a truncate."""
     spec = replace(EMPLOYEES, topic_name=topic, accepts_truncates=True)
     folder = job_folder(spark, out_dir, "truncating")
-    bronze = BronzeStage(stream_table(spark, data_dir, "emp_topic", folder), folder / "bronze", spec)
+    records = stream_table(spark, data_dir, "emp_topic", folder)
+    bronze = BronzeStage(records, folder / "bronze", spec)
     silver = TruncatingStateStage(bronze.events.feed(folder / "silver"), folder / "silver", spec)
     silver.seed(read_table(spark, data_dir, "emp_silver"))
     bronze.drain()

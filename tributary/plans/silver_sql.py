@@ -54,7 +54,8 @@ judged AS (
     FROM states
 )
 SELECT emp_id, {ATTRIBUTES}, IF(truncated_ts_ms IS NULL, is_deleted, true) AS is_deleted,
-    IF(truncated_ts_ms IS NULL, last_cdc_op, 't') AS last_cdc_op, cdc_ts_ms, cdc_lsn, truncated_ts_ms
+    IF(truncated_ts_ms IS NULL, last_cdc_op, 't') AS last_cdc_op,
+    cdc_ts_ms, cdc_lsn, truncated_ts_ms
 FROM judged
 """
 

@@ -149,8 +149,9 @@ class IndexedFolder(BatchFolder):
         return self._holding([found.slice for found in ranges], batch_id).where(is_near)
 
     def _holding(self, slices: Iterable[str], before: int) -> DataFrame:
-        entries = (entry for name in {*slices, _ANY_SLICE} for entry in (self._index / name).children())
-        return self.batches({int(entry.name) for entry in entries if int(entry.name) < before})
+        listings = ((self._index / name).children() for name in {*slices, _ANY_SLICE})
+        batch_ids = {int(entry.name) for listing in listings for entry in listing}
+        return self.batches(batch_id for batch_id in batch_ids if batch_id < before)
 
     def _slices(self) -> list[str]:
         return [entry.name for entry in self._index.children()]

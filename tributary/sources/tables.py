@@ -1,7 +1,7 @@
 """The stored HR tables that the bundled jobs read: ``<name>.parquet`` files or folders.
 
-A job that is given a table's place as its ``out_dir`` publishes a version there, and so switches all
-readers over at once. The table is then that version, and any plain files that it did not replace.
+A job that is given a table's place as its ``out_dir`` publishes a version there, and so switches
+all readers over at once. The table is then that version and the plain files it did not replace.
 """
 
 from __future__ import annotations
@@ -72,7 +72,8 @@ def stream_table(
     plain = stream_files(table.folder, SCHEMAS[name])
     if version is None:
         return plain.withColumns(origin)
-    is_replaced = F.substring_index(file, f"/{table.folder.name}", -1).isin(version.notes["replaced"])
+    within_table = F.substring_index(file, f"/{table.folder.name}", -1)
+    is_replaced = within_table.isin(version.notes["replaced"])
     [part] = version.parts
     published = stream_files(table.parts / part, SCHEMAS[name]).withColumns(origin)
     return published.unionByName(plain.where(~is_replaced).withColumns(origin))

@@ -63,7 +63,7 @@ class Medallion:
             stage.drain()
 
     def export(self, folder: Folder) -> None:
-        """Publish the layers as the tables that the bundled jobs read, and gold as plain Parquet."""
+        """Publish the layers as the tables that the jobs read, and gold as plain Parquet."""
         events = self.bronze.events.read_with_ids().withColumnRenamed("batch_id", "batch_no")
         tables = {
             "bronze": with_bronze_ids(events),
