@@ -91,10 +91,11 @@ def _targets(units: DataFrame, mix: Mix) -> DataFrame:
     sizes = units.groupBy("source").agg(F.sum(_words()).alias("source_size"))
     sources = materialize(_with_weights(sizes, mix.weights))
     size, weight = F.col("source_size"), F.col("weight")
-    total = sources.agg(F.sum(size)).first()[0] or 0
+    totals = sources.agg(F.sum(size), F.sum(F.when(weight > 0, size))).first()
+    total, wanted = (words or 0 for words in totals)
     order = [(size / weight).desc(), "source"]
     free = with_prefix_sums(sources.where(weight > 0), [], order, sizes=size, weights=weight)
-    left_over = mix.total_share * total - mix.max_repeats * (total - F.col("sizes"))
+    left_over = mix.total_share * total - mix.max_repeats * (wanted - F.col("sizes"))
     level = free.agg(F.max(left_over / F.col("weights"))).first()[0] or 0.0
     target = F.least(mix.max_repeats * size, level * weight)
     return sources.select("source", size, target.alias("target"))
