@@ -9,7 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -49,6 +49,7 @@ def encoders(request):
 
 @settings(deadline=None)
 @given(st.text("aZ1'sΣİé.<|> \t\n\x0b\x0c\r\x1c\x85\xa0\u0301\u2003𝔸") | st.text())
+@example("T\u0308 ΟΔΟΣ İs ǅß. a<|endoftext|> <|ENDOFTEXT|> it'S Привет!?")
 def test_remembering_words_changes_no_id(encoders, text):
     encoder, tokenizer = encoders
     ids = np.frombuffer(encoder.encode(text.encode()), "<u4").tolist()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import string
 import struct
 from functools import cached_property
 from pathlib import Path
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from tributary.llm.workers import Batches, map_batches, text_blocks, utf8
 
@@ -21,8 +24,13 @@ PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binar
 _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED_WORD = 32
 
-# A tokenizer that gives this text the ids of its words ignores white space.
-_SPACING_PROBE = b" It's 12 o'clock .\tSo\n\nwhat  ,\r\nthen ?\x0b- go\x0con "
+# A plain word: Latin, Greek or Cyrillic letters, and then any punctuation but the apostrophe.
+_LETTERS = "".join(letter for letter in map(chr, range(0x500)) if letter.lower().isalpha())
+_MARKS = string.punctuation.replace("'", "")
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(_MARKS)}]*)")
+
+# Shortcuts are taken only with a tokenizer that gives this text the same ids with and without them.
+_PROBE = f" It's 12 o'clock .\t{_LETTERS}\n\nSo  ,\r\nthen?!\v-\fgo{' go'.join(_MARKS)} ".encode()
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
@@ -59,8 +67,9 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
 class Encoder(dict):
     """Turns UTF-8 into token ids.
 
-    If the tokenizer ignores white space, a text's ids are those of its words one after another.
-    Recent words are then remembered, which is several times faster than tokenizing them again.
+    A tokenizer that ignores white space gives a text the ids of its words one after another. Words
+    are then remembered, and plain ones go straight to the tokenizer's model, which is several times
+    faster. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
@@ -68,18 +77,28 @@ class Encoder(dict):
 
     def encode(self, text: bytes) -> bytes:
         """The ids of the whole text, without special tokens around them."""
-        if self._ignores_spacing:
-            return b"".join(map(self.__getitem__, text.split()))
-        return self._tokenize(text)
+        return self._by_words(text) if self._goes_by_words else self._tokenize(text)
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self._tokenize(word)
+        plain = _PLAIN_WORD.fullmatch(word.decode(errors="replace"))
+        if not plain:
+            ids = self._tokenize(word)
+        elif plain[2]:
+            ids = self[plain[1].encode()] + self[plain[2].encode()]
+        else:
+            tokens = self._model.tokenize(plain[1].translate(self._spellings))
+            ids = _as_bytes([token.id for token in tokens])
         if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
+            # Common words were met early, so the later half is the one to forget.
+            for _ in range(_REMEMBERED_WORDS // 2):
+                self.popitem()
         if len(word) <= _LONGEST_REMEMBERED_WORD:
             self[word] = ids
         return ids
 
+    def _by_words(self, text: bytes) -> bytes:
+        return b"".join(map(self.__getitem__, text.split()))
+
     def _tokenize(self, text: bytes) -> bytes:
         encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
         return _as_bytes(encoding.ids)
@@ -92,9 +111,24 @@ class Encoder(dict):
         return tokenizer
 
     @cached_property
-    def _ignores_spacing(self) -> bool:
-        by_word = b"".join(map(self._tokenize, _SPACING_PROBE.split()))
-        return by_word == self._tokenize(_SPACING_PROBE)
+    def _model(self) -> Model:
+        return self._tokenizer.model
+
+    @cached_property
+    def _spellings(self) -> dict[int, str]:
+        """Each letter as it reaches the model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def spell(letter: str) -> str:
+            normal = normalizer.normalize_str(letter) if normalizer else letter
+            parts = splitter.pre_tokenize_str(normal) if splitter else [(normal, None)]
+            return "".join(part for part, _ in parts)
+
+        return {ord(letter): spell(letter) for letter in _LETTERS}
+
+    @cached_property
+    def _goes_by_words(self) -> bool:
+        return self._by_words(_PROBE) == self._tokenize(_PROBE)
 
 
 def _as_bytes(ids: list[int]) -> bytes:
