@@ -168,7 +168,8 @@ def _chosen_stages(options: argparse.Namespace) -> list[Stage]:
 
     def open_topic(spark: SparkSession, topic: str) -> DataFrame:
         if options.archive:
-            return stream_archive(Folder(spark, options.archive), options.max_batch_bytes)
+            archive, root = Folder(spark, options.archive), Folder(spark, options.root)
+            return stream_archive(archive, options.max_batch_bytes, reader=root)
         return broker.stream(spark, topic)
 
     chosen = options.stages or _STAGES

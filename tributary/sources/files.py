@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tributary.folders import Folder
+from tributary.sinks.versions import Version, VersionedFolder
 
 # By default Spark skips a file that is a week older than the newest, as restored files may be.
 _ANY_AGE = "36500d"
@@ -26,3 +28,49 @@ def stream_files(
         reader = reader.option("maxBytesPerTrigger", max_bytes)
     # The file source refuses the path of a single file, but takes a pattern that matches it.
     return reader.parquet((location.parent / ("{" + location.name.replace(",", r"\,") + "}")).path)
+
+
+def stream_versioned(
+    location: Folder,
+    schema: StructType | str,
+    reader: Folder | None = None,
+    file_column: str | None = None,
+    max_bytes: int | None = None,
+) -> DataFrame:
+    """Stream a table that may have versions, and the files that are added to it later.
+
+    A stream keeps to the version at which it first started. After a compaction or another rewrite
+    it therefore resumes with the added files alone, and gets no row twice.
+
+    Args:
+        reader: The folder of the job that reads the stream, in which that version is recorded.
+            Without one, a table that has versions is refused.
+        file_column: If given, a further column of this name holds each row's file.
+    """
+    table = VersionedFolder(location)
+    version, file = _starting_version(table, reader), F.col("_metadata.file_path")
+    origin = {file_column: file} if file_column else {}
+    plain = stream_files(location, schema, max_bytes)
+    if version is None:
+        return plain.withColumns(origin)
+    is_replaced = F.substring_index(file, f"/{location.name}", -1).isin(version.notes["replaced"])
+    [part] = version.parts
+    published = stream_files(table.parts / part, schema, max_bytes).withColumns(origin)
+    return published.unionByName(plain.where(~is_replaced).withColumns(origin))
+
+
+def _starting_version(table: VersionedFolder, reader: Folder | None) -> Version | None:
+    current, record = table.current(), f"_version_of_{table.folder.name}"
+    if reader is None:
+        if current:
+            raise ValueError(f"{table.folder.path} has versions, so name the folder of its reader")
+        return None
+    if not (reader / record).exists():
+        reader.put_text(record, str(current.number if current else -1))
+    number = int(reader.get_text(record))
+    if not all(later.notes["is_rewrite"] for later in table.versions(number + 1)):
+        raise RuntimeError(
+            f"{table.folder.path} has been replaced since {reader.path} began to stream it, so its "
+            "new rows cannot be told from those already read; start in a new folder"
+        )
+    return table.version(number) if number >= 0 else None

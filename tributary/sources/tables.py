@@ -7,12 +7,11 @@ all readers over at once. The table is then that version and the plain files it
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tributary.folders import Folder, read_files
 from tributary.hr import EMPLOYEES
-from tributary.sinks.versions import Version, VersionedFolder
-from tributary.sources.files import stream_files
+from tributary.sinks.versions import VersionedFolder
+from tributary.sources.files import stream_versioned
 from tributary.sources.topic import OFFSET_LOG_SCHEMA, RECORD_SCHEMA
 
 _STATE = f"{EMPLOYEES.ddl}, is_deleted boolean, last_cdc_op string"
@@ -56,41 +55,5 @@ def stream_table(
     reader: Folder | None = None,
     file_column: str | None = None,
 ) -> DataFrame:
-    """A table as a stream, which also picks up files that are added to it later.
-
-    A stream keeps to the version at which it first started. After a compaction or another rewrite
-    it therefore resumes with the added files alone, and gets no row twice.
-
-    Args:
-        reader: The folder of the job that reads the stream, in which that version is recorded.
-            Without one, a table that has versions is refused.
-        file_column: If given, a further column of this name holds each row's file.
-    """
-    table = VersionedFolder(table_folder(spark, data_dir, name))
-    version, file = _starting_version(table, reader), F.col("_metadata.file_path")
-    origin = {file_column: file} if file_column else {}
-    plain = stream_files(table.folder, SCHEMAS[name])
-    if version is None:
-        return plain.withColumns(origin)
-    within_table = F.substring_index(file, f"/{table.folder.name}", -1)
-    is_replaced = within_table.isin(version.notes["replaced"])
-    [part] = version.parts
-    published = stream_files(table.parts / part, SCHEMAS[name]).withColumns(origin)
-    return published.unionByName(plain.where(~is_replaced).withColumns(origin))
-
-
-def _starting_version(table: VersionedFolder, reader: Folder | None) -> Version | None:
-    current, record = table.current(), f"_version_of_{table.folder.name}"
-    if reader is None:
-        if current:
-            raise ValueError(f"{table.folder.path} has versions, so name the folder of its reader")
-        return None
-    if not (reader / record).exists():
-        reader.put_text(record, str(current.number if current else -1))
-    number = int(reader.get_text(record))
-    if not all(later.notes["is_rewrite"] for later in table.versions(number + 1)):
-        raise RuntimeError(
-            f"{table.folder.path} has been replaced since {reader.path} began to stream it, so its "
-            "new rows cannot be told from those already read; start in a new folder"
-        )
-    return table.version(number) if number >= 0 else None
+    """A table as a stream; see ``stream_versioned``."""
+    return stream_versioned(table_folder(spark, data_dir, name), SCHEMAS[name], reader, file_column)

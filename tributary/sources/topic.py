@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from tributary.folders import Folder
-from tributary.sources.files import stream_files
+from tributary.sources.files import stream_versioned
 
 RECORD_SCHEMA = (
     "msg_offset bigint, topic string, msg_partition int, msg_key binary, msg_value binary, "
@@ -73,6 +73,8 @@ def as_records(kafka_rows: DataFrame) -> DataFrame:
     return kafka_rows.select(*_KAFKA_COLUMNS).withColumnsRenamed(_KAFKA_COLUMNS)
 
 
-def stream_archive(archive: Folder, max_bytes: int | None = None) -> DataFrame:
-    """Records that are kept as Parquet files, as a stream."""
-    return stream_files(archive, RECORD_SCHEMA, max_bytes)
+def stream_archive(
+    archive: Folder, max_bytes: int | None = None, reader: Folder | None = None
+) -> DataFrame:
+    """Records that are kept as Parquet files, as a stream; see ``stream_versioned``."""
+    return stream_versioned(archive, RECORD_SCHEMA, reader, max_bytes=max_bytes)
