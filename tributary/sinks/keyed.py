@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tributary.folders import Folder
-from tributary.functions.rows import same_values
 from tributary.metrics import observed
 from tributary.sinks.versions import VersionedFolder
 
@@ -137,18 +136,20 @@ class KeyedTable:
             # Part of a key may be hot, and so may its bucket.
             rivals = rivals.repartitionByRange("_bucket", *self.keys)
         by_rank = Window.partitionBy("_bucket", *self.keys).orderBy(*self._guard, "_is_staged")
-        row, before, is_staged = F.struct(*stored.columns), F.col("_before"), F.col("_is_staged")
-        ranked = {"_before": F.lag(row).over(by_rank), "_next": F.lead(is_staged).over(by_rank)}
-        values = [name for name in stored.columns if name not in (*self._guard, self._stamp)]
-        replaces, is_same = is_staged & before.isNotNull(), same_values(before, row, values)
+        values = F.struct(*(n for n in stored.columns if n not in (*self._guard, self._stamp)))
+        ranked = {
+            "_is_same": F.lag(values).over(by_rank) == values,
+            "_has_won": F.lead("_is_staged").over(by_rank).isNull(),
+        }
+        stamped = {}
+        if stamp := self._stamp:
+            unmoved = F.when(F.col("_is_staged") & ranked["_is_same"], F.lag(stamp).over(by_rank))
+            stamped[stamp] = unmoved.otherwise(F.col(stamp))
         winners, seen = observed(
-            rivals.withColumns(ranked).where("_next IS NULL"),
-            inserted=F.count_if(is_staged & ~replaces),
-            updated=F.count_if(replaces & ~is_same),
+            rivals.withColumns(ranked | stamped).where("_has_won"),
+            inserted=F.expr("count_if(_is_staged AND _is_same IS NULL)"),
+            updated=F.expr("count_if(_is_staged AND NOT _is_same)"),
         )
-        if stamp := self._stamp:
-            unmoved = F.when(replaces & is_same, before[stamp]).otherwise(F.col(stamp))
-            winners = winners.withColumn(stamp, unmoved)
         winners = winners.drop("_is_staged", *ranked)
         winners.write.parquet((part / "rows").path, partitionBy="_bucket")
         return seen.get["inserted"], seen.get["updated"]

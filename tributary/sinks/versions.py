@@ -56,6 +56,7 @@ class VersionedFolder:
         self._markers = home / "_versions"
         self.parts = home / "_parts"
         self._known_versions = 0
+        self._latest: Version | None = None
 
     def publish(
         self,
@@ -99,8 +100,10 @@ class VersionedFolder:
 
     def current(self) -> Version | None:
         """The latest version; None before the first commit."""
-        count = self._count_versions()
-        return self.version(count - 1) if count else None
+        number = self._count_versions() - 1
+        if number >= 0 and (self._latest is None or self._latest.number != number):
+            self._latest = self.version(number)
+        return self._latest
 
     def version(self, number: int) -> Version:
         """A version by its number, counted from 0."""
