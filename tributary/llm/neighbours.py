@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tributary.folders import materialize
 from tributary.llm.vectors import as_matrix, has_direction, lengths, one_per_id, random_rotation
-from tributary.llm.workers import ship_library
+from tributary.llm.workers import prepare_workers
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
@@ -74,7 +74,7 @@ def nearest_neighbours(
         ``query_id``, ``rank`` from 1, ``vec_id`` and the exact cosine as ``score``. Of equal
         scores the smaller id comes first.
     """
-    ship_library(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     queries, vectors = _usable(queries), _usable(vectors)
     blocks = 1 + queries.count() // settings.query_block_rows
     shards = 1 + vectors.count() // settings.shard_rows

@@ -6,6 +6,7 @@ import re
 import string
 import struct
 from functools import cached_property
+from itertools import islice
 from pathlib import Path
 
 import pyarrow as pa
@@ -90,8 +91,9 @@ class Encoder(dict):
             ids = _as_bytes([token.id for token in tokens])
         if len(self) >= _REMEMBERED_WORDS:
             # Common words were met early, so the later half is the one to forget.
-            for _ in range(_REMEMBERED_WORDS // 2):
-                self.popitem()
+            earlier = dict(islice(self.items(), _REMEMBERED_WORDS // 2))
+            self.clear()
+            self.update(earlier)
         if len(word) <= _LONGEST_REMEMBERED_WORD:
             self[word] = ids
         return ids

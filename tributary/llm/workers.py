@@ -22,14 +22,19 @@ from tributary.folders import OwnFolder, shared_folder
 
 BLOCK_BYTES = 2 * 2**20
 
+# Several copies of a batch exist outside the JVM's heap, and by default it may take 64 MiB.
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _LIBRARY = __name__.partition(".")[0]
 _SHIPPED_TO: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on executors that do not have it installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this library to the executors, and keep batches small unless the session sizes them."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(2 * BLOCK_BYTES))
     if spark.sparkContext in _SHIPPED_TO:
         return
     content = io.BytesIO()
@@ -58,7 +63,7 @@ def decoded(texts: pa.Array) -> Iterator[str]:
 def per_text(compute: Callable[[str], object], text: Column | str, returns: str) -> Column:
     """``compute`` of each whole text. It is broadcast, with any model that it is a method of."""
     spark = SparkSession.active()
-    ship_library(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(compute)
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
@@ -70,7 +75,7 @@ def per_text(compute: Callable[[str], object], text: Column | str, returns: str)
 
 def map_batches(rows: DataFrame, transform: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` with a function of this library."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(transform, schema)
 
 
