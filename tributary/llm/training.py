@@ -90,10 +90,10 @@ def document_frequencies(
 
 def _lowest_draws(candidates: DataFrame, max_rows: int, max_bytes: int) -> list:
     size = F.octet_length("text")
-    in_order = candidates.where(size <= max_bytes).orderBy("draw", "label")
-    draws = in_order.select("draw", size.alias("size")).limit(max_rows).collect()
+    fitting = candidates.where(size <= max_bytes)
+    draws = fitting.select("draw", "label", size.alias("size")).sort("draw", "label").take(max_rows)
     count = int(np.searchsorted(np.cumsum([row.size for row in draws]), max_bytes, "right"))
     if not count:
         return []
-    # Filtered first, so that no task sends texts which the limit would then discard.
-    return in_order.where(F.col("draw") <= draws[count - 1].draw).limit(count).collect()
+    rows = fitting.where(F.col("draw") <= draws[count - 1].draw).toLocalIterator()
+    return sorted(rows, key=lambda row: (row.draw, row.label))[:count]
