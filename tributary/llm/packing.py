@@ -13,7 +13,6 @@ size and one more per range, however many pieces there are, so these can be broa
 from __future__ import annotations
 
 from functools import reduce
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -95,8 +94,9 @@ def _place_all(rows: DataFrame, capacity: int) -> DataFrame:
 def _plan_sweep(runs: np.ndarray, capacity: int) -> tuple[pa.Table, int]:
     """What the rows of each run have to know, and how many empty sequences lead the sweep.
 
-    That is the position of its ``first`` row, the ``slots`` of each, the ``height`` of the stack
-    before it and the ``lowest`` height after it. Gaps too small for any piece are left out.
+    That is the position of its ``first`` row, the ``slots`` of each, and the ``height`` before it:
+    pushes less pops. At its ``floor`` or below, a piece finds the stack empty and a slot is never
+    popped. Gaps too small for any piece are left out.
     """
     _, size, kind, _, count = runs.T
     gaps, waiting = (
@@ -109,12 +109,12 @@ def _plan_sweep(runs: np.ndarray, capacity: int) -> tuple[pa.Table, int]:
     # A slot is as large as the largest waiting piece that fits the gap, so any that pop them fit.
     largest_within = np.maximum.accumulate(np.arange(capacity + 1) * (waiting > 0))[size]
     slots = np.where(largest_within > 0, size // np.maximum(largest_within, 1), 0)
-    moves = np.where(kind == _GAP, count * slots, -count)
-    heights = np.array([*accumulate(moves, lambda height, move: max(height + move, 0), initial=0)])
-    lowest = np.minimum.accumulate(heights[::-1])[::-1]
+    heights = np.cumsum([0, *np.where(kind == _GAP, count * slots, -count)])
+    lowest_after = np.minimum.accumulate(heights[::-1])[::-1][1:]
+    floors = np.where(kind == _GAP, lowest_after, np.minimum.accumulate(heights)[:-1])
     sweep = pa.table(
-        [range_no, size, kind, first, slots, heights[:-1], lowest[1:]],
-        names=[*_RUN, "first", "slots", "height", "lowest"],
+        [range_no, size, kind, first, slots, heights[:-1], floors],
+        names=[*_RUN, "first", "slots", "height", "floor"],
     )
     return sweep.filter(slots > 0), needed
 
@@ -143,7 +143,7 @@ def _match(swept: DataFrame, capacity: int) -> DataFrame:
     rank = F.col("position") - F.col("first")
     top = F.col("height") + F.when(is_piece, -rank).otherwise((rank + 1) * slots)
     # Only the slots that some piece is going to pop are made.
-    bottom = F.greatest(top - slots, F.when(is_piece, 0).otherwise(F.col("lowest"))) + 1
+    bottom = F.greatest(top - slots, "floor") + 1
     untouched = swept.where(top < bottom).select(F.inline(F.array(_row(F.col("kind"), size, "id"))))
 
     at_height = Window.partitionBy("level").orderBy("range_no", "position")
