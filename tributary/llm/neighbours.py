@@ -37,7 +37,7 @@ class CollisionSettings:
 
     Attributes:
         projections: The number of sorted arrays.
-        growth: By how much each step widens the radius.
+        growth: By how much each step widens the radius at least.
         recall: The least chance that a vector at the radius reaches the collision threshold.
         shard_rows, query_block_rows: About how many vectors and queries a task holds.
     """
@@ -106,7 +106,9 @@ class CollisionIndex:
         axes = np.vstack([random_rotation(dimensions, random) for _ in range(bases)])
         self._axes, self._reach = axes[: settings.projections], _HALF_WIDTH / math.sqrt(dimensions)
         projected = self._axes @ vectors.T / self._lengths
-        self._rows = np.argsort(projected, axis=1).ravel()
+        self._places = np.empty(projected.shape, np.min_scalar_type(len(ids)))
+        np.put_along_axis(self._places, np.argsort(projected, axis=1), np.arange(len(ids)), axis=1)
+        self._offsets = np.empty_like(self._places)
         # The arrays lie end to end, too far apart for any window, so one search serves them all.
         self._origins = 8.0 * np.arange(settings.projections)
         self._values = (np.sort(projected, axis=1) + self._origins[:, None]).ravel()
@@ -115,18 +117,10 @@ class CollisionIndex:
         """The ids and cosines of all vectors that were verified, best first."""
         length = math.sqrt((query * query).sum())
         centres = self._axes @ query / length + self._origins
-        lows = highs = np.searchsorted(self._values, centres).tolist()
-        collisions, is_open = np.zeros(len(self._ids), np.int64), self._ids != query_id
+        is_open = self._ids != query_id
         rows, cosines, radius = np.zeros(0, np.intp), np.zeros(0), _FIRST_RADIUS
         while is_open.any():
-            half_width = min(radius * self._reach, 3.0)
-            wider_lows = np.searchsorted(self._values, centres - half_width).tolist()
-            wider_highs = np.searchsorted(self._values, centres + half_width).tolist()
-            gained = map(slice, wider_lows + highs, lows + wider_highs)
-            entered = np.concatenate([self._rows[span] for span in gained])
-            collisions += np.bincount(entered, minlength=len(collisions))
-            lows, highs = wider_lows, wider_highs
-
+            collisions = self._collisions(centres, half_width=min(radius * self._reach, 3.0))
             frequent = np.flatnonzero(is_open & (collisions >= self._threshold))
             is_open[frequent] = False
             products = (self._vectors[frequent] * query).sum(axis=1)
@@ -135,10 +129,24 @@ class CollisionIndex:
             needed = _distance_of_kth(cosines, k)
             if needed <= radius:
                 break
-            radius = min(radius * self._growth, needed)
+            radius = min(radius * self._widening(int((collisions * is_open).max())), needed)
         best_first = np.lexsort((self._ids[rows], -cosines))
         return self._ids[rows[best_first]], cosines[best_first]
 
+    def _collisions(self, centres: np.ndarray, half_width: float) -> np.ndarray:
+        """In how many windows each vector lies."""
+        edges = np.searchsorted(self._values, [centres - half_width, centres + half_width])
+        edges -= len(self._ids) * np.arange(len(centres))
+        lows, highs = edges.astype(self._places.dtype)[:, :, None]
+        # Unsigned places below a window wrap around, so one comparison tests both of its ends.
+        is_inside = np.subtract(self._places, lows, out=self._offsets) < highs - lows
+        return is_inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(centres)))
+
+    def _widening(self, most_collisions: int) -> float:
+        """Skips the radii at which even the most promising vector stays below the threshold."""
+        share = (most_collisions + 1) / (len(self._axes) + 2)
+        return max(self._growth, _HALF_WIDTH / NormalDist().inv_cdf((1 + share) / 2))
+
 
 def _distance_of_kth(cosines: np.ndarray, k: int) -> float:
     """How far apart unit vectors with the k-th largest cosine are."""
