@@ -22,7 +22,8 @@ from tributary.llm.workers import Batches, map_batches, text_blocks, utf8
 ID_BYTES = 4
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
-_REMEMBERED_WORDS = 600_000
+# About 45 MB in every Python worker.
+_REMEMBERED_WORDS = 340_000
 _LONGEST_REMEMBERED_WORD = 32
 
 # A plain word: Latin, Greek or Cyrillic letters, and then any punctuation but the apostrophe.
