@@ -61,6 +61,17 @@ def test_every_passage_is_found_wherever_it_lies_in_a_long_text(spark):
     assert np.ptp([score for score, _ in found.values()]) == 0
 
 
+def test_a_repeated_word_is_reported_every_time_but_is_evidence_once(spark):
+    examples = [(prose(n), 0) for n in range(150)]
+    examples += [(f"{prose(n)} zorgling blarg", 1) for n in range(150, 180)]
+    model, gap = ToxicityScorer.fit(labelled(spark, examples)), " so" * 100
+    (once, _), (repeated, passages), (varied, _) = (
+        model.examine(f"blarg{gap} {last}") for last in ("so", "blarg", "zorgling")
+    )
+    assert once == repeated < varied
+    assert len(passages) == 2
+
+
 @pytest.mark.parametrize("examples", [[], [("blarg", 1)]])
 def test_without_both_labels_nothing_is_toxic(spark, examples):
     assert ToxicityScorer.fit(labelled(spark, examples)).examine("blarg") == (0.0, [])

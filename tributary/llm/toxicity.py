@@ -3,7 +3,8 @@
 Every token has log-odds of coming from a toxic text, smoothed by a Dirichlet prior (Monroe et al.,
 2008). A scan finds all maximal-scoring segments of a text. Extreme-value statistics of the
 segments in clean texts then say how surprising they are for a text of that length, so an insult is
-not diluted in a long text and a long text is not condemned by chance.
+not diluted in a long text and a long text is not condemned by chance. Since writers
+repeat their words, only the first use of each counts as evidence against a text.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -53,9 +55,9 @@ class TokenScoring:
     """
 
     prior: float = 4.0
-    caution: float = 2.0
-    floor: float = 0.7
-    neutral: float = -0.05
+    caution: float = 1.5
+    floor: float = 0.5
+    neutral: float = -0.2
 
     def log_odds(self, toxic: Column, clean: Column, toxic_share: float) -> Column:
         """The score of a form that occurs in so many toxic and clean texts."""
@@ -65,6 +67,19 @@ class TokenScoring:
         return estimate - self.caution * F.sqrt(1 / toxic + 1 / clean)
 
 
+class Hits(NamedTuple):
+    """The toxic tokens of a text: their places among all its tokens, their hashes and scores."""
+
+    places: np.ndarray
+    words: np.ndarray
+    scores: np.ndarray
+
+    def first_uses(self) -> Hits:
+        """The hits without the repeats of any word."""
+        firsts = np.sort(np.unique(self.words, return_index=True)[1])
+        return Hits(*(column[firsts] for column in self))
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """The hashes of the ``forms`` that may be toxic, ascending, and their log-odds."""
@@ -73,24 +88,32 @@ class Lexicon:
     log_odds: np.ndarray
     scoring: TokenScoring
 
-    def segments(self, tokens: Tokens) -> list[Segment]:
-        """The maximal-scoring segments of the tokens."""
+    def hits(self, tokens: Tokens) -> Hits:
+        """The tokens of which some form reaches the floor."""
         if not self.forms.size:
-            return []
+            return Hits(*np.zeros((3, 0), np.int64))
         forms = _forms(tokens)
-        places = np.minimum(np.searchsorted(self.forms, forms), len(self.forms) - 1)
-        scores = np.where(self.forms[places] == forms, self.log_odds[places], -np.inf).max(axis=0)
-        hits = np.flatnonzero(scores >= self.scoring.floor)
-        if not hits.size:
+        rows = np.minimum(np.searchsorted(self.forms, forms), len(self.forms) - 1)
+        scores = np.where(self.forms[rows] == forms, self.log_odds[rows], -np.inf).max(axis=0)
+        places = np.flatnonzero(scores >= self.scoring.floor)
+        return Hits(places, forms[0, places], scores[places])
+
+    def segments(self, hits: Hits) -> list[Segment]:
+        """The maximal-scoring segments of a text in which all other tokens are neutral."""
+        if not hits.places.size:
             return []
         # Each run of neutral tokens is one item of the scan, ahead of the toxic token that ends it.
-        runs = self.scoring.neutral * (np.diff(hits, prepend=-1) - 1)
-        items = np.column_stack([runs, scores[hits]]).ravel().tolist()
+        runs = self.scoring.neutral * (np.diff(hits.places, prepend=-1) - 1)
+        items, places = np.column_stack([runs, hits.scores]).ravel().tolist(), hits.places.tolist()
         return [
-            Segment(int(hits[start // 2]), int(hits[end // 2 - 1]) + 1, score)
+            Segment(places[start // 2], places[end // 2 - 1] + 1, score)
             for start, end, score in maximal_segments(items)
         ]
 
+    def independent_scores(self, hits: Hits) -> list[float]:
+        """The scores of the segments that remain if every word counts once."""
+        return [segment.score for segment in self.segments(hits.first_uses())]
+
 
 @dataclass(frozen=True)
 class ToxicityScorer:
@@ -131,13 +154,13 @@ class ToxicityScorer:
     def examine(self, text: str) -> tuple[float, list[tuple[int, int, float, float]]]:
         """``assess`` for one text."""
         tokens = Tokens(text)
-        segments = self.lexicon.segments(tokens)
+        hits = self.lexicon.hits(tokens)
         passages = [
             (int(tokens.starts[start]), int(tokens.ends[end - 1]), score, math.exp(-surprise))
-            for start, end, score in segments
+            for start, end, score in self.lexicon.segments(hits)
             if (surprise := self.chance.surprise(score, len(tokens))) > 0
         ]
-        evidence = self.chance.evidence((segment.score for segment in segments), len(tokens))
+        evidence = self.chance.evidence(self.lexicon.independent_scores(hits), len(tokens))
         return self.calibration(math.log1p(evidence)), passages
 
 
@@ -213,8 +236,9 @@ def _scan(texts: DataFrame, lexicon_by_label: list[Lexicon]) -> DataFrame:
         for batch in batches:
             lengths, scores = [], []
             for tokens, label in zip(map(Tokens, decoded(batch["text"])), batch["label"].tolist()):
+                lexicon = lexicons.value[label]
                 lengths.append(len(tokens))
-                scores.append([found.score for found in lexicons.value[label].segments(tokens)])
+                scores.append(lexicon.independent_scores(lexicon.hits(tokens)))
             yield (
                 batch.select(["label", "weight"])
                 .append_column("tokens", pa.array(lengths, pa.int64()))
