@@ -8,6 +8,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -41,6 +42,13 @@ def count_valid_sequences(rows: list, capacity: int) -> int:
     return len(filled)
 
 
+def assert_same_ids(encoder: Encoder, tokenizer: Tokenizer, texts: list[bytes]) -> None:
+    found = encoder.encode(pa.array(texts, pa.binary())).to_pylist()
+    readable = [text.decode(errors="replace") for text in texts]
+    expected = tokenizer.encode_batch(readable, add_special_tokens=False)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [each.ids for each in expected]
+
+
 @pytest.fixture(scope="module", params=[TOKENIZER_FILE, "byte_bpe_50k.json"])
 def encoders(request):
     definition = vocabulary(request.param).read_text()
@@ -51,9 +59,19 @@ def encoders(request):
 @given(st.text("aZ1'sΣİé.<|> \t\n\x0b\x0c\r\x1c\x85\xa0\u0301\u2003𝔸") | st.text())
 @example("T\u0308 ΟΔΟΣ İs ǅß. a<|endoftext|> <|ENDOFTEXT|> it'S Привет!?")
 def test_remembering_words_changes_no_id(encoders, text):
-    encoder, tokenizer = encoders
-    ids = np.frombuffer(encoder.encode(text.encode()), "<u4").tolist()
-    assert ids == tokenizer.encode(text, add_special_tokens=False).ids
+    assert_same_ids(*encoders, [text.encode(), b"", text[::-1].encode()])
+
+
+def test_malformed_bytes_are_tokenized_as_replacement_characters(encoders):
+    # Corrupted on purpose.
+    assert_same_ids(*encoders, [b"caf\xc3 caf\xc3\xa9. \xff, x\xe2\x82", b"\x80"])
+
+
+def test_forgetting_words_changes_no_id():
+    definition = vocabulary().read_text()
+    encoder, tokenizer = Encoder(definition, remembered_bytes=1000), Tokenizer.from_str(definition)
+    for seed in range(20):
+        assert_same_ids(encoder, tokenizer, [prose(seed).encode(), prose(seed // 2, 5).encode()])
 
 
 def test_the_job_cuts_only_long_documents_and_loses_no_token(spark, folder):

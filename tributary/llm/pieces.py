@@ -5,11 +5,13 @@ from __future__ import annotations
 import re
 import string
 import struct
+from collections.abc import Callable
 from functools import cached_property
-from itertools import islice
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,14 +24,17 @@ from tributary.llm.workers import Batches, map_batches, text_blocks, utf8
 ID_BYTES = 4
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
-# About 45 MB in every Python worker.
-_REMEMBERED_WORDS = 340_000
-_LONGEST_REMEMBERED_WORD = 32
+# In every Python worker; enough for about 700,000 words.
+_REMEMBERED_BYTES = 24 * 2**20
 
-# A plain word: Latin, Greek or Cyrillic letters, and then any punctuation but the apostrophe.
+# The arrays of words and ids take many times the memory of their text.
+_BYTES_AT_ONCE = 2**20
+
+# A plain word has Latin, Greek or Cyrillic letters. Any punctuation but the apostrophe may follow.
 _LETTERS = "".join(letter for letter in map(chr, range(0x500)) if letter.lower().isalpha())
 _MARKS = string.punctuation.replace("'", "")
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(_MARKS)}]*)")
+_PLAIN_WORD = re.compile(f"[{_LETTERS}]+")
+_PUNCTUATED_WORD = f"^([{_LETTERS}]+)([{re.escape(_MARKS)}]+)$"
 
 # Shortcuts are taken only with a tokenizer that gives this text the same ids with and without them.
 _PROBE = f" It's 12 o'clock .\t{_LETTERS}\n\nSo  ,\r\nthen?!\v-\fgo{' go'.join(_MARKS)} ".encode()
@@ -53,10 +58,10 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
     end, piece_bytes = _as_bytes([end_id]), capacity * ID_BYTES
 
     def cut(batches: Batches) -> Batches:
-        for block in text_blocks(batches):
-            pieces = []
-            for doc_id, text in zip(block["doc_id"].to_pylist(), block["text"].to_pylist()):
-                ids = encoder.value.encode(text) + end
+        for block in text_blocks(batches, _BYTES_AT_ONCE):
+            pieces, encoded = [], encoder.value.encode(block["text"])
+            for doc_id, text_ids in zip(block["doc_id"].to_pylist(), encoded):
+                ids = text_ids.as_py() + end
                 for number, first in enumerate(range(0, len(ids), piece_bytes)):
                     part = ids[first : first + piece_bytes]
                     pieces.append((doc_id, number, number * capacity, len(part) // ID_BYTES, part))
@@ -66,41 +71,56 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
     return map_batches(texts, cut, PIECE_SCHEMA)
 
 
-class Encoder(dict):
+class Encoder:
     """Turns UTF-8 into token ids.
 
-    A tokenizer that ignores white space gives a text the ids of its words one after another. Words
-    are then remembered, and plain ones go straight to the tokenizer's model, which is several times
-    faster. Any other tokenizer gets whole texts.
+    A tokenizer that ignores white space gives a text the ids of its words one after another. Each
+    distinct word is then tokenized once and remembered, and plain ones go straight to the
+    tokenizer's model, which is many times faster. Any other tokenizer gets whole texts.
     """
 
-    def __init__(self, definition: str):
-        self._definition = definition
-
-    def encode(self, text: bytes) -> bytes:
-        """The ids of the whole text, without special tokens around them."""
-        return self._by_words(text) if self._goes_by_words else self._tokenize(text)
-
-    def __missing__(self, word: bytes) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(word.decode(errors="replace"))
-        if not plain:
-            ids = self._tokenize(word)
-        elif plain[2]:
-            ids = self[plain[1].encode()] + self[plain[2].encode()]
-        else:
-            tokens = self._model.tokenize(plain[1].translate(self._spellings))
-            ids = _as_bytes([token.id for token in tokens])
-        if len(self) >= _REMEMBERED_WORDS:
+    def __init__(self, definition: str, remembered_bytes: int = _REMEMBERED_BYTES):
+        self._definition, self._remembered_bytes = definition, remembered_bytes
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each whole text, without special tokens around them. Both are binary."""
+        if self._goes_by_words:
+            return self._by_words(texts)
+        return pa.array(map(self._tokenize, texts.to_pylist()), pa.binary())
+
+    def _by_words(self, texts: pa.Array) -> pa.Array:
+        def punctuation_apart(words: pa.Array) -> pa.Array:
+            parted = pc.replace_substring_regex(words, _PUNCTUATED_WORD, r"\1 \2")
+            return _word_by_word(parted, self._recall)
+
+        return _word_by_word(texts.cast(pa.binary()).view(pa.string()), punctuation_apart)
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, of which only those not met before are tokenized."""
+        # Looking the many known words up among these few keeps the hash table small.
+        places = pc.index_in(self._known["word"], value_set=words)
+        known_ids = self._known["ids"].filter(places.is_valid())
+        known_places = places.drop_null().to_numpy()
+        new_places = np.delete(np.arange(len(words)), known_places)
+        ids = pa.concat_arrays([*known_ids.chunks, self._learn(words.take(new_places))])
+        return ids.take(np.argsort(np.append(known_places, new_places)))
+
+    def _learn(self, words: pa.Array) -> pa.Array:
+        ids = pa.array(map(self._tokenize_word, words.view(pa.binary()).to_pylist()), pa.binary())
+        if len(words):
+            self._known = pa.concat_tables([self._known, pa.table({"word": words, "ids": ids})])
+        while self._known.nbytes > self._remembered_bytes:
             # Common words were met early, so the later half is the one to forget.
-            earlier = dict(islice(self.items(), _REMEMBERED_WORDS // 2))
-            self.clear()
-            self.update(earlier)
-        if len(word) <= _LONGEST_REMEMBERED_WORD:
-            self[word] = ids
+            self._known = self._known.slice(length=len(self._known) // 2)
         return ids
 
-    def _by_words(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+    def _tokenize_word(self, word: bytes) -> bytes:
+        letters = word.decode(errors="replace")
+        if not _PLAIN_WORD.fullmatch(letters):
+            return self._tokenize(word)
+        tokens = self._model.tokenize(letters.translate(self._spellings))
+        return _as_bytes([token.id for token in tokens])
 
     def _tokenize(self, text: bytes) -> bytes:
         encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
@@ -131,7 +151,15 @@ class Encoder(dict):
 
     @cached_property
     def _goes_by_words(self) -> bool:
-        return self._by_words(_PROBE) == self._tokenize(_PROBE)
+        return self._by_words(pa.array([_PROBE])).to_pylist() == [self._tokenize(_PROBE)]
+
+
+def _word_by_word(texts: pa.Array, ids_of: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """For each text, the ids of its words joined. ``ids_of`` is given the distinct words."""
+    words = pc.ascii_split_whitespace(texts)
+    numbered = words.flatten().dictionary_encode()
+    ids = ids_of(numbered.dictionary).take(numbered.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
 
 
 def _as_bytes(ids: list[int]) -> bytes:

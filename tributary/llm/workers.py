@@ -79,10 +79,10 @@ def map_batches(rows: DataFrame, transform: Callable[[Batches], Batches], schema
     return rows.mapInArrow(transform, schema)
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch]) -> Batches:
-    """Cut batches so that each holds at most ``BLOCK_BYTES`` of ``text`` after its first row."""
+def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Batches:
+    """Cut batches so that each holds at most ``block_bytes`` of ``text`` after its first row."""
     for batch in batches:
-        block = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // BLOCK_BYTES
+        block = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // block_bytes
         _, firsts, lengths = np.unique(block, return_index=True, return_counts=True)
         yield from map(batch.slice, firsts, lengths)
 
