@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tributary.folders import scratch_space, scratch_table
 from tributary.llm.workers import Batches, map_batches
+from tributary.operators.keys import join_salted
 
 LINK_SCHEMA = "child bigint, parent bigint"
 LINKS_PER_TASK = 500_000
@@ -20,8 +21,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     """Turn links into one star per component, whose ``parent`` is the component's smallest node.
 
     Each step lets every task collapse the components that it can see, and then moves every link
-    up to its parent's smallest parent, which halves long chains. Links are dealt out by child, so
-    the many children of one root stay spread over all tasks.
+    up to its parent's smallest parent, which halves long chains. Links are dealt out and salted by
+    child, so the many children of one root stay spread over all tasks.
 
     Args:
         links: ``child`` and a smaller ``parent``, as ``star_links`` gives them.
@@ -60,7 +61,7 @@ def _collapse(batches: Batches) -> Batches:
 def _to_grandparents(links: DataFrame) -> DataFrame:
     above = links.groupBy("child").agg(F.min("parent")).toDF("parent", "grandparent")
     highest = F.coalesce("grandparent", "parent").alias("parent")
-    return links.join(above, "parent", "left").select("child", highest)
+    return join_salted(links, above, ["parent"], ["child"], "left").select("child", highest)
 
 
 def _are_stars(links: DataFrame) -> bool:
