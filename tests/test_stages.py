@@ -25,7 +25,6 @@ from tests.samples import (
     records,
     values,
 )
-from tributary.folders import shared_folder
 from tributary.hr import DEPARTMENTS, EMPLOYEES
 from tributary.operators.state import BRONZE_ORDER, as_state, latest_per_key, live_rows
 from tributary.operators.summary import summarize
@@ -215,13 +214,15 @@ def test_a_redriven_event_reaches_silver_exactly_once(folder):
     assert values(layers.silver.history.read(), "emp_id", "msg_offset") == [(1, 0), (2, 1)]
 
 
-def test_a_stream_leaves_no_scratch_table(spark, folder, configure):
+def test_a_stream_leaves_no_scratch_table(spark, folder, configure, monkeypatch):
     configure(SMALL_TABLE_ROWS, 1)
-    before = shared_folder(spark).children()
+    # Other applications may be using the session's shared folder.
+    shared = folder / "shared"
+    monkeypatch.setattr("tributary.folders.shared_folder", lambda _: shared)
     for number in range(2):
         add_file(folder, "emp_bronze", [event(2 * number + n, 1, "u", n) for n in range(2)])
         dept_assignments_stream(spark, folder.path, out_dir=(folder / "out").path)
-    assert shared_folder(spark).children() == before
+    assert shared.exists() and not shared.children()
 
 
 def test_current_state_picks_up_a_column_that_is_declared_at_a_restart(folder):
