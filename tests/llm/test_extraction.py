@@ -52,6 +52,23 @@ def test_only_the_article_is_kept(layout):
     assert extract(f"<!DOCTYPE html><title>Site</title><body>{LAYOUTS[layout]}") == ARTICLE
 
 
+@pytest.mark.parametrize("around", ['<div class="post">', "<div>", "<main>", "<article>", ""])
+@pytest.mark.parametrize("opening", [f'{TITLE}<div class="lead">', f'<div class="lead">{TITLE}'])
+@pytest.mark.parametrize(("lead_words", "body_words"), [(70, 210), (70, 1200), (10, 60)])
+def test_a_lead_and_a_body_are_both_kept(around, opening, lead_words, body_words):
+    lead, body = prose(5, lead_words), prose(6, body_words)
+    page = f'{around}{opening}<p>{lead}</p></div><div class="body"><p>{body}</p></div>'
+    assert extract(page) == f"The title\n{lead}\n{body}"
+
+
+@pytest.mark.parametrize("tag", ["div", "main", "article"])
+@pytest.mark.parametrize("ending", [SECOND, "The end."], ids=["long", "short"])
+def test_an_article_goes_on_after_a_nested_figure(tag, ending):
+    figure = '<div class="figure"><div class="caption">A caption</div></div>'
+    page = f"<{tag}>{TITLE}<p>{FIRST}</p>{figure}<p>{ending}</p></{tag}><div><p>{ASIDE}</p></div>"
+    assert extract(page) == f"The title\n{FIRST}\nA caption\n{ending}"
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [

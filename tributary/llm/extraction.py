@@ -26,8 +26,8 @@ _WINDOW_LINES = 3
 # One step in the layout, as from a title into the body below it, is too little for a dive.
 _BLANK_LINES_PER_STEP = 2
 
-# A window surges with this many characters. A stretch that does is kept beside the main one if it
-# has this share of its text.
+# A window surges with this many characters. Outside the article's container, a stretch that does
+# is kept only if it has this share of the main one's merit.
 _SURGE_CHARS = 200
 _RIVAL_SHARE = 0.5
 
@@ -68,6 +68,10 @@ class _Line(NamedTuple):
     def is_in(self, *tags: str) -> bool:
         return any(element.tag in tags for element in self.path)
 
+    def containers(self) -> tuple[Element, ...]:
+        """The containers and table cells around the line, outermost first."""
+        return tuple(e for e in self.path if e.is_container or e.tag == "td")
+
     def cells(self) -> Iterator[tuple[Element, Element]]:
         """Each table around the line, with its cell that holds the line."""
         return zip(*([e for e in self.path if e.tag == tag] for tag in ("table", "td")))
@@ -79,6 +83,10 @@ class _Stretch(NamedTuple):
     lines: list[_Line]
     peak: int
 
+    @property
+    def surges(self) -> bool:
+        return self.peak >= _SURGE_CHARS
+
 
 def main_text(page: Column | str) -> Column:
     """The article of a whole page, or the empty text if the page is null or has none.
@@ -118,7 +126,9 @@ def _stretches(lines: list[_Line]) -> Iterator[_Stretch]:
 
 
 def _article(stretches: list[_Stretch]) -> list[_Stretch]:
-    """The main stretch with its title, and any other that surges and rivals it."""
+    """All from the first to the last text in the article's container, and rivals outside it."""
+    if len(stretches) == 1:
+        return stretches
     merits = [_weight(stretch.lines) for stretch in stretches]
     titled = (n for n, (lines, _) in enumerate(stretches) for line in lines if line.is_in("h1"))
     title = led = next(titled, None)
@@ -127,12 +137,56 @@ def _article(stretches: list[_Stretch]) -> list[_Stretch]:
             led = min(title + 1, len(stretches) - 1)
         merits[led] *= _TITLE_ADVANTAGE
     main = merits.index(max(merits))
-    certain = {main, title} if main == led else {main}
+    span = _span(stretches, {main} if title is None else {title, main, _body(stretches, led)})
     return [
         stretch
         for n, stretch in enumerate(stretches)
-        if n in certain or stretch.peak >= _SURGE_CHARS and merits[n] >= _RIVAL_SHARE * merits[main]
+        if n in span or stretch.surges and merits[n] >= _RIVAL_SHARE * merits[main]
+    ]
+
+
+def _body(stretches: list[_Stretch], led: int) -> int:
+    """The stretch that the title leads or, if that is a mere opening, a longer surge after it."""
+    opening = stretches[led]
+    if opening.surges and sum(not line.is_in(*_HEADINGS) for line in opening.lines) > 1:
+        return led
+    sequel = next((n for n in range(led + 1, len(stretches)) if stretches[n].surges), led)
+    return max(led, sequel, key=lambda n: _weight(stretches[n].lines))
+
+
+def _span(stretches: list[_Stretch], certain: set[int]) -> range:
+    """From the first surge to the last dive in the container of the certain stretches.
+
+    A short stretch beyond these extends the span if it resumes the text of one of their containers,
+    or if it is set as a paragraph, item or caption of a marked article.
+    """
+    around = _container([line for n in certain for line in stretches[n].lines])
+    inside = {
+        n: stretch
+        for n, stretch in enumerate(stretches)
+        if any(line.containers()[: len(around)] == around for line in stretch.lines)
+    }
+    surging = certain | {n for n, stretch in inside.items() if stretch.surges}
+    holders = {line.containers() for n in surging for line in stretches[n].lines}
+    is_marked = any(map(_marks_article, around))
+    texts = [
+        n
+        for n, stretch in inside.items()
+        for line in stretch.lines
+        if line.containers() in holders or is_marked and not line.path[-1].is_container
     ]
+    return range(texts[0], texts[-1] + 1)
+
+
+def _container(lines: list[_Line]) -> tuple[Element, ...]:
+    """The path to the outermost marked article around the lines, or else to their container."""
+    levels = zip(*(line.containers() for line in lines))
+    shared = tuple(level[0] for level in takewhile(lambda level: len(set(level)) == 1, levels))
+    return next((shared[: n + 1] for n, e in enumerate(shared) if _marks_article(e)), shared)
+
+
+def _marks_article(element: Element) -> bool:
+    return element.tag != "main" and _role(element) == "article"
 
 
 def _steps(above: _Line, below: _Line, layout_cells: set[Element]) -> int:
