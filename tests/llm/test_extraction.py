@@ -43,6 +43,8 @@ LAYOUTS = {
     "no containers": f"<ul>{LINKS}</ul>{TITLE}{BODY}<p><a>Next</a> | <a>Previous</a></p>",
     "sections": f"""<div>{TITLE}<section id="a"><p>{FIRST}</p></section><section id="b"><h2>Of.</h2>
         <ul><li>{SECOND}</ul></section></div>""",
+    "nameless notices in an article": f"""<article><div><div>We use cookies.</div></div>
+        {TITLE}{BODY}<div class="x"><div>Sign in to read more.</div></div></article>""",
     "teasers": f"<article><p>{ASIDE}</p></article><article>{TITLE}{BODY}</article>",
 }
 
@@ -69,6 +71,12 @@ def test_an_article_goes_on_after_a_nested_figure(tag, ending):
     assert extract(page) == f"The title\n{FIRST}\nA caption\n{ending}"
 
 
+@pytest.mark.parametrize("ending", ["<p>The end.</p>", "<table><tr><td>The end.</table>"])
+def test_a_short_last_part_of_an_article_outlasts_a_dive(ending):
+    page = f'<article><div class="a">{TITLE}{BODY}</div><div class="b">{ending}</div></article>'
+    assert extract(page) == f"{ARTICLE}\nThe end."
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [

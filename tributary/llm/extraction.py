@@ -197,8 +197,6 @@ def _steps(above: _Line, below: _Line, layout_cells: set[Element]) -> int:
     )
     shared = 0
     for one, other in zip(left, entered):
-        if one is other and one.tag == "article":
-            return 0
         is_repeated = one.tag == other.tag == "div" and one.attributes == other.attributes
         are_paragraphs = one is above.path[-1] and other is below.path[-1]
         is_sequel = is_repeated and (one.attributes or are_paragraphs)
