@@ -5,10 +5,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import ODD_TEXTS, documents, labelled, prose
+from tests.llm.corpus import ODD_TEXTS, documents, labelled, prose, with_clashes
 from tests.samples import values
 from tributary.llm.queries import document_toxicity
 from tributary.llm.segments import ExtremeValues, maximal_segments
+from tributary.llm.tokens import Tokens
 from tributary.llm.toxicity import ToxicityScorer
 from tributary.sources.tables import read_table
 
@@ -72,6 +73,33 @@ def test_a_repeated_word_is_reported_every_time_but_is_evidence_once(spark):
     assert len(passages) == 2
 
 
+def test_a_rare_insult_is_learnt_among_millions_of_other_forms(spark):
+    filler = " ".join(f"{n:05x}" for n in range(60_000))
+    long_texts = spark.range(200).selectExpr(
+        f"replace('{filler}', ' ', concat(' n', id, ' ')) AS text", "int(id % 2) AS label"
+    )
+    rare = labelled(spark, [(f"{prose(n, 3)} zorgling", 1) for n in range(10)])
+    model = ToxicityScorer.fit(long_texts.union(rare.select("text", "label")))
+    assert model.lexicon.hits(Tokens("zorgling")).places.size == 1
+
+
+def test_a_lexicon_too_large_to_broadcast_gives_the_same_results(spark):
+    examples = [(prose(n), 0) for n in range(150)] + [(None, 0), (None, 1)]
+    examples += [(f"{prose(n)} zorgling blarg", 1) for n in range(150, 180)]
+    local = ToxicityScorer.fit(labelled(spark, examples))
+    stored = ToxicityScorer.fit(labelled(spark, examples), max_broadcast_bytes=0)
+    assert (stored.chance, stored.calibration) == (local.chance, local.calibration)
+
+    texts = [*ODD_TEXTS, "so blarg", "Zorglings", "so " * 800_000 + "blarg zorgling"]
+    docs = with_clashes(documents(spark, texts))
+    for rows in (docs.union(docs), docs.where("text IS NULL"), docs.limit(0)):
+        routed, broadcast = (m.with_assessment(rows, "text", "found") for m in (stored, local))
+        assert routed.columns == broadcast.columns
+        assert sorted(map(repr, routed.collect())) == sorted(map(repr, broadcast.collect()))
+    with pytest.raises(ValueError, match="with_assessment"):
+        stored.assess("text")
+
+
 @pytest.mark.parametrize("examples", [[], [("blarg", 1)]])
 def test_without_both_labels_nothing_is_toxic(spark, examples):
     assert ToxicityScorer.fit(labelled(spark, examples)).examine("blarg") == (0.0, [])

@@ -66,8 +66,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each document is toxic, the verdict, and the passages behind it."""
-    found = fit_toxicity(spark, data_dir).assess("text").alias("found")
-    scored = read_table(spark, data_dir, "documents").select("doc_id", found)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = fit_toxicity(spark, data_dir).with_assessment(docs, "text", "found")
     return scored.select("doc_id", "found.*").select(
         "doc_id", _held_out(), "score", _predicted(TOXIC_FROM), "passages"
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tributary.folders import Folder, scratch_space, scratch_table
 from tributary.llm import queries
@@ -23,8 +24,9 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that are more likely clean than toxic; all, if there is nothing to learn."""
-    assessment = queries.fit_toxicity(spark, data_dir).assess("text")
-    return docs.where(assessment["score"] < queries.TOXIC_FROM)
+    wrapped = docs.select(F.struct("*").alias("doc"))
+    assessed = queries.fit_toxicity(spark, data_dir).with_assessment(wrapped, "doc.text", "found")
+    return assessed.where(F.col("found.score") < queries.TOXIC_FROM).select("doc.*")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

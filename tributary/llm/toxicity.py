@@ -10,6 +10,7 @@ repeat their words, only the first use of each counts as evidence against a text
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
@@ -18,26 +19,33 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType, StructType
 
-from tributary.folders import materialize, scratch_space
+from tributary.folders import materialize, scratch_space, scratch_table
 from tributary.llm.calibration import Sigmoid
 from tributary.llm.joins import join_narrow
 from tributary.llm.segments import ExtremeValues, Segment, maximal_segments
 from tributary.llm.tally import Counts, combined
 from tributary.llm.tokens import Tokens, distinct, extend
-from tributary.llm.workers import Batches, decoded, map_batches, per_text, utf8
+from tributary.llm.workers import BLOCK_BYTES, Batches, decoded, map_batches, per_text, utf8
 from tributary.operators.keys import with_group_totals
 
 _ASSESSMENT = (
     "struct<score: double, "
     "passages: array<struct<start: bigint, end: bigint, log_odds: double, e_value: double>>>"
 )
+_SCAN_SCHEMA = "label int, weight double, tokens bigint, scores array<double>"
 
 # A token is known by its whole spelling and by its stem, which covers unseen inflections.
 _FORMS = (None, 5)
 
-# A form counts if it makes up this share of the toxic texts' forms, so at most a million do.
-_MIN_SHARE = 1e-6
+# The log-odds of a form, and what they would be to a clean and to a toxic text not counted in them.
+_VARIANTS = ("all", "less_one_clean", "less_one_toxic")
+_BYTES_PER_FORM = 8 * (1 + len(_VARIANTS))
+
+# What a row weighs in a block besides its text, so that empty texts also fill blocks.
+_ROW_BYTES = 64
 
 _SHINGLE_TOKENS = 5
 _EVIDENCE_DECIMALS = 2
@@ -115,21 +123,62 @@ class Lexicon:
         return [segment.score for segment in self.segments(hits.first_uses())]
 
 
+@dataclass(frozen=True)
+class StoredLexicon:
+    """A lexicon too large to broadcast: a ``table`` of each ``form`` and its log-odds."""
+
+    table: DataFrame
+    scoring: TokenScoring
+
+    def map_blocks(
+        self,
+        texts: DataFrame,
+        compute: Callable[[pa.Table, list[Lexicon]], pa.Table],
+        schema: StructType | str,
+    ) -> DataFrame:
+        """``compute`` of each block of rows, with the lexicons of the forms in its ``text``.
+
+        A block asks once for each of its forms. Rows are dealt out by their place and not by their
+        content, so copies crowd no block; they are stored, so a retry sees the same blocks.
+        """
+        placed = materialize(texts.withColumn("block", F.monotonically_increasing_id()))
+        total = placed.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
+        blocks = placed.withColumn("block", F.pmod(F.xxhash64("block"), 1 + total // BLOCK_BYTES))
+
+        def ask(block: pa.Table) -> pa.Table:
+            per_row = [_forms(Tokens(text)).ravel() for text in decoded(block["text"])]
+            forms = distinct(np.concatenate(per_row))
+            return pa.table({"asker": pa.repeat(block["block"][0], len(forms)), "form": forms})
+
+        by_block = blocks.select("block", "text").groupBy("block")
+        answers = by_block.applyInArrow(ask, "asker bigint, form bigint").join(self.table, "form")
+        read = partial(_lexicons, scoring=self.scoring)
+        answered = blocks.groupBy("block").cogroup(answers.groupBy("asker"))
+        return answered.applyInArrow(lambda block, got: compute(block, read(got)), schema)
+
+
 @dataclass(frozen=True)
 class ToxicityScorer:
-    """A fitted model, of at most a million forms whatever the corpus."""
+    """A fitted model, of every form whose log-odds reach the floor."""
 
-    lexicon: Lexicon
+    lexicon: Lexicon | StoredLexicon
     chance: ExtremeValues
     calibration: Sigmoid
 
     @classmethod
-    def fit(cls, labelled: DataFrame, scoring: TokenScoring = TokenScoring()) -> ToxicityScorer:
+    def fit(
+        cls,
+        labelled: DataFrame,
+        scoring: TokenScoring = TokenScoring(),
+        max_broadcast_bytes: int = 32 * 2**20,
+    ) -> ToxicityScorer:
         """Learn from all rows of ``text`` and ``label``, 1 for toxic and 0 for clean.
 
         Rows with other labels are ignored. A group of exact or near copies counts as about one
-        text. Unless both labels occur, every text scores 0.
+        text. Unless both labels occur, every text scores 0. A lexicon that measures more than
+        ``max_broadcast_bytes`` stays stored and the look-ups travel to it, with the same results.
         """
+        stored = scratch_table(labelled.sparkSession)
         with scratch_space(labelled.sparkSession):
             texts = _with_copy_weights(labelled.where("label IN (0, 1)"))
             per_task = map_batches(texts, _count_forms, "form bigint, clean double, toxic double")
@@ -139,8 +188,33 @@ class ToxicityScorer:
             if not clean or not toxic:
                 nothing = Lexicon(np.zeros(0, np.int64), np.zeros(0), scoring)
                 return cls(nothing, ExtremeValues(scoring.floor, 1, 1), Sigmoid(0, -math.inf))
-            lexicon, *leaving_out = _lexicons(counts, round(clean, 3), round(toxic, 3), scoring)
-            return cls(lexicon, *_calibrate(materialize(_scan(texts, leaving_out)), scoring.floor))
+            table = _toxic_forms(counts, round(clean, 3), round(toxic, 3), scoring)
+            size, table = _BYTES_PER_FORM * stored.write(table), stored.read(table.schema)
+            if size <= max_broadcast_bytes:
+                lexicons = _lexicons(table.toArrow(), scoring)
+                lexicon, scanned = lexicons[0], _scan_by_broadcast(texts, lexicons)
+            else:
+                lexicon = StoredLexicon(table, scoring)
+                scanned = lexicon.map_blocks(texts, _scan, _SCAN_SCHEMA)
+            return cls(lexicon, *_calibrate(materialize(scanned), scoring.floor))
+
+    def with_assessment(self, rows: DataFrame, text: Column | str, name: str) -> DataFrame:
+        """The rows with what ``assess`` gives as column ``name``, for a lexicon of any size."""
+        if isinstance(self.lexicon, Lexicon):
+            return rows.withColumn(name, self.assess(text))
+        chance, calibration, returns = self.chance, self.calibration, DataType.fromDDL(_ASSESSMENT)
+        arrow_type = to_arrow_type(returns)
+
+        def assess(block: pa.Table, lexicons: list[Lexicon]) -> pa.Table:
+            examine = ToxicityScorer(lexicons[0], chance, calibration).examine
+            found = pa.array(map(examine, decoded(block["text"])), arrow_type)
+            return block.select(["row"]).append_column("found", found)
+
+        wrapped = rows.select(utf8(text).alias("text"), F.struct("*").alias("row"))
+        schema = wrapped.select("row").schema.toNullable().add("found", returns)
+        assessed = self.lexicon.map_blocks(wrapped, assess, schema)
+        extended = F.col("row").withField(name, F.col("found"))
+        return assessed.select(extended.alias("row")).select("row.*")
 
     def assess(self, text: Column | str) -> Column:
         """A struct of ``score``, the probability that the whole text is toxic, and ``passages``.
@@ -148,11 +222,14 @@ class ToxicityScorer:
         These are the segments that chance is expected to produce less than once in a clean text
         as long (``e_value``), by their characters from ``start`` to before ``end``, counted from
         0. A null or empty text has none, and the score of any text without a toxic token.
+        A stored lexicon cannot be reached from a column, and needs ``with_assessment``.
         """
+        self._require_local_lexicon()
         return per_text(self.examine, text, _ASSESSMENT)
 
     def examine(self, text: str) -> tuple[float, list[tuple[int, int, float, float]]]:
         """``assess`` for one text."""
+        self._require_local_lexicon()
         tokens = Tokens(text)
         hits = self.lexicon.hits(tokens)
         passages = [
@@ -163,6 +240,10 @@ class ToxicityScorer:
         evidence = self.chance.evidence(self.lexicon.independent_scores(hits), len(tokens))
         return self.calibration(math.log1p(evidence)), passages
 
+    def _require_local_lexicon(self) -> None:
+        if isinstance(self.lexicon, StoredLexicon):
+            raise ValueError("the lexicon is too large to broadcast: use with_assessment")
+
 
 def _forms(tokens: Tokens) -> np.ndarray:
     return np.array([tokens.hashes(stem) for stem in _FORMS]).view(np.int64)
@@ -208,44 +289,48 @@ def _count_forms(batches: Batches) -> Batches:
         yield pa.record_batch({"form": forms, "clean": counts[:, 0], "toxic": counts[:, 1]})
 
 
-def _lexicons(
-    counts: DataFrame, clean: float, toxic: float, scoring: TokenScoring
-) -> list[Lexicon]:
-    """The lexicon, and what it would be to a clean and to a toxic text that it had not counted."""
+def _toxic_forms(counts: DataFrame, clean: float, toxic: float, scoring: TokenScoring) -> DataFrame:
+    """Every form that reaches the floor in some variant of its log-odds, however rare it is."""
     log_odds = partial(scoring.log_odds, toxic_share=toxic / (clean + toxic))
     in_toxic, in_clean = F.col("toxic"), F.col("clean")
-    table = (
-        counts.where(in_toxic >= _MIN_SHARE * toxic)
-        .select(
-            "form",
-            log_odds(in_toxic, in_clean).alias("all"),
-            log_odds(in_toxic, in_clean - 1).alias("less_one_clean"),
-            log_odds(in_toxic - 1, in_clean).alias("less_one_toxic"),
-        )
-        .where(F.greatest("all", "less_one_clean") >= scoring.floor)
-    )
-    forms, *variants = (column.to_numpy() for column in table.toArrow().sort_by("form").columns)
-    return [Lexicon(forms, variant, scoring) for variant in variants]
+    return counts.select(
+        "form",
+        log_odds(in_toxic, in_clean).alias("all"),
+        log_odds(in_toxic, in_clean - 1).alias("less_one_clean"),
+        log_odds(in_toxic - 1, in_clean).alias("less_one_toxic"),
+    ).where(F.greatest(*_VARIANTS) >= scoring.floor)
+
+
+def _lexicons(table: pa.Table, scoring: TokenScoring) -> list[Lexicon]:
+    """A lexicon for each variant of the log-odds."""
+    table = table.sort_by("form")
+    forms = table["form"].to_numpy()
+    return [Lexicon(forms, table[variant].to_numpy(), scoring) for variant in _VARIANTS]
 
 
-def _scan(texts: DataFrame, lexicon_by_label: list[Lexicon]) -> DataFrame:
+def _scan(texts: pa.Table, lexicons: list[Lexicon]) -> pa.Table:
     """Replace each text by its number of ``tokens`` and the ``scores`` of its segments."""
-    lexicons = texts.sparkSession.sparkContext.broadcast(lexicon_by_label)
+    _, *lexicon_by_label = lexicons
+    lengths, scores = [], []
+    for tokens, label in zip(map(Tokens, decoded(texts["text"])), texts["label"].to_pylist()):
+        lexicon = lexicon_by_label[label]
+        lengths.append(len(tokens))
+        scores.append(lexicon.independent_scores(lexicon.hits(tokens)))
+    return (
+        texts.select(["label", "weight"])
+        .append_column("tokens", pa.array(lengths, pa.int64()))
+        .append_column("scores", pa.array(scores, pa.list_(pa.float64())))
+    )
+
+
+def _scan_by_broadcast(texts: DataFrame, lexicons: list[Lexicon]) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(lexicons)
 
     def scan(batches: Batches) -> Batches:
         for batch in batches:
-            lengths, scores = [], []
-            for tokens, label in zip(map(Tokens, decoded(batch["text"])), batch["label"].tolist()):
-                lexicon = lexicons.value[label]
-                lengths.append(len(tokens))
-                scores.append(lexicon.independent_scores(lexicon.hits(tokens)))
-            yield (
-                batch.select(["label", "weight"])
-                .append_column("tokens", pa.array(lengths, pa.int64()))
-                .append_column("scores", pa.array(scores, pa.list_(pa.float64())))
-            )
-
-    return map_batches(texts, scan, "label int, weight double, tokens bigint, scores array<double>")
+            yield from _scan(pa.table(batch), shared.value).to_batches()
+
+    return map_batches(texts, scan, _SCAN_SCHEMA)
 
 
 def _calibrate(scanned: DataFrame, floor: float) -> tuple[ExtremeValues, Sigmoid]:
