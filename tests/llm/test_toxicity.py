@@ -62,15 +62,18 @@ def test_every_passage_is_found_wherever_it_lies_in_a_long_text(spark):
     assert np.ptp([score for score, _ in found.values()]) == 0
 
 
-def test_a_repeated_word_is_reported_every_time_but_is_evidence_once(spark):
+def test_a_repeated_word_is_reported_every_time_and_adds_less_and_less_evidence(spark):
     examples = [(prose(n), 0) for n in range(150)]
     examples += [(f"{prose(n)} zorgling blarg", 1) for n in range(150, 180)]
     model, gap = ToxicityScorer.fit(labelled(spark, examples)), " so" * 100
     (once, _), (repeated, passages), (varied, _) = (
         model.examine(f"blarg{gap} {last}") for last in ("so", "blarg", "zorgling")
     )
-    assert once == repeated < varied
+    assert once < repeated < varied
     assert len(passages) == 2
+    texts = (f"blarg{gap} " * uses + f"so{gap} " * (20 - uses) for uses in range(1, 21))
+    gains = np.diff([model.examine(text)[0] for text in texts])
+    assert (gains > 0).all() and (np.diff(gains) < 0).all()
 
 
 def test_a_rare_insult_is_learnt_among_millions_of_other_forms(spark):

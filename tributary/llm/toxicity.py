@@ -4,13 +4,14 @@ Every token has log-odds of coming from a toxic text, smoothed by a Dirichlet pr
 2008). A scan finds all maximal-scoring segments of a text. Extreme-value statistics of the
 segments in clean texts then say how surprising they are for a text of that length, so an insult is
 not diluted in a long text and a long text is not condemned by chance. Since writers
-repeat their words, only the first use of each counts as evidence against a text.
+repeat their words, a repeat is evidence only as part of a passage that chance does not explain, and
+the k-th such use of a word adds a k-th of its log-odds.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
@@ -35,7 +36,15 @@ _ASSESSMENT = (
     "struct<score: double, "
     "passages: array<struct<start: bigint, end: bigint, log_odds: double, e_value: double>>>"
 )
-_SCAN_SCHEMA = "label int, weight double, tokens bigint, scores array<double>"
+_HITS = "struct<places: array<bigint>, words: array<bigint>, scores: array<double>>"
+_HITS_TYPE = pa.struct(
+    {
+        "places": pa.list_(pa.int64()),
+        "words": pa.list_(pa.int64()),
+        "scores": pa.list_(pa.float64()),
+    }
+)
+_SCAN_SCHEMA = f"label int, weight double, tokens bigint, scores array<double>, hits {_HITS}"
 
 # A token is known by its whole spelling and by its stem, which covers unseen inflections.
 _FORMS = (None, 5)
@@ -82,10 +91,32 @@ class Hits(NamedTuple):
     words: np.ndarray
     scores: np.ndarray
 
-    def first_uses(self) -> Hits:
-        """The hits without the repeats of any word."""
-        firsts = np.sort(np.unique(self.words, return_index=True)[1])
-        return Hits(*(column[firsts] for column in self))
+    def segments(self, neutral: float) -> list[Segment]:
+        """The maximal-scoring segments of a text in which all other tokens score ``neutral``."""
+        if not self.places.size:
+            return []
+        # Each run of neutral tokens is one item of the scan, ahead of the toxic token that ends it.
+        runs = neutral * (np.diff(self.places, prepend=-1) - 1)
+        items, places = np.column_stack([runs, self.scores]).ravel().tolist(), self.places.tolist()
+        return [
+            Segment(places[start // 2], places[end // 2 - 1] + 1, score)
+            for start, end, score in maximal_segments(items)
+        ]
+
+    def counted(self, passages: Sequence[Segment] = ()) -> Hits:
+        """The first use of each word, and every use within the passages."""
+        edges = [edge for start, end, _ in passages for edge in (start, end)]
+        counts = np.searchsorted(edges, self.places, "right") % 2 == 1
+        counts[np.unique(self.words, return_index=True)[1]] = True
+        return Hits(*(column[counts] for column in self))
+
+    def pooled(self) -> Hits:
+        """One hit for each word, at its first use, to which its k-th use adds a k-th of a score."""
+        _, firsts, uses = np.unique(self.words, return_index=True, return_counts=True)
+        order = np.argsort(firsts)
+        firsts, uses = firsts[order], uses[order]
+        weights = np.cumsum(1 / np.arange(1, uses.max(initial=0) + 1))[uses - 1]
+        return Hits(self.places[firsts], self.words[firsts], self.scores[firsts] * weights)
 
 
 @dataclass(frozen=True)
@@ -106,22 +137,6 @@ class Lexicon:
         places = np.flatnonzero(scores >= self.scoring.floor)
         return Hits(places, forms[0, places], scores[places])
 
-    def segments(self, hits: Hits) -> list[Segment]:
-        """The maximal-scoring segments of a text in which all other tokens are neutral."""
-        if not hits.places.size:
-            return []
-        # Each run of neutral tokens is one item of the scan, ahead of the toxic token that ends it.
-        runs = self.scoring.neutral * (np.diff(hits.places, prepend=-1) - 1)
-        items, places = np.column_stack([runs, hits.scores]).ravel().tolist(), hits.places.tolist()
-        return [
-            Segment(places[start // 2], places[end // 2 - 1] + 1, score)
-            for start, end, score in maximal_segments(items)
-        ]
-
-    def independent_scores(self, hits: Hits) -> list[float]:
-        """The scores of the segments that remain if every word counts once."""
-        return [segment.score for segment in self.segments(hits.first_uses())]
-
 
 @dataclass(frozen=True)
 class StoredLexicon:
@@ -196,7 +211,7 @@ class ToxicityScorer:
             else:
                 lexicon = StoredLexicon(table, scoring)
                 scanned = lexicon.map_blocks(texts, _scan, _SCAN_SCHEMA)
-            return cls(lexicon, *_calibrate(materialize(scanned), scoring.floor))
+            return cls(lexicon, *_calibrate(materialize(scanned), scoring))
 
     def with_assessment(self, rows: DataFrame, text: Column | str, name: str) -> DataFrame:
         """The rows with what ``assess`` gives as column ``name``, for a lexicon of any size."""
@@ -231,13 +246,12 @@ class ToxicityScorer:
         """``assess`` for one text."""
         self._require_local_lexicon()
         tokens = Tokens(text)
-        hits = self.lexicon.hits(tokens)
-        passages = [
-            (int(tokens.starts[start]), int(tokens.ends[end - 1]), score, math.exp(-surprise))
-            for start, end, score in self.lexicon.segments(hits)
-            if (surprise := self.chance.surprise(score, len(tokens))) > 0
-        ]
-        evidence = self.chance.evidence(self.lexicon.independent_scores(hits), len(tokens))
+        hits, neutral = self.lexicon.hits(tokens), self.lexicon.scoring.neutral
+        evidence, significant = _weigh(hits, len(tokens), self.chance, neutral)
+        passages = []
+        for start, end, score in significant:
+            e_value = math.exp(-self.chance.surprise(score, len(tokens)))
+            passages.append((int(tokens.starts[start]), int(tokens.ends[end - 1]), score, e_value))
         return self.calibration(math.log1p(evidence)), passages
 
     def _require_local_lexicon(self) -> None:
@@ -245,6 +259,17 @@ class ToxicityScorer:
             raise ValueError("the lexicon is too large to broadcast: use with_assessment")
 
 
+def _weigh(
+    hits: Hits, tokens: int, chance: ExtremeValues, neutral: float
+) -> tuple[float, list[Segment]]:
+    """The evidence against a text of so many tokens, and its passages, all of which enter it."""
+    if not hits.places.size:
+        return 0.0, []
+    passages = [each for each in hits.segments(neutral) if chance.surprise(each.score, tokens) > 0]
+    segments = hits.counted(passages).pooled().segments(neutral)
+    return chance.evidence((segment.score for segment in segments), tokens), passages
+
+
 def _forms(tokens: Tokens) -> np.ndarray:
     return np.array([tokens.hashes(stem) for stem in _FORMS]).view(np.int64)
 
@@ -309,17 +334,20 @@ def _lexicons(table: pa.Table, scoring: TokenScoring) -> list[Lexicon]:
 
 
 def _scan(texts: pa.Table, lexicons: list[Lexicon]) -> pa.Table:
-    """Replace each text by its number of ``tokens`` and the ``scores`` of its segments."""
+    """Replace each text by its ``tokens``, ``hits`` and the segment ``scores`` of first uses."""
     _, *lexicon_by_label = lexicons
-    lengths, scores = [], []
+    lengths, scores, found = [], [], []
     for tokens, label in zip(map(Tokens, decoded(texts["text"])), texts["label"].to_pylist()):
         lexicon = lexicon_by_label[label]
+        hits = lexicon.hits(tokens)
         lengths.append(len(tokens))
-        scores.append(lexicon.independent_scores(lexicon.hits(tokens)))
+        scores.append([each.score for each in hits.counted().segments(lexicon.scoring.neutral)])
+        found.append(hits._asdict())
     return (
         texts.select(["label", "weight"])
         .append_column("tokens", pa.array(lengths, pa.int64()))
         .append_column("scores", pa.array(scores, pa.list_(pa.float64())))
+        .append_column("hits", pa.array(found, _HITS_TYPE))
     )
 
 
@@ -333,16 +361,21 @@ def _scan_by_broadcast(texts: DataFrame, lexicons: list[Lexicon]) -> DataFrame:
     return map_batches(texts, scan, _SCAN_SCHEMA)
 
 
-def _calibrate(scanned: DataFrame, floor: float) -> tuple[ExtremeValues, Sigmoid]:
+def _calibrate(scanned: DataFrame, scoring: TokenScoring) -> tuple[ExtremeValues, Sigmoid]:
     """Fit chance to the clean texts, then the probability of toxicity to the evidence of all."""
+    floor = scoring.floor
     excess = F.aggregate("scores", F.lit(0.0), lambda total, score: total + score - floor)
     terms = (F.col("tokens"), F.size("scores"), excess)
     totals = scanned.where("label = 0").agg(*(F.sum(F.col("weight") * term) for term in terms))
     chance = ExtremeValues.fit(floor, *(round(total, 3) for total in totals.first()))
 
+    def evidence_of(stored: dict[str, list], tokens: int) -> float:
+        hits = Hits(**{name: np.array(column) for name, column in stored.items()})
+        return _weigh(hits, tokens, chance, scoring.neutral)[0]
+
     def weigh(batches: Batches) -> Batches:
         for batch in batches:
-            evidence = map(chance.evidence, batch["scores"].tolist(), batch["tokens"].tolist())
+            evidence = map(evidence_of, batch["hits"].tolist(), batch["tokens"].tolist())
             # On this scale and precision there are at most a few thousand distinct values.
             rounded = np.log1p(np.fromiter(evidence, float)).round(_EVIDENCE_DECIMALS)
             yield batch.select(["label", "weight"]).append_column("evidence", pa.array(rounded))
