@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import cycle
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same, bag
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -66,5 +67,17 @@ def test_named_weights_repeat_whole_rows_and_leave_out_other_sources(spark):
     assert bag(mixed) == {books: 2, unknown: 1}
 
 
+def test_repeated_rows_are_drawn_one_by_one(spark):
+    docs = documents(spark, ["a b"] * 1001, doc_id=[7] * 600 + [None] * 400 + [8])
+    docs = docs.withColumns({"source": F.lit("web"), "note": F.monotonically_increasing_id()})
+    mix = Mix([1], total_share=0.5)
+    copies = Counter(row.copies for row in draw_copies(docs, mix).collect())
+    assert set(copies) == {0, 1}
+    assert abs(sum(copies.elements()) - 1001 / 2) < 1
+    mixed = bag(mix_documents(docs, mix))
+    assert sorted(mixed.values()) == sorted(filter(None, copies.elements()))
+    assert bag(mix_documents(docs.repartition(5), mix)) == mixed
+
+
 def test_no_documents_give_no_mix(spark):
     assert draw_copies(documents(spark, []), SOURCE_MIX).isEmpty()

@@ -45,10 +45,16 @@ class Mix:
 
 def mix_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """Each row of ``docs``, unchanged, as many times as ``draw_copies`` says."""
-    drawn = _draw(docs, mix).where("copies > 0").select("doc_id", "lot", "copies")
+    drawn = _draw(docs, mix).where(_covered(F.lit(0), F.col("rows")) > 0)
+    keys = ["doc_id", "lot"]
     wrapped = docs.select("doc_id", _lot(mix), F.struct("*").alias("row"))
-    joined = join_narrow(wrapped, drawn, ["doc_id", "lot"], "inner")
-    return _repeated(joined, "copies").select("row.*")
+    single = drawn.where("rows = 1").select(*keys, _copies(F.lit(1)))
+    taken = join_narrow(wrapped, single, keys, "inner").select("row", "copies")
+    groups = drawn.where("rows > 1").select(*keys, "start", "expected")
+    if not groups.isEmpty():
+        numbered = _numbered(join_narrow(wrapped, groups, keys, "inner"), keys)
+        taken = taken.union(numbered.select("row", _copies(F.col("number"))))
+    return _repeated(taken.where("copies > 0"), "copies").select("row.*")
 
 
 def draw_copies(docs: DataFrame, mix: Mix) -> DataFrame:
@@ -56,9 +62,9 @@ def draw_copies(docs: DataFrame, mix: Mix) -> DataFrame:
 
     Also gives the text's ``size`` in words, and the ``source_size`` and ``target`` of its source.
     A null text has size 0, null is a source of its own, and a source without words gives nothing.
-    Repeated rows all count, and are drawn together. Reruns agree, however the input is partitioned.
+    Repeated rows are drawn one by one. Reruns agree, however the input is partitioned.
     """
-    drawn = _repeated(_draw(docs, mix), "rows")
+    drawn = _repeated(_draw(docs, mix), "rows").withColumn("copies", _copies(F.col("rows")))
     return drawn.select("doc_id", "source", "size", "source_size", "target", "copies")
 
 
@@ -69,17 +75,39 @@ def _draw(docs: DataFrame, mix: Mix) -> DataFrame:
     with scratch_space(docs.sparkSession):
         units = materialize(measured.groupBy(*measured.columns).agg(F.count("*").alias("rows")))
         targeted = join_salted(units, _targets(units, mix), ["source"], ["lot"], "inner")
-        return result.store(_sample_systematically(targeted, mix.seed))
+        return result.store(_lay_out(targeted, mix.seed))
 
 
-def _sample_systematically(units: DataFrame, seed: int) -> DataFrame:
+def _lay_out(units: DataFrame, seed: int) -> DataFrame:
+    """Add the ``start`` from which each of a unit's rows covers its ``expected`` copies in turn."""
     one = 2**_FRACTION_BITS
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0))
-    expected = F.round(rate * one).cast("bigint")
-    laid_out = with_prefix_sums(units, ["source"], [_words(), "lot", "doc_id"], end=expected)
-    end = F.col("end") + F.pmod(F.xxhash64(F.lit(seed), "source"), one)
-    crossed = F.shiftright(end, _FRACTION_BITS) - F.shiftright(end - expected, _FRACTION_BITS)
-    return laid_out.withColumn("copies", crossed).drop("end")
+    units = units.withColumn("expected", F.round(rate * one).cast("bigint"))
+    length = F.col("rows") * F.col("expected")
+    laid_out = with_prefix_sums(units, ["source"], ["size", "lot", "doc_id"], end=length)
+    offset = F.pmod(F.xxhash64(F.lit(seed), "source"), one)
+    return laid_out.withColumn("start", offset + F.col("end") - length).drop("end")
+
+
+def _covered(after: Column, through: Column) -> Column:
+    """How many integers a unit's rows cover, from ``after`` one number ``through`` another."""
+    low, high = (F.col("start") + number * F.col("expected") for number in (after, through))
+    return F.shiftright(high, _FRACTION_BITS) - F.shiftright(low, _FRACTION_BITS)
+
+
+def _copies(number: Column) -> Column:
+    """The copies of the row that has this number in its unit, counted from 1."""
+    return _covered(number - 1, number).alias("copies")
+
+
+def _numbered(wrapped: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add each ``row``'s ``number`` within its key, without bringing any key into one task.
+
+    Only rows equal in every column are ordered by their place, so the partitioning decides nothing.
+    """
+    order = {"digest": F.xxhash64(F.to_json("row")), "place": F.monotonically_increasing_id()}
+    placed = materialize(wrapped.withColumns(order))
+    return with_prefix_sums(placed, keys, [*order], number=F.lit(1))
 
 
 def _targets(units: DataFrame, mix: Mix) -> DataFrame:
