@@ -42,6 +42,18 @@ def test_results_equal_those_of_a_plain_window(rows, configure, small_table, par
     assert sorted(numbered.rows.collect()) == sorted(expected.collect())
 
 
+@pytest.mark.parametrize("small_table", [ROWS, 1])
+def test_the_least_value_ahead_equals_that_of_a_plain_window(rows, configure, small_table):
+    configure(SMALL_TABLE_ROWS, small_table)
+    # So rare that most segments have no value.
+    value = F.when(F.col("id") % 250 == 0, F.hash("id"))
+    found = Timeline.of(rows, ["key"], ORDER).with_least_ahead("least", value)
+
+    plain = Window.partitionBy("key").orderBy(*ORDER)
+    ahead = plain.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    assert bag(found.rows) == bag(rows.withColumn("least", F.min(value).over(ahead)))
+
+
 def test_no_window_partition_keeps_much_of_a_hot_key(rows, configure):
     configure(SMALL_TABLE_ROWS, 1)
     sizes = bag(Timeline.of(rows, ["key"], ORDER).marked.select("key", "_segment"))

@@ -134,6 +134,27 @@ class Timeline:
         joined = join_null_safe(within_segments, handover, [*self.keys, "_segment"], "left")
         return replace(self, marked=joined.withColumns(corrected).drop("_earlier", "_next"))
 
+    def with_least_ahead(self, name: str, value: Column | str) -> Timeline:
+        """Add ``name``, the least non-null ``value`` of the row and of its key's later rows."""
+        # Both windows run backwards: Spark aggregates a frame with an open end anew for every row.
+        backwards = self._window.orderBy(*map(F.desc, self.order))
+        ahead = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        within_segments = self.marked.withColumn(name, F.min(value).over(ahead))
+        if not self.is_cut:
+            return replace(self, marked=within_segments)
+
+        segment_keys = [*self.keys, "_segment"]
+        segments = Window.partitionBy(*self.keys).orderBy(F.desc("_segment"))
+        later = segments.rowsBetween(Window.unboundedPreceding, -1)
+        handover = (
+            self.marked.where("_is_hot")
+            .groupBy(*segment_keys)
+            .agg(F.min(value).alias("_least"))
+            .select(*segment_keys, F.min("_least").over(later).alias("_later"))
+        )
+        joined = join_null_safe(within_segments, F.broadcast(handover), segment_keys, "left")
+        return replace(self, marked=joined.withColumn(name, F.least(name, "_later")).drop("_later"))
+
     @property
     def _window(self) -> WindowSpec:
         partition = [*self.keys, "_segment"] if self.is_cut else self.keys

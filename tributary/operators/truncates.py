@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tributary.folders import materialize
 from tributary.operators.envelope import TRUNCATE
 from tributary.operators.state import TOPIC_ORDER
+from tributary.operators.timeline import Timeline
 
 
 def is_exposed() -> Column:
@@ -19,19 +21,24 @@ def apply_truncates(states: DataFrame, truncates: DataFrame) -> DataFrame:
 
     Rows keep their own place in the order. A truncate that arrives late can therefore take the
     place of a later one, and only an event after the truncate revives the row.
+
+    Rows and truncates are sorted into one timeline, so the work grows with their sum.
     """
-    position = F.struct(*TOPIC_ORDER)
-    # One entry per TRUNCATE statement ever run on the table, however many rows it has.
-    all_truncates = truncates.agg(F.collect_set(position)).scalar()
-    first = F.array_min(F.filter("_truncates", lambda truncate: truncate > position))
+    # Null for a truncate, which thus precedes the rows at its own position. It also spreads rows
+    # that share a position, such as those of a bulk load, over many segments.
+    rows = states.withColumn("_tie", F.xxhash64(*states.columns))
+    marks = truncates.select(*TOPIC_ORDER).distinct().withColumn("_truncate_ms", F.col("cdc_ts_ms"))
+    both = rows.unionByName(marks, allowMissingColumns=True).withColumn("_table", F.lit(0))
+    timeline = Timeline.of(materialize(both), ["_table"], [*TOPIC_ORDER, "_tie"])
     at = F.col("truncated_ts_ms")
     flags = {
         "is_deleted": F.when(at.isNotNull(), True).otherwise(F.col("is_deleted")),
         "last_cdc_op": F.when(at.isNotNull(), TRUNCATE).otherwise(F.col("last_cdc_op")),
     }
     return (
-        states.withColumn("_truncates", all_truncates)
-        .withColumn("truncated_ts_ms", F.when(is_exposed(), first["cdc_ts_ms"]))
+        timeline.with_least_ahead("_first_ms", "_truncate_ms")
+        .rows.where("_tie IS NOT NULL")
+        .withColumn("truncated_ts_ms", F.when(is_exposed(), F.col("_first_ms")))
         .withColumns(flags)
-        .drop("_truncates")
+        .select(*states.columns)
     )
