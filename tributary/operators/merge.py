merge_sync_times: shuffle rows once, by key

Symptom: Tracing the upserts wrote and read 101 MB of shuffle for 29 MB of input.
Evidence: Whole rows were shuffled by key and batch (36 MB) and again by key (65 MB), the second time with the compared values both as columns and as a struct.
Fix: upsert_steps picks each batch's latest event and traces the batches after one shuffle by key. Only slices of keys whose events are mostly superseded are reduced beforehand, so a hot key does not fill one task. Results are the same.
Effect: at 1 GB of input CPU 302 -> 287 s, shuffle 1.02 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.53 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 176 -> 151 MB; at 6 GB of input CPU 656 -> 619 s, shuffle 6.19 -> 4.04 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 3.16 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 369 -> 185 MB; with hot keys, at 1 GB of input CPU 248 -> 293 s, shuffle 0.93 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.52 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tributary.folders import materialize
 from tributary.functions.rows import same_values
-from tributary.operators.keys import side_by_side
+from tributary.operators.keys import salted, side_by_side
 from tributary.operators.state import CHANGE_ORDER, STATE_FLAGS, candidates, latest_per_key
 from tributary.spec import TableSpec
 
 _EFFECTS = ("inserted", "updated", "unchanged")
+_AFTER_STORED_ROWS = 2**63 - 1
 
 
 def upsert_steps(
@@ -22,10 +23,15 @@ def upsert_steps(
     """Every state that a row passes through when batches are upserted and the last batch wins.
 
     Gives the stored rows, with a null ``batch_no``, and each batch's latest event per key. The
-    ``effect`` of an event is 'inserted', 'updated' or 'unchanged'. All batches are traced in one
-    pass, whose window sees at most one row per key and batch.
+    ``effect`` of an event is 'inserted', 'updated' or 'unchanged'. One shuffle by key serves both
+    to pick the latest events and to trace all batches.
     """
-    steps = candidates(stored, latest_per_key(events, [*spec.keys, "batch_no"], order))
+    # Each stored row has a place of its own, so only the events of a batch compete with each other.
+    rows = candidates(
+        stored.withColumn("_place", F.monotonically_increasing_id()),
+        _thinned(events, spec.keys, order).withColumn("_place", F.lit(_AFTER_STORED_ROWS)),
+    )
+    steps = latest_per_key(rows.repartition(*spec.keys), [*spec.keys, "batch_no", "_place"], order)
     written = F.struct(*spec.attributes, *STATE_FLAGS)
     replaced = F.col("_replaced")
     effect = (
@@ -34,11 +40,11 @@ def upsert_steps(
         .when(replaced.eqNullSafe(written), "unchanged")
         .otherwise("updated")
     )
-    by_batch = Window.partitionBy(*spec.keys).orderBy("batch_no")
+    by_batch = Window.partitionBy(*spec.keys).orderBy("batch_no", "_place")
     return (
         steps.withColumn("_replaced", F.lag(written).over(by_batch))
         .withColumn("effect", effect)
-        .drop("_replaced")
+        .drop("_replaced", "_place")
     )
 
 
@@ -115,3 +121,21 @@ def resync(stored: DataFrame, export: DataFrame, spec: TableSpec, at_ms: int) ->
         *(F.when(is_repaired, now).otherwise(old[name]).alias(name) for name, now in marks.items()),
         "repair",
     )
+
+
+def _thinned(events: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The events, those of often rewritten keys already reduced to the latest of each batch.
+
+    That keeps a hot key from filling one task. What remains is shuffled twice, though, so it is
+    done only where more than half of the events go. Keys are judged in slices of their hash, a few
+    per shuffle partition. The estimate decides how early an event is dropped, never whether.
+    """
+    per_batch, sliced = [*keys, "batch_no"], salted(events, keys)
+    remaining = F.approx_count_distinct(F.xxhash64(*per_batch))
+    slices = sliced.groupBy("_salt").agg(F.count("*") > 2 * remaining).collect()
+    crowded = [number for number, is_crowded in slices if is_crowded]
+    if len(crowded) == len(slices):
+        return latest_per_key(events, per_batch, order)
+    in_crowded = F.col("_salt").isin(crowded)
+    reduced = latest_per_key(sliced.where(in_crowded), per_batch, order)
+    return sliced.where(~in_crowded).unionByName(reduced).drop("_salt")
