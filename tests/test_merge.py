@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 
 from tests.samples import EPOCH, event, frame, values
 from tributary.hr import EMPLOYEES
-from tributary.operators.merge import upsert_steps, with_sync_times
+from tributary.operators.merge import row_effects, upsert_steps, with_sync_times
 from tributary.operators.state import BRONZE_ORDER
+from tributary.session import shuffle_partitions
 
 HOT_KEY = -1
 
@@ -93,6 +94,11 @@ def synced(spark, stored: list[dict], events: list[dict]) -> DataFrame:
     return with_sync_times(steps, bronze, EMPLOYEES)
 
 
+def effects(spark, stored: list[dict], events: list[dict]) -> DataFrame:
+    tables = frame(spark, "emp_silver", stored), frame(spark, "emp_bronze", events)
+    return row_effects(upsert_steps(*tables, EMPLOYEES, BRONZE_ORDER))
+
+
 def test_sync_times_of_odd_rows(spark, odd_events):
     table = synced(spark, ODD_STORED, odd_events)
     hour = "unix_seconds(last_synced_at) DIV 3600"
@@ -124,3 +130,25 @@ def test_a_hot_key_reaches_its_task_with_one_row_per_batch(spark, shuffled_rows,
     by_key, by_key_and_batch = shuffled_rows(synced(spark, [], calm + hot))
     assert by_key == len(calm) + batches
     assert by_key_and_batch < len(calm)
+
+
+def test_row_effects_of_odd_rows(spark, odd_events):
+    counts = effects(spark, ODD_STORED, odd_events)
+    assert values(counts, "batch_no", "inserted", "updated", "unchanged", "row_effects") == [
+        (0, 1, 1, 2, 3),
+        (1, 0, 2, 1, 4),
+        (2, 0, 1, 2, 2),
+    ]
+
+
+def test_row_effects_when_a_table_is_empty(spark):
+    assert values(effects(spark, [stored_row(1)], [])) == []
+    counts = effects(spark, [], updates([1], batches=2, per_batch=2))
+    assert values(counts, "batch_no", "staged", "inserted") == [(0, 1, 1), (1, 1, 0)]
+
+
+def test_row_effects_shuffle_each_row_once_and_then_only_counts(spark, shuffled_rows):
+    stored, events = [stored_row(key) for key in range(200)], updates(range(200), batches=3)
+    counts, *rows = shuffled_rows(effects(spark, stored, events))
+    assert rows == [len(stored) + len(events)]
+    assert counts <= 3 * shuffle_partitions(spark)
